@@ -55,8 +55,8 @@ def split_json(
     arrow_type = to_arrow_type(_SPLIT_TYPE)
     splitter_class = json_text.Splitter
 
-    @F.arrow_udf(_SPLIT_TYPE, F.ArrowUDFType.SCALAR)
-    def split(texts, flags):
+    @F.arrow_udf(_SPLIT_TYPE)
+    def split(texts: pa.Array, flags: pa.Array) -> pa.Array:
         splitter = splitter_class(paths, with_members)
         rows = map(splitter.split, texts.to_numpy(False), flags.to_numpy(False))
         return pa.array(list(rows), arrow_type)

@@ -41,6 +41,6 @@ def _join(
 ) -> DataFrame:
     # Adaptive execution splits a hot key only if both sides come straight from a shuffle, and
     # not if `values` is still partitioned by the aggregation that made it. Passing the key
-    # through an expression gives that side a shuffle of its own.
-    rekeyed = values.withColumns({name: F.when(F.isnotnull(name), F.col(name)) for name in on})
+    # through an identity that Catalyst does not remove gives that side a shuffle of its own.
+    rekeyed = values.withColumns({name: F.greatest(name, name) for name in on})
     return rows.join(rekeyed, list(on), how).select(*map(quoted, [*rows.columns, *added]))

@@ -48,7 +48,7 @@ def check_mirror_requests(requests: DataFrame, with_members: bool = False) -> Da
     faults = {
         "bad_route": ~(is_post | is_delete),
         "bad_shape": (F.col("shape") != "array") | (is_post & _has_non_object()),
-        "missing_id": is_post & F.exists(records["Id"], F.isnull),
+        "missing_id": is_post & _lacks_field(names.index("Id")),
         "bad_value": _has_unfit_value(records, names, names[1:]),
         "repeated_key": _has_repeat(records["Id"]),
     }
@@ -182,7 +182,7 @@ def _webhook_faults(entity: Entity, names: list[str], columns: Readers) -> dict[
     fallible = [name for name, read in columns.items() if read is not as_text]
     return {
         "bad_shape": (F.col("shape") != shape) | _has_non_object(),
-        "missing_id": F.exists(records[ROW_ID], F.isnull),
+        "missing_id": _lacks_field(names.index(ROW_ID)),
         "bad_value": _has_unfit_value(records, names, fallible),
         "repeated_key": _has_repeat(F.transform(records, key_text)),
     }
@@ -208,6 +208,10 @@ def _has_unfit_value(records: Column, names: list[str], fallible: Sequence[str])
     return F.array_contains(F.zip_with("elements", records, unfit), True)
 
 
+def _lacks_field(index: int) -> Column:
+    return F.exists("elements", lambda element: F.isnull(element["fields"][index]))
+
+
 def _has_non_object() -> Column:
     return F.array_contains("elements.is_object", False)
 

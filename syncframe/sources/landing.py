@@ -18,7 +18,11 @@ UNREADABLE_TABLE = "unreadable_lines"
 
 # The columns of the logs that may be null. A line that lacks any other one is unreadable.
 _OPTIONAL = {"body", "heroku_id", "delivered_modified_date", "datalength", "fromtime"}
-_STRICT = JSON_FORMAT | {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+# Times may be in any ISO 8601 form, so no format is given for them.
+_STRICT = {name: JSON_FORMAT[name] for name in ("timeZone", "maxStringLen")} | {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def read_payloads(

@@ -36,7 +36,8 @@ from syncframe.sources.snapshots import file_name, read_snapshot
 Layout = Mapping[str, Column] | None
 
 # A table up to this size is rewritten on every update; a larger one gets only the touched rows.
-REWRITE_BYTES = 256 * 2**20
+REWRITE_BYTES_SETTING = "spark.syncframe.store.rewriteBytes"
+DEFAULT_REWRITE_BYTES = 256 * 2**20
 # More parts than this are merged, so that reading a table stays a short plan.
 MAX_PARTS = 8
 
@@ -131,7 +132,8 @@ class Change(Version):
         self, table: str, state: DataFrame, key: Sequence[str], layout: Layout = None
     ) -> None:
         """Store a table's next `state`, in which rows with the same `key` are `TOUCHED` alike."""
-        if sum(part.size for part in self._parts(table)) > self.store.rewrite_bytes:
+        small = int(self.store.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
+        if sum(part.size for part in self._parts(table)) > small:
             self.add(table, state.where(TOUCHED).drop(TOUCHED), key, layout)
         else:
             self.write(table, state.drop(TOUCHED), layout)
@@ -176,16 +178,9 @@ class Store:
     `root` must be on a file system with atomic folder renames. A store remembers its seed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        seed: str | None = None,
-        rewrite_bytes: int = REWRITE_BYTES,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = tune(spark)
         self.root = Folder(spark, root)
-        self.rewrite_bytes = rewrite_bytes
         self.seed = self._manifest(1)["seed"] if self._is_committed(1) else seed and str(seed)
         self._seed_tables: dict[str, DataFrame] = {}
 
