@@ -1,8 +1,8 @@
-"""Splits JSON text into elements and fields: the only Python that runs per row.
+"""Reads and prints JSON text: the only Python that runs per row.
 
 Spark's own JSON readers accept text after the end of a value and rewrite numbers (``1.50``
 becomes ``1.5``, long ones lose digits), so they can neither refuse a broken request nor read an
-id as it was written. Typing, checking and merging the pieces is left to Spark expressions.
+id as it was written. Types, rules, order and grouping are all left to Spark.
 
 The module needs only the standard library and is sent to executors with the task.
 """
@@ -11,13 +11,21 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
-from functools import lru_cache
+from itertools import accumulate
 from json.encoder import encode_basestring as quote
+from operator import or_
 
-_SEPARATORS = re.compile(r"[\s,:]*")
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD]")
+# Deeper text is refused when it arrives, so that printing it later cannot overflow the stack.
+MAX_DEPTH = 400
+
+_SPACE = " \t\n\r"
+_GAP = f"[{_SPACE}]*+"
+# An opening bracket, with the closing one if nothing is in between.
+_OPENING = re.compile(rf"\[{_GAP}\]\Z|\{{{_GAP}\}}\Z|.{_GAP}(?=.)")
+_AFTER_ELEMENT = re.compile(rf"{_GAP}(,{_GAP}(?=.)|\]\Z)")
+_AFTER_NAME_OR_VALUE = re.compile(rf"{_GAP}[:,}}]{_GAP}")
 _VAST_EXPONENT = re.compile(r"[eE][+-]?0*[1-9]\d{5}")
 
 
@@ -41,60 +49,47 @@ def normal(value: object) -> str:
     return "null" if value is None else "true" if value else "false"
 
 
-def _plain_digits(number: str) -> str:
-    if _VAST_EXPONENT.search(number):
-        return number
-    digits = f"{Decimal(number):f}"
-    if "." in digits:
-        digits = digits.rstrip("0").rstrip(".")
-    return "0" if digits == "-0" else digits
+class Reader:
+    """A strict JSON reader. Of a name that an object gives twice, the last counts."""
 
+    def __init__(self) -> None:
+        self._json = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
+    def split(self, text: str | None, keep_text: bool, paths: Sequence[tuple]) -> tuple | None:
+        """Return ``(shape, [(is_object, text, fields), ...])``, or None if the text is not JSON."""
+        text = (text or "").strip(_SPACE)
+        try:
+            if text.startswith("["):
+                shape, elements = "array", self._parts(text, _AFTER_ELEMENT)
+            elif type(value := self._json.decode(text)) is dict:
+                shape, elements = "object", [(value, text)]
+            else:
+                shape, elements = "scalar", []
+            return shape, [self._element(*element, keep_text, paths) for element in elements]
+        except (ValueError, RecursionError):
+            return None
 
-class Splitter:
-    """Reads the fields at `paths`, and optionally all members, of each element of a text."""
+    def members(self, text: str | None) -> list[tuple[str, str]] | None:
+        return text and [(name, normal(value)) for name, value in self._json.decode(text).items()]
 
-    def __init__(self, paths: Sequence[Sequence[str]], with_members: bool) -> None:
-        self._paths = paths
-        self._with_members = with_members
-        self._decoder = json.JSONDecoder(
-            parse_int=Number, parse_float=Number, parse_constant=_refuse
-        )
-        self._parts = lru_cache(maxsize=4)(self._find_parts)
+    def merged(self, texts: Iterable[str | None]) -> str:
+        result = {}
+        for text in filter(None, texts):
+            result |= self._json.decode(text)
+        return normal(result)
 
-    def split(self, text: str | None, as_text: bool = False) -> tuple[str, list[tuple]] | None:
-        """Return ``(shape, elements)``, or None if the text is not strict JSON.
+    def merged_so_far(self, texts: Iterable[str]) -> list[str]:
+        return [normal(state) for state in accumulate(map(self._json.decode, texts), or_)]
 
-        An element is ``(is_object, text, fields, members)``. It has a text if `as_text` is set,
-        and otherwise fields and members if it is an object. A lone object is its own element.
-        """
-        try:
-            value = self._decoder.decode(text or "")
-            if _SURROGATE_ESCAPE.search(text):
-                normal(value).encode()  # Half a surrogate pair is no character, and raises here.
-            if type(value) is dict:
-                return "object", [self._element(value, text, (), as_text)]
-            if type(value) is list:
-                return "array", [self._element(v, text, (i,), as_text) for i, v in enumerate(value)]
-            return "scalar", []
-        except (ValueError, RecursionError):
-            return None
+    def _element(self, value: object, text: str, keep_text: bool, paths: Sequence[tuple]) -> tuple:
+        if len(text) > 2 * MAX_DEPTH and _depth(value) > MAX_DEPTH:
+            raise ValueError("nested too deeply")
+        if "\\u" in text:
+            normal(value).encode()  # Half of a surrogate pair is no character, and raises here.
+        fields = [self._text_at(value, text, path) for path in paths]
+        return type(value) is dict, self._text_at(value, text, ()) if keep_text else None, fields
 
-    def _element(self, element: object, text: str, place: tuple, as_text: bool) -> tuple:
-        is_object = type(element) is dict
-        if as_text:
-            return is_object, self._text_at(element, (), text, place), None, None
-        if not is_object:
-            return False, None, None, None
-        fields = [self._text_at(element, path, text, place) for path in self._paths]
-        if not self._with_members:
-            return True, None, fields, None
-        return True, None, fields, [(k, f"{quote(k)}:{normal(v)}") for k, v in element.items()]
-
-    def _text_at(self, value: object, path: Sequence[str], text: str, place: tuple) -> str | None:
+    def _text_at(self, value: object, text: str, path: tuple) -> str | None:
         """A string's content, None for null or nothing, else the JSON text as written."""
         for name in path:
             value = value.get(name) if type(value) is dict else None
@@ -102,15 +97,37 @@ class Splitter:
             return value
         if type(value) is bool:
             return "true" if value else "false"
-        for step in (*place, *path):
-            text = self._parts(text)[step]
+        for name in path:
+            parts = self._parts(text, _AFTER_NAME_OR_VALUE)
+            text = {key: written for (key, _), (_, written) in zip(parts[::2], parts[1::2])}[name]
         return text
 
-    def _find_parts(self, container: str) -> list[str] | dict[str, str]:
-        """The texts directly inside an array or object."""
-        container = container.strip()
-        parts, end = [], 1
-        while (start := _SEPARATORS.match(container, end).end()) < len(container) - 1:
-            end = self._decoder.raw_decode(container, start)[1]
-            parts.append(container[start:end])
-        return parts if container[0] == "[" else dict(zip(map(json.loads, parts[::2]), parts[1::2]))
+    def _parts(self, container: str, separator: re.Pattern) -> list[tuple[object, str]]:
+        """The values directly inside an array or object, each with its text."""
+        parts, gap = [], _OPENING.match(container)
+        while gap and gap.end() < len(container):
+            value, end = self._json.raw_decode(container, gap.end())
+            parts.append((value, container[gap.end() : end]))
+            gap = separator.match(container, end)
+        if not gap:
+            raise ValueError("expected a comma or a closing bracket")
+        return parts
+
+
+def _plain_digits(number: str) -> str:
+    if _VAST_EXPONENT.search(number):
+        return number
+    digits = f"{Decimal(number):f}"
+    if "." in digits:
+        digits = digits.rstrip("0").rstrip(".")
+    return "0" if digits == "-0" else digits
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _depth(value: object) -> int:
+    if type(value) not in (dict, list):
+        return 0
+    return 1 + max(map(_depth, value.values() if type(value) is dict else value), default=0)

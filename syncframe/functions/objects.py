@@ -1,13 +1,14 @@
-"""Open JSON objects as Spark columns.
+"""JSON bodies and open JSON objects as Spark columns.
 
-An object is held as its *members*: a map from each top-level name to the text ``"name":value``
-in normal JSON (compact, nested names sorted, numbers in plain digits). Equal values have equal
-text, so Spark can compare, merge and print objects without parsing them again.
+Objects are stored and shuffled as text, which costs far less than a map of their fields. What
+comes out is *normal JSON* (compact, names sorted, numbers in plain digits), so equal values have
+equal text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,89 +18,80 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from syncframe.functions import json_text
+from syncframe.functions.json_text import Reader
 
 cloudpickle.register_pickle_by_value(json_text)
 
-MEMBERS_TYPE = T.MapType(T.StringType(), T.StringType())
-_ELEMENT_TYPE = (
-    T.StructType()
-    .add("is_object", T.BooleanType())
-    .add("text", T.StringType())
-    .add("fields", T.ArrayType(T.StringType()))
-    .add("members", MEMBERS_TYPE)
-)
-_SPLIT_TYPE = (
-    T.StructType().add("shape", T.StringType()).add("elements", T.ArrayType(_ELEMENT_TYPE))
-)
-
-_MEMBER_NAME = r'\A"(?:[^"\\]++|\\.)*+":'
-_TYPE_BY_LAST_CHARACTER = {'"': "string", "}": "object", "]": "array", "l": "null", "e": "boolean"}
-
+# A top-level name, or a path into nested objects.
 Field = str | tuple[str, ...]
 
+_TEXT, _TEXTS = T.StringType(), T.ArrayType(T.StringType())
+_ELEMENT = T.StructType().add("is_object", "boolean").add("text", _TEXT).add("fields", _TEXTS)
+_SPLIT = T.StructType().add("shape", _TEXT).add("elements", T.ArrayType(_ELEMENT))
+
+_TYPE_BY_FIRST_CHARACTER = {
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "n": "null",
+    "t": "boolean",
+    "f": "boolean",
+}
+
 
 def split_json(
-    text: Column | str,
-    fields: Sequence[Field] = (),
-    with_members: bool = False,
-    as_text: Column | bool = False,
+    text: Column | str, fields: Sequence[Field] = (), keep_text: Column | bool = False
 ) -> Column:
     """Split strict JSON into ``struct<shape, elements>``; null if the text is not JSON.
 
-    `shape` is 'array', 'object' or 'scalar'. Each element that is an object has the given
-    `fields` (names, or paths into nested objects) as text, in that order, and on request its
-    `members`. Of a name given twice the last counts. In rows where `as_text` holds, every
-    element is instead read whole into `text`.
+    `shape` is 'array', 'scalar' or 'object', which is its own element. An element says if it
+    `is_object` and has the given `fields` as text, in that order, and with `keep_text` also its
+    own `text`. A value as text is a string's content, or else its JSON as it was written.
     """
     paths = [(field,) if isinstance(field, str) else field for field in fields]
-    arrow_type = to_arrow_type(_SPLIT_TYPE)
-    splitter_class = json_text.Splitter
-
-    @F.arrow_udf(_SPLIT_TYPE)
-    def split(texts: pa.Array, flags: pa.Array) -> pa.Array:
-        splitter = splitter_class(paths, with_members)
-        rows = map(splitter.split, texts.to_numpy(False), flags.to_numpy(False))
-        return pa.array(list(rows), arrow_type)
-
-    return split(text, F.lit(as_text))
+    return _per_row(partial(Reader.split, paths=paths), _SPLIT, text, F.lit(keep_text))
 
 
-def read_object(
-    text: Column | str, fields: Sequence[Field] = (), with_members: bool = False
-) -> Column:
+def read_object(text: Column | str, fields: Sequence[Field]) -> Column:
     """The one element of a JSON object, as `split_json` describes it."""
-    return F.get(split_json(text, fields, with_members)["elements"], 0)
+    return F.get(split_json(text, fields)["elements"], 0)
 
 
 def members_of(text: Column | str) -> Column:
-    return read_object(text, with_members=True)["members"]
+    """A JSON object as a map from each top-level name to its value in normal JSON."""
+    return _per_row(Reader.members, T.MapType(_TEXT, _TEXT), text)
 
 
-def no_members() -> Column:
-    return F.create_map().cast(MEMBERS_TYPE)
+def merge_properties(objects: Column | str) -> Column:
+    """Merge an array of JSON objects at the top level, skipping missing ones.
 
+    A later value replaces an earlier one whole, even if it is JSON null.
+    """
+    return _per_row(Reader.merged, _TEXT, objects)
 
-def merge_properties(old: Column, new: Column) -> Column:
-    """Lay `new` members over `old` ones. Values are replaced whole, also by JSON null.
 
-    Either side may be missing altogether.
-    """
-    merged = F.map_zip_with(old, new, lambda _, held, given: F.coalesce(given, held))
-    return F.coalesce(merged, new, old)
+def merge_cumulatively(objects: Column | str) -> Column:
+    """For each place in an array of JSON objects, `merge_properties` of those up to it."""
+    return _per_row(Reader.merged_so_far, _TEXTS, objects)
+
+
+def normal_json(text: Column | str) -> Column:
+    return merge_properties(F.array(text))
 
 
-def object_json(members: Column) -> Column:
-    """Print members as one object in normal JSON."""
-    by_name = F.sort_array(F.map_entries(members))["value"]
-    return F.concat(F.lit("{"), F.array_join(by_name, ","), F.lit("}"))
+def json_type(value: Column | str) -> Column:
+    """The type of a value in normal JSON, such as 'string' or 'number'."""
+    types = F.create_map(*(F.lit(x) for pair in _TYPE_BY_FIRST_CHARACTER.items() for x in pair))
+    return F.coalesce(F.try_element_at(types, F.substring(value, 1, 1)), F.lit("number"))
 
 
-def member_value(member: Column | str) -> Column:
-    """The normal JSON of a member's value."""
-    return F.regexp_replace(member, _MEMBER_NAME, "")
+def _per_row(method: Callable, result: T.DataType, *arguments: Column | str) -> Column:
+    """Call a method of `Reader` on every row, in Arrow batches."""
+    arrow_type = to_arrow_type(result)
 
+    @F.arrow_udf(result)
+    def read_json(*columns: pa.Array) -> pa.Array:
+        values = (column.to_numpy(zero_copy_only=False) for column in columns)
+        return pa.array(list(map(partial(method, Reader()), *values)), arrow_type)
 
-def member_type(member: Column | str) -> Column:
-    """The JSON type of a member's value, which its last character gives away."""
-    types = F.create_map(*(F.lit(x) for pair in _TYPE_BY_LAST_CHARACTER.items() for x in pair))
-    return F.coalesce(F.try_element_at(types, F.substring(member, -1, 1)), F.lit("number"))
+    return read_json(*arguments)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from syncframe.entities import ROW_ID, ROW_KEY, Entity, Poll, buffer_entities, buffer_table
 from syncframe.jobs.extract import PICKS, write_documents

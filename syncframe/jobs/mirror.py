@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
 from syncframe.functions.names import folder_name, is_table_name, mirror_target
 from syncframe.jobs.journal import admit, entries_from
-from syncframe.operators.frames import materialize, save_pass, union_all
+from syncframe.operators.frames import materialize, save_scratch, union_all
 from syncframe.operators.joins import rows_matching, rows_missing
 from syncframe.operators.mirror import MIRROR_COLUMNS, replay_mirror, soft_delete
 from syncframe.operators.requests import check_mirror_requests, deletion_ids, mirror_rows
-from syncframe.operators.transitions import TOUCHED
 from syncframe.sources.store import Change, Layout, Version
 
 MIRROR_JOURNAL = "mirror_journal"
@@ -26,9 +25,9 @@ def mirror_layout() -> Layout:
 
 
 def admit_mirror_requests(
-    change: Change, requests: DataFrame, journal: str = MIRROR_JOURNAL, with_members: bool = True
+    change: Change, requests: DataFrame, journal: str = MIRROR_JOURNAL, with_properties: bool = True
 ) -> DataFrame:
-    return admit(change, journal, requests, lambda new: check_mirror_requests(new, with_members))
+    return admit(change, journal, requests, lambda new: check_mirror_requests(new, with_properties))
 
 
 def apply_mirror_requests(change: Change, requests: DataFrame) -> None:
@@ -43,7 +42,7 @@ def apply_mirror_requests(change: Change, requests: DataFrame) -> None:
     records, deletions = mirror_rows(checked), deletion_ids(checked)
     if earlier is None:
         state = replay_mirror(mirror, records, deletions)
-        change.write(MIRROR_TABLE, state.drop(TOUCHED), mirror_layout())
+        change.write(MIRROR_TABLE, state, mirror_layout())
         return
 
     start = rows_matching(mirror, named_keys(checked), MIRROR_KEY)
@@ -53,7 +52,7 @@ def apply_mirror_requests(change: Change, requests: DataFrame) -> None:
         records = union_all([records, rows_matching(mirror_rows(earlier), late, MIRROR_KEY)])
         deletions = union_all([deletions, rows_matching(deletion_ids(earlier), late, MIRROR_KEY)])
     state = replay_mirror(materialize(start), materialize(records), deletions)
-    change.add(MIRROR_TABLE, state.drop(TOUCHED), MIRROR_KEY, mirror_layout())
+    change.add(MIRROR_TABLE, state, MIRROR_KEY, mirror_layout())
 
 
 def apply_deletions(change: Change, requests: DataFrame) -> None:
@@ -73,7 +72,8 @@ def overtaken_keys(earlier: DataFrame, checked: DataFrame) -> DataFrame | None:
     later = entries_from(earlier, checked)
     if later.isEmpty():
         return None
-    return save_pass(rows_matching(named_keys(checked).distinct(), named_keys(later), MIRROR_KEY))[0]
+    new_keys = named_keys(checked).distinct()
+    return save_scratch(rows_matching(new_keys, named_keys(later), MIRROR_KEY))
 
 
 def publish_tables(change: Change, mirror: DataFrame) -> None:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import ITEM_LINK, ORDERS, Poll
 from syncframe.functions.status import after_claim
-from syncframe.operators.frames import materialize
 from syncframe.operators.joins import lookup, rows_matching
 from syncframe.operators.nesting import children_of, nest_children, parent_weights
 from syncframe.operators.selection import (
@@ -59,19 +58,19 @@ def pick_orders(orders: DataFrame, items: DataFrame, poll: Poll) -> DataFrame:
     queue = due(orders, poll).select(*ORDER_QUEUE)
     if poll.limit is None:
         return queue
-    if poll.limit <= TOP_K_LIMIT:
-        # Every order weighs at least 1, so only this many can fit and need their items counted.
-        queue = take_first(queue, poll.limit, ORDER_QUEUE)
-        items = children_of(queue, items)
-    weighed = materialize(parent_weights(queue, items))
-    return take_within_budget(weighed, poll.limit, ORDER_QUEUE).drop("weight")
+    if poll.limit > TOP_K_LIMIT:
+        return take_within_budget(parent_weights(queue, items), poll.limit, ORDER_QUEUE)
+    # Every order weighs at least 1, so only this many can fit and need their items counted.
+    first = take_first(queue, poll.limit, ORDER_QUEUE)
+    weighed = parent_weights(first, children_of(first, items))
+    return take_within_budget(weighed, poll.limit, ORDER_QUEUE, largest=poll.limit)
 
 
 def pick_orders_per_shop(
     orders: DataFrame, items: DataFrame, poll: Poll, budgets: DataFrame
 ) -> DataFrame:
     """Pick from each shop's own queue within its `budget`, keeping the weights."""
-    queue = materialize(lookup(order_queue(orders, items, poll), budgets, ["shop"], "inner"))
+    queue = lookup(order_queue(orders, items, poll), budgets, ["shop"], "inner")
     weighed = running_weight(queue, ["shop"], [name for name in ORDER_QUEUE if name != "shop"])
     return weighed.where(F.col("running_weight") <= F.col("budget")).drop("budget")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,17 +25,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_pass(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Write one pass of an iteration to scratch, counting the rows that meet each condition.
+def save_scratch(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table, for rows whose size should decide how they are joined.
 
-    A checkpoint inherits the size estimate of its plan, which every self-join squares. A
-    written table has its true size, so the late, small passes get broadcast joins.
+    A checkpoint inherits the size estimate of its plan, which no filter lowers and every
+    self-join squares. A written table has its true size, so Spark broadcasts it if it is small.
     """
-    spark, observation = rows.sparkSession, Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    folder = scratch_folder(spark, "pass")
-    rows.observe(observation, F.count(F.lit(1)).alias("rows"), *counts).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def save_measured(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = save_scratch, **aggregates: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """Save rows, and take their number (as `rows`) and the `aggregates` in the same pass."""
+    observation = Observation()
+    figures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    saved = save(rows.observe(observation, F.count(F.lit(1)).alias("rows"), *figures))
+    return saved, observation.get
 
 
 def computed_once(rows: DataFrame, values: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.operators.frames import save_pass, union_all
+from syncframe.operators.frames import save_measured, save_scratch, union_all
 from syncframe.operators.joins import flag_matching, lookup
 
 
@@ -21,7 +21,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     has_parent = links.select(F.col("node").alias("root"))
     start = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    state, counts = save_pass(flag_matching(start, has_parent, ["root"], "open"), open=F.col("open"))
+    state, counts = save_measured(flag_matching(start, has_parent, ["root"], "open"), open=F.count_if("open"))
     settled = [state.where(~F.col("open"))]
     # Depths have no gaps, so once a pass settles nothing, only loops are left.
     while 0 < counts["open"] < counts["rows"]:
@@ -32,7 +32,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         moved = lookup(unsettled, ahead, ["root"], "inner").select(
             "node", "ahead.root", (F.col("depth") + F.col("ahead.depth")).alias("depth"), "ahead.open"
         )
-        state, counts = save_pass(moved, open=F.col("open"))
+        state, counts = save_measured(moved, open=F.count_if("open"))
         settled.append(state.where(~F.col("open")))
     looping = state.where("open").select("node", "open")
     return union_all([*settled, looping]).withColumnRenamed("open", "in_loop")
@@ -45,12 +45,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and contracts the resulting trees, which at least halves the nodes every second pass.
     """
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    edges, counts = save_pass(_pointing_down(edges))
+    edges, counts = save_measured(_pointing_down(edges))
     while counts["rows"]:
         roots = find_roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         absorbed = roots.select("node", F.col("root").alias("component"))
         members = union_all([_to_roots(members, "component", roots), absorbed])
-        edges, counts = save_pass(_pointing_down(_to_roots(_to_roots(edges, "a", roots), "b", roots)))
+        edges, counts = save_measured(_pointing_down(_to_roots(_to_roots(edges, "a", roots), "b", roots)))
     return members
 
 
@@ -61,14 +61,14 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     the edges, each pass tries one shortcut per node, twice as long as in the pass before, so
     long chains need few passes. Shortcuts follow each node's edge of lowest `rank`.
     """
-    edges, _ = save_pass(edges.withColumn("length", F.lit(1).cast("long")))
+    edges = save_scratch(edges.withColumn("length", F.lit(1).cast("long")))
     single_steps = edges.groupBy("node", "length").agg(F.min_by("target", "rank").alias("target"))
     label = F.struct(F.lit(0).cast("long").alias("hops"), "origin", F.lit(_BY_EDGE).alias("via"))
     labels, counts = _save_labels(origins.select("node", label.alias("label")))
     shortcuts = single_steps
     while counts["improved"]:
         # Longer shortcuts cannot help where shorter ones no longer do, so they start over.
-        shortcuts, _ = save_pass(_doubled(shortcuts if counts["by_shortcut"] else single_steps))
+        shortcuts = save_scratch(_doubled(shortcuts if counts["by_shortcut"] else single_steps))
         offers = [
             labels.withColumn("label", F.col("label").withField("via", F.lit(_KEPT))),
             _offers(edges, labels.where(F.col("label.via") != _KEPT), _BY_EDGE),
@@ -85,7 +85,9 @@ _KEPT, _BY_SHORTCUT, _BY_EDGE = range(3)
 
 def _save_labels(labels: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     via = F.col("label.via")
-    return save_pass(labels, improved=via != _KEPT, by_shortcut=via == _BY_SHORTCUT)
+    return save_measured(
+        labels, improved=F.count_if(via != _KEPT), by_shortcut=F.count_if(via == _BY_SHORTCUT)
+    )
 
 
 def _offers(paths: DataFrame, labels: DataFrame, via: int) -> DataFrame:

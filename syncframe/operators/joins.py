@@ -7,12 +7,13 @@ execution splits the partitions of hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions.names import quoted
+from syncframe.operators.frames import save_measured, union_all
 
 
 def lookup(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,6 +37,28 @@ def flag_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
     return lookup(rows, marks, on).withColumn(flag, F.isnotnull(flag))
 
 
+def crowded_keys(rows: DataFrame, on: Sequence[str], limit: int) -> tuple[DataFrame, int]:
+    """The keys with more than `limit` rows, each with its `count`; and the largest count, or 0."""
+    counts = rows.groupBy(*on).count().where(F.col("count") > limit)
+    crowded, figures = save_measured(counts, largest=F.max("count"))
+    return crowded, figures["largest"] or 0
+
+
+def by_crowding(
+    rows: DataFrame, on: Sequence[str], limit: int, operator: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Run a per-key operator apart on the keys with at most `limit` rows and on the others.
+
+    It is told the most rows that a key has in its part. So it can take the direct way for the
+    bulk of the data, and only the rows of crowded keys pay for being spread over tasks.
+    """
+    crowded, largest = crowded_keys(rows, on, limit)
+    if not largest:
+        return operator(rows, limit)
+    parts = (rows_missing(rows, crowded, on), limit), (rows_matching(rows, crowded, on), largest)
+    return union_all(operator(*part) for part in parts)
+
+
 def _join(
     rows: DataFrame, values: DataFrame, on: Sequence[str], how: str, added: Sequence[str] = ()
 ) -> DataFrame:

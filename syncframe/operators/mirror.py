@@ -4,168 +4,189 @@ A record for a new key is inserted. One for a known key is accepted only if its
 least the stored one, and then overwrites the typed columns and the properties that it carries.
 A record that is not accepted is dropped whole, so the outcome depends on arrival order.
 
-A log is replayed without a loop over requests. A dropped record never raises a key's date, so
-the date held before any record is simply the greatest earlier one, and one ordered scan
-decides all records (`judge_changes`). The accepted ones are then reduced per property
-(`net_patches`) and joined to the mirror once (`apply_patches`).
+A log is replayed without a loop over requests. A key's stored row and its records are its
+*versions*. A dropped one never raises the key's date, so the date held before any version is
+simply the greatest earlier one, and one ordered scan decides them all (`version_outcomes`). The
+accepted ones are then merged (`fold_versions`). For ordinary keys both share a single shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY
-from syncframe.functions.objects import members_of, merge_properties, object_json
+from syncframe.functions.objects import merge_properties
+from syncframe.functions.times import floor_div
 from syncframe.operators.frames import union_all
-from syncframe.operators.joins import flag_matching, rows_matching, rows_missing
-from syncframe.operators.scan import highest, lowest, scan
+from syncframe.operators.joins import by_crowding, flag_matching
+from syncframe.operators.scan import highest, lowest, position, scan
 from syncframe.operators.transitions import TOUCHED
 
 ENVELOPE = ("created_date", "last_modified_date", "is_deleted")
 MIRROR_VALUES = ("created_date", "last_modified_date", "properties", "is_deleted")
 MIRROR_COLUMNS = (*MIRROR_KEY, *MIRROR_VALUES)
 
-# Sorts a key's stored row before its changes, and those by arrival.
-ARRIVAL_ORDER = ("is_change", "seq")
+# Spark sorts fastest by the first eight bytes of the first column, which CRM ids tend to share.
+# So versions are grouped by a hash of their key first, and by the key itself second.
+KEY_HASH = "_key_hash"
 
+# The most versions of one key that are ever gathered in one row.
+FOLD_LIMIT = 2048
 
-def is_accepted() -> Column:
-    return F.col("outcome").isin("inserted", "updated")
+_BEFORE_ALL = -(2**63)
 
+# Takes versions, their grouping columns and a bound on a group's size. Returns those to merge,
+# each with a `number` that rises along its group and stays within that bound.
+Choice = Callable[[DataFrame, Sequence[str], int], DataFrame]
 
-def stored_then_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stack stored rows and changes, so that they can be sorted by `ARRIVAL_ORDER`."""
-    return union_all(
-        [stored.withColumn("is_change", F.lit(False)), changes.withColumn("is_change", F.lit(True))]
-    )
+
+def versions_of(
+    mirror: DataFrame, records: DataFrame, key: Sequence[str] = MIRROR_KEY
+) -> DataFrame:
+    """Stack stored rows, whose `seq` is null, and change records; `arrival` puts them in order."""
+    added = {KEY_HASH: F.xxhash64(*key), "arrival": F.coalesce("seq", F.lit(_BEFORE_ALL))}
+    return union_all([mirror, records.withColumn("last_seq", F.col("seq"))]).withColumns(added)
 
 
-def with_members(mirror: DataFrame, key: Sequence[str] = MIRROR_KEY) -> DataFrame:
-    """Stored rows in the shape of change records: typed columns and `members`."""
-    return mirror.select(*key, *ENVELOPE, members_of("properties").alias("members"))
+def is_accepted() -> Column:
+    return F.col("outcome").isin("inserted", "updated")
 
 
-def judge_changes(
-    mirror: DataFrame, records: DataFrame, key: Sequence[str] = MIRROR_KEY
-) -> DataFrame:
-    """Add to each record the `held_date` of its key just before it, and its `outcome`.
+def version_outcomes(versions: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
+    """Add to each version its `number`, the key's `held_date` before it, and its `outcome`.
 
-    The outcome is 'inserted' or 'updated' for an accepted record. A dropped one is 'frozen'
-    (the held row has no date, so it never changes), 'undated' or 'stale'.
+    The outcome is 'inserted' or 'updated' for an accepted version. A dropped one is 'frozen'
+    (the key's first version has no date, so it never changes), 'undated' or 'stale'.
     """
-    date, first, held = F.col("last_modified_date"), F.col("_first"), F.col("held_date")
+    date, held = F.col("last_modified_date"), F.col("held_date")
     scanned = scan(
-        stored_then_changes(mirror.select(*key, date), records),
-        key,
-        ARRIVAL_ORDER,
-        _first=lowest(F.struct(*ARRIVAL_ORDER, date)).before(),
+        versions,
+        by,
+        ["arrival"],
+        largest,
+        number=position(),
+        _first=lowest("arrival").before(),
+        _first_dated=lowest(F.when(date.isNotNull(), F.col("arrival"))).before(),
         held_date=highest(date).before(),
     )
     outcome = (
-        F.when(first.isNull(), "inserted")
+        F.when(F.isnull("_first"), "inserted")
         .when(held.isNull(), "frozen")
         .when(date.isNull(), "undated")
         .when(date < held, "stale")
         .otherwise("updated")
     )
     return (
-        scanned.where("is_change")
-        .withColumn("held_date", F.when(first["last_modified_date"].isNotNull(), held))
+        scanned.withColumn("held_date", F.when(F.col("_first_dated") == F.col("_first"), held))
         .withColumn("outcome", outcome)
-        .drop("_first", "is_change")
+        .drop("_first", "_first_dated")
     )
 
 
-def accepted_changes(
-    mirror: DataFrame, records: DataFrame, key: Sequence[str] = MIRROR_KEY
-) -> DataFrame:
-    return judge_changes(mirror, records, key).where(is_accepted())
+def change_outcomes(mirror: DataFrame, records: DataFrame) -> DataFrame:
+    """The change records alone, with the columns that `version_outcomes` adds."""
+    versions = versions_of(mirror.select(*MIRROR_KEY, "last_modified_date"), records)
+    return version_outcomes(versions, [KEY_HASH, *MIRROR_KEY]).where(F.isnotnull("seq"))
 
 
-def net_patches(
-    versions: DataFrame, key: Sequence[str] = MIRROR_KEY, order: Sequence[str] = ("seq",)
+def accepted_versions(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
+    return version_outcomes(versions, by, largest).where(is_accepted()).drop("held_date", "outcome")
+
+
+def fold_versions(
+    versions: DataFrame,
+    choose: Choice,
+    key: Sequence[str] = MIRROR_KEY,
+    order: Sequence[str] = ("arrival",),
 ) -> DataFrame:
-    """Reduce each key's versions, taken in `order`, to one patch with the same effect.
+    """Merge the chosen versions of each key, taken in `order`, into one row.
 
-    The patch has the typed columns and `last_seq` of the last version, the number of
-    `versions`, and as `members` the last value of every name. `writes` maps each name to the
-    `seq` that set it and the number of versions that carried it. Versions are reduced per name
-    first, so the longest history shrinks to the size of one record before it is gathered.
+    The row has the typed columns of the last version, the merged `properties`, `last_seq` and
+    the number of `versions`. A key with more than `FOLD_LIMIT` of them is merged in blocks of
+    neighbours, on many tasks, and those results likewise until one is left.
     """
-    stamp = [F.struct(*order).alias("rank"), "seq", *ENVELOPE]
-    by_name = (
-        versions.select("*", F.posexplode_outer("members").alias("_index", "name", "member"))
-        .groupBy(*key, "name")
-        .agg(
-            F.max(F.struct(*stamp, "member")).alias("last"),
-            F.count(F.lit(1)).alias("count"),
-            F.count_if(F.coalesce("_index", F.lit(0)) == 0).alias("versions"),
-        )
-    )
+    by = [KEY_HASH, *key]
 
-    def map_by_name(value: Column) -> Column:
-        entry = F.when(F.isnotnull("name"), F.struct("name", value))
-        return F.map_from_entries(F.collect_list(entry))
+    def fold(part: DataFrame, largest: int) -> DataFrame:
+        rows = choose(part, by, largest).withColumn("versions", F.lit(1))
+        while largest > FOLD_LIMIT:
+            blocks = rows.withColumn("number", floor_div(F.col("number"), FOLD_LIMIT))
+            rows, largest = _fold(blocks, [*by, "number"], order), largest // FOLD_LIMIT + 1
+        return _fold(rows, by, order)
 
-    patches = by_name.groupBy(*key).agg(
-        F.max(F.col("last").dropFields("member")).alias("last"),
-        F.sum("versions").alias("versions"),
-        map_by_name(F.col("last.member")).alias("members"),
-        map_by_name(F.struct("last.seq", "count")).alias("writes"),
-    )
-    latest = [f"last.{name}" for name in ENVELOPE] + [F.col("last.seq").alias("last_seq")]
-    return patches.select(*key, *latest, "versions", "members", "writes")
+    return by_crowding(versions, [KEY_HASH], FOLD_LIMIT, fold)
 
 
-def apply_patches(
-    mirror: DataFrame, patches: DataFrame, deletions: DataFrame, key: Sequence[str] = MIRROR_KEY
+def replay_mirror(
+    mirror: DataFrame, records: DataFrame, deletions: DataFrame, key: Sequence[str] = MIRROR_KEY
 ) -> DataFrame:
-    """The next mirror, given accepted net patches and the `seq` of every listed deletion.
+    """The mirror after applying change records and deletions in `seq` order.
 
-    A deletion flags a row unless a later record was accepted for it. `last_seq` is the last
-    request that had an effect, and `TOUCHED` says whether the input named the row.
+    A deletion flags a row unless a later record is accepted for it. `last_seq` is the last
+    request that had an effect on the row.
     """
-    last_deletions = deletions.groupBy(*key).agg(F.max("seq").alias("deleted_seq"))
-    if "last_seq" not in mirror.columns:
-        mirror = mirror.withColumn("last_seq", F.lit(None).cast("bigint"))
-    # Joining the deletions to each side reuses its partitioning; the full join would lose it.
-    held, given = (side.join(last_deletions, list(key), "left") for side in (mirror, patches))
-    patched = F.isnotnull("given")
-    deleted_seq = F.coalesce("held.deleted_seq", "given.deleted_seq")
-    last_seq = F.greatest("held.last_seq", "given.last_seq", deleted_seq)
-    values = _next_values(patched, F.col("given.members"))
-    values["is_deleted"] = F.when(last_seq == deleted_seq, True).otherwise(values["is_deleted"])
-    values |= {"last_seq": last_seq, TOUCHED: patched | deleted_seq.isNotNull()}
-    paired = side_by_side(held, given.drop("writes", "versions"), key)
-    return paired.withColumns(values).drop("held", "given")
+    merged = fold_versions(versions_of(mirror, records, key), accepted_versions, key)
+    by = [F.xxhash64(*key).alias(KEY_HASH), *key]
+    last_deletions = deletions.groupBy(*by).agg(F.max("seq").alias("deleted_seq"))
+    last_seq = F.greatest("last_seq", "deleted_seq")
+    is_deleted = F.when(last_seq == F.col("deleted_seq"), True).otherwise(F.col("is_deleted"))
+    return (
+        merged.join(last_deletions, [KEY_HASH, *key], "left")
+        .withColumns({"is_deleted": is_deleted, "last_seq": last_seq})
+        .select(*key, *MIRROR_VALUES, "last_seq")
+    )
 
 
-def replay_mirror(
-    mirror: DataFrame, records: DataFrame, deletions: DataFrame, key: Sequence[str] = MIRROR_KEY
-) -> DataFrame:
-    """The mirror after applying change records and deletions in `seq` order."""
-    patches = net_patches(accepted_changes(mirror, records, key), key)
-    return apply_patches(mirror, patches, deletions, key)
+def net_patches(mirror: DataFrame, records: DataFrame) -> DataFrame:
+    """Per key, one patch with the effect of all its accepted records; see `fold_versions`."""
+
+    def accepted_records(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
+        return accepted_versions(versions, by, largest).where(F.isnotnull("seq"))
+
+    return fold_versions(versions_of(mirror.drop("properties"), records), accepted_records)
+
+
+def rebuild_by_date(mirror: DataFrame, records: DataFrame) -> DataFrame:
+    """The mirror that merging all versions by modification date would give, dropping none."""
+    dated = F.coalesce(F.unix_micros("last_modified_date"), F.lit(_BEFORE_ALL))
+    order = ["dated", "arrival"]
+
+    def every_version(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
+        return scan(versions, by, order, largest, number=position())
+
+    versions = versions_of(mirror, records).withColumn("dated", dated)
+    return fold_versions(versions, every_version, order=order).select(*MIRROR_COLUMNS, "versions")
+
+
+def side_by_side(held: DataFrame, given: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of either mirror table, with their values as structs `held` and `given`."""
+    values = F.struct(*MIRROR_VALUES)
+    held, given = held.select(*key, values.alias("held")), given.select(*key, values.alias("given"))
+    return held.join(given, list(key), "full")
 
 
 def upsert_if_newer(
     mirror: DataFrame, rows: DataFrame, key: Sequence[str] = MIRROR_KEY
 ) -> DataFrame:
     """Merge one mirror table into another, and say in `action` what became of each key."""
-    is_newer = F.col("given.last_modified_date") >= F.col("held.last_modified_date")
+    held, given = F.col("held"), F.col("given")
+    is_newer = given["last_modified_date"] >= held["last_modified_date"]
     action = (
-        F.when(F.isnull("held"), "inserted")
-        .when(F.isnull("given"), "untouched")
+        F.when(held.isNull(), "inserted")
+        .when(given.isNull(), "untouched")
         .when(is_newer, "updated")
         .otherwise("kept")
     )
-    accepted = F.isnull("held") | is_newer
-    values = _next_values(accepted, members_of(F.when(accepted, F.col("given.properties"))))
-    paired = side_by_side(mirror, rows, key)
-    return paired.withColumns({"action": action} | values).drop("held", "given")
+    accepted = F.when(held.isNull() | is_newer, given)
+    properties = merge_properties(F.array(held["properties"], accepted["properties"]))
+    return (
+        side_by_side(mirror, rows, key)
+        .withColumn("next", F.coalesce(accepted, held).withField("properties", properties))
+        .select(*key, action.alias("action"), "next.*")
+    )
 
 
 def soft_delete(mirror: DataFrame, ids: DataFrame, key: Sequence[str] = MIRROR_KEY) -> DataFrame:
@@ -174,34 +195,10 @@ def soft_delete(mirror: DataFrame, ids: DataFrame, key: Sequence[str] = MIRROR_K
     return flagged.withColumn("is_deleted", F.col(TOUCHED) | F.col("is_deleted"))
 
 
-def rebuild_by_date(mirror: DataFrame, records: DataFrame) -> DataFrame:
-    """The mirror that merging all versions by modification date would give, dropping none."""
-    changed = with_members(rows_matching(mirror, records, MIRROR_KEY))
-    unchanged = with_members(rows_missing(mirror, records, MIRROR_KEY))
-    merged = net_patches(
-        stored_then_changes(changed, records), order=("last_modified_date", *ARRIVAL_ORDER)
-    )
-    return (
-        union_all([merged.drop("writes"), unchanged.withColumn("versions", F.lit(1))])
-        .withColumn("properties", object_json(F.col("members")))
-        .select(*MIRROR_COLUMNS, "versions")
-    )
-
-
-def side_by_side(held: DataFrame, given: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either table, with their other columns as structs `held` and `given`."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
-
-    return packed(held, "held").join(packed(given, "given"), list(key), "full")
-
-
-def _next_values(accepted: Column, members: Column) -> dict[str, Column]:
-    """`MIRROR_VALUES` for `side_by_side` rows. `members` is null unless `accepted`."""
-    values = {
-        name: F.when(accepted, F.col("given")[name]).otherwise(F.col("held")[name])
-        for name in ENVELOPE
-    }
-    values["properties"] = object_json(merge_properties(members_of("held.properties"), members))
-    return {name: values[name] for name in MIRROR_VALUES}
+def _fold(versions: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge each group of versions into a row that can itself be merged as a version."""
+    run = F.sort_array(F.collect_list(F.struct(*order, *MIRROR_VALUES)))
+    totals = F.sum("versions").alias("versions"), F.max("last_seq").alias("last_seq")
+    merged = {name: F.element_at("run", -1)[name] for name in (*order, *ENVELOPE)}
+    merged["properties"] = merge_properties("run.properties")
+    return versions.groupBy(*by).agg(run.alias("run"), *totals).withColumns(merged).drop("run")

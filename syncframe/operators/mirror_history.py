@@ -5,57 +5,58 @@ Every operator takes the stored mirror and its change records (see `requests.mir
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY
-from syncframe.functions.documents import collect_in_order
-from syncframe.functions.objects import (
-    member_value,
-    members_of,
-    merge_properties,
-    no_members,
-    object_json,
-)
+from syncframe.functions.objects import members_of, merge_cumulatively, merge_properties
 from syncframe.functions.times import SECOND, elapsed, floor_div
-from syncframe.operators.frames import materialize, union_all
-from syncframe.operators.joins import rows_matching, rows_missing
+from syncframe.operators.frames import materialize
+from syncframe.operators.joins import by_crowding
 from syncframe.operators.mirror import (
-    ARRIVAL_ORDER,
-    accepted_changes,
+    KEY_HASH,
+    accepted_versions,
     is_accepted,
-    judge_changes,
-    net_patches,
-    stored_then_changes,
-    with_members,
+    change_outcomes,
+    version_outcomes,
+    versions_of,
 )
 from syncframe.operators.scan import highest, position, scan
 
-# The most versions of one record that are ever gathered in one row.
-BLOCK = 64
-_BLOCK_KEY = [*MIRROR_KEY, "block"]
+# The most states of one record that are ever held in one row. A key with no more versions than
+# this is handled by one task, after a single shuffle.
+BLOCK = 128
+
+_RECORD = [KEY_HASH, *MIRROR_KEY]
+_BLOCK = [*_RECORD, "block"]
+_PROPERTY = ["_property_hash", *_RECORD, "property_name"]
+
+
+def explode_properties(rows: DataFrame) -> DataFrame:
+    """One row per top-level property, with `property_name` and `value_json` for `properties`."""
+    each = F.explode_outer(members_of("properties")).alias("property_name", "value_json")
+    return rows.select("*", each).drop("properties").where(F.isnotnull("property_name"))
 
 
 def version_history(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """One row per state that a record has been in, with the period in which it was valid."""
-    accepted = accepted_changes(mirror, records).drop("pos", "received_at", "held_date", "outcome")
-    versions = materialize(stored_then_changes(with_members(mirror), accepted))
-    numbered = scan(versions, MIRROR_KEY, ARRIVAL_ORDER, number=position())
-    blocks = materialize(_gather(numbered, "seq", "last_modified_date", "is_deleted"))
-    last_block = blocks.agg(F.max("block")).first()[0] or 0
-
-    dates = F.col("versions.last_modified_date")
-    following = blocks.where(F.col("block") > 0).select(
-        *MIRROR_KEY, (F.col("block") - 1).alias("block"), dates[0].alias("next_date")
-    )
-    next_dates = F.array_append(F.slice(dates, 2, BLOCK), F.col("next_date"))
-    states = (
-        _merge_along(blocks, last_block)
-        .join(following, _BLOCK_KEY, "left")
-        .withColumn("valid_to", next_dates)
-        .select(*MIRROR_KEY, F.inline(F.arrays_zip("versions", "merged", "valid_to")))
-    )
-    return states.select(
+
+    def states(versions: DataFrame, largest: int) -> DataFrame:
+        accepted = accepted_versions(versions, _RECORD, largest).drop("number")
+        numbered = scan(accepted, _RECORD, ["arrival"], largest, number=position())
+        blocks = _gather(numbered, "seq", "last_modified_date", "is_deleted")
+        dates, next_date = F.col("versions.last_modified_date"), F.lit(None).cast("timestamp")
+        if largest > BLOCK:
+            blocks = materialize(blocks)
+            following = blocks.select(*_RECORD, F.col("block") - 1, dates[0]).toDF(*_BLOCK, "next")
+            blocks, next_date = blocks.join(following, _BLOCK, "left"), F.col("next")
+        ended = blocks.withColumn("valid_to", F.array_append(F.slice(dates, 2, BLOCK), next_date))
+        each = F.inline_outer(F.arrays_zip("versions", "merged", "valid_to"))
+        return _merge_along(ended, largest).select(*MIRROR_KEY, each)
+
+    return _per_record(mirror, records, states).select(
         *MIRROR_KEY,
         F.col("versions.number").alias("version_no"),
         "versions.seq",
@@ -64,76 +65,59 @@ def version_history(mirror: DataFrame, records: DataFrame) -> DataFrame:
         # Only a key's first version can lack a date, so every version but the last has an end.
         F.isnull("valid_to").alias("is_current"),
         "versions.is_deleted",
-        object_json(F.col("merged")).alias("properties"),
+        F.col("merged").alias("properties"),
     )
 
 
 def property_changes(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """One row per accepted record and field that differs from the value held before it."""
-    stored = with_members(rows_matching(mirror, records, MIRROR_KEY))
-    writes = stored_then_changes(stored, accepted_changes(mirror, records)).select(
-        *MIRROR_KEY, *ARRIVAL_ORDER, _each_member("members")
-    )
-    previous = highest(F.struct(*ARRIVAL_ORDER, "member")).before()
+
+    def with_previous(versions: DataFrame, largest: int) -> DataFrame:
+        writes = _properties(accepted_versions(versions, _RECORD, largest), "arrival")
+        previous = highest(F.struct("arrival", "value_json")).before()
+        return scan(writes, _PROPERTY, ["arrival"], largest, previous=previous)
+
+    old, new = F.col("previous.value_json"), F.col("value_json")
     return (
-        scan(materialize(writes), [*MIRROR_KEY, "property_name"], ARRIVAL_ORDER, previous=previous)
-        .where(F.col("is_change") & ~F.col("member").eqNullSafe(F.col("previous.member")))
-        .select(
-            *MIRROR_KEY,
-            "seq",
-            "property_name",
-            member_value("previous.member").alias("old_value"),
-            member_value("member").alias("new_value"),
-        )
+        _per_record(mirror, records, with_previous)
+        .where(F.isnotnull("seq") & ~new.eqNullSafe(old))
+        .select(*MIRROR_KEY, "seq", "property_name", old.alias("old_value"), new.alias("new_value"))
     )
 
 
 def property_lineage(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """One row per property of the final mirror, with the request that last set it."""
-    patches = net_patches(accepted_changes(mirror, records))
-    final = merge_properties(members_of("properties"), F.col("members"))
-    traced = F.map_zip_with(
-        final,
-        F.coalesce("writes", F.create_map().cast(patches.schema["writes"].dataType)),
-        lambda _, member, write: F.struct(member.alias("member"), write.alias("write")),
-    )
-    return (
-        mirror.select(*MIRROR_KEY, "properties")
-        .join(patches, list(MIRROR_KEY), "full")
-        .select(*MIRROR_KEY, F.explode(traced).alias("property_name", "traced"))
-        .select(
-            *MIRROR_KEY,
-            "property_name",
-            member_value("traced.member").alias("value_json"),
-            F.col("traced.write.seq").alias("source_seq"),
-            F.coalesce("traced.write.count", F.lit(0)).alias("writes"),
+
+    def last_writes(versions: DataFrame, largest: int) -> DataFrame:
+        writes = _properties(accepted_versions(versions, _RECORD, largest), "arrival")
+        return writes.groupBy(*_PROPERTY).agg(
+            F.max_by("value_json", "arrival").alias("value_json"),
+            F.max("seq").alias("source_seq"),
+            F.count("seq").alias("writes"),
         )
-    )
+
+    return _per_record(mirror, records, last_writes).drop("_property_hash", KEY_HASH)
 
 
 def lost_properties(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """The fields that only dropped records carried, each with the last value that was lost."""
-    field = [*MIRROR_KEY, "property_name"]
-    never_accepted = materialize(
-        judge_changes(mirror, records)
-        .select(*MIRROR_KEY, "seq", "outcome", _each_member("members"))
-        .groupBy(*field)
-        .agg(
-            F.bool_or(is_accepted()).alias("accepted"),
+
+    def carriers(versions: DataFrame, largest: int) -> DataFrame:
+        decided = version_outcomes(versions, _RECORD, largest)
+        if largest <= BLOCK:
+            # Most keys have lost nothing, and their versions need not be parsed.
+            all_accepted = F.bool_and(is_accepted()).over(Window.partitionBy(*_RECORD))
+            decided = decided.withColumn("intact", all_accepted).where(~F.col("intact"))
+        carried = _properties(decided, "outcome").groupBy(*_PROPERTY)
+        return carried.agg(
+            F.max_by("value_json", "seq").alias("value_json"),
             F.count(F.lit(1)).alias("dropped_records"),
-            F.max(F.when(~is_accepted(), F.struct("seq", "member"))).alias("last"),
+            F.max("seq").alias("last_seq"),
+            F.bool_or(is_accepted()).alias("arrived"),
         )
-        .where(~F.col("accepted"))
-    )
-    stored = rows_matching(mirror, never_accepted, MIRROR_KEY).select(
-        *MIRROR_KEY, _each_member(members_of("properties"))
-    )
-    return rows_missing(never_accepted, stored, field).select(
-        *field,
-        member_value("last.member").alias("value_json"),
-        "dropped_records",
-        F.col("last.seq").alias("last_seq"),
-    )
+
+    lost = _per_record(mirror, records, carriers).where(~F.col("arrived"))
+    return lost.drop("_property_hash", KEY_HASH, "arrived")
 
 
 def staleness(mirror: DataFrame, records: DataFrame) -> DataFrame:
@@ -141,52 +125,51 @@ def staleness(mirror: DataFrame, records: DataFrame) -> DataFrame:
     date, held = F.col("last_modified_date"), F.col("held_date")
     lateness = F.when(~is_accepted(), elapsed(date, held, SECOND))
     return (
-        judge_changes(mirror, records.drop("members"))
-        .groupBy(*MIRROR_KEY)
+        change_outcomes(mirror, records)
+        .groupBy(*_RECORD)
         .agg(
             F.max(F.when(is_accepted(), date).otherwise(held)).alias("last_modified_date"),
             F.count_if(is_accepted()).alias("accepted_records"),
             F.count_if(~is_accepted()).alias("dropped_records"),
             F.max(lateness).alias("max_late_seconds"),
         )
+        .drop(KEY_HASH)
     )
 
 
-def _each_member(members: Column | str) -> Column:
-    return F.explode(members).alias("property_name", "member")
+def _per_record(
+    mirror: DataFrame, records: DataFrame, operator: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    return by_crowding(versions_of(mirror, records), [KEY_HASH], BLOCK, operator)
+
+
+def _properties(versions: DataFrame, *keep: str) -> DataFrame:
+    exploded = explode_properties(versions.select(*_RECORD, "seq", *keep, "properties"))
+    return exploded.withColumn("_property_hash", F.xxhash64(KEY_HASH, "property_name"))
 
 
-def _gather(numbered: DataFrame, *extras: str) -> DataFrame:
+def _gather(numbered: DataFrame, *details: str) -> DataFrame:
     """Gather each key's versions, numbered from 1, into blocks of `BLOCK` in order."""
-    number = F.col("number")
-    versions = collect_in_order(F.struct(number, "members", *extras), number)
-    block = floor_div(number - 1, BLOCK).alias("block")
-    return numbered.groupBy(*MIRROR_KEY, block).agg(versions.alias("versions"))
+    versions = F.sort_array(F.collect_list(F.struct("number", "properties", *details)))
+    block = floor_div(F.col("number") - 1, BLOCK).alias("block")
+    return numbered.groupBy(*_RECORD, block).agg(versions.alias("versions"))
 
 
-def _merge_along(blocks: DataFrame, last_block: int) -> DataFrame:
-    """Add `merged`: for each version in a block, the members of all versions up to it.
+def _merge_along(blocks: DataFrame, largest: int) -> DataFrame:
+    """Add `merged`: for each version in a block, the properties of all versions up to it.
 
     A block starts from the state at the end of the one before. Those states are found by the
     same means, one level up, where the net effect of each full block counts as one version.
     """
-    start = no_members()
-    if last_block > 0:
+    start = F.lit("{}")
+    if largest > BLOCK:
         nets = blocks.where(F.size("versions") == BLOCK).select(
-            *MIRROR_KEY,
+            *_RECORD,
             (F.col("block") + 1).alias("number"),
-            F.aggregate("versions.members", start, merge_properties).alias("members"),
+            merge_properties("versions.properties").alias("properties"),
         )
-        ends = (
-            _merge_along(_gather(nets), last_block // BLOCK)
-            .select(*MIRROR_KEY, F.inline(F.arrays_zip("versions", "merged")))
-            .select(*MIRROR_KEY, F.col("versions.number").alias("block"), F.col("merged").alias("start"))
-        )
-        blocks, start = blocks.join(ends, _BLOCK_KEY, "left"), F.coalesce("start", start)
-
-    def extend(states: Column, members: Column) -> Column:
-        return F.concat(states, F.array(merge_properties(F.element_at(states, -1), members)))
-
-    first = F.array(start).cast("array<map<string,string>>")
-    states = F.aggregate("versions.members", first, extend)
+        each_end = F.inline_outer(F.arrays_zip("versions.number", "merged")).alias("block", "start")
+        ends = _merge_along(_gather(nets), largest // BLOCK).select(*_RECORD, each_end)
+        blocks, start = blocks.join(ends, _BLOCK, "left"), F.coalesce("start", start)
+    states = merge_cumulatively(F.array_prepend("versions.properties", start))
     return blocks.withColumn("merged", F.slice(states, 2, BLOCK))

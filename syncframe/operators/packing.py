@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions.times import floor_div
-from syncframe.operators.frames import save_pass, union_all
+from syncframe.operators.frames import save_measured, save_scratch, union_all
 from syncframe.operators.joins import lookup
 from syncframe.operators.scan import highest, scan
 
@@ -24,11 +24,11 @@ def pack_in_order(queue: DataFrame, budget: int) -> DataFrame:
 
     The budget is raised to the heaviest row's weight if need be, so that no row blocks.
     """
-    queue, _ = save_pass(queue.withColumn("start", F.col("running_weight") - F.col("weight")))
-    heaviest, last_start = queue.agg(F.max("weight"), F.max("start")).first()
-    budget = max(budget, heaviest or 1)
+    queue = queue.withColumn("start", F.col("running_weight") - F.col("weight"))
+    queue, extremes = save_measured(queue, weight=F.max("weight"), start=F.max("start"))
+    budget = max(budget, extremes["weight"] or 1)
     reach = _reach(queue, budget)
-    starts = _batch_starts(reach, budget, last_layer=(last_start or 0) // budget)
+    starts = _batch_starts(reach, budget, last_layer=(extremes["start"] or 0) // budget)
 
     layers = F.sequence(_layer("start", budget), _layer(F.col("stop") - 1, budget))
     by_layer = (
@@ -62,7 +62,7 @@ def _reach(queue: DataFrame, budget: int) -> DataFrame:
     marks = scan(
         union_all([ends, limits]), (), ["offset", "running_weight"], stop=highest("running_weight")
     )
-    return save_pass(marks.where(F.isnotnull("start")).select("start", "stop", "queue_pos"))[0]
+    return save_scratch(marks.where(F.isnotnull("start")).select("start", "stop", "queue_pos"))
 
 
 def _batch_starts(reach: DataFrame, budget: int, last_layer: int) -> DataFrame:
@@ -74,7 +74,7 @@ def _batch_starts(reach: DataFrame, budget: int, last_layer: int) -> DataFrame:
     hops = union_all([single.where(~stays), _joined(within_layer, single)])
     levels = []
     for level in range(last_layer.bit_length()):
-        hops, _ = save_pass(hops)
+        hops = save_scratch(hops)
         levels.append(hops)
         hops = _joined(hops.where(F.getbit(_layer("start", budget), F.lit(level)) == 0), hops)
 

@@ -36,14 +36,14 @@ ENVELOPE_FIELDS: Readers = {
 FAILURE_FIELDS: Readers = {"HerokuId__c": as_rounded_long, "Error__c": as_text}
 
 
-def check_mirror_requests(requests: DataFrame, with_members: bool = False) -> DataFrame:
+def check_mirror_requests(requests: DataFrame, with_properties: bool = False) -> DataFrame:
     """Check upserts (POST: an array of records) and deletions (DELETE: an array of ids).
 
-    Ask for `with_members` only if the records' other fields are needed; it doubles the work.
+    Without `with_properties`, only the fields in `ENVELOPE_FIELDS` are kept of each record.
     """
     is_post, is_delete = F.col("http_method") == "POST", F.col("http_method") == "DELETE"
     names = list(ENVELOPE_FIELDS)
-    split = computed_once(requests, split_json("body", names, with_members, as_text=is_delete))
+    split = computed_once(requests, split_json("body", names, with_properties or is_delete))
     records = F.col("records")
     faults = {
         "bad_route": ~(is_post | is_delete),
@@ -52,8 +52,8 @@ def check_mirror_requests(requests: DataFrame, with_members: bool = False) -> Da
         "bad_value": _has_unfit_value(records, names, names[1:]),
         "repeated_key": _has_repeat(records["Id"]),
     }
-    typed = _typed(names, ENVELOPE_FIELDS, keep=("text", "members"))
-    return _judge(split, {"records": typed}, faults)
+    typed = _typed(names, ENVELOPE_FIELDS, keep=["text"])
+    return _with_verdict(split, {"records": typed}, faults)
 
 
 def check_failure_reports(reports: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def check_failure_reports(reports: DataFrame) -> DataFrame:
         "bad_shape": F.col("shape") != "array",
         "bad_value": _has_unfit_value(F.col("records"), names, names[:1]),
     }
-    return _judge(split, {"records": _typed(names, FAILURE_FIELDS)}, faults)
+    return _with_verdict(split, {"records": _typed(names, FAILURE_FIELDS)}, faults)
 
 
 def check_webhooks(requests: DataFrame, schemas: Mapping[Entity, StructType]) -> DataFrame:
@@ -82,7 +82,7 @@ def check_webhooks(requests: DataFrame, schemas: Mapping[Entity, StructType]) ->
         typed[_records_column(entity)] = F.when(addressed, _typed(names, columns))
         for reason, applies in _webhook_faults(entity, names, columns).items():
             faults[reason] = F.when(addressed, applies).otherwise(faults.get(reason))
-    return _judge(computed_once(requests, split_json("body", names)), typed, faults)
+    return _with_verdict(computed_once(requests, split_json("body", names)), typed, faults)
 
 
 def refused(checked: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def explode_records(checked: DataFrame, records: Column | str, *keep: str) -> Da
 
 
 def mirror_rows(checked: DataFrame) -> DataFrame:
-    """The records of well-formed upserts, with the mirror's typed columns and their `members`."""
+    """The records of well-formed upserts, in the mirror's columns; `properties` is as sent."""
     return _mirror_elements(checked, "POST").select(
         "seq",
         "pos",
@@ -109,7 +109,7 @@ def mirror_rows(checked: DataFrame) -> DataFrame:
         F.col("record.CreatedDate").alias("created_date"),
         F.col("record.LastModifiedDate").alias("last_modified_date"),
         F.col("record.IsDeleted").alias("is_deleted"),
-        "record.members",
+        F.col("record.text").alias("properties"),
     )
 
 
@@ -222,12 +222,12 @@ def _has_repeat(keys: Column) -> Column:
     return F.array_size(F.array_distinct(present)) < F.array_size(present)
 
 
-def _judge(split: DataFrame, typed: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
+def _with_verdict(split: DataFrame, typed: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
     faults = faults | {"bad_json": F.isnull("shape")}
     reason = F.coalesce(*(F.when(faults[name], name) for name in REASONS if name in faults))
-    judged = computed_once(split.withColumns(typed), F.struct(reason.alias("reason")))
+    decided = computed_once(split.withColumns(typed), F.struct(reason.alias("reason")))
     payload = {"element_count": F.array_size("elements")} | {name: F.col(name) for name in typed}
-    return judged.select(
+    return decided.select(
         *split.drop("shape", "elements").columns,
         "reason",
         *(F.when(F.isnull("reason"), value).alias(name) for name, value in payload.items()),

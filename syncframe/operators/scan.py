@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncframe.functions.documents import JSON_FORMAT, to_document
-from syncframe.operators.frames import computed_once
+from syncframe.operators.frames import computed_once, materialize, save_measured
 
 MIN_SLICE_ROWS_SETTING = "spark.syncframe.scan.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -25,7 +25,7 @@ SAMPLES_PER_SLICE = 16
 # Bounds the sample, the cut points and the broadcast corrections, whatever the table's size.
 MAX_SLICES = 16_384
 
-_PLACE, _SLICE, _CUT_GROUP = "_place", "_slice", "_cut_group"
+_GROUP, _PLACE, _SLICE = "_scan_group", "_scan_place", "_scan_slice"
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,66 +60,76 @@ def lowest(value: Column | str) -> Running:
 
 
 def scan(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    largest: int | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add one column per measure, running along `order` (ascending, nulls last) within `by`.
 
-    With no `by` the table is one group. Rows are shuffled once but read several times, so pass
-    a stored or materialized frame.
+    With no `by` the table is one group. Rows are shuffled once. They are materialized before
+    that, unless the caller knows that no group has more than a few rows: at most `largest`.
     """
-    placed = rows.withColumn(_PLACE, _place(by, order))
-    cuts = _cut_points(placed)
+    rows, fraction = _prepare(rows, largest)
+    placed = rows.withColumns({_PLACE: _place(by, order), _GROUP: F.xxhash64(F.lit(0), *by)})
+    cuts = _cut_points(placed, fraction) if fraction else []
     if by and not cuts:
         return _run_within(rows, by, order, measures)
     sliced = _assign_slices(placed, cuts)
-    scanned = _run_within(sliced, [_SLICE, *by], order, measures)
+    scanned = _run_within(sliced, [_GROUP, _SLICE, *by], order, measures)
     if cuts:
-        scanned = _add_earlier_slices(scanned, sliced, measures)
-    return scanned.drop(_SLICE, _CUT_GROUP)
+        scanned = _add_earlier_slices(scanned, sliced, by, measures)
+    return scanned.drop(_GROUP, _SLICE)
+
+
+def _prepare(rows: DataFrame, largest: int | None) -> tuple[DataFrame, float]:
+    """The rows to scan, and the fraction of them to sample: 0 if they need no cutting."""
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if largest is not None and largest <= min_rows:
+        return rows, 0
+    rows, figures = save_measured(rows, materialize)
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    slices = min(figures["rows"] // min_rows, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    return rows, min(1.0, slices * SAMPLES_PER_SLICE / figures["rows"]) if slices > 1 else 0
 
 
 def _place(by: Sequence[str], order: Sequence[str]) -> Column:
     """One value that sorts like the row: by group, then by `order` with nulls last."""
-    parts = [part for name in order for part in (F.isnull(name), F.col(name))]
-    group = F.struct(*by) if by else F.lit(0)
-    return F.struct(group.alias("group"), *(part.alias(f"_{i}") for i, part in enumerate(parts)))
-
-
-def _cut_points(placed: DataFrame) -> list[str]:
-    """Ascending places, as JSON, that cut large groups into slices of similar size."""
-    spark = placed.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row_count = placed.count()
-    slices = min(row_count // min_rows, partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    if slices < 2:
-        return []
-
-    def closes_slice(place: Column, index: Column) -> Column:
+    parts = [*map(F.col, by), *(part for name in order for part in (F.isnull(name), F.col(name)))]
+    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
+
+
+def _cut_points(placed: DataFrame, fraction: float) -> list[Row]:
+    """The `group` and `place` (as JSON) of rows that cut large groups evenly, in order."""
+
+    def closes_slice(row: Column, index: Column) -> Column:
         opening = F.get("sample", index - SAMPLES_PER_SLICE)
-        return (index % SAMPLES_PER_SLICE == 0) & (opening["group"] == place["group"])
+        return (index % SAMPLES_PER_SLICE == 0) & (opening[_GROUP] == row[_GROUP])
 
-    sample = placed.select(_PLACE).sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
-    ordered = sample.agg(F.sort_array(F.collect_list(_PLACE)).alias("sample"))
-    return ordered.select(F.transform(F.filter("sample", closes_slice), to_document)).first()[0]
+    return (
+        placed.sample(fraction, seed=0)
+        .agg(F.sort_array(F.collect_list(F.struct(_PLACE, _GROUP))).alias("sample"))
+        .select(F.inline(F.filter("sample", closes_slice)))
+        .select(F.col(_GROUP).alias("group"), to_document(F.col(_PLACE)).alias("place"))
+        .collect()
+    )
 
 
-def _assign_slices(placed: DataFrame, cuts: list[str]) -> DataFrame:
-    """Binary-search each row among the cuts, and note its group if a cut lies inside it."""
-    place, node, is_cut = F.col(_PLACE), F.col("_node"), F.col("_is_cut")
+def _assign_slices(placed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Binary-search the rows of cut groups among the cuts. Other rows get no slice."""
     level_type = T.ArrayType(placed.schema[_PLACE].dataType)
-    searched = placed.withColumns({"_node": F.lit(0), "_is_cut": F.lit(False)})
+    groups = ",".join({str(cut.group) for cut in cuts}) or "NULL"
+    searched = placed.withColumn(_SLICE, F.when(F.expr(f"{_GROUP} IN ({groups})"), 0))
     for height in reversed(range(len(cuts).bit_length())):
-        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
-        cut = F.get(F.from_json(F.lit(f"[{level}]"), level_type, JSON_FORMAT), node)
-        searched = searched.withColumns(
-            {
-                "_node": node * 2 + F.when(place >= cut, 1).otherwise(0),
-                "_is_cut": is_cut | cut["group"].eqNullSafe(place["group"]),
-            }
-        )
-    found = F.struct(node.alias(_SLICE), F.when(is_cut, place["group"]).alias(_CUT_GROUP))
-    return computed_once(searched, found).drop(_PLACE, "_node", "_is_cut")
+        level = ",".join(cut.place for cut in cuts[2**height - 1 :: 2 ** (height + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{level}]"), level_type, JSON_FORMAT), _SLICE)
+        step = F.when(cut <= F.col(_PLACE), 1).otherwise(0)
+        searched = searched.withColumn(_SLICE, F.col(_SLICE) * 2 + step)
+    return computed_once(searched, F.struct(_GROUP, _SLICE)).drop(
+        _PLACE, searched[_GROUP], searched[_SLICE]
+    )
 
 
 def _run_within(
@@ -137,24 +147,21 @@ def _run_within(
 
 
 def _add_earlier_slices(
-    scanned: DataFrame, sliced: DataFrame, measures: dict[str, Running]
+    scanned: DataFrame, sliced: DataFrame, by: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
     """Fold into each row the aggregates of its group's earlier slices: two rows per cut at most."""
-    earlier = (
-        Window.partitionBy(_CUT_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = F.struct(*(m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()))
+    key, carried = F.struct(_SLICE, *by), F.col("_scan_carried")
+    earlier = Window.partitionBy(_GROUP, *by).orderBy(_SLICE)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = F.struct(*(m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()))
     corrections = (
-        sliced.where(F.isnotnull(_CUT_GROUP))
-        .groupBy(_CUT_GROUP, _SLICE)
+        sliced.where(F.isnotnull(_SLICE))
+        .groupBy(_SLICE, _GROUP, *by)
         .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        .select(_CUT_GROUP, _SLICE, carried.alias("_carried"))
+        .select(key.alias("_scan_key"), totals.alias("_scan_carried"))
     )
-    corrected = {
-        name: m.combine(F.col("_carried")[name], F.col(name)) for name, m in measures.items()
-    }
     return (
-        scanned.join(F.broadcast(corrections), [_CUT_GROUP, _SLICE], "left")
-        .withColumns(corrected)
-        .drop("_carried")
+        scanned.join(F.broadcast(corrections), key == F.col("_scan_key"), "left")
+        .withColumns({name: m.combine(carried[name], F.col(name)) for name, m in measures.items()})
+        .drop("_scan_key", "_scan_carried")
     )

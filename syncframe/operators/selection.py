@@ -73,21 +73,28 @@ def take_first(
 
 
 def running_weight(
-    rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = PRIORITY_ORDER
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    order: Sequence[str] = PRIORITY_ORDER,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add `queue_pos` and `running_weight`, the inclusive sum of `weight` along the queue."""
-    return scan(rows, by, order, queue_pos=position(), running_weight=total("weight"))
+    return scan(rows, by, order, largest, queue_pos=position(), running_weight=total("weight"))
 
 
 def take_within_budget(
-    rows: DataFrame, budget: int | None, order: Sequence[str] = PRIORITY_ORDER
+    rows: DataFrame,
+    budget: int | None,
+    order: Sequence[str] = PRIORITY_ORDER,
+    largest: int | None = None,
 ) -> DataFrame:
     """The longest start of the queue whose `weight` adds up to at most `budget`.
 
-    No row is skipped, so a first row that is too heavy leaves the result empty.
+    No row is skipped, so a first row that is too heavy leaves the result empty. `largest` is
+    a bound on the number of rows, if one is known.
     """
     check_limit(budget)
     if budget is None:
         return rows
-    queue = running_weight(rows, order=order)
+    queue = running_weight(rows, (), order, largest)
     return queue.where(F.col("running_weight") <= budget).drop("queue_pos", "running_weight")

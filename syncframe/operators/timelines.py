@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from syncframe.entities import ROW_ID, ROW_KEY
 from syncframe.functions.status import FAILED, RETRY, SYNCED, after_failures
 from syncframe.functions.times import MILLISECOND, elapsed, period_number, shifted
-from syncframe.operators.frames import materialize, save_pass, union_all
-from syncframe.operators.joins import lookup, rows_missing
+from syncframe.operators.frames import union_all
+from syncframe.operators.joins import crowded_keys, lookup, rows_missing
 from syncframe.operators.scan import highest, lowest, position, scan, total
 
 # A row's acks are searched as one array up to this many, and through an index beyond.
@@ -32,13 +32,8 @@ def status_history(buffers: DataFrame, failures: DataFrame, acks: DataFrame) ->
         ]
     ).withColumn("is_ack", F.isnull("seq"))
     known = lookup(events.distinct(), buffers.select(*ROW_KEY, "sync_status"), ROW_KEY, "inner")
-    steps = scan(
-        materialize(known),
-        ROW_KEY,
-        order,
-        step_no=position(),
-        previous=highest(F.struct(*order)).before(),
-    )
+    previous = highest(F.struct(*order)).before()
+    steps = scan(known, ROW_KEY, order, step_no=position(), previous=previous)
     # The status after an event follows from its kind and the kind of the event before it.
     status_after = (
         F.when(F.col("is_ack"), SYNCED)
@@ -74,9 +69,8 @@ def confirmations(edits: DataFrame, acks: DataFrame) -> DataFrame:
     `edits` must be distinct, and is read more than once.
     """
     acks = acks.dropna(subset=[ROW_ID, "delivered_modified_date"])
-    ack_counts = acks.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("_acks"))
-    busy, counts = save_pass(ack_counts.where(F.col("_acks") > FEW_ACKS))
-    if not counts["rows"]:
+    busy, most_acks = crowded_keys(acks, ROW_KEY, FEW_ACKS)
+    if not most_acks:
         return _confirm_by_list(edits, acks)
     quiet = [rows_missing(rows, busy, ROW_KEY) for rows in (edits, acks)]
     crowded = [lookup(rows, busy, ROW_KEY, "inner") for rows in (edits, acks)]
@@ -126,7 +120,7 @@ def _next_ack(asked: DataFrame, acks: DataFrame, by: Sequence[str]) -> DataFrame
             asked.withColumn("_asks", F.lit(True)),
         ]
     ).withColumns({"_back": -F.col("_from"), "_asks": F.isnotnull("_asks")})
-    scanned = scan(materialize(events), by, ["_back", "_asks"], _next=lowest("acked_at"))
+    scanned = scan(events, by, ["_back", "_asks"], _next=lowest("acked_at"))
     return scanned.where("_asks").select(*asked.columns, F.col("_next").alias("acked_at"))
 
 
@@ -147,7 +141,7 @@ def _confirm_by_index(edits: DataFrame, acks: DataFrame) -> DataFrame:
     up of at most log2(n) tree nodes, and each ack lies in at most as many. Within a node only
     time matters, so the search there is a plain one for the next ack.
     """
-    columns = edits.drop("_acks").columns
+    columns = edits.drop("count").columns
     points = union_all(
         [
             acks.distinct().withColumn("_age", -F.unix_micros("delivered_modified_date")),
@@ -156,9 +150,9 @@ def _confirm_by_index(edits: DataFrame, acks: DataFrame) -> DataFrame:
     ).dropna(subset="_age")
     is_ack, rank = F.isnotnull("acked_at"), F.col("_rank")
     order = ["_age", "acked_at", "received_at"]
-    ranked = materialize(scan(materialize(points), ROW_KEY, order, _rank=total(is_ack.cast("int"))))
+    ranked = scan(points, ROW_KEY, order, _rank=total(is_ack.cast("int")))
 
-    heights = F.sequence(F.lit(0), F.length(F.bin("_acks")) - 1)
+    heights = F.sequence(F.lit(0), F.length(F.bin("count")) - 1)
     ranked = ranked.withColumn("_height", F.explode(heights))
     ack_nodes = _nodes(ranked.where(is_ack), rank - 1, bit=0)
     edit_nodes = _nodes(ranked.where(~is_ack), rank, bit=1).select(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import ROW_ID, ROW_KEY
 from syncframe.functions.status import FAILED, RETRY, SYNCED, after_claim, after_failures
-from syncframe.operators.frames import materialize
 from syncframe.operators.joins import flag_matching, lookup
 from syncframe.operators.scan import position, scan
 
@@ -131,7 +130,7 @@ def first_reports(named: DataFrame) -> DataFrame:
     )
     first_two = F.sort_array(F.collect_list(F.when(F.col("place") <= 2, report)))
     return (
-        scan(materialize(reports), ROW_KEY, ["seq"], place=position())
+        scan(reports, ROW_KEY, ["seq"], place=position())
         .groupBy(*ROW_KEY)
         .agg(F.max("place").alias("reports"), first_two.alias("first_reports"))
     )

@@ -14,7 +14,7 @@ from syncframe.functions.names import quoted
 from syncframe.functions.status import is_pending
 from syncframe.jobs.extract import BATCH, PICKS, answer_poll_per_shop, label_for, serve_poll
 from syncframe.operators.extraction import ANY_SHOP, order_queue
-from syncframe.operators.frames import materialize, union_all
+from syncframe.operators.frames import materialize, save_measured, union_all
 from syncframe.operators.joins import flag_matching
 from syncframe.operators.nesting import document_of, item_count, json_batches, nest_children
 from syncframe.operators.selection import pending, take_within_budget, with_delivery_pos
@@ -184,8 +184,9 @@ def claimed_order_state(
 
     def step(change: Change) -> None:
         orders = change.read(ORDERS.table)
-        queue = materialize(order_queue(orders, change.read("buffer_lineitems"), Poll(as_of)))
-        budget = int((queue.agg(F.sum("weight")).first()[0] or 0) * share)
+        queue = order_queue(orders, change.read("buffer_lineitems"), Poll(as_of))
+        queue, backlog = save_measured(queue, materialize, weight=F.sum("weight"))
+        budget = int((backlog["weight"] or 0) * share)
         picks = change.attach(PICKS, take_within_budget(queue, budget))
         change.update(ORDERS.table, claim(orders, picks, ORDERS.key), ORDERS.key)
 
@@ -221,4 +222,4 @@ def customer_json_batches(
 def _numbered(batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A delivered batch with `delivery_pos` in front, after the `by` columns."""
     rest = map(quoted, batch.drop(*by).columns)
-    return with_delivery_pos(materialize(batch), by).select(*by, "delivery_pos", *rest)
+    return with_delivery_pos(batch, by).select(*by, "delivery_pos", *rest)

@@ -52,9 +52,9 @@ def read_log(tables: Version | Store, log: str) -> DataFrame:
     return spread(tables.read(log), "seq")
 
 
-def change_records(tables: Version | Store, with_members: bool = False) -> DataFrame:
+def change_records(tables: Version | Store, with_properties: bool = False) -> DataFrame:
     """The records of all well-formed mirror upserts."""
-    return mirror_rows(check_mirror_requests(read_log(tables, "mirror_requests"), with_members))
+    return mirror_rows(check_mirror_requests(read_log(tables, "mirror_requests"), with_properties))
 
 
 def listed_deletions(tables: Version | Store) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, MIRROR_KEY, MIRROR_TABLE, PRODUCTS, ROW_ID, Entity
-from syncframe.functions.objects import member_type, members_of, read_object
+from syncframe.functions.objects import json_type, members_of, read_object
 from syncframe.functions.status import SYNCED
 from syncframe.functions.values import as_rounded_long
 from syncframe.operators.frames import computed_once, union_all
-from syncframe.operators.mirror import ENVELOPE, side_by_side, with_members
+from syncframe.operators.mirror import ENVELOPE, side_by_side
+from syncframe.operators.mirror_history import explode_properties
 from syncframe.operators.requests import ENVELOPE_FIELDS
 from syncframe.plans.inputs import change_records, is_live, open_tables, per_entity
 from syncframe.sources.snapshots import spread
@@ -50,12 +51,11 @@ def mirror_envelope_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property names and JSON types of each mirror table, and those that changes add."""
     tables = open_tables(spark, data_dir)
-    stored = with_members(spread(tables.read(MIRROR_TABLE), "id"))
+    sides = spread(tables.read(MIRROR_TABLE), "id"), change_records(tables, with_properties=True)
     name = ["sandbox", "entity", "property_name"]
     profile = (
-        union_all([stored, change_records(tables, with_members=True)])
-        .select("sandbox", "entity", "seq", F.explode("members").alias("property_name", "member"))
-        .groupBy(*name, member_type("member").alias("json_type"))
+        explode_properties(union_all(sides))
+        .groupBy(*name, json_type("value_json").alias("json_type"))
         .agg(
             F.count_if(F.isnull("seq")).alias("stored_rows"),
             F.count("seq").alias("change_records"),

@@ -9,7 +9,7 @@ from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
 from syncframe.operators import mirror_history
 from syncframe.operators.frames import materialize
 from syncframe.operators.joins import lookup
-from syncframe.operators.mirror import judge_changes
+from syncframe.operators.mirror import change_outcomes
 from syncframe.plans.inputs import (
     change_records,
     is_live,
@@ -18,16 +18,15 @@ from syncframe.plans.inputs import (
     open_tables,
     written,
 )
-from syncframe.sources.snapshots import spread
 from syncframe.sources.store import Store
 
 
 def mirror_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every change record, whether the mirror inserted, merged or dropped it, and why."""
     store = open_tables(spark, data_dir).store
-    judged = judge_changes(store.read_seed(MIRROR_TABLE), materialize(change_records(store)))
+    decided = change_outcomes(store.read_seed(MIRROR_TABLE), change_records(store))
     record_date = F.col("last_modified_date").alias("record_date")
-    return judged.select("seq", "pos", *MIRROR_KEY, record_date, "held_date", "outcome")
+    return decided.select("seq", "pos", *MIRROR_KEY, record_date, "held_date", "outcome")
 
 
 def mirror_version_history(
@@ -70,6 +69,6 @@ def deletion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(store: Store) -> tuple[DataFrame, DataFrame]:
-    """The mirror from before the log, and the log's records with their members."""
-    records = materialize(change_records(store, with_members=True))
-    return spread(store.read_seed(MIRROR_TABLE), "id"), records
+    """The mirror from before the log, and the log's records with their properties."""
+    records = materialize(change_records(store, with_properties=True))
+    return store.read_seed(MIRROR_TABLE), records

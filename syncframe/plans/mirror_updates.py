@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
-from syncframe.functions.objects import object_json, read_object
+from syncframe.functions.objects import normal_json, read_object
 from syncframe.functions.times import in_utc, instant
 from syncframe.functions.values import as_flag, as_rounded_long, as_text
 from syncframe.jobs.mirror import (
@@ -27,7 +27,6 @@ from syncframe.operators.mirror import (
     ENVELOPE,
     MIRROR_COLUMNS,
     MIRROR_VALUES,
-    accepted_changes,
     net_patches,
     rebuild_by_date,
     replay_mirror,
@@ -82,8 +81,8 @@ def mirror_rebuild_by_date(
 ) -> DataFrame:
     """Repair the damage of late changes by merging all of them in order of modification."""
     store = open_store(spark, data_dir, store_dir)
-    records = materialize(change_records(store, with_members=True))
-    rebuilt = rebuild_by_date(spread(store.read_seed(MIRROR_TABLE), "id"), records)
+    records = materialize(change_records(store, with_properties=True))
+    rebuilt = rebuild_by_date(store.read_seed(MIRROR_TABLE), records)
     return written(store, "mirror_rebuilt", rebuilt, mirror_layout())
 
 
@@ -99,7 +98,7 @@ def mirror_weekly_snapshots(
     each_moment = F.explode(F.array(*map(instant, moments)))
     in_time = F.col("received_at") < F.col("as_of")
     requests = read_log(store, "mirror_requests").where(F.col("received_at") < instant(moments[-1]))
-    checked = materialize(check_mirror_requests(requests, with_members=True).drop("body"))
+    checked = materialize(check_mirror_requests(requests, with_properties=True).drop("body"))
     snapshots = replay_mirror(
         store.read_seed(MIRROR_TABLE).withColumn("as_of", each_moment),
         mirror_rows(checked).withColumn("as_of", each_moment).where(in_time),
@@ -153,7 +152,7 @@ def mirror_change_rows(
 
     def extend(change: Change) -> None:
         records = mirror_rows(admit_mirror_requests(change, upserts, f"{table}_journal"))
-        rows = records.withColumn("properties", object_json(F.col("members")))
+        rows = records.withColumn("properties", normal_json("properties"))
         change.add(table, rows.select("seq", "pos", *MIRROR_COLUMNS))
 
     return store.commit(extend).read(table)
@@ -164,11 +163,11 @@ def mirror_log_compaction(
 ) -> DataFrame:
     """Shrink the change log to one net patch per record that leads to the same mirror."""
     store = open_store(spark, data_dir, store_dir)
-    records = materialize(change_records(store, with_members=True))
-    patches = net_patches(accepted_changes(store.read_seed(MIRROR_TABLE), records)).select(
+    records = materialize(change_records(store, with_properties=True))
+    patches = net_patches(store.read_seed(MIRROR_TABLE), records).select(
         *MIRROR_KEY,
         *ENVELOPE,
-        object_json(F.col("members")).alias("patch"),
+        F.col("properties").alias("patch"),
         F.col("versions").alias("accepted_records"),
         "last_seq",
     )

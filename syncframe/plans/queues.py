@@ -37,8 +37,8 @@ def queue_positions(
 ) -> DataFrame:
     """Each pending row's place in its buffer's queue, in its shop's queue and in delivery order."""
     rows = pending(all_buffers(open_tables(spark, data_dir)), as_of).drop("last_synced_date")
-    rows = materialize(scan(rows, ["entity"], PRIORITY_ORDER, queue_pos=position()))
-    rows = materialize(scan(rows, ["entity", "shop"], ["queue_pos"], shop_pos=position()))
+    rows = scan(rows, ["entity"], PRIORITY_ORDER, queue_pos=position())
+    rows = scan(rows, ["entity", "shop"], ["queue_pos"], shop_pos=position())
     return with_delivery_pos(rows, ["entity"]).drop("last_modified_date")
 
 
@@ -158,4 +158,4 @@ def order_dependency_check(
 def _weighed_orders(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     tables = open_tables(spark, data_dir)
     orders, items = tables.read(ORDERS.table), tables.read("buffer_lineitems")
-    return materialize(order_queue(orders, items, Poll(as_of)))
+    return order_queue(orders, items, Poll(as_of))

@@ -6,8 +6,9 @@ WITH pending AS (
         OR (sync_status = 'syncing' AND last_modified_date <= TIMESTAMPTZ '2024-01-25 00:00:00+00')
 ), picks AS (
     SELECT shop, email FROM pending
-    QUALIFY row_number() OVER (ORDER BY sync_status NULLS LAST, last_modified_date NULLS LAST, heroku_id)
-        <= 500
+    QUALIFY row_number() OVER (
+        ORDER BY sync_status NULLS LAST, last_modified_date NULLS LAST, heroku_id
+    ) <= 500
 )
 SELECT row_number() OVER (ORDER BY last_modified_date NULLS LAST, heroku_id) AS delivery_pos,
     * REPLACE (if(sync_status = 'retry', 'retry', 'syncing') AS sync_status)

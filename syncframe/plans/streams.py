@@ -23,7 +23,6 @@ from syncframe.entities import (
     buffer_entities,
 )
 from syncframe.jobs.extract import delivered_rows
-from syncframe.operators.frames import materialize
 from syncframe.operators.mirror import MIRROR_COLUMNS
 from syncframe.operators.selection import DELIVERY_ORDER, with_delivery_pos
 from syncframe.plans.feedback import ack_outcomes, failure_outcomes
@@ -83,7 +82,7 @@ def stream_extract_rows(
     _catch_up(store, job, files_per_batch, "poll_requests")
     columns = ["seq", "sync_status", *DELIVERY_ORDER]
     delivered = per_entity(entities, lambda e: delivered_rows(store, e).select(*columns))
-    numbered = with_delivery_pos(materialize(delivered), by=["seq"])
+    numbered = with_delivery_pos(delivered, by=["seq"])
     return numbered.select("seq", "entity", "delivery_pos", ROW_ID, "sync_status")
 
 

@@ -84,7 +84,7 @@ def webhook_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
     edits = _edits(tables).select("seq", "pos", *key, "last_modified_date").dropna(subset=key)
     previous = highest(F.struct("seq", "last_modified_date")).before()
-    followed = scan(materialize(edits), key, ["seq"], previous=previous)
+    followed = scan(edits, key, ["seq"], previous=previous)
     overwritten = F.nvl2("previous", "previous.last_modified_date", "stored_date")
     return (
         lookup(followed, per_entity(buffer_entities(), newest_stored), key)

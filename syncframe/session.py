@@ -20,6 +20,8 @@ T = TypeVar("T")
 TUNING = {
     # Split a hot join key even if the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Aggregate rows that a window has just sorted as they stream by, without hashing them again.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

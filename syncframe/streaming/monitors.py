@@ -84,7 +84,7 @@ def track_resends(
             first = _earliest(new, received)
             recent = change.read(seen_table).where(received >= shifted(first, -within))
             requests, is_affected = rows_matching(recent, new, twins), received >= first
-        found = resends(materialize(requests.distinct()), twins, within)
+        found = resends(requests.distinct(), twins, within)
         change.add(RESENDS_TABLE, found.where(is_affected).drop("digest"), ["seq"])
 
     return stream_apply(store, RESENDS_TABLE, reports, apply, every)
@@ -155,7 +155,7 @@ def track_staleness(store: Store, requests: DataFrame, every: str | None = None)
     def apply(change: Change, batch: DataFrame) -> None:
         origin = store.read_seed(MIRROR_TABLE).select(*MIRROR_KEY, "last_modified_date")
         earlier = change.read(journal) if change.has(journal) else None
-        checked = admit_mirror_requests(change, batch, journal, with_members=False)
+        checked = admit_mirror_requests(change, batch, journal, with_properties=False)
         records = mirror_rows(checked)
         if earlier is None:
             change.write(STALENESS_TABLE, staleness(origin, records))
@@ -167,7 +167,7 @@ def track_staleness(store: Store, requests: DataFrame, every: str | None = None)
             records = union_all([records, rows_matching(mirror_rows(earlier), late, MIRROR_KEY)])
         known, records = materialize(known), materialize(records)
         unseen = rows_missing(rows_matching(origin, records, MIRROR_KEY), known, MIRROR_KEY)
-        added = staleness(materialize(union_all([known, unseen])), records)
+        added = staleness(union_all([known, unseen]), records)
         counted = union_all([known, added]).groupBy(*MIRROR_KEY).agg(*totals)
         change.add(STALENESS_TABLE, counted, MIRROR_KEY)
 

@@ -238,7 +238,7 @@ def failure_report(request):
     ]
 
 
-def judged(log, read):
+def verdicts(log, read):
     """Each request once, in seq order, with its elements or the reason for refusing it."""
     for _, request in sorted({request["seq"]: request for request in log}.items()):
         try:
@@ -248,7 +248,7 @@ def judged(log, read):
 
 
 def well_formed(log, read):
-    return [(request, items) for request, items, reason in judged(log, read) if not reason]
+    return [(request, items) for request, items, reason in verdicts(log, read) if not reason]
 
 
 def only(row, names):

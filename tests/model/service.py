@@ -5,7 +5,7 @@ from datetime import timedelta
 from itertools import accumulate
 
 from tests.model import bodies, buffers, mirror
-from tests.model.bodies import greatest, judged, only
+from tests.model.bodies import greatest, verdicts, only
 
 HOUR = timedelta(hours=1)
 
@@ -24,7 +24,7 @@ def route_requests(tables):
         ("webhook", "webhook_requests", bodies.webhook),
         ("failure", "failure_reports", bodies.failure_report),
     ]:
-        for request, elements, reason in judged(tables[log], read):
+        for request, elements, reason in verdicts(tables[log], read):
             target = mirror_target(request) if source == "mirror" else "buffer." + request["entity"]
             yield {
                 "source": source,
@@ -46,7 +46,7 @@ def failure_spikes(tables):
 
 def stream_request_rates(tables):
     groups, key = defaultdict(list), "sandbox entity http_method hour_start"
-    for request, elements, _ in judged(tables["mirror_requests"], bodies.mirror_request):
+    for request, elements, _ in verdicts(tables["mirror_requests"], bodies.mirror_request):
         group = only(request | {"hour_start": hour_of(request["received_at"])}, key)
         groups[tuple(group.items())].append((len((request["body"] or "").encode()), elements))
     for group, requests in groups.items():

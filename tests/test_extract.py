@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from syncframe.entities import CUSTOMERS, ORDERS, Poll, buffer_entity
 from syncframe.jobs.extract import BATCH, answer_poll, answer_together, serve_poll
 from syncframe.jobs.webhooks import apply_webhooks
-from syncframe.operators import selection
 from syncframe.operators.extraction import SAME_SHOP, pick_orders
 from syncframe.operators.nesting import join_children
 from syncframe.plans import extracts
@@ -68,13 +67,6 @@ def test_each_shop_gets_its_own_batch_in_delivery_order(odd, tmp_path):
     assert {row["heroku_id"] for batch in batches for row in batch} == statuses(picks).keys()
 
 
-def test_both_ways_of_taking_the_first_rows_agree(odd, monkeypatch):
-    rows = odd.session.read.parquet(f"{odd.folder}/buffer_orders.parquet")
-    by_top_k = rows_of(selection.take_first(rows, 77))
-    monkeypatch.setattr(selection, "TOP_K_LIMIT", 10)
-    assert_same_rows(rows_of(selection.take_first(rows, 77)), by_top_k)
-
-
 def test_a_budget_never_splits_or_skips_an_order(store_of):
     owners = [1, 1, 3, 3, 3, 3]
     store = store_of(

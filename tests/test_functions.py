@@ -65,8 +65,7 @@ def test_any_column_type_can_be_filled(spark):
 
 def test_merging_is_shallow_and_keeps_json_null(spark):
     def merge(old, new):
-        merged = objects.merge_properties(objects.members_of(old), objects.members_of(new))
-        return objects.object_json(merged)
+        return objects.merge_properties(F.array(old, new))
 
     cases = {
         ('{"a":1,"k":true,"n":{"x":1}}', '{"n":{"y":2},"a":null}'): '{"a":null,"k":true,"n":{"y":2}}',

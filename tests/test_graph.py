@@ -13,13 +13,13 @@ from tests.snapshots import tuples_of
 @pytest.fixture
 def passes(monkeypatch):
     """Collects one entry for every pass that a graph operator writes."""
-    saved, save_pass = [], graph.save_pass
+    saved, save_measured = [], graph.save_measured
 
-    def counting(rows, **conditions):
+    def counting(rows, **aggregates):
         saved.append(rows)
-        return save_pass(rows, **conditions)
+        return save_measured(rows, **aggregates)
 
-    monkeypatch.setattr(graph, "save_pass", counting)
+    monkeypatch.setattr(graph, "save_measured", counting)
     return saved
 
 
@@ -61,7 +61,7 @@ def test_origins_are_reached_along_a_deep_chain_in_few_passes(spark, passes):
     expected = {(node, hops, "start") for hops, node in enumerate(nodes[:700])}
     expected |= {(node, hops, "side") for hops, node in enumerate([-1, *nodes[700:]])}
     assert set(tuples_of(found, "node", "hops", "origin")) == expected
-    assert len(passes) <= 40
+    assert len(passes) <= 20
 
 
 @pytest.mark.parametrize(

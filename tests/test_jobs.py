@@ -32,7 +32,7 @@ def run(odd, tmp_path):
 
 
 def refusals(requests, read):
-    return [request | {"reason": why} for request, _, why in bodies.judged(requests, read) if why]
+    return [request | {"reason": why} for request, _, why in bodies.verdicts(requests, read) if why]
 
 
 def test_reports_are_quarantined_and_counted_once_however_often_the_job_runs(odd, run):

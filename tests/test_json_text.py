@@ -1,12 +1,13 @@
 """Splitting and normalizing JSON text, against the model's separate parser."""
 
 import json
+from itertools import chain, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from syncframe.functions.json_text import Splitter
+from syncframe.functions.json_text import MAX_DEPTH, Reader
 from tests.model import bodies
 from tests.odd_data import BROKEN
 
@@ -27,34 +28,42 @@ VALUES = st.recursive(
 )
 
 
-def split(text, **options):
-    return Splitter([("k",), ("k", "k")], with_members=True).split(text, **options)
+def split(text):
+    return Reader().split(text, keep_text=True, paths=[("k",), ("k", "k")])
 
 
 @settings(database=None, deadline=None, derandomize=True)
 @given(objects_of(VALUES))
-def test_fields_and_members_match_the_model(text):
+def test_fields_and_normal_text_match_the_model(text):
     parsed = bodies.parse(text)
     outer = bodies.field(parsed, "k")
-    _, [(_, _, fields, members)] = split(f" [{text}] ")
+    _, [(_, _, fields)] = split(f" [{text}] ")
     assert fields == [bodies.text(outer), bodies.text(bodies.field(outer, "k"))]
-    assert "{" + ",".join(member for _, member in sorted(members)) + "}" == bodies.normal(parsed)
+    assert Reader().merged([text]) == bodies.normal(parsed)
 
 
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.lists(VALUES, max_size=4))
 def test_elements_as_text_are_as_written(values):
-    _, elements = split("[" + ", ".join(values) + "]", as_text=True)
+    _, elements = split("[" + ", ".join(values) + "]")
     assert [element[1] for element in elements] == [bodies.text(bodies.parse(v)) for v in values]
 
 
 # The corrupted texts are made up for the test.
-@pytest.mark.parametrize("text", [*BROKEN, "[01]", "[-Infinity]", '["\\ud83d"]', '{"a":1'])
+@pytest.mark.parametrize("text", [*BROKEN, "[01]", "[-Infinity]", '["\\ud83d"]', "[1,\f2]"])
 def test_anything_but_strict_json_is_refused(text):
     assert split(text) is None
 
 
+def test_every_short_text_is_json_exactly_if_the_model_says_so():
+    for text in map("".join, chain(*(product('[]{},: 1"', repeat=n) for n in range(6)))):
+        [(_, _, reason)] = bodies.verdicts([{"seq": 0}], lambda _: bodies.parse(text))
+        assert (split(text) is None) == bool(reason), text
+
+
 def test_hostile_sizes_do_not_bring_a_task_down():
     assert split("[" * 200_000 + "]" * 200_000) is None
-    assert split('{"n":1e999999999}')[1][0][3] == [("n", '"n":1e999999999')]
+    deepest = '{"k":' * MAX_DEPTH + "1e999999999" + "}" * MAX_DEPTH
+    assert split(deepest) and Reader().merged([deepest]) == deepest
+    assert split(f"[[{deepest}]]") is None
     assert split('{"k":' + "9" * 9000 + "}")[1][0][2][0] == "9" * 9000
