@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
+from syncframe.functions.times import in_utc
+
 ROW_ID = "heroku_id"
 # Names a row across the buffers, whose row ids overlap.
 ROW_KEY = ("entity", ROW_ID)
@@ -84,6 +86,8 @@ class Poll:
     from_time: datetime | None = None
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "as_of", in_utc(self.as_of))
+        object.__setattr__(self, "from_time", self.from_time and in_utc(self.from_time))
         check_limit(self.limit)
         if self.lease_hours < 0:
             raise ValueError(f"the lease cannot be negative, got {self.lease_hours!r}")

@@ -24,7 +24,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syncframe.functions.times import instant
+from syncframe.functions.times import in_utc, instant
 
 NOT_SYNCED = "not synced"
 RETRY = "retry"
@@ -62,7 +62,7 @@ def after_failures(status: Column, failures: Column) -> Column:
 
 def _pending_cases(as_of: datetime, lease_hours: float) -> dict[str, Column]:
     status = F.col("sync_status")
-    lease_start = instant(as_of - timedelta(hours=lease_hours))
+    lease_start = instant(in_utc(as_of) - timedelta(hours=lease_hours))
     return {
         "new": status.isNull() | (status == NOT_SYNCED),
         "retry": status == RETRY,

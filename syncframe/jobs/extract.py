@@ -23,6 +23,7 @@ from syncframe.operators.joins import rows_missing
 from syncframe.operators.nesting import item_count
 from syncframe.operators.selection import delivery_order
 from syncframe.operators.transitions import claim
+from syncframe.session import in_parallel
 from syncframe.sources.store import Change, Layout, Store, Version
 
 # The outputs of a poll's commit.
@@ -32,6 +33,8 @@ RECEIPT_SCHEMA = """
     seq bigint, heroku_id bigint, sync_status string, last_modified_date timestamp,
     last_synced_date timestamp, item_count bigint"""
 
+POLLS_PER_FETCH = 1000
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -73,15 +76,18 @@ def answer_together(change: Change, entity: Entity, polls: Mapping[int, Poll]) -
     exactly its picks, as the output ``batch-<number>``. All claims are stored in one update.
     """
     buffer = free = change.read(entity.table)
-    taken = []
+    picks = {}
     for number, poll in sorted(polls.items()):
-        picks = change.attach(f"{PICKS}-{number}", _pick(change, entity, free, poll))
-        batch, _ = _extract(change, entity, picks, [ROW_ID])
+        picks[number] = change.attach(f"{PICKS}-{number}", _pick(change, entity, free, poll))
+        free = rows_missing(buffer, union_all(picks.values()), [ROW_ID])
+
+    def deliver(number: int) -> None:
+        batch, _ = _extract(change, entity, picks[number], [ROW_ID])
         write_documents(change, batch, f"{BATCH}-{number}")
-        taken.append(picks)
-        free = rows_missing(buffer, union_all(taken), [ROW_ID])
-    if taken:
-        change.update(entity.table, claim(buffer, union_all(taken), [ROW_ID]), [ROW_ID])
+
+    if picks:
+        in_parallel(change.store.spark, [partial(deliver, number) for number in picks])
+        change.update(entity.table, claim(buffer, union_all(picks.values()), [ROW_ID]), [ROW_ID])
 
 
 def write_documents(
@@ -98,12 +104,17 @@ def logged_polls(poll_requests: DataFrame) -> Iterator[tuple[int, Poll]]:
     def moment(micros: int | None) -> datetime | None:
         return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
-    rows = poll_requests.select(
+    remaining = ordered = poll_requests.orderBy("seq").select(
         "seq", F.unix_micros("as_of"), "datalength", F.unix_micros("fromtime")
     )
-    for seq, as_of, length, from_time in rows.orderBy("seq").toLocalIterator():
-        limit = None if length is None else max(length, 0)
-        yield seq, Poll(moment(as_of), limit, from_time=moment(from_time))
+    while True:
+        page = remaining.take(POLLS_PER_FETCH)
+        for seq, as_of, length, from_time in page:
+            limit = None if length is None else max(length, 0)
+            yield seq, Poll(moment(as_of), limit, from_time=moment(from_time))
+        if len(page) < POLLS_PER_FETCH:
+            return
+        remaining = ordered.where(F.col("seq") > page[-1].seq)
 
 
 def poll_label(entity: Entity, seq: int | str = "") -> str:

@@ -15,6 +15,7 @@ from syncframe.operators.requests import check_mirror_requests, deletion_ids, mi
 from syncframe.sources.store import Change, Layout, Version
 
 MIRROR_JOURNAL = "mirror_journal"
+REPAIRED_TABLE = "mirror_repaired_keys"
 MISNAMED_TABLE = "mirror_misnamed"
 NAMESPACES = ("mirror", "mirror_sandbox")
 
@@ -34,7 +35,8 @@ def apply_mirror_requests(change: Change, requests: DataFrame) -> None:
     """Apply new requests as if all requests so far had come in `seq` order.
 
     The first run writes the whole mirror; later ones write only the rows that they name. A key
-    for which a later request has been applied already starts over from the seed snapshot.
+    for which a later request has been applied already starts over from the seed snapshot,
+    unless that would undo a repair (see `note_repairs`).
     """
     mirror = change.read(MIRROR_TABLE)
     earlier = change.read(MIRROR_JOURNAL) if change.has(MIRROR_JOURNAL) else None
@@ -47,6 +49,8 @@ def apply_mirror_requests(change: Change, requests: DataFrame) -> None:
 
     start = rows_matching(mirror, named_keys(checked), MIRROR_KEY)
     if (late := overtaken_keys(earlier, checked)) is not None:
+        if change.has(REPAIRED_TABLE):
+            late = rows_missing(late, change.read(REPAIRED_TABLE), MIRROR_KEY)
         origin = rows_matching(change.store.read_seed(MIRROR_TABLE), late, MIRROR_KEY)
         start = union_all([rows_missing(start, late, MIRROR_KEY), origin])
         records = union_all([records, rows_matching(mirror_rows(earlier), late, MIRROR_KEY)])
@@ -62,6 +66,14 @@ def apply_deletions(change: Change, requests: DataFrame) -> None:
     change.update(MIRROR_TABLE, state, MIRROR_KEY, mirror_layout())
 
 
+def note_repairs(change: Change, rows: DataFrame) -> None:
+    """Record that something other than a request has changed these rows.
+
+    The journal can no longer reproduce them, so late requests apply to them as they are.
+    """
+    change.add(REPAIRED_TABLE, rows.select(*MIRROR_KEY), MIRROR_KEY)
+
+
 def named_keys(checked: DataFrame) -> DataFrame:
     """The key of every record and listed id of the well-formed requests."""
     return union_all([mirror_rows(checked), deletion_ids(checked)]).select(*MIRROR_KEY)

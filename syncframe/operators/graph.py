@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from syncframe.operators.frames import save_measured, save_scratch, union_all
 from syncframe.operators.joins import flag_matching, lookup
 
+# How `nearest_origins` came by a label in its last pass. Of equal labels the old one is kept.
+_KEPT, _BY_SHORTCUT, _BY_EDGE = range(3)
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow `parent` from every `node` to its `root`, `depth` steps away.
@@ -19,9 +22,10 @@ def find_roots(links: DataFrame) -> DataFrame:
     `links` has one row per node that has a parent; any other node is a root. A node whose chain
     runs into a loop is `in_loop` and has neither. Each pass doubles how far open nodes point.
     """
+    first_step = F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")
     has_parent = links.select(F.col("node").alias("root"))
-    start = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    state, counts = save_measured(flag_matching(start, has_parent, ["root"], "open"), open=F.count_if("open"))
+    start = flag_matching(links.select("node", *first_step), has_parent, ["root"], "open")
+    state, counts = save_measured(start, open=F.count_if("open"))
     settled = [state.where(~F.col("open"))]
     # Depths have no gaps, so once a pass settles nothing, only loops are left.
     while 0 < counts["open"] < counts["rows"]:
@@ -29,8 +33,9 @@ def find_roots(links: DataFrame) -> DataFrame:
         ahead = union_all([unsettled, *settled]).select(
             F.col("node").alias("root"), F.struct("root", "depth", "open").alias("ahead")
         )
+        depth = (F.col("depth") + F.col("ahead.depth")).alias("depth")
         moved = lookup(unsettled, ahead, ["root"], "inner").select(
-            "node", "ahead.root", (F.col("depth") + F.col("ahead.depth")).alias("depth"), "ahead.open"
+            "node", "ahead.root", depth, "ahead.open"
         )
         state, counts = save_measured(moved, open=F.count_if("open"))
         settled.append(state.where(~F.col("open")))
@@ -42,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` on an edge (`a`, `b`) to `component`, the least node it is connected to.
 
     That least node itself is not listed. Each pass hangs every node under its least neighbour
-    and contracts the resulting trees, which at least halves the nodes every second pass.
+    and shrinks each tree to its root, which at least halves the nodes every second pass.
     """
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     edges, counts = save_measured(_pointing_down(edges))
@@ -50,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = find_roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         absorbed = roots.select("node", F.col("root").alias("component"))
         members = union_all([_to_roots(members, "component", roots), absorbed])
-        edges, counts = save_measured(_pointing_down(_to_roots(_to_roots(edges, "a", roots), "b", roots)))
+        between_trees = _to_roots(_to_roots(edges, "a", roots), "b", roots)
+        edges, counts = save_measured(_pointing_down(between_trees))
     return members
 
 
@@ -79,10 +85,6 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.select("node", "label.hops", "label.origin")
 
 
-# How a label came about in the last pass. Of equal labels the one that was there already wins.
-_KEPT, _BY_SHORTCUT, _BY_EDGE = range(3)
-
-
 def _save_labels(labels: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     via = F.col("label.via")
     return save_measured(

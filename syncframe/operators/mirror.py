@@ -51,11 +51,18 @@ def versions_of(
     return union_all([mirror, records.withColumn("last_seq", F.col("seq"))]).withColumns(added)
 
 
+def is_live() -> Column:
+    """True for a mirror row that is not flagged as deleted."""
+    return ~F.col("is_deleted").eqNullSafe(True)
+
+
 def is_accepted() -> Column:
     return F.col("outcome").isin("inserted", "updated")
 
 
-def version_outcomes(versions: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
+def version_outcomes(
+    versions: DataFrame, by: Sequence[str], largest: int | None = None
+) -> DataFrame:
     """Add to each version its `number`, the key's `held_date` before it, and its `outcome`.
 
     The outcome is 'inserted' or 'updated' for an accepted version. A dropped one is 'frozen'

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from syncframe.entities import MIRROR_KEY
 from syncframe.functions.objects import members_of, merge_cumulatively, merge_properties
 from syncframe.functions.times import SECOND, elapsed, floor_div
-from syncframe.operators.frames import materialize
+from syncframe.operators.frames import materialize, union_all
 from syncframe.operators.joins import by_crowding
 from syncframe.operators.mirror import (
     KEY_HASH,
     accepted_versions,
-    is_accepted,
     change_outcomes,
+    is_accepted,
+    is_live,
     version_outcomes,
     versions_of,
 )
@@ -120,6 +121,26 @@ def lost_properties(mirror: DataFrame, records: DataFrame) -> DataFrame:
     return lost.drop("_property_hash", KEY_HASH, "arrived")
 
 
+def resurrections(mirror: DataFrame, records: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The accepted records that clear the deletion flag of a row, with the request that set it."""
+    versions = versions_of(mirror.drop("properties"), records)
+    listed = versions_of(mirror.limit(0), deletions).withColumn("is_deleted", F.lit(True))
+    events = union_all([version_outcomes(versions, _RECORD).where(is_accepted()), listed]).select(
+        *_RECORD, "arrival", "seq", "is_deleted", "outcome"
+    )
+    previous = highest(F.struct("arrival", "seq", "is_deleted")).before()
+    return (
+        scan(events, _RECORD, ["arrival"], previous=previous)
+        .where((F.col("outcome") == "updated") & F.col("previous.is_deleted") & is_live())
+        .select(
+            *MIRROR_KEY,
+            "seq",
+            F.col("previous.seq").alias("deleted_seq"),
+            F.isnull("is_deleted").alias("by_omission"),
+        )
+    )
+
+
 def staleness(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """Per key with records: the date reached, and how many were accepted, dropped and how late."""
     date, held = F.col("last_modified_date"), F.col("held_date")

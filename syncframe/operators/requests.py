@@ -222,7 +222,9 @@ def _has_repeat(keys: Column) -> Column:
     return F.array_size(F.array_distinct(present)) < F.array_size(present)
 
 
-def _with_verdict(split: DataFrame, typed: dict[str, Column], faults: dict[str, Column]) -> DataFrame:
+def _with_verdict(
+    split: DataFrame, typed: dict[str, Column], faults: dict[str, Column]
+) -> DataFrame:
     faults = faults | {"bad_json": F.isnull("shape")}
     reason = F.coalesce(*(F.when(faults[name], name) for name in REASONS if name in faults))
     decided = computed_once(split.withColumns(typed), F.struct(reason.alias("reason")))

@@ -1,23 +1,27 @@
 """A logistic model of the risk that the CRM rejects an order.
 
-An order is described by *traits* such as ``shop=a`` or ``no_email=true``. Each is hashed to one
-of a fixed number of weights, so the model's size does not depend on the data, and values that
-were never seen in training need no special handling.
+An order is described by *traits* such as ``shop=a`` or ``no_email=true``. The model is a small
+table with one weight per trait, which can be read as it is; a trait that it lacks weighs nothing.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncframe.operators.frames import materialize, save_measured
 from syncframe.operators.nesting import summarize_children
 
-WEIGHTS = 2**14
-MODEL_SCHEMA = "intercept double, weights array<double>"
+# The row without a trait holds the intercept.
+MODEL_SCHEMA = "trait string, weight double"
+
+# Only the most frequent traits get a weight, which bounds the model's size.
+MAX_TRAITS = 4096
 
 # The L2 penalty for the whole training set, so that its pull fades as the evidence grows.
 _PENALTY = 3.0
@@ -33,7 +37,6 @@ def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.bool_or(F.isnull("price") | F.isnull("quantity")).alias("no_amount"),
         F.bool_or(F.col("quantity") <= 0).alias("returned"),
         F.max(F.length("title")).alias("longest_title"),
-        F.sum(F.col("quantity") * F.col("price")).alias("total"),
     )
     item = F.col("_items")
     traits = {
@@ -45,7 +48,6 @@ def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
         "note_length": _magnitude(F.length("note")),
         "item_count": _magnitude(item["count"]),
         "title_length": _magnitude(item["longest_title"]),
-        "items_add_up": item["total"] == F.col("total_price"),
         **{name: item[name] for name in ("no_sku", "no_title", "no_amount", "returned")},
     }
     texts = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
@@ -54,37 +56,51 @@ def order_traits(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(training: DataFrame, label: str) -> DataFrame:
-    """Fit the boolean column `label` from `traits`. The model is one row of `MODEL_SCHEMA`.
+    """Fit the boolean column `label` from `traits`, giving a table of `MODEL_SCHEMA`.
 
-    If the examples are all alike, or there are none, it predicts what was seen, or else 0.
+    Orders with the same traits and label are one weighted example, so the iterations do not
+    pass over the orders. If all labels agree the model predicts that label, and 0 without any.
     """
-    examples, failures = training.agg(F.count(F.lit(1)), F.count_if(label)).first()
-    if 0 < failures < examples:
-        learner = LogisticRegression(
-            labelCol=label,
-            regParam=_PENALTY / examples,
-            maxIter=_MAX_ITERATIONS,
-            standardization=False,
-        )
-        fitted = learner.fit(_hashed(training).withColumn(label, F.col(label).cast("double")))
-        model = fitted.intercept, fitted.coefficients.toArray().tolist()
+    counted = training.groupBy("traits", F.col(label).cast("double").alias("label")).count()
+    examples, seen = save_measured(
+        counted.sortWithinPartitions("traits", "label"),
+        materialize,
+        orders=F.sum("count"),
+        least=F.min("label"),
+        greatest=F.max("label"),
+    )
+    if seen["least"] == seen["greatest"]:
+        weights = [(None, math.inf if seen["least"] else -math.inf)]
     else:
-        model = math.inf if failures else -math.inf, [0.0] * WEIGHTS
-    return training.sparkSession.createDataFrame([model], MODEL_SCHEMA)
+        weights = _fit_weights(examples, _PENALTY / seen["orders"])
+    return training.sparkSession.createDataFrame(weights, MODEL_SCHEMA).coalesce(1)
 
 
 def score_risk(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Add `risk`, from 0 to 1, to orders that have `traits`."""
-    intercept, weights_json = model.select("intercept", F.to_json("weights")).first()
-    weights = F.from_json(F.lit(weights_json), "array<double>")
-    vector = F.unwrap_udt("features")
-    terms = F.zip_with(vector["indices"], vector["values"], lambda i, n: F.get(weights, i) * n)
-    logit = F.aggregate(terms, F.lit(intercept), lambda left, right: left + right)
-    return _hashed(orders).withColumn("risk", 1 / (1 + F.exp(-logit))).drop("features")
+    weights = dict(model.take(MAX_TRAITS + 1))
+    intercept = F.lit(weights.pop(None))
+    weight_of = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
+    logit = F.aggregate(
+        "traits", intercept, lambda sum_, t: sum_ + F.zeroifnull(F.try_element_at(weight_of, t))
+    )
+    return orders.withColumn("risk", 1 / (1 + F.exp(-logit)))
 
 
-def _hashed(orders: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=WEIGHTS, inputCol="traits", outputCol="features").transform(orders)
+def _fit_weights(examples: DataFrame, penalty: float) -> list[tuple[str | None, float]]:
+    frequent = (
+        examples.select(F.explode("traits").alias("trait"), "count")
+        .groupBy("trait")
+        .agg(F.sum("count").alias("orders"))
+        .orderBy(F.desc("orders"), "trait")
+    )
+    traits = [row.trait for row in frequent.take(MAX_TRAITS)]
+    vectors = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(examples)
+    learner = LogisticRegression(
+        weightCol="count", regParam=penalty, maxIter=_MAX_ITERATIONS, standardization=False
+    )
+    fitted = learner.fit(vectors)
+    return [(None, fitted.intercept), *zip(traits, fitted.coefficients.toArray().tolist())]
 
 
 def _magnitude(size: Column) -> Column:

@@ -153,12 +153,12 @@ def _add_earlier_slices(
     key, carried = F.struct(_SLICE, *by), F.col("_scan_carried")
     earlier = Window.partitionBy(_GROUP, *by).orderBy(_SLICE)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    totals = F.struct(*(m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()))
+    totals = [m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()]
     corrections = (
         sliced.where(F.isnotnull(_SLICE))
         .groupBy(_SLICE, _GROUP, *by)
         .agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-        .select(key.alias("_scan_key"), totals.alias("_scan_carried"))
+        .select(key.alias("_scan_key"), F.struct(*totals).alias("_scan_carried"))
     )
     return (
         scanned.join(F.broadcast(corrections), key == F.col("_scan_key"), "left")

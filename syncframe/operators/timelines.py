@@ -114,13 +114,11 @@ def merge_bursts(bursts: DataFrame, key: Sequence[str], gap: timedelta) -> DataF
 
 def _next_ack(asked: DataFrame, acks: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the group's least `acked_at` from the microsecond `_from` on, by scanning backwards."""
-    events = union_all(
-        [
-            acks.select(*by, "acked_at", F.unix_micros("acked_at").alias("_from")),
-            asked.withColumn("_asks", F.lit(True)),
-        ]
-    ).withColumns({"_back": -F.col("_from"), "_asks": F.isnotnull("_asks")})
-    scanned = scan(events, by, ["_back", "_asks"], _next=lowest("acked_at"))
+    answers = acks.select(*by, "acked_at", F.unix_micros("acked_at").alias("_from"))
+    # The hash lets the scan cut between rows that ask about the same instant.
+    order = {"_back": -F.col("_from"), "_asks": F.isnull("acked_at"), "_tie": F.xxhash64("*")}
+    events = union_all([answers, asked]).withColumns(order)
+    scanned = scan(events, by, list(order), _next=lowest("acked_at"))
     return scanned.where("_asks").select(*asked.columns, F.col("_next").alias("acked_at"))
 
 

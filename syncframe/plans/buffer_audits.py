@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import string
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, ORDERS, ROW_ID, ROW_KEY, Entity, buffer_entities
+from syncframe.functions.status import is_pending
+from syncframe.operators.extraction import ANY_SHOP
 from syncframe.operators.frames import materialize, union_all
 from syncframe.operators.graph import connected_components
 from syncframe.operators.joins import flag_matching, lookup, rows_missing
 from syncframe.operators.nesting import summarize_children
-from syncframe.plans.inputs import open_store, open_tables, per_entity, written
+from syncframe.plans.inputs import DEFAULT_AS_OF, open_store, open_tables, per_entity, written
 
 
 def buffer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,23 @@ def buffer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_claim_mismatches(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The orders that a poll for the whole backlog would not pick, claim and deliver alike.
+
+    Orders are claimed by business key but delivered by `id`. Where those are null or repeated,
+    an order is sent unclaimed, again and again, or is claimed without ever being sent.
+    """
+    orders = open_tables(spark, data_dir).read(ORDERS.table)
+    picked = is_pending(as_of).eqNullSafe(True).alias("picked")
+    rows = orders.select(ROW_ID, "shop", "id", ORDERS.key_column, "sync_status", picked)
+    picks = rows.where("picked")
+    rows = flag_matching(rows, picks, ORDERS.key, "claimed")
+    rows = flag_matching(rows, picks, ANY_SHOP, "delivered")
+    return rows.where("picked != claimed OR picked != delivered")
+
+
 def orphan_line_items(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

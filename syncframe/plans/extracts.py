@@ -51,17 +51,17 @@ def extract_products(
     *,
     sandbox: bool = False,
     limit: int | None = None,
-    share: float = 0.25,
+    share: float | None = 0.25,
     as_of: datetime = DEFAULT_AS_OF,
     lease_hours: float = 0,
 ) -> DataFrame:
     """Claim a large batch of pending products and deliver it as JSON.
 
     Returns the batch with each row's `delivery_pos`. Without a `limit`, as many rows are picked
-    as make up `share` of the table.
+    as make up `share` of the table; with neither, the whole backlog is.
     """
     store, entity = open_store(spark, data_dir, store_dir), buffer_entity(PRODUCTS.name, sandbox)
-    if limit is None:
+    if limit is None and share is not None:
         limit = int(store.read(entity.table).count() * share)
     return _numbered(serve_poll(store, entity, Poll(as_of, limit, lease_hours)).output(BATCH))
 
@@ -95,18 +95,20 @@ def extract_orders(
     *,
     sandbox: bool = False,
     budget: int | None = None,
+    share: float | None = 1.0,
     as_of: datetime = DEFAULT_AS_OF,
     lease_hours: float = 0,
     match_on: Sequence[str] = ANY_SHOP,
 ) -> DataFrame:
     """Claim whole orders within a budget of orders plus items and deliver them with their items.
 
-    The budget defaults to the number of orders in the table. Returns each delivered order with
-    its status before and after the claim, whether it was itself `picked`, and its item ids.
+    Without a `budget`, it is `share` times the number of orders in the table; with neither there
+    is none. Returns each delivered order with its status before and after the claim, whether it
+    was itself `picked`, and its item ids.
     """
     store, entity = open_store(spark, data_dir, store_dir), buffer_entity(ORDERS.name, sandbox)
-    if budget is None:
-        budget = store.read(entity.table).count()
+    if budget is None and share is not None:
+        budget = int(store.read(entity.table).count() * share)
     version = serve_poll(store, entity, Poll(as_of, budget, lease_hours), match_on=match_on)
     picks, names = version.output(PICKS), [ROW_ID, "shop", "id", "shopify_id"]
     batch = version.output(BATCH).select(

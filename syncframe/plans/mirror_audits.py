@@ -10,10 +10,10 @@ from syncframe.functions.objects import json_type, members_of, read_object
 from syncframe.functions.status import SYNCED
 from syncframe.functions.values import as_rounded_long
 from syncframe.operators.frames import computed_once, union_all
-from syncframe.operators.mirror import ENVELOPE, side_by_side
+from syncframe.operators.mirror import ENVELOPE, is_live, side_by_side
 from syncframe.operators.mirror_history import explode_properties
 from syncframe.operators.requests import ENVELOPE_FIELDS
-from syncframe.plans.inputs import change_records, is_live, open_tables, per_entity
+from syncframe.plans.inputs import change_records, open_tables, per_entity
 from syncframe.sources.snapshots import spread
 
 # The property that each typed column is taken from.

@@ -9,10 +9,9 @@ from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
 from syncframe.operators import mirror_history
 from syncframe.operators.frames import materialize
 from syncframe.operators.joins import lookup
-from syncframe.operators.mirror import change_outcomes
+from syncframe.operators.mirror import change_outcomes, is_live
 from syncframe.plans.inputs import (
     change_records,
-    is_live,
     listed_deletions,
     open_store,
     open_tables,
@@ -52,6 +51,17 @@ def mirror_lost_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_history.lost_properties(*_inputs(open_tables(spark, data_dir).store))
 
 
+def mirror_resurrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that bring a deleted record back, on purpose or `by_omission` of the flag.
+
+    A deletion leaves the date as it is, so even a resent old change can undo it. `deleted_seq`
+    is the request that last flagged the record, or null if it was stored as deleted.
+    """
+    store = open_tables(spark, data_dir).store
+    mirror = store.read_seed(MIRROR_TABLE)
+    return mirror_history.resurrections(mirror, change_records(store), listed_deletions(store))
+
+
 def deletion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview deletions: whether each listed id flags a record, repeats a deletion or misses."""
     tables = open_tables(spark, data_dir)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
 from syncframe.functions.objects import read_object
-from syncframe.jobs.mirror import mirror_layout
+from syncframe.jobs.mirror import mirror_layout, note_repairs
 from syncframe.operators.frames import computed_once, materialize
 from syncframe.operators.graph import find_roots, nearest_origins
 from syncframe.operators.joins import flag_matching, lookup, rows_matching
-from syncframe.operators.mirror import soft_delete
-from syncframe.plans.inputs import is_live, listed_deletions, open_store, open_tables
+from syncframe.operators.mirror import is_live, soft_delete
+from syncframe.plans.inputs import listed_deletions, open_store, open_tables
 from syncframe.sources.snapshots import spread
 from syncframe.sources.store import Change
 
@@ -73,8 +73,9 @@ def mirror_cascade_delete(
         reached = nearest_origins(origins, edges).select(
             "node.*", F.col("hops").cast("int"), F.col("origin").alias("origin_id")
         )
-        state = soft_delete(mirror, change.attach("deleted", reached))
-        change.update(MIRROR_TABLE, state, MIRROR_KEY, mirror_layout())
+        deleted = change.attach("deleted", reached)
+        change.update(MIRROR_TABLE, soft_delete(mirror, deleted), MIRROR_KEY, mirror_layout())
+        note_repairs(change, deleted.where(F.col("hops") > 0))
 
     return open_store(spark, data_dir, store_dir).commit(cascade).output("deleted")
 

@@ -18,6 +18,7 @@ from syncframe.jobs.mirror import (
     apply_deletions,
     apply_mirror_requests,
     mirror_layout,
+    note_repairs,
     publish_tables,
     published_tables,
     read_published,
@@ -27,13 +28,14 @@ from syncframe.operators.mirror import (
     ENVELOPE,
     MIRROR_COLUMNS,
     MIRROR_VALUES,
+    is_live,
     net_patches,
     rebuild_by_date,
     replay_mirror,
     upsert_if_newer,
 )
 from syncframe.operators.requests import check_mirror_requests, deletion_ids, mirror_rows
-from syncframe.plans.inputs import change_records, is_live, open_store, read_log, written
+from syncframe.plans.inputs import change_records, open_store, read_log, written
 from syncframe.sources.snapshots import spread
 from syncframe.sources.store import Change
 
@@ -122,8 +124,9 @@ def mirror_refresh_sandbox(
         mirror = change.read(MIRROR_TABLE)
         sandbox, production = mirror.where("sandbox"), mirror.where(~F.col("sandbox"))
         merged = change.attach("actions", upsert_if_newer(sandbox, production, ["entity", "id"]))
-        rows = merged.withColumn("sandbox", F.lit(True)).select(*MIRROR_COLUMNS)
-        change.add(MIRROR_TABLE, rows, MIRROR_KEY, mirror_layout())
+        rows = merged.withColumn("sandbox", F.lit(True))
+        change.add(MIRROR_TABLE, rows.select(*MIRROR_COLUMNS), MIRROR_KEY, mirror_layout())
+        note_repairs(change, rows.where(F.col("action").isin("inserted", "updated")))
 
     return open_store(spark, data_dir, store_dir).commit(refresh).output("actions")
 

@@ -12,6 +12,7 @@ from syncframe.entities import (
     CUSTOMERS,
     ORDERS,
     PRODUCTS,
+    ROW_ID,
     ROW_KEY,
     Entity,
     buffer_entities,
@@ -20,8 +21,8 @@ from syncframe.entities import (
 from syncframe.functions.times import MILLISECOND, elapsed
 from syncframe.jobs.journal import admit
 from syncframe.jobs.webhooks import apply_webhooks
-from syncframe.operators.frames import materialize
-from syncframe.operators.joins import lookup
+from syncframe.operators.frames import materialize, union_all
+from syncframe.operators.joins import lookup, rows_missing
 from syncframe.operators.requests import check_webhooks, populate_records, webhook_edits
 from syncframe.operators.scan import highest, scan
 from syncframe.operators.selection import of_entity
@@ -76,23 +77,40 @@ def webhook_product_rows(
 def webhook_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Webhook records that replace a newer version of their row, as upserts check no dates."""
     tables, key = open_tables(spark, data_dir), ["entity", "shop", "business_key"]
-
-    def newest_stored(entity: Entity) -> DataFrame:
-        business_key = F.col(entity.key_column).cast("string").alias("business_key")
-        rows = tables.store.read_seed(entity.table).groupBy("shop", business_key)
-        return rows.agg(F.max("last_modified_date").alias("stored_date"))
-
+    newest = _seed_rows(tables).groupBy(*key).agg(F.max("last_modified_date").alias("stored_date"))
     edits = _edits(tables).select("seq", "pos", *key, "last_modified_date").dropna(subset=key)
     previous = highest(F.struct("seq", "last_modified_date")).before()
     followed = scan(edits, key, ["seq"], previous=previous)
     overwritten = F.nvl2("previous", "previous.last_modified_date", "stored_date")
     return (
-        lookup(followed, per_entity(buffer_entities(), newest_stored), key)
+        lookup(followed, newest, key)
         .select(*edits.columns, overwritten.alias("overwritten_date"))
         .where(F.col("last_modified_date") < F.col("overwritten_date"))
     )
 
 
+def webhook_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row ids that webhooks would give to more than one row of a buffer.
+
+    Failure reports and acks name rows by id alone, so they would then hit all of those rows.
+    """
+    tables, key = open_tables(spark, data_dir), ["entity", "shop", "business_key"]
+    stored, edits = _seed_rows(tables), materialize(_edits(tables).select("seq", ROW_ID, *key))
+    first = F.min_by(ROW_ID, "seq").alias(ROW_ID), F.min("seq").alias("seq")
+    new_keys = rows_missing(edits.dropna().groupBy(*key).agg(*first), stored, key)
+    keyless = edits.where(F.isnull("shop") | F.isnull("business_key"))
+    return (
+        union_all([stored, new_keys, keyless])
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.count_if(F.isnull("seq")).alias("stored_rows"),
+            F.count("seq").alias("inserted_rows"),
+            F.min("seq").alias("first_seq"),
+        )
+        .where(F.col("stored_rows") + F.col("inserted_rows") > 1)
+    )
+
+
 def webhook_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shop edit, how long it took until the CRM confirmed that version or a newer one."""
     tables, edit = open_tables(spark, data_dir), ["seq", "pos", *ROW_KEY, "received_at"]
@@ -108,6 +126,17 @@ def _upsert(spark: SparkSession, data_dir: str, store_dir: str | None, entity: E
     return version.read(entity.table).drop("first_seq")
 
 
+def _seed_rows(tables: Version) -> DataFrame:
+    """The buffer rows from before all webhooks, in the columns of `_edits`."""
+
+    def rows_of(entity: Entity) -> DataFrame:
+        key = F.col(entity.key_column).cast("string").alias("business_key")
+        rows = tables.store.read_seed(entity.table)
+        return rows.select(ROW_ID, "shop", key, "last_modified_date")
+
+    return per_entity(buffer_entities(), rows_of)
+
+
 def _edits(tables: Version) -> DataFrame:
     checked = check_webhooks(read_log(tables, "webhook_requests"), declared_schemas())
     return webhook_edits(checked, buffer_entities())

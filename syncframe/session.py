@@ -22,8 +22,17 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Aggregate rows that a window has just sorted as they stream by, without hashing them again.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
+}
+
+# For sessions that the library starts itself.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream runs the same plans for every batch; it should compile them once and tidy up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _checkpoint_lock = threading.Lock()
@@ -33,8 +42,7 @@ def build_session(
     name: str = "syncframe", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave `master` out under ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName(name).config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | (settings or {}))
     if master is not None:
         builder = builder.master(master)
     return tune(builder.getOrCreate())

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from syncframe.functions.documents import JSON_FORMAT, to_document
 from syncframe.functions.times import utc_day
 from syncframe.operators.frames import computed_once
-from syncframe.sources.snapshots import SCHEMAS
+from syncframe.sources.snapshots import ANY_FILE_AGE, SCHEMAS
 
 UNREADABLE_TABLE = "unreadable_lines"
 
@@ -34,7 +34,7 @@ def read_payloads(
     That is null for a good line; for a bad one it holds the `file` and the `line` itself.
     """
     schema = StructType.fromDDL(SCHEMAS[log])
-    reader = (spark.readStream if streaming else spark.read).options(**options)
+    reader = (spark.readStream if streaming else spark.read).options(**ANY_FILE_AGE | options)
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
@@ -49,6 +49,9 @@ def read_payloads(
 
 
 def readable_requests(landed: DataFrame) -> DataFrame:
+    """The good lines from `read_payloads`. Requests from any other source all pass."""
+    if "unreadable" not in landed.columns:
+        return landed
     return landed.where(F.isnull("unreadable")).drop("unreadable")
 
 

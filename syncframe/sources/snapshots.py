@@ -36,6 +36,10 @@ SCHEMAS = {
         seq bigint, as_of timestamp, entity string, datalength bigint, fromtime timestamp""",
 }
 
+# By default a file stream ignores a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_BATCH_SIZE = {"maxBytesPerTrigger": 64 * 2**30}
+
 
 def file_name(table: str) -> str:
     return f"{table}.parquet"
@@ -50,10 +54,9 @@ def read_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_snapshot(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 0
 ) -> DataFrame:
-    """Follow a log as files are added to it. By default a batch takes all that are new."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow a log as files are added to it, taking `files_per_batch` or else 64 GB at a time."""
+    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _BATCH_SIZE
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**size, **ANY_FILE_AGE)
     # A stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{folder}/{{{file_name(table)}}}")
 

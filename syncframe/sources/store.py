@@ -37,7 +37,7 @@ Layout = Mapping[str, Column] | None
 
 # A table up to this size is rewritten on every update; a larger one gets only the touched rows.
 REWRITE_BYTES_SETTING = "spark.syncframe.store.rewriteBytes"
-DEFAULT_REWRITE_BYTES = 256 * 2**20
+DEFAULT_REWRITE_BYTES = 16 * 2**20
 # More parts than this are merged, so that reading a table stays a short plan.
 MAX_PARTS = 8
 

@@ -26,6 +26,7 @@ from syncframe.operators.requests import (
     mirror_rows,
 )
 from syncframe.operators.timelines import merge_bursts, recoveries, resends
+from syncframe.sources.landing import readable_requests
 from syncframe.sources.store import Change, Store
 from syncframe.streaming.runner import stream_apply
 
@@ -50,7 +51,7 @@ def track_request_rates(
     key = ["sandbox", "entity", "http_method", "hour_start"]
     body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint")
     rates = (
-        check_mirror_requests(requests)
+        check_mirror_requests(readable_requests(requests))
         .withColumn("hour_start", utc_hour("received_at"))
         .groupBy(*key)
         .agg(

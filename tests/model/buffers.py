@@ -367,3 +367,12 @@ def webhook_delivery_latency(tables):
         latency = first and (first - received) // timedelta(milliseconds=1)
         edit = only(request | record, "seq pos entity heroku_id received_at")
         yield edit | {"acked_at": first, "latency_ms": latency}
+
+
+def webhook_id_collisions(tables):
+    upserter, stored = Upserter(copy_buffers(tables)), rows_by_id(tables)
+    inserted = (r | record for r, record in webhook_records(tables) if upserter.apply(r, record))
+    for key, rows in grouped_by_row(inserted).items():
+        if key in stored or len(rows) > 1:
+            counts = {"stored_rows": int(key in stored), "inserted_rows": len(rows)}
+            yield only(rows[0], "entity heroku_id") | counts | {"first_seq": rows[0]["seq"]}

@@ -181,6 +181,14 @@ def mirror_lost_properties(tables):
             }
 
 
+def mirror_resurrections(tables):
+    for step in replay(tables, requested(tables))[1]:
+        before, flag = step["before"], step["is_deleted"]
+        if step["outcome"] == "updated" and before["is_deleted"] and not flag:
+            cause = {"deleted_seq": before["seq"], "by_omission": flag is None}
+            yield only(step, f"{KEY} seq") | cause
+
+
 def stream_mirror_staleness(tables):
     for steps in steps_by_key(tables).values():
         lateness = [

@@ -88,7 +88,8 @@ def events_in_time_order(tables):
 
 def listed(target, row, poll_seq=None):
     state = ["sync_status", "last_modified_date", "last_synced_date", "is_deleted"]
-    names = {"target": target, "poll_seq": poll_seq, "row_id": str(row.get("heroku_id", row.get("id")))}
+    row_id = str(row.get("heroku_id", row.get("id")))
+    names = {"target": target, "poll_seq": poll_seq, "row_id": row_id}
     return names | {name: row.get(name) for name in state}
 
 

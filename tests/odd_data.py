@@ -12,7 +12,8 @@ from tests.snapshots import at
 
 ENTITIES = ["customer", "products", "orders"]
 SHOPS = ["big"] * 6 + ["small", "small", "Big", "../up", "", "schön", None]
-STATUSES = ["not synced", "syncing", "synced", "retry", None] * 3 + ["failed", "Retry", "synced ", ""]
+STRAY_STATUSES = ["failed", "Retry", "synced ", ""]
+STATUSES = ["not synced", "syncing", "synced", "retry", None] * 3 + STRAY_STATUSES
 TEXTS = ["plain", "", " pad ", 'q"uo\\te', "two\nlines\ttab", "ünï 🙂 \u2028", "\x01", "{}", None]
 MIRROR_ENTITIES = ["account"] * 8 + ["order"] * 3 + ["product", "case", "Bad/../Name", ""]
 NAMES = ["Name", "name", "a", "a b", "a!", 'q"', "é", "\uffff", "🙂", "", "x.y", "Points__c"]
@@ -85,7 +86,7 @@ class OddData:
         return self.one_of(*[address] * 8, address.upper(), f" {address} ", "É@x", "é@x", "", None)
 
     def sku(self):
-        return self.or_null(self.one_of("SKU-", "SKU-", "SKU-", "sku-") + str(self.number_below(20)))
+        return self.or_null(self.one_of(*["SKU-"] * 3, "sku-") + str(self.number_below(20)))
 
     def buffer_row(self, row_id):
         return {
@@ -144,14 +145,16 @@ class OddData:
     def date(self):
         zone = timezone(timedelta(minutes=self.one_of(0, 0, 120, -330)))
         text = self.version().astimezone(zone).isoformat()
-        return self.or_null(f'"{self.one_of(text, text[:-3] + text[-2:], text.replace("+00:00", "Z"))}"')
+        spelling = self.one_of(text, text[:-3] + text[-2:], text.replace("+00:00", "Z"))
+        return self.or_null(f'"{spelling}"')
 
     def any_value(self):
         return self.one_of(self.string(self.one_of(*TEXTS)), self.one_of(*NUMBERS, *NESTED, *FLAGS))
 
     def loose_id(self):
         n = self.number_below(250)
-        return self.one_of(f"{n}", f'"{n}.0"', f"{n}.5", f"{n}.49", f'"{n}0E-1"' if n else "-0.5", None)
+        scientific = f'"{n}0E-1"' if n else "-5E-1"
+        return self.one_of(f"{n}", f'"{n}.0"', f"{n}.5", f"{n}.49", scientific, None)
 
     def json_object(self, fields, keep=()):
         """Write fields, given as JSON text or None, leaving some out and giving some twice."""
@@ -208,9 +211,11 @@ class OddData:
                 "Address": self.one_of(f'{{"city": {self.any_value()}}}', '"{\\"city\\":1}"', "[]"),
             }
             record_id = self.one_of(*[f"R{self.random.randrange(50)}"] * 15, "1.50", "", "[1, 2]")
-            row = self.mirror_row(self.chance(0.3), self.one_of(*MIRROR_ENTITIES), record_id, **given)
+            key = self.chance(0.3), self.one_of(*MIRROR_ENTITIES), record_id
+            row = self.mirror_row(*key, **given)
             copy = row | {"sandbox": True, "properties": self.one_of("", " ") + row["properties"]}
-            rows += [row, *[copy] * self.chance(0.1), *[row | {"properties": "{}"}] * self.chance(0.03)]
+            bare = row | {"properties": "{}"}
+            rows += [row, *[copy] * self.chance(0.1), *[bare] * self.chance(0.03)]
         parents = {f"chain{n}": f"chain{n - 1}" for n in range(40)} | {"self": "self"}
         parents |= {f"loop{n}": f"loop{(n + 1) % 3}" for n in range(5)}
         for child, parent in parents.items():

@@ -47,7 +47,8 @@ def store_of(spark, tmp_path):
 
 @pytest.mark.parametrize("entity", [CUSTOMERS, ORDERS], ids=lambda entity: entity.name)
 def test_documents_and_next_table_are_exactly_the_models(odd, tmp_path, entity):
-    rows, items_of = buffers.copy_buffers(odd.tables)[entity.name], buffers.items_by_order(odd.tables)
+    rows = buffers.copy_buffers(odd.tables)[entity.name]
+    items_of = buffers.items_by_order(odd.tables)
     asked = {"entity": entity.name, "as_of": NOW, "datalength": 90, "fromtime": None}
     batch = buffers.answer(rows, asked, items_of)
     if entity == ORDERS:

@@ -68,7 +68,7 @@ def test_merging_is_shallow_and_keeps_json_null(spark):
         return objects.merge_properties(F.array(old, new))
 
     cases = {
-        ('{"a":1,"k":true,"n":{"x":1}}', '{"n":{"y":2},"a":null}'): '{"a":null,"k":true,"n":{"y":2}}',
+        ('{"a":1,"k":0,"n":{"x":1}}', '{"n":{"y":2},"a":null}'): '{"a":null,"k":0,"n":{"y":2}}',
         ('{"b": 1.50, "a": "1"}', None): '{"a":"1","b":1.5}',
         (None, "{}"): "{}",
     }

@@ -2,6 +2,7 @@
 
 import pytest
 
+from syncframe.jobs import extract
 from syncframe.operators import extraction, mirror, mirror_history, selection, timelines
 from syncframe.plans.catalog import all_plans
 from tests.expected import expected_rows
@@ -9,6 +10,7 @@ from tests.side_by_side import side_by_side
 from tests.snapshots import assert_same_rows, rows_of
 
 LIMITS = [
+    (extract, "POLLS_PER_FETCH", 1),
     (mirror, "FOLD_LIMIT", 4),
     (mirror_history, "BLOCK", 3),
     (timelines, "FEW_ACKS", 1),
@@ -19,10 +21,14 @@ AFFECTED = [
     "extract_orders",
     "extract_products",
     "mirror_log_compaction",
+    "mirror_lost_properties",
+    "mirror_property_changes",
+    "mirror_property_lineage",
     "mirror_rebuild_by_date",
     "mirror_replay_with_deletes",
     "mirror_version_history",
     "mirror_weekly_snapshots",
+    "stream_extract_rows",
     "webhook_delivery_latency",
 ]
 

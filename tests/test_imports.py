@@ -59,12 +59,18 @@ def test_unreadable_lines_are_kept_and_reported(spark, tmp_path, caplog):
 def test_a_database_table_is_copied_exactly_whatever_the_ranges(odd, database, tmp_path):
     orders = buffer_entity("orders", sandbox=True)
     write_jdbc(read_snapshot(odd.session, odd.folder, "buffer_orders"), database, orders)
-    assert read_jdbc(odd.session, database, orders, ranges=7).rdd.getNumPartitions() == 7
     for ranges in (1, 7):
         copy = import_database_table(odd.session, database, str(tmp_path), "orders", True, ranges)
         assert_same_rows(rows_of(copy), odd.tables["buffer_orders"])
 
 
+def test_clustered_ids_are_still_read_in_even_ranges(spark, database):
+    ids = spark.range(399).union(spark.range(10**15, 10**15 + 1)).toDF("heroku_id")
+    write_jdbc(ids, database, buffer_entity("products"))
+    copy = read_jdbc(spark, database, buffer_entity("products"), ranges=4)
+    assert tuples_of(copy.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 4
+
+
 def test_an_empty_database_table_is_copied_with_its_column_types(empty, database):
     orders = read_snapshot(empty.session, empty.folder, "buffer_orders")
     write_jdbc(orders, database, buffer_entity("orders"))

@@ -1,5 +1,7 @@
 """What jobs leave in the store besides their result: quarantines, tables and folders."""
 
+import json
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +13,12 @@ from syncframe.jobs.feedback import failure_journal
 from syncframe.jobs.journal import quarantined
 from syncframe.jobs.webhooks import webhook_journal
 from syncframe.plans import feedback, mirror_links, mirror_updates, queues, traffic, webhooks
+from syncframe.sources.snapshots import SCHEMAS
 from syncframe.sources.store import Store
 from tests.expected import expected_rows
 from tests.model import bodies, buffers, mirror
 from tests.model.bodies import only
-from tests.snapshots import assert_same_rows, rows_of, tuples_of
+from tests.snapshots import assert_same_rows, at, rows_of, tuples_of, write_snapshot
 
 MIRROR_COLUMNS = f"{mirror.KEY} {mirror.VALUES}"
 
@@ -53,7 +56,8 @@ def test_webhooks_are_quarantined_and_inserted_once_however_often_the_job_runs(o
     result, version = run(webhooks.upsert_products)
     assert_same_rows(rows_of(result), expected_rows("upsert_products", odd))
     sent = [r for r in odd.tables["webhook_requests"] if r["entity"] in ("products", "customer")]
-    assert_same_rows(rows_of(quarantined(version, webhook_journal())), refusals(sent, bodies.webhook))
+    refused = refusals(sent, bodies.webhook)
+    assert_same_rows(rows_of(quarantined(version, webhook_journal())), refused)
 
 
 def test_upserts_and_deletions_applied_in_separate_runs_still_take_effect_in_order(odd, run):
@@ -112,9 +116,22 @@ def test_a_cascade_changes_nothing_but_the_deletion_flag(odd, run):
     assert_same_rows(rows_of(version.read(MIRROR_TABLE)), expected)
 
 
+def test_a_late_request_does_not_undo_a_repair(spark, tmp_path):
+    record = {"sandbox": False, "entity": "case", "id": "A", "last_modified_date": at()}
+    seed = write_snapshot(tmp_path / "seed", mirror_records=[record | {"properties": '{"a":0}'}])
+    mirror_updates.mirror_refresh_sandbox(spark, seed, str(tmp_path))
+    for seq in (2, 1):
+        body = f'[{{"Id":"A","LastModifiedDate":"2024-02-01T00:00:00Z","b{seq}":0}}]'
+        request = seq, at(), True, "case", "POST", body
+        requests = spark.createDataFrame([request], SCHEMAS["mirror_requests"])
+        Store(spark, tmp_path).commit(partial(mirror_jobs.apply_mirror_requests, requests=requests))
+    copy = Store(spark, tmp_path).read(MIRROR_TABLE).where("sandbox").first()
+    assert json.loads(copy.properties).keys() >= {"a", "b1", "b2"}
+
+
 def test_dead_letters_are_whole_rows(odd, run):
     _, version = run(feedback.dead_letter_rows)
-    columns = " ".join([*odd.tables["buffer_products"][0], "reports failed_seq failed_at error_text"])
+    columns = " ".join(bodies.COLUMNS["products"]) + " reports failed_seq failed_at error_text"
     ended = (row for row in buffers.after_reports(odd.tables) if row["sync_status"] == "failed")
     expected = [only(row, columns) for row in ended if row["entity"] == "products"]
     assert_same_rows(rows_of(version.read("dead_products")), expected)

@@ -13,7 +13,9 @@ from tests.odd_data import BROKEN
 
 SPACE = st.sampled_from(["", "", " ", "\n\t"])
 STRINGS = st.builds(json.dumps, st.text(max_size=4), ensure_ascii=st.booleans())
-NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,24})(\.[0-9]{1,24})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+NUMBERS = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,24})(\.[0-9]{1,24})?([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
 
 
 def objects_of(values):

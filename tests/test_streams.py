@@ -70,7 +70,8 @@ def test_late_files_a_restart_and_a_repeated_batch_change_nothing(odd, result_of
 
 
 def test_an_unreadable_landed_line_does_not_stop_a_stream(spark, tmp_path):
-    store = Store(spark, tmp_path / "store", write_snapshot(tmp_path, buffer_orders=[{"heroku_id": 1}]))
+    seed = write_snapshot(tmp_path / "seed", buffer_orders=[{"heroku_id": 1}])
+    store = Store(spark, tmp_path / "store", seed)
     report = 1, NOW, "orders", '[{"HerokuId__c":1}]'
     landing = tmp_path / "landing"
     write_payloads(spark.createDataFrame([report], SCHEMAS["failure_reports"]), str(landing))
