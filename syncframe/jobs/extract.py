@@ -11,27 +11,22 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.entities import ORDERS, PROVENANCE, ROW_ID, Entity, Poll, buffer_table
+from syncframe.entities import ORDERS, ROW_ID, Entity, Poll, buffer_table
 from syncframe.functions.names import folder_name
+from syncframe.jobs.batches import BATCH, read_documents, receipts, write_documents
 from syncframe.operators import extraction
 from syncframe.operators.extraction import ANY_SHOP
 from syncframe.operators.frames import union_all
 from syncframe.operators.joins import rows_missing
-from syncframe.operators.nesting import item_count
-from syncframe.operators.selection import delivery_order
 from syncframe.operators.transitions import claim
 from syncframe.session import in_parallel
-from syncframe.sources.store import Change, Layout, Store, Version
+from syncframe.sources.store import Change, Store, Version
 
-# The outputs of a poll's commit.
-PICKS, BATCH = "picks", "batch"
-
-RECEIPT_SCHEMA = """
-    seq bigint, heroku_id bigint, sync_status string, last_modified_date timestamp,
-    last_synced_date timestamp, item_count bigint"""
+# The output of a poll's commit that holds the queue columns and keys of the rows it picked.
+PICKS = "picks"
 
 POLLS_PER_FETCH = 1000
 
@@ -55,18 +50,18 @@ def answer_poll(
 ) -> None:
     """Pick, deliver and claim. `match_on` applies to orders, see `extraction.extract_orders`."""
     picks = change.attach(PICKS, _pick(change, entity, change.read(entity.table), poll))
-    batch, state = _extract(change, entity, picks, match_on if _has_items(entity) else entity.key)
-    write_documents(change, batch)
-    change.update(entity.table, state, entity.key)
+    extracted = _extract(change, entity, picks, match_on if _has_items(entity) else entity.key)
+    write_documents(change, extracted)
+    change.update(entity.table, extracted.state, entity.key)
 
 
 def answer_poll_per_shop(change: Change, orders: Entity, poll: Poll, budgets: DataFrame) -> None:
     """Deliver each shop's own picks to a folder of its own. `budgets` has `shop` and `budget`."""
     buffer, items = change.read(orders.table), _items(change, orders)
     picks = change.attach(PICKS, extraction.pick_orders_per_shop(buffer, items, poll, budgets))
-    batch, state = extraction.extract_orders(buffer, items, picks, [ROW_ID])
-    write_documents(change, batch, layout={"storefront": folder_name(F.col("shop"))})
-    change.update(orders.table, state, orders.key)
+    extracted = extraction.extract_orders(buffer, items, picks, [ROW_ID])
+    write_documents(change, extracted, layout={"storefront": folder_name(F.col("shop"))})
+    change.update(orders.table, extracted.state, orders.key)
 
 
 def answer_together(change: Change, entity: Entity, polls: Mapping[int, Poll]) -> None:
@@ -82,22 +77,14 @@ def answer_together(change: Change, entity: Entity, polls: Mapping[int, Poll]) -
         free = rows_missing(buffer, union_all(picks.values()), [ROW_ID])
 
     def deliver(number: int) -> None:
-        batch, _ = _extract(change, entity, picks[number], [ROW_ID])
-        write_documents(change, batch, f"{BATCH}-{number}")
+        extracted = _extract(change, entity, picks[number], [ROW_ID])
+        write_documents(change, extracted, f"{BATCH}-{number}")
 
     if picks:
         in_parallel(change.store.spark, [partial(deliver, number) for number in picks])
         change.update(entity.table, claim(buffer, union_all(picks.values()), [ROW_ID]), [ROW_ID])
 
 
-def write_documents(
-    change: Change, batch: DataFrame, name: str = BATCH, layout: Layout = None
-) -> DataFrame:
-    """Write rows as JSON lines that are in delivery order when the files are read by name."""
-    ordered = delivery_order(batch.drop(*PROVENANCE), by=list((layout or {}).values()))
-    return change.attach(name, ordered, "json", layout)
-
-
 def logged_polls(poll_requests: DataFrame) -> Iterator[tuple[int, Poll]]:
     """The `seq` and parameters of each poll of a log, in order. They steer the jobs."""
 
@@ -128,22 +115,10 @@ def label_for(job: str, *parameters: object) -> str:
 
 
 def delivered_rows(store: Store, entity: Entity) -> DataFrame:
-    """What the logged polls of an entity were given, as `read_batches` describes it."""
+    """What the logged polls of an entity were given, as `batches.receipts` describes it."""
     prefix = poll_label(entity)
-    batches = {int(v.label.removeprefix(prefix)): v.output(BATCH) for v in store.history(prefix)}
-    return read_batches(store.spark, batches)
-
-
-def read_batches(spark: SparkSession, batches: Mapping[int, DataFrame]) -> DataFrame:
-    """One row of `RECEIPT_SCHEMA` per delivered document, given the batch of each poll's `seq`."""
-    nothing = spark.createDataFrame([], RECEIPT_SCHEMA)
-
-    def receipts(seq: int, batch: DataFrame) -> DataFrame:
-        items = item_count() if "items" in batch.columns else F.lit(0).cast("bigint")
-        added = {"seq": F.lit(seq).cast("bigint"), "item_count": items}
-        return batch.withColumns(added).select(*nothing.columns)
-
-    return union_all([receipts(*batch) for batch in batches.items()] or [nothing])
+    batches = {int(v.label.removeprefix(prefix)): read_documents(v) for v in store.history(prefix)}
+    return receipts(store.spark, batches)
 
 
 def _has_items(entity: Entity) -> bool:

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from syncframe.entities import ROW_ID, ROW_KEY, Entity, Poll, buffer_entities, buffer_table
-from syncframe.jobs.extract import PICKS, write_documents
+from syncframe.jobs.batches import write_documents
+from syncframe.jobs.extract import PICKS
 from syncframe.jobs.journal import admit
 from syncframe.operators.extraction import extract_rows, pick_rows
 from syncframe.operators.frames import materialize, union_all
@@ -68,13 +69,15 @@ def run_cycle(
     """
     buffer = change.read(entity.table)
     picks = change.attach(PICKS, pick_rows(buffer, entity.key, poll))
-    batch, claimed = extract_rows(buffer, picks, entity.key)
-    delivered = materialize(write_documents(change, batch).select(ROW_ID))
+    extracted = extract_rows(buffer, picks, entity.key)
+    write_documents(change, extracted)
+    delivered = materialize(extracted.batch.select(ROW_ID))
     named = failure_ids(check_failure_reports(of_entity(reports, entity)))
     failed = materialize(rows_matching(delivered, named, [ROW_ID]))
     stored = rows_missing(delivered, failed, [ROW_ID])
     confirmed = rows_matching(latest_acks(of_entity(acks, entity)), stored, [ROW_ID])
-    change.write(entity.table, acknowledge(escalate(claimed, failed), confirmed).drop(TOUCHED))
+    answered = acknowledge(escalate(extracted.state, failed), confirmed)
+    change.write(entity.table, answered.drop(TOUCHED))
 
 
 def _update_buffers(

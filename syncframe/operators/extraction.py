@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from syncframe.entities import ITEM_LINK, ORDERS, Poll
 from syncframe.functions.status import after_claim
 from syncframe.operators.joins import lookup, rows_matching
-from syncframe.operators.nesting import children_of, nest_children, parent_weights
+from syncframe.operators.nesting import children_of, nest_or_split, parent_weights
 from syncframe.operators.selection import (
     PRIORITY_ORDER,
     TOP_K_LIMIT,
@@ -36,10 +36,14 @@ ORDER_QUEUE = (*PRIORITY_ORDER, *ORDERS.key, "id")
 
 
 class Extraction(NamedTuple):
-    """The rows to deliver, and the buffer with their claims."""
+    """The rows to deliver, and the buffer with their claims.
+
+    Orders too large for one document are not in `batch` but in `parts`; see `nest_or_split`.
+    """
 
     batch: DataFrame
     state: DataFrame
+    parts: DataFrame | None = None
 
 
 def pick_rows(buffer: DataFrame, key: Sequence[str], poll: Poll) -> DataFrame:
@@ -94,7 +98,9 @@ def extract_orders(
 
     Orders are delivered with their items and with the status from before the claim.
     """
-    batch = rows_matching(orders, picks, match_on)
-    return Extraction(
-        nest_children(batch, children_of(batch, items)), claim(orders, picks, ORDERS.key)
-    )
+    delivered = rows_matching(orders, picks, match_on)
+    # Items are found through the picks where possible, which spares a pass over the orders.
+    link = {name: ITEM_LINK[name] for name in match_on if name in ITEM_LINK}
+    wanted = children_of(picks, items, link) if "id" in link else children_of(delivered, items)
+    batch, parts = nest_or_split(delivered, wanted)
+    return Extraction(batch, claim(orders, picks, ORDERS.key), parts)

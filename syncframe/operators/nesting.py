@@ -14,11 +14,16 @@ from syncframe.entities import ITEM_LINK, PROVENANCE
 from syncframe.functions.documents import collect_in_order, to_document
 from syncframe.functions.names import quoted
 from syncframe.functions.times import floor_div
-from syncframe.operators.joins import lookup, rows_matching
+from syncframe.operators.frames import save_scratch
+from syncframe.operators.joins import crowded_keys, lookup, rows_matching, rows_missing
+from syncframe.operators.scan import position, scan
 from syncframe.operators.selection import with_delivery_pos
 
 Link = Mapping[str, str]
 
+# The most items in one delivered document; some 20 MB of JSON.
+MAX_ITEMS = 100_000
+
 
 def children_of(parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK) -> DataFrame:
     """The children that belong to any of `parents`."""
@@ -47,19 +52,50 @@ def parent_weights(parents: DataFrame, children: DataFrame, link: Link = ITEM_LI
 
 def join_children(parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK) -> DataFrame:
     """One row per parent and child, the latter as the struct `item`; null if there is none."""
-    keyed = children.select(*_parent_key(link), F.struct("*").alias("item"))
-    return parents.join(keyed, list(link), "left").select(*map(quoted, parents.columns), "item")
+    pairs = parents.join(_keyed(children, link), list(link), "left")
+    return pairs.select(*map(quoted, parents.columns), "item")
 
 
 def nest_children(
     parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK, order_by: str = "id"
 ) -> DataFrame:
-    """Add `items`, the array of a parent's whole children; null, not empty, if there are none."""
+    """Add `items`, the array of a parent's whole children; null, not empty, if there are none.
+
+    A parent's children become one value. Use `nest_or_split` unless that is what is asked for.
+    """
     child = F.struct(*map(quoted, children.columns))
     items = collect_in_order(child, F.col(order_by))
     return summarize_children(parents, children, link, items=items)
 
 
+def nest_or_split(
+    parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK, order_by: str = "id"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Nest children like `nest_children`, but never more than `MAX_ITEMS` in one row.
+
+    Returns the parents that fit, and the *parts* of those that do not (None if all fit). A part
+    is the parent with a run of its `items`, the number of `items_before` that run, and the
+    `item_count` of all its parts together.
+    """
+    on, key = list(link.values()), list(link)
+    crowded, largest = crowded_keys(children, on, MAX_ITEMS)
+    if not largest:
+        return nest_children(parents, children, link, order_by), None
+
+    sizes = crowded.select(*_parent_key(link), F.col("count").alias("item_count"))
+    fitting = rows_missing(parents, sizes, key), rows_missing(children, crowded, on)
+    excess = _keyed(rows_matching(children, crowded, on), link)
+    excess, number = excess.withColumn("rank", F.col("item")[order_by]), F.col("number")
+    runs = (
+        scan(excess, key, ["rank"], largest, number=position())
+        .groupBy(*key, (floor_div(number - 1, MAX_ITEMS) * MAX_ITEMS).alias("items_before"))
+        .agg(collect_in_order(F.col("item"), number).alias("items"))
+    )
+    parts = save_scratch(lookup(parents, sizes, key, "inner")).join(runs, key)
+    columns = [*map(quoted, parents.columns), "item_count", "items_before", "items"]
+    return nest_children(*fitting, link, order_by), parts.select(*columns)
+
+
 def item_count() -> Column:
     """How many `items` a row from `nest_children` has."""
     return F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("item_count")
@@ -89,5 +125,9 @@ def json_batches(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def _keyed(children: DataFrame, link: Link) -> DataFrame:
+    return children.select(*_parent_key(link), F.struct("*").alias("item"))
+
+
 def _parent_key(link: Link) -> list[Column]:
     return [F.col(child).alias(parent) for parent, child in link.items()]

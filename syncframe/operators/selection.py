@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +49,11 @@ def priority_order(rows: DataFrame, order: Sequence[str] = PRIORITY_ORDER) -> Da
     return rows.orderBy(*map(F.asc_nulls_last, order))
 
 
-def delivery_order(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+def delivery_order(
+    rows: DataFrame, by: Iterable[Column] = (), ties: Sequence[str] = ()
+) -> DataFrame:
     """Rows sorted the way the CRM gets them, oldest edit first, within the groups of `by`."""
-    return rows.orderBy(*by, *map(F.asc_nulls_last, DELIVERY_ORDER))
+    return rows.orderBy(*by, *map(F.asc_nulls_last, DELIVERY_ORDER), *ties)
 
 
 def with_delivery_pos(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, ORDERS, PRODUCTS, ROW_ID, Entity, Poll, buffer_entity
+from syncframe.functions.documents import collect_in_order
 from syncframe.functions.names import quoted
 from syncframe.functions.status import is_pending
-from syncframe.jobs.extract import BATCH, PICKS, answer_poll_per_shop, label_for, serve_poll
+from syncframe.jobs.batches import BATCH, has_parts, read_documents
+from syncframe.jobs.extract import PICKS, answer_poll_per_shop, label_for, serve_poll
 from syncframe.operators.extraction import ANY_SHOP, order_queue
 from syncframe.operators.frames import materialize, save_measured, union_all
 from syncframe.operators.joins import flag_matching
@@ -111,14 +113,9 @@ def extract_orders(
         budget = int(store.read(entity.table).count() * share)
     version = serve_poll(store, entity, Poll(as_of, budget, lease_hours), match_on=match_on)
     picks, names = version.output(PICKS), [ROW_ID, "shop", "id", "shopify_id"]
-    batch = version.output(BATCH).select(
-        *names,
-        "last_modified_date",
-        "sync_status",
-        F.col("sync_status").alias("sent_status"),
-        F.array_join(F.col("items.id").cast("array<string>"), ",").alias("item_ids"),
-    )
-    claimed = claim(_numbered(batch), picks, entity.key)
+    batch = _with_item_ids(version, [*names, "last_modified_date", "sync_status"])
+    sent = _numbered(batch).withColumn("sent_status", F.col("sync_status"))
+    claimed = claim(sent, picks, entity.key)
     return flag_matching(claimed, picks, [ROW_ID], "picked").select(
         "delivery_pos",
         *names,
@@ -143,11 +140,14 @@ def extract_orders_unlimited(
     Returns one row per delivered order and item; an order without items has `item_pos` 0.
     """
     store, entity = open_store(spark, data_dir, store_dir), buffer_entity(ORDERS.name, sandbox)
-    batch = serve_poll(store, entity, Poll(as_of, lease_hours=lease_hours)).output(BATCH)
-    order = [ROW_ID, "shop", "id", "sync_status"]
-    return batch.select(*order, F.posexplode_outer("items").alias("index", "item")).select(
-        *order,
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("item_pos"),
+    documents = read_documents(serve_poll(store, entity, Poll(as_of, lease_hours=lease_hours)))
+    item_pos = F.zeroifnull(F.col("items_before") + F.col("_index") + 1).cast("int")
+    return documents.select("*", F.posexplode_outer("items").alias("_index", "item")).select(
+        ROW_ID,
+        "shop",
+        "id",
+        "sync_status",
+        item_pos.alias("item_pos"),
         F.col("item.id").alias("item_id"),
         "item.sku",
         "item.quantity",
@@ -221,6 +221,16 @@ def customer_json_batches(
     return union_all([json_batches(pending(customers, as_of), size, by=["shop"]), idle_shops])
 
 
+def _with_item_ids(version: Version, columns: list[str]) -> DataFrame:
+    """Some columns of each delivered order, and its items' ids separated by commas."""
+    ids = F.array_join(F.col("items.id").cast("array<string>"), ",")
+    if not has_parts(version):
+        return read_documents(version).select(*columns, ids.alias("item_ids"))
+    all_ids = F.array_join(collect_in_order(ids, F.col("items_before")), ",")
+    orders = read_documents(version).groupBy(*columns)
+    return orders.agg(F.nullif(all_ids, F.lit("")).alias("item_ids"))
+
+
 def _numbered(batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A delivered batch with `delivery_pos` in front, after the `by` columns."""
     rest = map(quoted, batch.drop(*by).columns)

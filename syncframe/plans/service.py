@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_TABLE, ROW_ID, ROW_KEY, Entity, buffer_entities
 from syncframe.functions.names import mirror_target
-from syncframe.jobs.extract import (
-    BATCH,
-    answer_together,
-    delivered_rows,
-    label_for,
-    logged_polls,
-    read_batches,
-)
+from syncframe.jobs.batches import BATCH, read_documents, receipts
+from syncframe.jobs.extract import answer_together, delivered_rows, label_for, logged_polls
 from syncframe.jobs.recovery import Logs, recover
 from syncframe.operators.frames import union_all
 from syncframe.operators.joins import lookup
@@ -40,7 +34,7 @@ def concurrent_extract_claims(
         polls = dict(logged_polls(of_entity(store.read("poll_requests"), entity)))
         step = partial(answer_together, entity=entity, polls=polls)
         version = store.commit(step, label_for(f"pollers-{entity.table}", polls))
-        return read_batches(spark, {seq: version.output(f"{BATCH}-{seq}") for seq in polls})
+        return receipts(spark, {seq: read_documents(version, f"{BATCH}-{seq}") for seq in polls})
 
     served = dict(zip(entities, in_parallel(spark, [partial(serve, e) for e in entities])))
     stored = all_buffers(store).select(*ROW_KEY, F.col("sync_status").alias("stored_status"))

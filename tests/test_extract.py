@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, ORDERS, Poll, buffer_entity
-from syncframe.jobs.extract import BATCH, answer_poll, answer_together, serve_poll
+from syncframe.jobs.batches import BATCH, PARTS_SUFFIX
+from syncframe.jobs.extract import answer_poll, answer_together, serve_poll
 from syncframe.jobs.webhooks import apply_webhooks
+from syncframe.operators import nesting
 from syncframe.operators.extraction import SAME_SHOP, pick_orders
-from syncframe.operators.nesting import join_children
 from syncframe.plans import extracts
 from syncframe.session import in_parallel
 from syncframe.sources.snapshots import SCHEMAS
@@ -77,10 +78,25 @@ def test_a_budget_never_splits_or_skips_an_order(store_of):
     tables = store.read(ORDERS.table), store.read("buffer_lineitems")
     picked = {budget: pick_orders(*tables, Poll(NOW, budget)).count() for budget in (0, 2, 4, 8, 9)}
     assert picked == {0: 0, 2: 0, 4: 2, 8: 2, 9: 3}
-    pairs = tuples_of(join_children(*tables).where("heroku_id < 3"), "heroku_id", "item.id")
+    pairs = tuples_of(nesting.join_children(*tables).where("heroku_id < 3"), "heroku_id", "item.id")
     assert pairs == [(1, 0), (1, 1), (2, None)]
 
 
+def test_an_order_too_large_for_one_document_is_delivered_in_parts(store_of, monkeypatch):
+    monkeypatch.setattr(nesting, "MAX_ITEMS", 2)
+    owners = [2, 1, 2, 2, 1, 2, 2]
+    store = store_of(
+        buffer_orders=[order(1), order(2)],
+        buffer_lineitems=[{"id": -i, "shop": "a", "order_id": o} for i, o in enumerate(owners)],
+    )
+    version = serve_poll(store, ORDERS, Poll(NOW))
+    assert statuses(version.output(BATCH)).keys() == {1}
+    parts = list(map(json.loads, lines_in(version.output_path(BATCH + PARTS_SUFFIX))))
+    assert {(part["heroku_id"], part["item_count"]) for part in parts} == {(2, 5)}
+    runs = [(part["items_before"], [item["id"] for item in part["items"]]) for part in parts]
+    assert runs == [(0, [-6, -5]), (2, [-3, -2]), (4, [0])]
+
+
 def test_matching_within_the_shop_keeps_other_shops_orders_out(store_of):
     store = store_of(buffer_orders=[order(1), order(2, "failed", id=1, shop="b")])
     assert statuses(serve_poll(store, ORDERS, Poll(NOW)).output(BATCH)).keys() == {1, 2}

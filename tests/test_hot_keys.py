@@ -3,7 +3,7 @@
 import pytest
 
 from syncframe.jobs import extract
-from syncframe.operators import extraction, mirror, mirror_history, selection, timelines
+from syncframe.operators import extraction, mirror, mirror_history, nesting, selection, timelines
 from syncframe.plans.catalog import all_plans
 from tests.expected import expected_rows
 from tests.side_by_side import side_by_side
@@ -13,12 +13,15 @@ LIMITS = [
     (extract, "POLLS_PER_FETCH", 1),
     (mirror, "FOLD_LIMIT", 4),
     (mirror_history, "BLOCK", 3),
+    (nesting, "MAX_ITEMS", 4),
     (timelines, "FEW_ACKS", 1),
     (selection, "TOP_K_LIMIT", 3),
     (extraction, "TOP_K_LIMIT", 3),
 ]
 AFFECTED = [
     "extract_orders",
+    "extract_orders_per_shop",
+    "extract_orders_unlimited",
     "extract_products",
     "mirror_log_compaction",
     "mirror_lost_properties",
@@ -28,7 +31,7 @@ AFFECTED = [
     "mirror_replay_with_deletes",
     "mirror_version_history",
     "mirror_weekly_snapshots",
-    "stream_extract_rows",
+    "stream_extract_orders",
     "webhook_delivery_latency",
 ]
 
