@@ -15,6 +15,8 @@ ROW_KEY = ("entity", ROW_ID)
 # These columns are never read from a request or sent to the CRM.
 PROVENANCE = ("first_seq", "last_seq")
 
+LINE_ITEMS = "lineitems"
+ITEMS_TABLE = "buffer_lineitems"
 # A line item belongs to the orders whose `shop` and `id` equal its `shop` and `order_id`.
 ITEM_LINK = {"shop": "shop", "id": "order_id"}
 

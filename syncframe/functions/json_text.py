@@ -70,15 +70,18 @@ class Reader:
             return None
 
     def members(self, text: str | None) -> list[tuple[str, str]] | None:
+        """The names of an object, each with its value in normal JSON."""
         return text and [(name, normal(value)) for name, value in self._json.decode(text).items()]
 
     def merged(self, texts: Iterable[str | None]) -> str:
+        """One object with the last value that each name has in any of the objects."""
         result = {}
         for text in filter(None, texts):
             result |= self._json.decode(text)
         return normal(result)
 
     def merged_so_far(self, texts: Iterable[str]) -> list[str]:
+        """`merged` of the first object, of the first two, and so on."""
         return [normal(state) for state in accumulate(map(self._json.decode, texts), or_)]
 
     def _element(self, value: object, text: str, keep_text: bool, paths: Sequence[tuple]) -> tuple:

@@ -7,7 +7,7 @@ equal text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -72,7 +72,7 @@ def merge_properties(objects: Column | str) -> Column:
 
 def merge_cumulatively(objects: Column | str) -> Column:
     """For each place in an array of JSON objects, `merge_properties` of those up to it."""
-    return _per_row(Reader.merged_so_far, _TEXTS, objects)
+    return _per_row(Reader.merged_so_far, _TEXTS, objects, rows_at_once=64)
 
 
 def normal_json(text: Column | str) -> Column:
@@ -85,13 +85,22 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(F.try_element_at(types, F.substring(value, 1, 1)), F.lit("number"))
 
 
-def _per_row(method: Callable, result: T.DataType, *arguments: Column | str) -> Column:
-    """Call a method of `Reader` on every row, in Arrow batches."""
+def _per_row(
+    method: Callable, result: T.DataType, *arguments: Column | str, rows_at_once: int = 512
+) -> Column:
+    """Call a method of `Reader` on every row.
+
+    Results can be far larger than their input, so they go back to Spark in small batches.
+    """
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)
-    def read_json(*columns: pa.Array) -> pa.Array:
-        values = (column.to_numpy(zero_copy_only=False) for column in columns)
-        return pa.array(list(map(partial(method, Reader()), *values)), arrow_type)
-
-    return read_json(*arguments)
+    def read_json(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = partial(method, Reader())
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                columns = batch.slice(start, rows_at_once).flatten()
+                values = (column.to_numpy(zero_copy_only=False) for column in columns)
+                yield pa.array(list(map(read, *values)), arrow_type)
+
+    return read_json(F.struct(*arguments))

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.entities import ORDERS, ROW_ID, Entity, Poll, buffer_table
+from syncframe.entities import LINE_ITEMS, ORDERS, ROW_ID, Entity, Poll, buffer_table
 from syncframe.functions.names import folder_name
 from syncframe.jobs.batches import BATCH, read_documents, receipts, write_documents
 from syncframe.operators import extraction
@@ -60,7 +60,7 @@ def answer_poll_per_shop(change: Change, orders: Entity, poll: Poll, budgets: Da
     buffer, items = change.read(orders.table), _items(change, orders)
     picks = change.attach(PICKS, extraction.pick_orders_per_shop(buffer, items, poll, budgets))
     extracted = extraction.extract_orders(buffer, items, picks, [ROW_ID])
-    write_documents(change, extracted, layout={"storefront": folder_name(F.col("shop"))})
+    write_documents(change, extracted, layout={"shop_folder": folder_name(F.col("shop"))})
     change.update(orders.table, extracted.state, orders.key)
 
 
@@ -126,7 +126,7 @@ def _has_items(entity: Entity) -> bool:
 
 
 def _items(change: Change, orders: Entity) -> DataFrame:
-    return change.read(buffer_table("lineitems", orders.sandbox))
+    return change.read(buffer_table(LINE_ITEMS, orders.sandbox))
 
 
 def _pick(change: Change, entity: Entity, candidates: DataFrame, poll: Poll) -> DataFrame:

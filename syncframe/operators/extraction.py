@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import ITEM_LINK, ORDERS, Poll
 from syncframe.functions.status import after_claim
+from syncframe.operators.frames import save_scratch
 from syncframe.operators.joins import lookup, rows_matching
-from syncframe.operators.nesting import children_of, nest_or_split, parent_weights
+from syncframe.operators.nesting import (
+    children_of,
+    may_need_splitting,
+    nest_children,
+    nest_or_split,
+    parent_weights,
+)
 from syncframe.operators.selection import (
     PRIORITY_ORDER,
     TOP_K_LIMIT,
@@ -99,8 +106,11 @@ def extract_orders(
     Orders are delivered with their items and with the status from before the claim.
     """
     delivered = rows_matching(orders, picks, match_on)
-    # Items are found through the picks where possible, which spares a pass over the orders.
-    link = {name: ITEM_LINK[name] for name in match_on if name in ITEM_LINK}
-    wanted = children_of(picks, items, link) if "id" in link else children_of(delivered, items)
+    # Stored ids have a known size, so a small poll filters the items without shuffling them.
+    ids = picks if "id" in match_on else save_scratch(delivered.select("id"))
+    wanted = children_of(ids, items, {"id": ITEM_LINK["id"]})
+    state = claim(orders, picks, ORDERS.key)
+    if not may_need_splitting(items):
+        return Extraction(nest_children(delivered, wanted), state)
     batch, parts = nest_or_split(delivered, wanted)
-    return Extraction(batch, claim(orders, picks, ORDERS.key), parts)
+    return Extraction(batch, state, parts)

@@ -46,9 +46,14 @@ Choice = Callable[[DataFrame, Sequence[str], int], DataFrame]
 def versions_of(
     mirror: DataFrame, records: DataFrame, key: Sequence[str] = MIRROR_KEY
 ) -> DataFrame:
-    """Stack stored rows, whose `seq` is null, and change records; `arrival` puts them in order."""
-    added = {KEY_HASH: F.xxhash64(*key), "arrival": F.coalesce("seq", F.lit(_BEFORE_ALL))}
-    return union_all([mirror, records.withColumn("last_seq", F.col("seq"))]).withColumns(added)
+    """Stack stored rows, whose `seq` is null, and change records."""
+    return with_arrival(union_all([mirror, records.withColumn("last_seq", F.col("seq"))]), key)
+
+
+def with_arrival(rows: DataFrame, key: Sequence[str] = MIRROR_KEY) -> DataFrame:
+    """Add the columns by which versions are grouped and ordered: `KEY_HASH` and `arrival`."""
+    arrival = F.coalesce("seq", F.lit(_BEFORE_ALL))
+    return rows.withColumns({KEY_HASH: F.xxhash64(*key), "arrival": arrival})
 
 
 def is_live() -> Column:

@@ -23,6 +23,7 @@ from syncframe.operators.mirror import (
     is_live,
     version_outcomes,
     versions_of,
+    with_arrival,
 )
 from syncframe.operators.scan import highest, position, scan
 
@@ -124,7 +125,7 @@ def lost_properties(mirror: DataFrame, records: DataFrame) -> DataFrame:
 def resurrections(mirror: DataFrame, records: DataFrame, deletions: DataFrame) -> DataFrame:
     """The accepted records that clear the deletion flag of a row, with the request that set it."""
     versions = versions_of(mirror.drop("properties"), records)
-    listed = versions_of(mirror.limit(0), deletions).withColumn("is_deleted", F.lit(True))
+    listed = with_arrival(deletions).withColumn("is_deleted", F.lit(True))
     events = union_all([version_outcomes(versions, _RECORD).where(is_accepted()), listed]).select(
         *_RECORD, "arrival", "seq", "is_deleted", "outcome"
     )

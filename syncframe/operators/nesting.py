@@ -68,6 +68,16 @@ def nest_children(
     return summarize_children(parents, children, link, items=items)
 
 
+def may_need_splitting(children: DataFrame, link: Link = ITEM_LINK) -> bool:
+    """Whether any parent has anywhere near `MAX_ITEMS` children; cheaper than counting them all.
+
+    One with more would show about 200 times in the sample, and under 100 once in 10**14 runs.
+    """
+    fraction = min(1.0, 200 / MAX_ITEMS)
+    seen = children.sample(fraction, seed=0).groupBy(*link.values()).count()
+    return not seen.where(F.col("count") > MAX_ITEMS * fraction / 2).isEmpty()
+
+
 def nest_or_split(
     parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK, order_by: str = "id"
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -120,16 +120,16 @@ def _cut_points(placed: DataFrame, fraction: float) -> list[Row]:
 def _assign_slices(placed: DataFrame, cuts: list[Row]) -> DataFrame:
     """Binary-search the rows of cut groups among the cuts. Other rows get no slice."""
     level_type = T.ArrayType(placed.schema[_PLACE].dataType)
-    groups = ",".join({str(cut.group) for cut in cuts}) or "NULL"
-    searched = placed.withColumn(_SLICE, F.when(F.expr(f"{_GROUP} IN ({groups})"), 0))
+    is_cut = F.col(_GROUP).isin(sorted({cut.group for cut in cuts}))
+    searched = placed.withColumn(_SLICE, F.when(is_cut, 0))
+    # Each step goes down one level of a search tree and appends one bit to the slice's number.
     for height in reversed(range(len(cuts).bit_length())):
         level = ",".join(cut.place for cut in cuts[2**height - 1 :: 2 ** (height + 1)])
         cut = F.get(F.from_json(F.lit(f"[{level}]"), level_type, JSON_FORMAT), _SLICE)
         step = F.when(cut <= F.col(_PLACE), 1).otherwise(0)
         searched = searched.withColumn(_SLICE, F.col(_SLICE) * 2 + step)
-    return computed_once(searched, F.struct(_GROUP, _SLICE)).drop(
-        _PLACE, searched[_GROUP], searched[_SLICE]
-    )
+    settled = computed_once(searched, F.struct(_GROUP, _SLICE))
+    return settled.drop(_PLACE, searched[_GROUP], searched[_SLICE])
 
 
 def _run_within(

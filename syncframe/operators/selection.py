@@ -69,7 +69,9 @@ def take_first(
     if limit is None:
         return rows
     if limit <= TOP_K_LIMIT:
-        return priority_order(rows, order).limit(limit)
+        # The last task gets `limit` rows from every partition, so there must not be many.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return priority_order(rows.coalesce(cores), order).limit(limit)
     placed = scan(rows, (), order, queue_pos=position())
     return placed.where(F.col("queue_pos") <= limit).drop("queue_pos")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import ROW_ID, ROW_KEY
 from syncframe.functions.status import FAILED, RETRY, SYNCED, after_claim, after_failures
+from syncframe.operators.frames import save_scratch
 from syncframe.operators.joins import flag_matching, lookup
 from syncframe.operators.scan import position, scan
 
@@ -114,7 +115,8 @@ def settle_in_time_order(
         "last_synced_date": synced,
         TOUCHED: answer.isNotNull(),
     }
-    timed = lookup(lookup(buffer.drop(TOUCHED), answers, [ROW_ID]), rewrites, ["last_seq"])
+    answered = lookup(buffer.drop(TOUCHED), save_scratch(answers), [ROW_ID])
+    timed = lookup(answered, rewrites, ["last_seq"])
     return timed.withColumns(changes).drop("_answers", "_written")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from syncframe.entities import PROVENANCE, ROW_ID
 from syncframe.functions.names import quoted
 from syncframe.operators.frames import union_all
-from syncframe.operators.joins import lookup, rows_missing
+from syncframe.operators.joins import lookup, rows_matching, rows_missing
 from syncframe.operators.transitions import TOUCHED
 
 
@@ -30,9 +30,10 @@ def upsert_replace(buffer: DataFrame, records: DataFrame, key: Sequence[str]) ->
     buffer = buffer.drop(TOUCHED).withColumns(blank)
     keyless = reduce(or_, (F.col("record")[name].isNull() for name in key))
     net = _net_records(records.where(~keyless), key)
+    known = rows_matching(buffer, net, key)  # So that a small batch shuffles few of the keys.
     inserted = union_all(
         [
-            rows_missing(net, buffer, key).select("_net.*"),
+            rows_missing(net, known, key).select("_net.*"),
             records.where(keyless).select("record.*", *(F.col("seq").alias(n) for n in PROVENANCE)),
         ]
     )

@@ -8,7 +8,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.entities import CUSTOMERS, ORDERS, ROW_ID, ROW_KEY, Entity, buffer_entities
+from syncframe.entities import (
+    CUSTOMERS,
+    ITEMS_TABLE,
+    ORDERS,
+    ROW_ID,
+    ROW_KEY,
+    Entity,
+    buffer_entities,
+)
 from syncframe.functions.status import is_pending
 from syncframe.operators.extraction import ANY_SHOP
 from syncframe.operators.frames import materialize, union_all
@@ -70,7 +78,7 @@ def orphan_line_items(
     """Quarantine the line items that belong to no order, so that no poll would deliver them."""
     store = open_store(spark, data_dir, store_dir)
     orders = store.read(ORDERS.table).select("shop", F.col("id").alias("order_id"))
-    orphans = rows_missing(store.read("buffer_lineitems"), orders, ["shop", "order_id"])
+    orphans = rows_missing(store.read(ITEMS_TABLE), orders, ["shop", "order_id"])
     reason = (
         F.when(F.isnull("shop") | F.isnull("order_id"), "null_key")
         .when(F.col("id_exists"), "other_shop")
@@ -87,7 +95,7 @@ def incomplete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = F.col("quantity") * F.col("price")
     orders = summarize_children(
         tables.read(ORDERS.table).select(ROW_ID, "shop", "id", "total_price"),
-        tables.read("buffer_lineitems"),
+        tables.read(ITEMS_TABLE),
         item_count=F.count(F.lit(1)),
         item_total=F.sum(amount).cast("decimal(38,2)"),
         unpriced=F.bool_or(amount.isNull()),

@@ -9,7 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.entities import CUSTOMERS, ORDERS, PRODUCTS, ROW_ID, Entity, Poll, buffer_entity
+from syncframe.entities import (
+    CUSTOMERS,
+    ITEMS_TABLE,
+    ORDERS,
+    PRODUCTS,
+    ROW_ID,
+    Entity,
+    Poll,
+    buffer_entity,
+)
 from syncframe.functions.documents import collect_in_order
 from syncframe.functions.names import quoted
 from syncframe.functions.status import is_pending
@@ -186,7 +195,7 @@ def claimed_order_state(
 
     def step(change: Change) -> None:
         orders = change.read(ORDERS.table)
-        queue = order_queue(orders, change.read("buffer_lineitems"), Poll(as_of))
+        queue = order_queue(orders, change.read(ITEMS_TABLE), Poll(as_of))
         queue, backlog = save_measured(queue, materialize, weight=F.sum("weight"))
         budget = int((backlog["weight"] or 0) * share)
         picks = change.attach(PICKS, take_within_budget(queue, budget))
@@ -200,7 +209,7 @@ def claimed_order_state(
 def order_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export every order as one JSON line with its items nested, to reload the CRM."""
     store = open_store(spark, data_dir, store_dir)
-    nested = nest_children(store.read(ORDERS.table), store.read("buffer_lineitems"))
+    nested = nest_children(store.read(ORDERS.table), store.read(ITEMS_TABLE))
     document = document_of(nested).alias("document")
     documents = materialize(nested.select(ROW_ID, item_count(), document))
     store.commit(lambda change: change.attach("documents", documents.select("document"), "text"))

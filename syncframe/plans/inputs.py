@@ -30,7 +30,8 @@ SYNC_COLUMNS = (ROW_ID, "shop", "sync_status", "last_modified_date", "last_synce
 
 def open_tables(spark: SparkSession, data_dir: str) -> Version:
     """The tables of a snapshot folder, or of a store's latest version, for reading."""
-    return Store(spark, data_dir, seed=data_dir).latest()
+    latest = Store(spark, data_dir).latest()
+    return latest if latest.number else Store(spark, data_dir, seed=data_dir).version(0)
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.entities import ORDERS, ROW_ID
+from syncframe.entities import ITEMS_TABLE, ORDERS, ROW_ID
 from syncframe.functions.times import instant
 from syncframe.operators.forecast import forecast_hourly
 from syncframe.operators.frames import materialize, union_all
@@ -32,7 +32,7 @@ def order_failure_risk(
     The model is stored as `RISK_MODEL_TABLE`; `operators.risk.score_risk` applies it to others.
     """
     store = open_store(spark, data_dir, store_dir)
-    orders = order_traits(store.read(ORDERS.table), store.read("buffer_lineitems"))
+    orders = order_traits(store.read(ORDERS.table), store.read(ITEMS_TABLE))
     held_out = ~(F.col("created_at") < instant(train_before)).eqNullSafe(True)
     orders = orders.select(ROW_ID, held_out.alias("held_out"), "traits")
     failures = of_entity(reported_ids(store), ORDERS)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.entities import CUSTOMERS, ORDERS, PRODUCTS, ROW_ID, Entity, Poll
+from syncframe.entities import CUSTOMERS, ITEMS_TABLE, ORDERS, PRODUCTS, ROW_ID, Entity, Poll
 from syncframe.functions.status import FAILED, RETRY, STATUSES, SYNCING, is_pending, pending_reason
 from syncframe.operators.extraction import order_queue
 from syncframe.operators.frames import materialize, union_all
@@ -139,7 +139,7 @@ def order_dependency_check(
         "waiting_items": F.count_if(~arrived),
     }
     orders = with_arrival(pending(tables.read(ORDERS.table), as_of), CUSTOMERS)
-    items = with_arrival(tables.read("buffer_lineitems"), PRODUCTS)
+    items = with_arrival(tables.read(ITEMS_TABLE), PRODUCTS)
     customer_state = (
         F.when(F.isnull("email"), "no_email")
         .when(arrived.isNull(), "unknown")
@@ -157,5 +157,5 @@ def order_dependency_check(
 
 def _weighed_orders(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     tables = open_tables(spark, data_dir)
-    orders, items = tables.read(ORDERS.table), tables.read("buffer_lineitems")
+    orders, items = tables.read(ORDERS.table), tables.read(ITEMS_TABLE)
     return order_queue(orders, items, Poll(as_of))

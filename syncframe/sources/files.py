@@ -9,9 +9,10 @@ class Folder:
     """A folder on a Hadoop file system. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = str(location).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._hadoop_path(str(location))
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = (path if path.isAbsolute() else self._files.makeQualified(path)).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"

@@ -181,7 +181,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = tune(spark)
         self.root = Folder(spark, root)
-        self.seed = self._manifest(1)["seed"] if self._is_committed(1) else seed and str(seed)
+        number = self._latest_number()
+        remembered = self._manifest(number)["seed"] if number else None
+        self.seed = Folder(spark, seed).location if seed else remembered
+        if remembered not in (None, self.seed):
+            raise ValueError(f"the store at {root} was started from {remembered}, not from {seed}")
         self._seed_tables: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
@@ -203,14 +207,7 @@ class Store:
         return [Part(None, seed.size_of(name))] if seed and seed.exists(name) else []
 
     def latest(self) -> Version:
-        """The newest version. Numbers have no gaps, so it is found without listing them all."""
-        number, stride = 0, 1
-        while stride:
-            if self._is_committed(number + stride):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return self.version(number)
+        return self.version(self._latest_number())
 
     def version(self, number: int) -> Version:
         if number == 0:
@@ -231,6 +228,15 @@ class Store:
         labels = (label for label in self.root.names_in("labels") if label.startswith(prefix))
         return sorted(filter(None, map(self.find, labels)), key=lambda version: version.number)
 
+    def superseded_folders(self, keep_from: int) -> list[str]:
+        """The table folders that only versions before number `keep_from` use, for tidying up."""
+
+        def folders(number: int) -> set[str]:
+            tables = self.version(number).tables.values()
+            return {self.root / part.folder for parts in tables for part in parts if part.folder}
+
+        return sorted(set().union(*map(folders, range(keep_from))) - folders(keep_from))
+
     def commit(self, step: Callable[[Change], object], label: str | None = None) -> Version:
         """Run `step` on the latest version and make all that it wrote current at once.
 
@@ -276,6 +282,16 @@ class Store:
         self.root.rename(draft, _commit_folder(version.number))
         return self._manifest(version.number)["attempt"] == attempt
 
+    def _latest_number(self) -> int:
+        """Numbers have no gaps, so the last is found without listing them all."""
+        number, stride = 0, 1
+        while stride:
+            if self._is_committed(number + stride):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
+
     def _is_committed(self, number: int) -> bool:
         return self.root.exists(_commit_folder(number))
 

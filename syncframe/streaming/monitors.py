@@ -162,13 +162,13 @@ def track_staleness(store: Store, requests: DataFrame, every: str | None = None)
             change.write(STALENESS_TABLE, staleness(origin, records))
             return
 
+        origin = rows_matching(origin, records, MIRROR_KEY)
         known = rows_matching(change.read(STALENESS_TABLE), records, MIRROR_KEY)
         if (late := overtaken_keys(earlier, checked)) is not None:
             known = rows_missing(known, late, MIRROR_KEY)
             records = union_all([records, rows_matching(mirror_rows(earlier), late, MIRROR_KEY)])
-        known, records = materialize(known), materialize(records)
-        unseen = rows_missing(rows_matching(origin, records, MIRROR_KEY), known, MIRROR_KEY)
-        added = staleness(union_all([known, unseen]), records)
+        known = materialize(known)
+        added = staleness(union_all([known, rows_missing(origin, known, MIRROR_KEY)]), records)
         counted = union_all([known, added]).groupBy(*MIRROR_KEY).agg(*totals)
         change.add(STALENESS_TABLE, counted, MIRROR_KEY)
 

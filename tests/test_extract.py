@@ -62,7 +62,7 @@ def test_documents_and_next_table_are_exactly_the_models(odd, tmp_path, entity):
 
 def test_each_shop_gets_its_own_batch_in_delivery_order(odd, tmp_path):
     picks = extracts.extract_orders_per_shop(odd.session, odd.folder, str(tmp_path))
-    folders = Path(Store(odd.session, tmp_path).latest().output_path(BATCH)).glob("storefront=*")
+    folders = Path(Store(odd.session, tmp_path).latest().output_path(BATCH)).glob("shop_folder=*")
     batches = [[json.loads(line) for line in lines_in(folder)] for folder in folders]
     assert all(len({row["shop"] for row in batch}) == 1 for batch in batches)
     assert all(batch == buffers.in_delivery_order(batch) for batch in batches)

@@ -6,7 +6,6 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from syncframe.entities import buffer_entity
 from syncframe.plans.imports import import_database_table, import_landed_requests
 from syncframe.sources.database import Database, read_jdbc, write_jdbc
 from syncframe.sources.landing import UNREADABLE_TABLE, read_payloads, write_payloads
@@ -56,28 +55,35 @@ def test_unreadable_lines_are_kept_and_reported(spark, tmp_path, caplog):
     assert f"{len(bad)} landed lines" in caplog.text
 
 
-def test_a_database_table_is_copied_exactly_whatever_the_ranges(odd, database, tmp_path):
-    orders = buffer_entity("orders", sandbox=True)
-    write_jdbc(read_snapshot(odd.session, odd.folder, "buffer_orders"), database, orders)
+@pytest.mark.parametrize("name", ["orders", "lineitems"])
+def test_a_database_table_is_copied_exactly_whatever_the_ranges(odd, database, tmp_path, name):
+    table = f"buffer_{name}"
+    write_jdbc(read_snapshot(odd.session, odd.folder, table), database, name, sandbox=True)
     for ranges in (1, 7):
-        copy = import_database_table(odd.session, database, str(tmp_path), "orders", True, ranges)
-        assert_same_rows(rows_of(copy), odd.tables["buffer_orders"])
+        copy = import_database_table(odd.session, database, str(tmp_path), name, True, ranges)
+        assert_same_rows(rows_of(copy), odd.tables[table])
+    assert Store(odd.session, tmp_path).latest().has(f"buffer_sandbox_{name}")
 
 
 def test_clustered_ids_are_still_read_in_even_ranges(spark, database):
     ids = spark.range(399).union(spark.range(10**15, 10**15 + 1)).toDF("heroku_id")
-    write_jdbc(ids, database, buffer_entity("products"))
-    copy = read_jdbc(spark, database, buffer_entity("products"), ranges=4)
+    write_jdbc(ids, database, "products")
+    copy = read_jdbc(spark, database, "products", ranges=4)
     assert tuples_of(copy.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 4
 
 
 def test_an_empty_database_table_is_copied_with_its_column_types(empty, database):
     orders = read_snapshot(empty.session, empty.folder, "buffer_orders")
-    write_jdbc(orders, database, buffer_entity("orders"))
-    copy = read_jdbc(empty.session, database, buffer_entity("orders"))
+    write_jdbc(orders, database, "orders")
+    copy = read_jdbc(empty.session, database, "orders")
     assert copy.dtypes == orders.dtypes and copy.isEmpty()
 
 
+def test_only_known_table_names_reach_the_database(spark, database):
+    with pytest.raises(ValueError, match="unknown buffer table"):
+        read_jdbc(spark, database, "orders; --")
+
+
 def test_credentials_are_not_printed():
     # The address and password are made up for the test.
     assert "made-up" not in repr(Database("jdbc:x://made-up", {"password": "made-up"}))

@@ -112,6 +112,16 @@ def test_a_store_remembers_its_seed_and_never_writes_to_it(spark, tmp_path):
     orders = Store(spark, tmp_path / "store").read("buffer_orders")
     assert tuples_of(orders, "heroku_id", "shop") == [(1, None), (2, "new")]
     assert sorted(Path(seed).rglob("*")) == files
+    with pytest.raises(ValueError, match="was started from"):
+        Store(spark, tmp_path / "store", tmp_path / "another seed")
+
+
+def test_only_folders_that_no_kept_version_uses_are_superseded(store):
+    first = store.commit(lambda change: [change.write(t, numbers(store, 1)) for t in "ab"])
+    store.commit(lambda change: change.add("b", numbers(store, 2)))
+    store.commit(lambda change: change.write("a", numbers(store, 2)))
+    assert store.superseded_folders(keep_from=2) == []
+    assert store.superseded_folders(keep_from=3) == [store.root / first.tables["a"][0].folder]
 
 
 @pytest.mark.parametrize("name", ["../up", "a/b", "", ".hidden"])
