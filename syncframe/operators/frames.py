@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from syncframe.session import checkpoint_folder, scratch_folder
+from syncframe.session import checkpoint_folder, scratch_folder, shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,6 +46,15 @@ def save_measured(
     return saved, observation.get
 
 
+def spread_out(rows: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Shuffle rows into a fixed number of tasks; by default, one per shuffle partition.
+
+    Adaptive execution would merge partitions by their compressed size. The rows of a hot key
+    compress so well that they would end up in one task again.
+    """
+    return rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *by)
+
+
 def computed_once(rows: DataFrame, values: Column) -> DataFrame:
     """Add the fields of a struct as columns that later filters cannot be pushed into.
 

@@ -7,12 +7,12 @@ A record that is not accepted is dropped whole, so the outcome depends on arriva
 A log is replayed without a loop over requests. A key's stored row and its records are its
 *versions*. A dropped one never raises the key's date, so the date held before any version is
 simply the greatest earlier one, and one ordered scan decides them all (`version_outcomes`). The
-accepted ones are then merged (`fold_versions`). For ordinary keys both share a single shuffle.
+accepted ones are then merged (`gather_versions`). For ordinary keys both share a single shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +32,13 @@ MIRROR_COLUMNS = (*MIRROR_KEY, *MIRROR_VALUES)
 # Spark sorts fastest by the first eight bytes of the first column, which CRM ids tend to share.
 # So versions are grouped by a hash of their key first, and by the key itself second.
 KEY_HASH = "_key_hash"
+RECORD = (KEY_HASH, *MIRROR_KEY)
 
 # The most versions of one key that are ever gathered in one row.
 FOLD_LIMIT = 2048
 
 _BEFORE_ALL = -(2**63)
 
-# Takes versions, their grouping columns and a bound on a group's size. Returns those to merge,
-# each with a `number` that rises along its group and stays within that bound.
-Choice = Callable[[DataFrame, Sequence[str], int], DataFrame]
-
 
 def versions_of(
     mirror: DataFrame, records: DataFrame, key: Sequence[str] = MIRROR_KEY
@@ -101,35 +98,36 @@ def version_outcomes(
 def change_outcomes(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """The change records alone, with the columns that `version_outcomes` adds."""
     versions = versions_of(mirror.select(*MIRROR_KEY, "last_modified_date"), records)
-    return version_outcomes(versions, [KEY_HASH, *MIRROR_KEY]).where(F.isnotnull("seq"))
+    return version_outcomes(versions, RECORD).where(F.isnotnull("seq"))
 
 
 def accepted_versions(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
     return version_outcomes(versions, by, largest).where(is_accepted()).drop("held_date", "outcome")
 
 
-def fold_versions(
-    versions: DataFrame,
-    choose: Choice,
-    key: Sequence[str] = MIRROR_KEY,
-    order: Sequence[str] = ("arrival",),
+def gather_versions(
+    versions: DataFrame, by: Sequence[str], largest: int, order: Sequence[str] = ("arrival",)
 ) -> DataFrame:
-    """Merge the chosen versions of each key, taken in `order`, into one row.
+    """Reduce each key's versions, whose `number` rises along `order`, to one row.
 
-    The row has the typed columns of the last version, the merged `properties`, `last_seq` and
-    the number of `versions`. A key with more than `FOLD_LIMIT` of them is merged in blocks of
-    neighbours, on many tasks, and those results likewise until one is left.
+    The row has the typed columns of the last version, `last_seq`, the number of `versions`, and
+    the `layers` of properties that are left to merge. Up to `largest` versions per key are first
+    merged in blocks of neighbours, on many tasks, until at most `FOLD_LIMIT` remain.
     """
-    by = [KEY_HASH, *key]
+    run = F.sort_array(F.collect_list(F.struct(*order, *MIRROR_VALUES))).alias("run")
+    totals = F.sum("versions").alias("versions"), F.max("last_seq").alias("last_seq")
+    last = {name: F.element_at("run", -1)[name] for name in (*order, *ENVELOPE)}
 
-    def fold(part: DataFrame, largest: int) -> DataFrame:
-        rows = choose(part, by, largest).withColumn("versions", F.lit(1))
-        while largest > FOLD_LIMIT:
-            blocks = rows.withColumn("number", floor_div(F.col("number"), FOLD_LIMIT))
-            rows, largest = _fold(blocks, [*by, "number"], order), largest // FOLD_LIMIT + 1
-        return _fold(rows, by, order)
+    def gathered(rows: DataFrame, *block: Column) -> DataFrame:
+        runs = rows.groupBy(*by, *block).agg(run, *totals)
+        return runs.withColumns(last | {"layers": F.col("run.properties")}).drop("run")
 
-    return by_crowding(versions, [KEY_HASH], FOLD_LIMIT, fold)
+    rows = versions.withColumn("versions", F.lit(1))
+    while largest > FOLD_LIMIT:
+        blocks = gathered(rows, floor_div(F.col("number"), FOLD_LIMIT).alias("number"))
+        rows = blocks.withColumn("properties", merge_properties("layers"))
+        largest = largest // FOLD_LIMIT + 1
+    return gathered(rows)
 
 
 def replay_mirror(
@@ -140,25 +138,38 @@ def replay_mirror(
     A deletion flags a row unless a later record is accepted for it. `last_seq` is the last
     request that had an effect on the row.
     """
-    merged = fold_versions(versions_of(mirror, records, key), accepted_versions, key)
-    by = [F.xxhash64(*key).alias(KEY_HASH), *key]
-    last_deletions = deletions.groupBy(*by).agg(F.max("seq").alias("deleted_seq"))
-    last_seq = F.greatest("last_seq", "deleted_seq")
-    is_deleted = F.when(last_seq == F.col("deleted_seq"), True).otherwise(F.col("is_deleted"))
-    return (
-        merged.join(last_deletions, [KEY_HASH, *key], "left")
-        .withColumns({"is_deleted": is_deleted, "last_seq": last_seq})
-        .select(*key, *MIRROR_VALUES, "last_seq")
-    )
+    by = [KEY_HASH, *key]
+    deleted = with_arrival(deletions, key).groupBy(*by).agg(F.max("seq").alias("deleted_seq"))
 
+    def replayed(versions: DataFrame, largest: int) -> DataFrame:
+        accepted = accepted_versions(versions, by, largest)
+        return gather_versions(accepted, by, largest).join(deleted, by, "left")
 
-def net_patches(mirror: DataFrame, records: DataFrame) -> DataFrame:
-    """Per key, one patch with the effect of all its accepted records; see `fold_versions`."""
+    last_seq = F.greatest("last_seq", "deleted_seq")
+    final = {
+        "properties": merge_properties("layers"),
+        "is_deleted": F.when(last_seq == F.col("deleted_seq"), True).otherwise(F.col("is_deleted")),
+        "last_seq": last_seq,
+    }
+    rows = by_crowding(versions_of(mirror, records, key), [KEY_HASH], FOLD_LIMIT, replayed)
+    return rows.withColumns(final).select(*key, *MIRROR_VALUES, "last_seq")
 
-    def accepted_records(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
-        return accepted_versions(versions, by, largest).where(F.isnotnull("seq"))
 
-    return fold_versions(versions_of(mirror.drop("properties"), records), accepted_records)
+def net_patches(mirror: DataFrame, records: DataFrame) -> DataFrame:
+    """Per key with accepted records, the one `patch` that has the effect of all of them."""
+
+    def records_only(versions: DataFrame, largest: int) -> DataFrame:
+        accepted = accepted_versions(versions, RECORD, largest)
+        return gather_versions(accepted.where(F.isnotnull("seq")), RECORD, largest)
+
+    versions = versions_of(mirror.drop("properties"), records)
+    return by_crowding(versions, [KEY_HASH], FOLD_LIMIT, records_only).select(
+        *MIRROR_KEY,
+        *ENVELOPE,
+        merge_properties("layers").alias("patch"),
+        F.col("versions").alias("accepted_records"),
+        "last_seq",
+    )
 
 
 def rebuild_by_date(mirror: DataFrame, records: DataFrame) -> DataFrame:
@@ -166,11 +177,16 @@ def rebuild_by_date(mirror: DataFrame, records: DataFrame) -> DataFrame:
     dated = F.coalesce(F.unix_micros("last_modified_date"), F.lit(_BEFORE_ALL))
     order = ["dated", "arrival"]
 
-    def every_version(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
-        return scan(versions, by, order, largest, number=position())
+    def in_date_order(versions: DataFrame, largest: int) -> DataFrame:
+        numbered = scan(versions, RECORD, order, largest, number=position())
+        return gather_versions(numbered, RECORD, largest, order)
 
     versions = versions_of(mirror, records).withColumn("dated", dated)
-    return fold_versions(versions, every_version, order=order).select(*MIRROR_COLUMNS, "versions")
+    return (
+        by_crowding(versions, [KEY_HASH], FOLD_LIMIT, in_date_order)
+        .withColumn("properties", merge_properties("layers"))
+        .select(*MIRROR_COLUMNS, "versions")
+    )
 
 
 def side_by_side(held: DataFrame, given: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -205,12 +221,3 @@ def soft_delete(mirror: DataFrame, ids: DataFrame, key: Sequence[str] = MIRROR_K
     """Flag the rows listed in `ids` as deleted and `TOUCHED`, and change nothing else."""
     flagged = flag_matching(mirror, ids, key, TOUCHED)
     return flagged.withColumn("is_deleted", F.col(TOUCHED) | F.col("is_deleted"))
-
-
-def _fold(versions: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge each group of versions into a row that can itself be merged as a version."""
-    run = F.sort_array(F.collect_list(F.struct(*order, *MIRROR_VALUES)))
-    totals = F.sum("versions").alias("versions"), F.max("last_seq").alias("last_seq")
-    merged = {name: F.element_at("run", -1)[name] for name in (*order, *ENVELOPE)}
-    merged["properties"] = merge_properties("run.properties")
-    return versions.groupBy(*by).agg(run.alias("run"), *totals).withColumns(merged).drop("run")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from syncframe.entities import MIRROR_KEY
 from syncframe.functions.objects import members_of, merge_cumulatively, merge_properties
 from syncframe.functions.times import SECOND, elapsed, floor_div
-from syncframe.operators.frames import materialize, union_all
+from syncframe.operators.frames import materialize, spread_out, union_all
 from syncframe.operators.joins import by_crowding
 from syncframe.operators.mirror import (
     KEY_HASH,
+    RECORD,
     accepted_versions,
     change_outcomes,
     is_accepted,
@@ -31,28 +32,36 @@ from syncframe.operators.scan import highest, position, scan
 # this is handled by one task, after a single shuffle.
 BLOCK = 128
 
-_RECORD = [KEY_HASH, *MIRROR_KEY]
-_BLOCK = [*_RECORD, "block"]
-_PROPERTY = ["_property_hash", *_RECORD, "property_name"]
+_BLOCK = [*RECORD, "block"]
+_PROPERTY = ["_property_hash", *RECORD, "property_name"]
 
 
-def explode_properties(rows: DataFrame) -> DataFrame:
-    """One row per top-level property, with `property_name` and `value_json` for `properties`."""
-    each = F.explode_outer(members_of("properties")).alias("property_name", "value_json")
-    return rows.select("*", each).drop("properties").where(F.isnotnull("property_name"))
+def with_members(rows: DataFrame) -> DataFrame:
+    """Replace `properties` by `members`, the map of its names to their values in normal JSON.
+
+    Spark forgets how rows are partitioned when they pass through Python. So an operator that
+    goes on to group by property saves a shuffle if it does this before grouping by record.
+    """
+    return rows.withColumn("members", members_of("properties")).drop("properties")
+
+
+def explode_members(rows: DataFrame) -> DataFrame:
+    """One row per entry of `members`, as `property_name` and `value_json`."""
+    each = F.explode_outer("members").alias("property_name", "value_json")
+    return rows.select("*", each).drop("members").where(F.isnotnull("property_name"))
 
 
 def version_history(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """One row per state that a record has been in, with the period in which it was valid."""
 
     def states(versions: DataFrame, largest: int) -> DataFrame:
-        accepted = accepted_versions(versions, _RECORD, largest).drop("number")
-        numbered = scan(accepted, _RECORD, ["arrival"], largest, number=position())
+        accepted = accepted_versions(versions, RECORD, largest).drop("number")
+        numbered = scan(accepted, RECORD, ["arrival"], largest, number=position())
         blocks = _gather(numbered, "seq", "last_modified_date", "is_deleted")
         dates, next_date = F.col("versions.last_modified_date"), F.lit(None).cast("timestamp")
         if largest > BLOCK:
-            blocks = materialize(blocks)
-            following = blocks.select(*_RECORD, F.col("block") - 1, dates[0]).toDF(*_BLOCK, "next")
+            blocks = spread_out(materialize(blocks), _BLOCK)
+            following = blocks.select(*RECORD, F.col("block") - 1, dates[0]).toDF(*_BLOCK, "next")
             blocks, next_date = blocks.join(following, _BLOCK, "left"), F.col("next")
         ended = blocks.withColumn("valid_to", F.array_append(F.slice(dates, 2, BLOCK), next_date))
         each = F.inline_outer(F.arrays_zip("versions", "merged", "valid_to"))
@@ -75,7 +84,8 @@ def property_changes(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """One row per accepted record and field that differs from the value held before it."""
 
     def with_previous(versions: DataFrame, largest: int) -> DataFrame:
-        writes = _properties(accepted_versions(versions, _RECORD, largest), "arrival")
+        accepted = accepted_versions(with_members(versions), RECORD, largest)
+        writes = _properties(accepted).select(*_PROPERTY, "arrival", "seq", "value_json")
         previous = highest(F.struct("arrival", "value_json")).before()
         return scan(writes, _PROPERTY, ["arrival"], largest, previous=previous)
 
@@ -91,7 +101,7 @@ def property_lineage(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """One row per property of the final mirror, with the request that last set it."""
 
     def last_writes(versions: DataFrame, largest: int) -> DataFrame:
-        writes = _properties(accepted_versions(versions, _RECORD, largest), "arrival")
+        writes = _properties(accepted_versions(with_members(versions), RECORD, largest))
         return writes.groupBy(*_PROPERTY).agg(
             F.max_by("value_json", "arrival").alias("value_json"),
             F.max("seq").alias("source_seq"),
@@ -105,12 +115,12 @@ def lost_properties(mirror: DataFrame, records: DataFrame) -> DataFrame:
     """The fields that only dropped records carried, each with the last value that was lost."""
 
     def carriers(versions: DataFrame, largest: int) -> DataFrame:
-        decided = version_outcomes(versions, _RECORD, largest)
+        decided = version_outcomes(versions, RECORD, largest)
         if largest <= BLOCK:
             # Most keys have lost nothing, and their versions need not be parsed.
-            all_accepted = F.bool_and(is_accepted()).over(Window.partitionBy(*_RECORD))
+            all_accepted = F.bool_and(is_accepted()).over(Window.partitionBy(*RECORD))
             decided = decided.withColumn("intact", all_accepted).where(~F.col("intact"))
-        carried = _properties(decided, "outcome").groupBy(*_PROPERTY)
+        carried = _properties(with_members(decided)).groupBy(*_PROPERTY)
         return carried.agg(
             F.max_by("value_json", "seq").alias("value_json"),
             F.count(F.lit(1)).alias("dropped_records"),
@@ -126,12 +136,12 @@ def resurrections(mirror: DataFrame, records: DataFrame, deletions: DataFrame) -
     """The accepted records that clear the deletion flag of a row, with the request that set it."""
     versions = versions_of(mirror.drop("properties"), records)
     listed = with_arrival(deletions).withColumn("is_deleted", F.lit(True))
-    events = union_all([version_outcomes(versions, _RECORD).where(is_accepted()), listed]).select(
-        *_RECORD, "arrival", "seq", "is_deleted", "outcome"
+    events = union_all([version_outcomes(versions, RECORD).where(is_accepted()), listed]).select(
+        *RECORD, "arrival", "seq", "is_deleted", "outcome"
     )
     previous = highest(F.struct("arrival", "seq", "is_deleted")).before()
     return (
-        scan(events, _RECORD, ["arrival"], previous=previous)
+        scan(events, RECORD, ["arrival"], previous=previous)
         .where((F.col("outcome") == "updated") & F.col("previous.is_deleted") & is_live())
         .select(
             *MIRROR_KEY,
@@ -148,7 +158,7 @@ def staleness(mirror: DataFrame, records: DataFrame) -> DataFrame:
     lateness = F.when(~is_accepted(), elapsed(date, held, SECOND))
     return (
         change_outcomes(mirror, records)
-        .groupBy(*_RECORD)
+        .groupBy(*RECORD)
         .agg(
             F.max(F.when(is_accepted(), date).otherwise(held)).alias("last_modified_date"),
             F.count_if(is_accepted()).alias("accepted_records"),
@@ -165,16 +175,16 @@ def _per_record(
     return by_crowding(versions_of(mirror, records), [KEY_HASH], BLOCK, operator)
 
 
-def _properties(versions: DataFrame, *keep: str) -> DataFrame:
-    exploded = explode_properties(versions.select(*_RECORD, "seq", *keep, "properties"))
-    return exploded.withColumn("_property_hash", F.xxhash64(KEY_HASH, "property_name"))
+def _properties(versions: DataFrame) -> DataFrame:
+    sort_prefix = F.xxhash64(KEY_HASH, "property_name")
+    return explode_members(versions).withColumn("_property_hash", sort_prefix)
 
 
 def _gather(numbered: DataFrame, *details: str) -> DataFrame:
     """Gather each key's versions, numbered from 1, into blocks of `BLOCK` in order."""
     versions = F.sort_array(F.collect_list(F.struct("number", "properties", *details)))
     block = floor_div(F.col("number") - 1, BLOCK).alias("block")
-    return numbered.groupBy(*_RECORD, block).agg(versions.alias("versions"))
+    return numbered.groupBy(*RECORD, block).agg(versions.alias("versions"))
 
 
 def _merge_along(blocks: DataFrame, largest: int) -> DataFrame:
@@ -186,12 +196,12 @@ def _merge_along(blocks: DataFrame, largest: int) -> DataFrame:
     start = F.lit("{}")
     if largest > BLOCK:
         nets = blocks.where(F.size("versions") == BLOCK).select(
-            *_RECORD,
+            *RECORD,
             (F.col("block") + 1).alias("number"),
             merge_properties("versions.properties").alias("properties"),
         )
         each_end = F.inline_outer(F.arrays_zip("versions.number", "merged")).alias("block", "start")
-        ends = _merge_along(_gather(nets), largest // BLOCK).select(*_RECORD, each_end)
+        ends = _merge_along(_gather(nets), largest // BLOCK).select(*RECORD, each_end)
         blocks, start = blocks.join(ends, _BLOCK, "left"), F.coalesce("start", start)
     states = merge_cumulatively(F.array_prepend("versions.properties", start))
     return blocks.withColumn("merged", F.slice(states, 2, BLOCK))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncframe.functions.documents import JSON_FORMAT, to_document
-from syncframe.operators.frames import computed_once, materialize, save_measured
+from syncframe.operators.frames import computed_once, materialize, save_measured, spread_out
+from syncframe.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.syncframe.scan.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -71,28 +72,25 @@ def scan(
     With no `by` the table is one group. Rows are shuffled once. They are materialized before
     that, unless the caller knows that no group has more than a few rows: at most `largest`.
     """
-    rows, fraction = _prepare(rows, largest)
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    row_count = 0
+    if largest is None or largest > min_rows:
+        rows, figures = save_measured(rows, materialize)
+        row_count = figures["rows"]
+    partitions = shuffle_partitions(spark)
+    slices = min(row_count // min_rows, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+
     placed = rows.withColumns({_PLACE: _place(by, order), _GROUP: F.xxhash64(F.lit(0), *by)})
-    cuts = _cut_points(placed, fraction) if fraction else []
+    cuts = _cut_points(placed, slices * SAMPLES_PER_SLICE / row_count) if slices > 1 else []
     if by and not cuts:
         return _run_within(rows, by, order, measures)
-    sliced = _assign_slices(placed, cuts)
-    scanned = _run_within(sliced, [_GROUP, _SLICE, *by], order, measures)
-    if cuts:
-        scanned = _add_earlier_slices(scanned, sliced, by, measures)
-    return scanned.drop(_GROUP, _SLICE)
-
-
-def _prepare(rows: DataFrame, largest: int | None) -> tuple[DataFrame, float]:
-    """The rows to scan, and the fraction of them to sample: 0 if they need no cutting."""
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    if largest is not None and largest <= min_rows:
-        return rows, 0
-    rows, figures = save_measured(rows, materialize)
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(figures["rows"] // min_rows, partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    return rows, min(1.0, slices * SAMPLES_PER_SLICE / figures["rows"]) if slices > 1 else 0
+    sliced, within = _assign_slices(placed, cuts), [_GROUP, _SLICE, *by]
+    if not cuts:
+        return _run_within(sliced, within, order, measures).drop(_GROUP, _SLICE)
+    spread = spread_out(sliced, within, min(partitions, 2 * slices))
+    scanned = _run_within(spread, within, order, measures)
+    return _add_earlier_slices(scanned, sliced, by, measures).drop(_GROUP, _SLICE)
 
 
 def _place(by: Sequence[str], order: Sequence[str]) -> Column:
@@ -109,7 +107,7 @@ def _cut_points(placed: DataFrame, fraction: float) -> list[Row]:
         return (index % SAMPLES_PER_SLICE == 0) & (opening[_GROUP] == row[_GROUP])
 
     return (
-        placed.sample(fraction, seed=0)
+        placed.sample(min(1.0, fraction), seed=0)
         .agg(F.sort_array(F.collect_list(F.struct(_PLACE, _GROUP))).alias("sample"))
         .select(F.inline(F.filter("sample", closes_slice)))
         .select(F.col(_GROUP).alias("group"), to_document(F.col(_PLACE)).alias("place"))

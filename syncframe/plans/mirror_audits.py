@@ -11,7 +11,7 @@ from syncframe.functions.status import SYNCED
 from syncframe.functions.values import as_rounded_long
 from syncframe.operators.frames import computed_once, union_all
 from syncframe.operators.mirror import ENVELOPE, is_live, side_by_side
-from syncframe.operators.mirror_history import explode_properties
+from syncframe.operators.mirror_history import explode_members, with_members
 from syncframe.operators.requests import ENVELOPE_FIELDS
 from syncframe.plans.inputs import change_records, open_tables, per_entity
 from syncframe.sources.snapshots import spread
@@ -54,7 +54,7 @@ def mirror_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = spread(tables.read(MIRROR_TABLE), "id"), change_records(tables, with_properties=True)
     name = ["sandbox", "entity", "property_name"]
     profile = (
-        explode_properties(union_all(sides))
+        explode_members(with_members(union_all(sides)))
         .groupBy(*name, json_type("value_json").alias("json_type"))
         .agg(
             F.count_if(F.isnull("seq")).alias("stored_rows"),

@@ -25,7 +25,6 @@ from syncframe.jobs.mirror import (
 )
 from syncframe.operators.frames import computed_once, materialize, union_all
 from syncframe.operators.mirror import (
-    ENVELOPE,
     MIRROR_COLUMNS,
     MIRROR_VALUES,
     is_live,
@@ -167,13 +166,7 @@ def mirror_log_compaction(
     """Shrink the change log to one net patch per record that leads to the same mirror."""
     store = open_store(spark, data_dir, store_dir)
     records = materialize(change_records(store, with_properties=True))
-    patches = net_patches(store.read_seed(MIRROR_TABLE), records).select(
-        *MIRROR_KEY,
-        *ENVELOPE,
-        F.col("properties").alias("patch"),
-        F.col("versions").alias("accepted_records"),
-        "last_seq",
-    )
+    patches = net_patches(store.read_seed(MIRROR_TABLE), records)
     return written(store, "mirror_compacted_log", patches)
 
 
