@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.entities import ROW_ID, Entity, Poll, check_limit
-from syncframe.functions.status import is_pending
+from syncframe.functions.status import FAILED, is_pending
 from syncframe.functions.times import instant
 from syncframe.operators.scan import position, scan, total
 
@@ -29,7 +29,9 @@ def of_entity(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def pending(rows: DataFrame, as_of: datetime, lease_hours: float = 0) -> DataFrame:
     """New rows, retries, rows edited since their sync, and claims whose lease has run out."""
-    return rows.where(is_pending(as_of, lease_hours))
+    # The full test compares two columns, which Parquet cannot do. This much it can.
+    not_failed = ~F.col("sync_status").eqNullSafe(FAILED)
+    return rows.where(not_failed & is_pending(as_of, lease_hours))
 
 
 def modified_since(rows: DataFrame, from_time: datetime | None) -> DataFrame:

@@ -16,13 +16,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These affect speed only, and a value that the session already has is left alone.
-TUNING = {
-    # Split a hot join key even if the next operator then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Aggregate rows that a window has just sorted as they stream by, without hashing them again.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
-}
+# Lets Spark split a hot join key even if the next operator then has to shuffle again.
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # For sessions that the library starts itself.
 SESSION_DEFAULTS = {
@@ -49,10 +44,9 @@ def build_session(
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the `TUNING` settings that the session has no value for."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Turn on `SPLIT_SKEWED_JOINS`, unless the session has a value for it."""
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
     return spark
 
 

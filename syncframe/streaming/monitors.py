@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE, ROW_ID, ROW_KEY
 from syncframe.functions.times import shifted, utc_hour
-from syncframe.jobs.mirror import admit_mirror_requests, overtaken_keys
+from syncframe.jobs.mirror import admit_mirror_requests, named_keys, overtaken_keys
 from syncframe.operators.frames import materialize, union_all
 from syncframe.operators.joins import rows_matching, rows_missing
 from syncframe.operators.mirror_history import staleness
@@ -162,7 +162,7 @@ def track_staleness(store: Store, requests: DataFrame, every: str | None = None)
             change.write(STALENESS_TABLE, staleness(origin, records))
             return
 
-        origin = rows_matching(origin, records, MIRROR_KEY)
+        origin = rows_matching(origin, named_keys(checked), MIRROR_KEY)
         known = rows_matching(change.read(STALENESS_TABLE), records, MIRROR_KEY)
         if (late := overtaken_keys(earlier, checked)) is not None:
             known = rows_missing(known, late, MIRROR_KEY)

@@ -12,27 +12,6 @@ from syncframe.sources.snapshots import spread
 from syncframe.sources.store import Change, Store
 
 
-def start(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start a query whose checkpoint lies in the store, so that the two always go together.
-
-    It runs at the interval `every`, such as '1 minute', or else stops once it has caught up.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .trigger(**trigger)
-        .start(checkpointLocation=store.root / f"streams/{name}")
-    )
-
-
 def stream_apply(
     store: Store,
     name: str,
@@ -41,10 +20,12 @@ def stream_apply(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply a job to each micro-batch exactly once.
+    """Start a query that applies a job to each micro-batch exactly once.
 
+    It runs at the interval `every`, such as '1 minute', or else stops once it has caught up.
     Spark offers a batch again if it stopped before noting it as done. The commit is labelled
-    with the batch's number, so the store then knows that it has it.
+    with the batch's number, so the store then knows that it has it. The checkpoint lies in the
+    store too, so that the two always go together.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -55,7 +36,9 @@ def stream_apply(
         else:
             store.commit(lambda change: apply(change, _prepared(change, batch)), label)
 
-    return start(store, name, stream, on_batch, every, output_mode)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    return writer.start(checkpointLocation=store.root / f"streams/{name}")
 
 
 def _prepared(change: Change, batch: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The sync jobs as streams.
 
 None uses a watermark: whether a change is too late is decided per row and has no time limit.
-Each takes the interval `every` of `runner.start` and returns the running query.
+Each takes the interval `every` of `runner.stream_apply` and returns the running query.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from syncframe.jobs.mirror import apply_mirror_requests
 from syncframe.jobs.webhooks import apply_webhooks
 from syncframe.operators.selection import of_entity
 from syncframe.session import in_parallel
-from syncframe.sources.store import Store
-from syncframe.streaming.runner import start, stream_apply
+from syncframe.sources.store import Change, Store
+from syncframe.streaming.runner import stream_apply
 
 
 def follow_mirror_requests(
@@ -66,8 +66,8 @@ def stream_extract(
         for seq, poll in logged_polls(of_entity(batch, entity)):
             serve_poll(store, entity, poll, poll_label(entity, seq))
 
-    def on_batch(batch: DataFrame, _: int) -> None:
+    def serve_all(_: Change, batch: DataFrame) -> None:
         in_parallel(store.spark, [partial(serve, batch, entity) for entity in entities])
 
     name = "-".join(["polls", *(entity.table for entity in entities)])
-    return start(store, name, polls, on_batch, every)
+    return stream_apply(store, name, polls, serve_all, every)

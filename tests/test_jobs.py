@@ -9,10 +9,19 @@ import pytest
 
 from syncframe.entities import MIRROR_TABLE
 from syncframe.jobs import mirror as mirror_jobs
+from syncframe.jobs import recovery
 from syncframe.jobs.feedback import failure_journal
 from syncframe.jobs.journal import quarantined
 from syncframe.jobs.webhooks import webhook_journal
-from syncframe.plans import feedback, mirror_links, mirror_updates, queues, traffic, webhooks
+from syncframe.plans import (
+    feedback,
+    mirror_links,
+    mirror_updates,
+    queues,
+    service,
+    traffic,
+    webhooks,
+)
 from syncframe.sources.snapshots import SCHEMAS
 from syncframe.sources.store import Store
 from tests.expected import expected_rows
@@ -129,6 +138,21 @@ def test_a_late_request_does_not_undo_a_repair(spark, tmp_path):
     assert json.loads(copy.properties).keys() >= {"a", "b1", "b2"}
 
 
+def test_a_recovery_that_was_stopped_goes_on_where_it_was(odd, run, monkeypatch):
+    answer_poll = recovery.answer_poll
+
+    def stop_at_later_polls(change, entity, poll):
+        if poll.as_of > at(hours=1):
+            raise InterruptedError
+        answer_poll(change, entity, poll)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(recovery, "answer_poll", stop_at_later_polls)
+        run(service.service_replay)
+    result, _ = run(service.service_replay)
+    assert_same_rows(rows_of(result), expected_rows("service_replay", odd))
+
+
 def test_dead_letters_are_whole_rows(odd, run):
     _, version = run(feedback.dead_letter_rows)
     columns = " ".join(bodies.COLUMNS["products"]) + " reports failed_seq failed_at error_text"

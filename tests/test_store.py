@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from syncframe.operators.transitions import TOUCHED
 from syncframe.session import in_parallel
+from syncframe.sources.files import Folder
 from syncframe.sources.store import MAX_PARTS, Store
 from tests.snapshots import tuples_of, write_snapshot
 
@@ -76,6 +77,20 @@ def test_racing_writers_of_different_tables_do_not_start_over(store):
     assert all(tuples_of(store.read(table), "n") == [(1,)] for table in "abc")
 
 
+def test_of_two_writers_that_take_the_same_number_only_one_gets_it(store, monkeypatch):
+    both_ready, rename = threading.Barrier(2, timeout=120), Folder.rename
+
+    def rename_together(folder, draft, commit):
+        if commit.endswith("2"):
+            both_ready.wait()
+        rename(folder, draft, commit)
+
+    monkeypatch.setattr(Folder, "rename", rename_together)
+    race(store, ["a", "a"])
+    assert store.latest().number == 3
+    assert tuples_of(store.read("a"), "n") == [(2,)]
+
+
 def test_racing_writers_with_one_label_commit_once(store):
     race(store, ["a"] * 3, label="same")
     assert tuples_of(store.read("a"), "n") == [(1,)]
