@@ -59,13 +59,14 @@ def check_mirror_requests(requests: DataFrame, with_properties: bool = False) ->
 def check_failure_reports(reports: DataFrame) -> DataFrame:
     """Check failure reports. A report that was logged twice under one `seq` is kept once."""
     names = list(FAILURE_FIELDS)
-    split = computed_once(reports.distinct(), split_json("body", names))
+    split = computed_once(reports, split_json("body", names))
     faults = {
         "bad_route": ~F.col("entity").isin(*ENTITY_NAMES),
         "bad_shape": F.col("shape") != "array",
         "bad_value": _has_unfit_value(F.col("records"), names, names[:1]),
     }
-    return _with_verdict(split, {"records": _typed(names, FAILURE_FIELDS)}, faults)
+    checked = _with_verdict(split, {"records": _typed(names, FAILURE_FIELDS)}, faults)
+    return checked.dropDuplicates(["seq"])
 
 
 def check_webhooks(requests: DataFrame, schemas: Mapping[Entity, StructType]) -> DataFrame:

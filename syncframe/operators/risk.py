@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -73,7 +74,8 @@ def fit_risk_model(training: DataFrame, label: str) -> DataFrame:
         weights = [(None, math.inf if seen["least"] else -math.inf)]
     else:
         weights = _fit_weights(examples, _PENALTY / seen["orders"])
-    return training.sparkSession.createDataFrame(weights, MODEL_SCHEMA).coalesce(1)
+    table = pa.table(list(map(list, zip(*weights))), names=["trait", "weight"])
+    return training.sparkSession.createDataFrame(table, MODEL_SCHEMA).coalesce(1)
 
 
 def score_risk(orders: DataFrame, model: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from syncframe.sources.snapshots import file_name, read_snapshot
 # Subfolders to sort a table's files into, by the value of each expression.
 Layout = Mapping[str, Column] | None
 
-# A table up to this size is rewritten on every update; a larger one gets only the touched rows.
+# A table up to this size is rewritten whole on every update.
 REWRITE_BYTES_SETTING = "spark.syncframe.store.rewriteBytes"
 DEFAULT_REWRITE_BYTES = 16 * 2**20
 # More parts than this are merged, so that reading a table stays a short plan.
@@ -131,9 +131,13 @@ class Change(Version):
     def update(
         self, table: str, state: DataFrame, key: Sequence[str], layout: Layout = None
     ) -> None:
-        """Store a table's next `state`, in which rows with the same `key` are `TOUCHED` alike."""
+        """Store a table's next `state`, in which rows with the same `key` are `TOUCHED` alike.
+
+        A large table gets only the touched rows, until those weigh on every read of it.
+        """
+        parts = self._parts(table)
         small = int(self.store.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-        if sum(part.size for part in self._parts(table)) > small:
+        if parts and parts[0].size > small and _first_outweighs_rest(parts):
             self.add(table, state.where(TOUCHED).drop(TOUCHED), key, layout)
         else:
             self.write(table, state.drop(TOUCHED), layout)
@@ -166,7 +170,7 @@ class Change(Version):
         """Merge the added parts, sparing the first one while they are small beside it."""
         first, *added = parts
         key = added[0].key
-        spare = all(p.key == key for p in added) and 4 * sum(p.size for p in added) < first.size
+        spare = all(p.key == key for p in added) and _first_outweighs_rest(parts)
         rows = self._stack(table, added if spare else parts)
         merged = self._save(self._table_folder(table), rows, layout)
         return [first, replace(merged, key=key)] if spare else [merged]
@@ -299,6 +303,10 @@ class Store:
         return json.loads(self.root.read_text(f"{_commit_folder(number)}/manifest.json"))
 
 
+def _first_outweighs_rest(parts: Sequence[Part]) -> bool:
+    return parts[0].size > 8 * sum(part.size for part in parts[1:])
+
+
 def _commit_folder(number: int) -> str:
     return f"commits/{number:012d}"
 

@@ -98,7 +98,7 @@ def test_racing_writers_with_one_label_commit_once(store):
 
 def test_a_large_table_gets_only_its_touched_rows_written(strained, tmp_path):
     store = Store(strained, tmp_path)
-    rows = strained.range(50_000).withColumn("n", F.lit(0))
+    rows = strained.range(200_000).withColumn("n", F.lit(0))
     [whole] = store.commit(lambda change: change.write("t", rows)).tables["t"]
 
     def bump(change, below):
@@ -110,10 +110,13 @@ def test_a_large_table_gets_only_its_touched_rows_written(strained, tmp_path):
     for below in range(1, updates + 1):
         parts = store.commit(partial(bump, below=below)).tables["t"]
     assert parts[0] == whole and len(parts) < MAX_PARTS
-    assert store.read("t").count() == 50_000
+    assert store.read("t").count() == 200_000
     bumped = tuples_of(store.read("t").where("n > 0"), "id", "n")
     assert set(bumped) == {(i, updates - i) for i in range(updates)}
 
+    store.commit(partial(bump, below=100_000))
+    assert len(store.commit(partial(bump, below=1)).tables["t"]) == 1
+
 
 def test_a_store_remembers_its_seed_and_never_writes_to_it(spark, tmp_path):
     seed = write_snapshot(tmp_path / "seed", buffer_orders=[{"heroku_id": 1}, {"heroku_id": 2}])
