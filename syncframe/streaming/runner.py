@@ -43,7 +43,8 @@ def stream_apply(
 
 def _prepared(change: Change, batch: DataFrame) -> DataFrame:
     """Set aside the lines that `read_payloads` could not read, and share out bodies to parse."""
-    if "unreadable" in batch.columns:
+    # All streams share this table, so writing to it needlessly would make their commits conflict.
+    if "unreadable" in batch.columns and not unreadable_lines(batch).isEmpty():
         change.add(UNREADABLE_TABLE, unreadable_lines(batch))
-        batch = readable_requests(batch)
+    batch = readable_requests(batch)
     return spread(batch, "seq") if "body" in batch.columns else batch
