@@ -20,6 +20,7 @@ from syncframe.sources.database import Database
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the plan that the arguments name, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     plan, result_dir = options.pop("plan"), options.pop("result_dir")
     result = plan(build_session(f"syncframe {plan.__name__}"), **options)
@@ -30,6 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per plan, described by the plan's docstring."""
     parser = argparse.ArgumentParser("syncframe", description="Keep web shops and a CRM in step.")
     commands = parser.add_subparsers(required=True, metavar="plan")
     for name, plan in all_plans().items():

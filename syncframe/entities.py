@@ -55,6 +55,7 @@ def buffer_namespace(sandbox: bool = False) -> str:
 
 
 def buffer_table(name: str, sandbox: bool = False) -> str:
+    """The name of a table in one environment, such as ``buffer_sandbox_orders``."""
     return f"{buffer_namespace(sandbox)}_{name}"
 
 

@@ -15,6 +15,7 @@ def quoted(name: str) -> str:
 
 
 def is_table_name(name: Column) -> Column:
+    """A lower-case ASCII letter, then at most 62 more of them, digits or underscores."""
     return name.rlike(_TABLE_NAME)
 
 

@@ -76,6 +76,7 @@ def merge_cumulatively(objects: Column | str) -> Column:
 
 
 def normal_json(text: Column | str) -> Column:
+    """A JSON object rewritten in normal JSON."""
     return merge_properties(F.array(text))
 
 

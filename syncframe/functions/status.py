@@ -35,6 +35,7 @@ STATUSES = (NOT_SYNCED, RETRY, SYNCED, SYNCING, FAILED)
 
 
 def edited_since_sync() -> Column:
+    """Whether the shop has a newer version than the CRM; null if either date is missing."""
     return F.col("last_modified_date") > F.col("last_synced_date")
 
 

@@ -33,6 +33,7 @@ def as_instant(text: Column) -> Column:
 
 
 def as_flag(text: Column) -> Column:
+    """A boolean written as one of the words for true or false."""
     return F.when(text.rlike(_FALSE), False).when(text.rlike(_TRUE), True)
 
 

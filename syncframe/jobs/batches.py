@@ -41,6 +41,7 @@ def write_documents(
 
 
 def has_parts(version: Version, name: str = BATCH) -> bool:
+    """Whether the batch had an order that was too large for one document."""
     return name + PARTS_SUFFIX in version.outputs
 
 

@@ -29,6 +29,7 @@ from syncframe.sources.store import Change
 
 
 def failure_journal(sandbox: bool = False) -> str:
+    """Holds every failure report that an environment has taken in; see `jobs.journal`."""
     return buffer_table("failure_journal", sandbox)
 
 

@@ -17,6 +17,7 @@ from syncframe.sources.store import Change, Version
 
 
 def verdict() -> Column:
+    """Whether a checked request is 'accepted' or 'refused'."""
     return F.when(F.isnull("reason"), "accepted").otherwise("refused")
 
 

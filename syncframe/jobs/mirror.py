@@ -28,6 +28,7 @@ def mirror_layout() -> Layout:
 def admit_mirror_requests(
     change: Change, requests: DataFrame, journal: str = MIRROR_JOURNAL, with_properties: bool = True
 ) -> DataFrame:
+    """Journal the mirror requests that are new, and return them checked."""
     return admit(change, journal, requests, lambda new: check_mirror_requests(new, with_properties))
 
 

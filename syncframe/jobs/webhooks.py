@@ -16,6 +16,7 @@ from syncframe.sources.store import Change
 
 
 def webhook_journal(sandbox: bool = False) -> str:
+    """Holds every webhook that an environment has taken in; see `jobs.journal`."""
     return buffer_table("webhook_journal", sandbox)
 
 
@@ -27,6 +28,7 @@ def admit_webhooks(change: Change, requests: DataFrame, entities: Sequence[Entit
 
 
 def upsert_records(change: Change, entity: Entity, records: DataFrame) -> None:
+    """Store an entity's buffer with records from `requests.populate_records` applied."""
     state = upsert_replace(change.read(entity.table), records, entity.key)
     change.update(entity.table, state, entity.key)
 

@@ -59,6 +59,7 @@ def is_live() -> Column:
 
 
 def is_accepted() -> Column:
+    """Whether the `outcome` from `version_outcomes` means that the version took effect."""
     return F.col("outcome").isin("inserted", "updated")
 
 
@@ -102,6 +103,7 @@ def change_outcomes(mirror: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def accepted_versions(versions: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
+    """The versions that take effect, each with its `number` among all of its key's versions."""
     return version_outcomes(versions, by, largest).where(is_accepted()).drop("held_date", "outcome")
 
 

@@ -35,6 +35,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Version:
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+    """The store to commit to, seeded from the snapshot; a new one in scratch space by default."""
     return Store(spark, store_dir or scratch_folder(spark, "store"), seed=data_dir)
 
 
@@ -64,6 +65,7 @@ def reported_ids(tables: Version | Store) -> DataFrame:
 
 
 def declared_schemas() -> dict[Entity, StructType]:
+    """The columns of each buffer, for plans that check webhooks without reading the buffers."""
     return {entity: StructType.fromDDL(SCHEMAS[entity.table]) for entity in buffer_entities()}
 
 

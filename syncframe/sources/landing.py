@@ -56,6 +56,7 @@ def readable_requests(landed: DataFrame) -> DataFrame:
 
 
 def unreadable_lines(landed: DataFrame) -> DataFrame:
+    """The `file` and `line` of everything that `read_payloads` could not read."""
     return landed.where(F.isnotnull("unreadable")).select("unreadable.*")
 
 

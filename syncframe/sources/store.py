@@ -90,7 +90,7 @@ class Version:
             return self.store.read_seed(table)
         reader = self.store.spark.read.schema(StructType.fromJson(part.schema))
         reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS.get(part.format, {}))
-        return reader.load(self.store.root / part.folder, part.format)
+        return reader.load(self.store.root / part.folder, part.format, mode="FAILFAST")
 
     def _stack(self, table: str, parts: Sequence[Part]) -> DataFrame:
         rows = self._load(table, parts[0])

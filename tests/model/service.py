@@ -5,7 +5,7 @@ from datetime import timedelta
 from itertools import accumulate
 
 from tests.model import bodies, buffers, mirror
-from tests.model.bodies import greatest, verdicts, only
+from tests.model.bodies import greatest, only, verdicts
 
 HOUR = timedelta(hours=1)
 

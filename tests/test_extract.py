@@ -110,6 +110,13 @@ def test_an_empty_backlog_gives_an_empty_batch_and_an_unchanged_table(store_of):
     assert statuses(version.read(ORDERS.table)) == {1: "failed"}
 
 
+def test_a_damaged_batch_is_not_read_back_as_nulls(store_of):
+    version = serve_poll(store_of(buffer_customers=[customer(1)]), CUSTOMERS, Poll(NOW))
+    Path(version.output_path(BATCH), "part-x").write_text('{"heroku_')  # Corrupted on purpose.
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        version.output(BATCH).collect()
+
+
 def test_a_stop_after_the_batch_claims_nothing_and_a_rerun_delivers_it(store_of, monkeypatch):
     store, poll = store_of(buffer_customers=[customer(1), customer(2)]), Poll(NOW, 1)
 
