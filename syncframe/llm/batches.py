@@ -52,6 +52,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def bytes_of(values: pa.Array) -> Sequences:
+    """A view of the bytes of strings or binaries that are not null."""
+    _, offsets, data = values.cast(pa.binary()).buffers()
+    bounds = np.frombuffer(offsets, np.int32, values.offset + len(values) + 1)[values.offset :]
+    return Sequences(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to less than `limit` plus the size of one row."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.llm.batches import SLICE_BYTES, Sequences, bounds_of, map_texts, runs
+from syncframe.llm.batches import SLICE_BYTES, Sequences, bounds_of, bytes_of, map_texts, runs
 from syncframe.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -91,7 +91,7 @@ class _Encoder:
         """The segments of the normalized texts, and the number of each text's first segment."""
         prefixes = pc.if_else(pc.equal(texts, ""), "", self.model.prefix)
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
-        normal = _bytes_of(pc.binary_join_element_wise(prefixes, spaced, ""))
+        normal = bytes_of(pc.binary_join_element_wise(prefixes, spaced, ""))
         data, is_cut = normal.values, np.zeros(len(normal.values) + 1, bool)
         is_cut[1:-1] = self.separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[normal.bounds] = True
@@ -123,7 +123,7 @@ class _Decoder:
         if pc.any(pc.greater_equal(lists.flatten(), self.null_id)).as_py():
             raise ValueError("an id is outside the vocabulary")
         ids = lists.flatten().fill_null(self.null_id)
-        spelled, types = _bytes_of(self.surfaces.take(ids)), self.types.take(ids.to_numpy())
+        spelled, types = bytes_of(self.surfaces.take(ids)), self.types.take(ids.to_numpy())
         texts = []
         for low, high in pairwise(bounds_of(lists.value_lengths().fill_null(0).to_numpy())):
             silent = types[low:high] == CONTROL
@@ -140,10 +140,3 @@ def _as_text(data: np.ndarray) -> str:
         return str(data, "utf-8")
     except UnicodeDecodeError:
         return _STRAY_BYTE.sub("�", str(data, "utf-8", "surrogateescape"))
-
-
-def _bytes_of(values: pa.Array) -> Sequences:
-    """A view of the bytes of a newly computed array of strings or binaries."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(values) + 1)
-    return Sequences(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
