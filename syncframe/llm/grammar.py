@@ -1,30 +1,51 @@
 """Inferring a probabilistic automaton from example strings (ALERGIA; Carrasco and Oncina, 1994).
 
-The examples are laid out as a prefix tree that counts how often each arc is taken. States whose
-futures cannot be told apart by a Hoeffding test are merged. A fixed prefix stays a chain of
-states, while a random body folds into a loop over its alphabet.
+The examples are laid out as a prefix tree that counts how often each arc is taken. Where they agree
+on a character, an arc stands for that character; elsewhere for its class, so that random
+characters do not split the evidence. States whose futures cannot be told apart by a Hoeffding test
+are then merged. Fixed parts stay chains of states, and a random body folds into a loop.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 END = ""
+# A character gets an arc of its own if this many, and this share, of a state's examples have it.
+LITERAL_EXAMPLES, LITERAL_SHARE = 10, 0.3
+
+
+def class_of(character: str) -> str:
+    """Digits, capitals and small letters are a class each. Any other character is its own."""
+    if character.isdigit():
+        return "digit"
+    return "upper" if character.isupper() else "lower" if character.islower() else character
+
+
+def shares_within_class(counts: Counter) -> dict[str, float]:
+    """The log2 probability of each character, given its class."""
+    totals = Counter()
+    for character, count in counts.items():
+        totals[class_of(character)] += count
+    return {each: math.log2(count / totals[class_of(each)]) for each, count in counts.items()}
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state, from state 0 on: the log2 probability and the next state of each symbol."""
+    """For each state from 0 on, the log2 probability and the next state of each of its arcs."""
 
     arcs: list[dict[str, tuple[float, int]]]
+    within_class: dict[str, float]
 
     def log_likelihood(self, text: str) -> float:
         """The log2 probability of writing exactly `text`; minus infinity if it cannot be."""
         state, bits = 0, 0.0
         for symbol in (*text, END):
+            if symbol not in self.arcs[state]:
+                bits, symbol = bits + self.within_class.get(symbol, -math.inf), class_of(symbol)
             if symbol not in self.arcs[state]:
                 return -math.inf
             weight, state = self.arcs[state][symbol]
@@ -42,7 +63,8 @@ class _State:
 def infer(examples: Sequence[str], significance: float = 0.001) -> Automaton:
     """Learn an automaton. The lower the `significance`, the more readily states are merged."""
     margin = math.sqrt(math.log(2 / significance) / 2)
-    kept = [_prefix_tree(sorted(examples))]
+    root, classed = _prefix_tree(sorted(examples))
+    kept = [root]
     while fringe := [
         (parent, symbol)
         for parent in kept
@@ -60,19 +82,30 @@ def infer(examples: Sequence[str], significance: float = 0.001) -> Automaton:
             parent.children[symbol] = host
             _fold(host, state)
     numbers = {state: number for number, state in enumerate(kept)}
-    return Automaton([_weighted_arcs(state, numbers) for state in kept])
-
-
-def _prefix_tree(examples: Sequence[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for symbol in (*example, END):
-            state.visits += 1
-            state.counts[symbol] += 1
+    arcs = [_weighted_arcs(state, numbers) for state in kept]
+    return Automaton(arcs, shares_within_class(classed))
+
+
+def _prefix_tree(examples: Sequence[str]) -> tuple[_State, Counter]:
+    """The root, and how often each character was read by the arc of its class."""
+    root, classed = _State(), Counter()
+    unbuilt = [(root, examples, 0)]
+    while unbuilt:
+        state, passing, depth = unbuilt.pop()
+        characters = [example[depth : depth + 1] for example in passing]
+        seen, branches = Counter(characters), defaultdict(list)
+        for example, symbol in zip(passing, characters):
+            if seen[symbol] < max(LITERAL_EXAMPLES, LITERAL_SHARE * len(passing)):
+                classed[symbol] += 1
+                symbol = class_of(symbol)
+            branches[symbol].append(example)
+        state.visits = len(passing)
+        for symbol, branch in branches.items():
+            state.counts[symbol] = len(branch)
             if symbol != END:
-                state = state.children.setdefault(symbol, _State())
-    return root
+                state.children[symbol] = _State()
+                unbuilt.append((state.children[symbol], branch, depth + 1))
+    return root, classed
 
 
 def _compatible(host: _State, tree: _State, margin: float) -> bool:

@@ -12,6 +12,7 @@ import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from syncframe.llm.batches import map_texts
 from syncframe.llm.corpus import literal_table, text_or_empty
-from syncframe.llm.grammar import Automaton, infer
+from syncframe.llm.grammar import Automaton, class_of, infer, shares_within_class
 
 SPANS = "array<struct<kind: string, start: long, end: long, bits: double>>"
 
@@ -67,6 +68,8 @@ TOKEN_LAYOUTS = (
 MIN_EXAMPLES = 20
 MAX_FORMATS = 1000
 
+_PRIOR_CHARACTER_COUNT = 20
+
 
 @dataclass(frozen=True)
 class Format:
@@ -171,20 +174,28 @@ def redact_secrets(
 
 
 def _ordinary_text(docs: DataFrame) -> dict[tuple[str, str], float]:
-    """A character bigram model, with one added to every count; a space stands for either end."""
+    """A character's class depends on the class before it; a space stands for either end.
+
+    That is too coarse to learn the prefixes of the secrets that are among the candidates.
+    """
     candidates = F.explode_outer(F.regexp_extract_all(text_or_empty(), F.lit(CANDIDATE), 0))
     padded = F.concat(F.lit(" "), "candidate", F.lit(" "))
     pairs = docs.select(candidates.alias("candidate")).select(
         F.explode(F.regexp_extract_all(padded, F.lit("(?=(..))"))).alias("pair")
     )
-    counts = Counter(dict(pairs.groupBy("pair").count().collect()))
     alphabet = " " + _TOKEN_CHARACTERS
-    totals = {first: sum(counts[first + second] + 1 for second in alphabet) for first in alphabet}
-    return {
-        (first, second): math.log2((counts[first + second] + 1) / totals[first])
-        for first in alphabet
-        for second in alphabet
-    }
+    classes = set(map(class_of, alphabet))
+    characters = Counter(dict.fromkeys(alphabet, _PRIOR_CHARACTER_COUNT))
+    following = {name: Counter(classes) for name in classes}
+    for (first, second), count in pairs.groupBy("pair").count().collect():
+        characters[second] += count
+        following[class_of(first)][class_of(second)] += count
+    within_class = shares_within_class(characters)
+
+    def bits(after: Counter, character: str) -> float:
+        return math.log2(after[class_of(character)] / after.total()) + within_class[character]
+
+    return {(a, b): bits(following[class_of(a)], b) for a in alphabet for b in alphabet}
 
 
 class _Scanner:
@@ -225,7 +236,7 @@ class _Scanner:
         return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 
-def _matches(texts: pa.Array, pattern: str):
+def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Each match with its row. Arrow's faster matcher picks the rows that have any."""
     compiled = re.compile(pattern, re.ASCII)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
