@@ -16,6 +16,7 @@ from syncframe.session import tune
 BROADCAST_ROWS_SETTING = "spark.syncframe.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Spark's batches are sized for short rows. With documents they would take hundreds of megabytes.
@@ -46,7 +47,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, SPACE), "")
 
 
 def text_digest(column: str = "text") -> Column:

@@ -16,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.llm.corpus import WORD, save_for_lookup, text_or_empty, words_of
-from syncframe.operators.frames import computed_once
+from syncframe.operators.frames import computed_once, save_scratch
 from syncframe.operators.joins import lookup
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
-REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
 # Weights are whole numbers of this fraction of a nat, so that their sums are exact.
 _UNITS_PER_NAT = 10_000
+_WINDOW = 5
 
 
 @dataclass(frozen=True)
@@ -35,43 +35,50 @@ class QualityModel:
     weights: tuple[int, ...]
 
 
-def well_labelled(labels: DataFrame) -> DataFrame:
-    """The `doc_id` of the rows whose `quality` is 1 and whose `toxic` is not."""
-    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-
-
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, smoothing: float = 2.0
+    docs: DataFrame,
+    trusted: DataFrame,
+    within: str | None = None,
+    bucket_bits: int = 16,
+    smoothing: float = 5.0,
 ) -> QualityModel:
     """Count all n-grams of all `docs`, and apart those of the ones whose `doc_id` is `trusted`.
 
-    The corpus counts are scaled to the size of the trusted text before `smoothing` is added to
-    both, so a bucket with little evidence weighs next to nothing. Without trusted text all weights
-    are 0. A null id is never trusted, and an id that is listed twice counts once.
+    The corpus counts are scaled to the size of the trusted text, for each value of the column
+    `within` apart: a language is then not marked down because few of its documents are trusted.
+    `smoothing` is added to both counts, so a bucket with little evidence weighs next to nothing,
+    and without trusted text all weights are 0. A null id is never trusted, and an id that is
+    listed twice counts once.
     """
     marks = save_for_lookup(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    texts = lookup(docs.select("doc_id", text_or_empty().alias("text")), marks, ["doc_id"])
-    counts = (
-        _with_words(texts)
-        .select("trusted", F.explode(_ngrams(F.col("hashes"))).alias("ngram"))
-        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+    stratum = (F.xxhash64(within) if within else F.lit(0)).alias("stratum")
+    texts = lookup(docs.select("doc_id", stratum, text_or_empty().alias("text")), marks, ["doc_id"])
+    counts = save_scratch(
+        _with_ngrams(texts)
+        .select("stratum", "trusted", F.explode(F.concat("unigrams", "bigrams")).alias("ngram"))
+        .groupBy("stratum", _bucket(F.col("ngram"), 1 << bucket_bits).alias("bucket"))
         .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
-        .collect()
     )
-    scale = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
-    weights = [0] * buckets
-    for bucket, target, raw in counts:
-        ratio = (target + smoothing) / (raw * scale + smoothing)
-        weights[bucket] = round(math.log(ratio) * _UNITS_PER_NAT)
-    return QualityModel(tuple(weights))
+    scales = counts.groupBy("stratum").agg((F.sum("target") / F.sum("raw")).alias("scale"))
+    expected = F.sum((F.col("raw") * F.col("scale")).cast("decimal(28,6)"))
+    weight = F.log((F.sum("target") + smoothing) / (expected + smoothing)) * _UNITS_PER_NAT
+    scaled = lookup(counts, save_for_lookup(scales), ["stratum"])
+    weights = dict(scaled.groupBy("bucket").agg(F.round(weight).cast("int")).collect())
+    return QualityModel(tuple(weights.get(bucket, 0) for bucket in range(1 << bucket_bits)))
+
 
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Trust the documents whose `quality` is 1 and whose `toxic` is not, by `lang` if there is one."""
+    trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return fit_quality_model(docs, trusted, "lang" if "lang" in docs.columns else None)
 
-def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.15) -> DataFrame:
+
+def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.2) -> DataFrame:
     """Add the measures of each text and the verdict on it.
 
     - `n_words`, `word_chars` (characters in words) and `n_symbols` (those of `SYMBOLS`).
     - `n_dup_lines`: lines with a word that equal an earlier line.
-    - `n_repeat_words`: words in runs of `REPEAT_WINDOW` words that the text holds twice or more.
+    - `n_repeat_words`: words in runs of five words that the text holds twice or more.
     - `base_failed`: fewer than `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them repeated.
     - `score`: the log-likelihood ratio in nats per n-gram, 0 without words.
     - `kept`: not `base_failed`, and a score of at least `min_score`.
@@ -85,17 +92,17 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.15
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_dup_lines": _let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": _repeated_words(words, F.col("hashes")),
+        "n_repeat_words": _let(_window_hashes(), _repeated_words),
     }
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     failed = (n_words < MIN_WORDS) | repetitive
     verdicts = {"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)}
     measures = [count.cast("long").alias(name) for name, count in counts.items()]
-    measures.append(_score(F.col("hashes"), model).alias("score"))
+    measures.append(_score(model).alias("score"))
 
     added = [*counts, *verdicts, "score"]
     rows = docs.drop(*added).select(F.struct("*").alias("row"), text_or_empty().alias("text"))
-    measured = computed_once(_with_words(rows), F.struct(*measures))
+    measured = computed_once(_with_ngrams(rows), F.struct(*measures))
     return measured.withColumns(verdicts).select("row.*", *added)
 
 
@@ -105,10 +112,18 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, **options) -> DataFra
     return judge_quality(rows, model, **options).where("kept").select("document.*")
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    split = computed_once(texts, F.struct(words_of(F.col("text")).alias("words")))
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    return computed_once(split, F.struct(hashes.alias("hashes")))
+def _with_ngrams(texts: DataFrame) -> DataFrame:
+    """Add `words`, and the 64-bit hashes of the `unigrams` and `bigrams`, each computed once."""
+    count = F.greatest(F.size("unigrams") - 1, F.lit(0))
+    neighbours = F.slice("unigrams", 1, count), F.slice("unigrams", 2, count)
+    steps = {
+        "words": words_of(F.col("text")),
+        "unigrams": F.transform("words", lambda word: F.xxhash64(word)),
+        "bigrams": F.zip_with(*neighbours, lambda one, other: F.xxhash64(one, other)),
+    }
+    for name, values in steps.items():
+        texts = computed_once(texts, F.struct(values.alias(name)))
+    return texts
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -116,46 +131,50 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _windows(values: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """`combine` of each run of `width` neighbouring values."""
-    firsts = F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: combine(first, *(values[at + step] for step in range(1, width)))
-    )
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return ngram.bitwiseAND(buckets - 1)
 
 
-def _ngrams(hashes: Column) -> Column:
-    return F.concat(hashes, _windows(hashes, 2, F.xxhash64))
+def _score(model: QualityModel) -> Column:
+    # One string is far cheaper to hand to Spark than a list; it is folded into a constant array.
+    weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<double>")
 
+    def add(so_far: Column, ngram: Column) -> Column:
+        return so_far + F.get(weights, _bucket(ngram, len(model.weights)))
+
+    total = F.aggregate("bigrams", F.aggregate("unigrams", F.lit(0.0), add), add)
+    return total / F.greatest(F.size("unigrams") + F.size("bigrams"), F.lit(1)) / _UNITS_PER_NAT
+
+
+def _window_hashes() -> Column:
+    """A hash of each run of five words, from the bigrams at its first, third and fourth word."""
+    count = F.greatest(F.size("bigrams") - 3, F.lit(0))
+    first, third, fourth = (F.slice("bigrams", word, count) for word in (1, 3, 4))
+    fours = F.zip_with(first, third, lambda one, other: F.xxhash64(one, other))
+    return F.zip_with(fours, fourth, lambda one, other: one.bitwiseXOR(other))
 
-def _score(hashes: Column, model: QualityModel) -> Column:
-    # One string is far cheaper to hand to Spark than a list; it is folded into a constant array.
-    weights = F.split(F.lit(",".join(map(str, model.weights))), ",").cast("array<long>")
-    total = F.aggregate(
-        _ngrams(hashes),
-        F.lit(0).cast("long"),
-        lambda so_far, ngram: so_far + weights[F.pmod(ngram, len(model.weights)).cast("int")],
-    )
-    return total / F.greatest(2 * F.size(hashes).cast("long") - 1, F.lit(1)) / _UNITS_PER_NAT
 
+def _repeated_words(windows: Column) -> Column:
+    """The number of words under windows that have a twin. Sorting puts twins side by side."""
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Sorts the windows of the few texts in which hashes show that some window may repeat."""
+    def starts_by_hash(mask: Column) -> Column:
+        tags = F.transform(windows, lambda window, start: window.bitwiseOR(mask) - mask + start)
+        return F.transform(F.sort_array(tags), lambda tag: tag.bitwiseAND(mask))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["run"].isin(F.get(ordered, at - 1)["run"], F.get(ordered, at + 1)["run"])
+    def with_twins(starts: Column) -> Column:
+        def has_twin(start: Column, at: Column) -> Column:
+            return windows[start].isin(*(windows[F.get(starts, at + step)] for step in (-1, 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.sort_array(F.filter(starts, has_twin))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
+            return F.least(start - F.get(starts, at - 1), F.lit(_WINDOW))
 
-        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda one, other: one + other)
+        zero = F.lit(0).cast("long")
+        return F.aggregate(F.transform(starts, new_words), zero, lambda one, other: one + other)
 
-    runs = _windows(words, REPEAT_WINDOW, lambda *run: F.concat_ws(" ", *run))
-    placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
-    distinct = F.size(F.array_distinct(_windows(hashes, REPEAT_WINDOW, F.xxhash64)))
-    exact = _let(_let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(distinct <= F.size(hashes) - REPEAT_WINDOW, exact).otherwise(0)
+    # The lowest bits of a hash give way to its start, so that plain numbers are sorted.
+    mask = F.pow(2, F.length(F.bin(F.size(windows)))).cast("long") - 1
+    counted = _let(_let(_let(mask, starts_by_hash), with_twins), covered)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), counted).otherwise(0)

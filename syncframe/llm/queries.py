@@ -146,7 +146,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its measures, its likeness to the well-labelled ones, and the verdict."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = quality.fit_quality_model(docs, quality.well_labelled(labels))
+    model = quality.fit_to_labels(docs, labels)
     return quality.judge_quality(docs.select("doc_id", "text"), model).drop("text")
 
 
