@@ -16,8 +16,8 @@ from syncframe.operators.frames import save_scratch
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a rule or are too unlike the well-labelled ones."""
-    trusted = quality.well_labelled(read_table(spark, sf_dir, "labels"))
-    return quality.drop_low_quality(docs, quality.fit_quality_model(docs, trusted))
+    model = quality.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
