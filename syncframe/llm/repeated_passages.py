@@ -5,8 +5,8 @@ Tokens are word shingles, and two subsequences are alike if their sets of tokens
 1. Under each of a few hash functions, every text is reduced to its `compact_windows`.
 2. A window whose min-hash recurs points to the *origin*, the first window with that min-hash. A
    passage that half the corpus shares thus gives one row per occurrence, not one per pair.
-3. An interval join per text finds the subsequences for which enough hashes point to one source.
-   Each is verified against the subsequence at the same place in the source, on the words.
+3. An interval join per text finds the subsequences for which enough hashes point back. Each is
+   verified, on the words, against the subsequence at the same place in each of its origins.
 4. The hashes of a verbatim repeat can also point to texts that share only scraps of it. Such
    subsequences are left over, and are grouped by their words, so no verbatim repeat is missed.
 
@@ -16,6 +16,7 @@ text's `rank` times a stride that no text reaches, plus the word's number in the
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -52,8 +53,9 @@ class Repetition:
     """What counts as a repeat, and how hard to look for the ones that are not verbatim.
 
     A run of `min_words` words repeats another if their shingles reach the Jaccard `threshold`. It
-    is verified if `agreeing` of the `hashes` point to it: with the defaults, 97% of the runs right
-    at the threshold, and a longer passage has one such chance per word.
+    is verified if `agreeing` of the `hashes` point back: with the defaults, 97% of the runs right
+    at the threshold. It is compared with first occurrences only, so a run that is close to a later
+    variant of a passage, but neither equal to it nor close to the original, can go unnoticed.
     """
 
     min_words: int = 50
@@ -153,9 +155,10 @@ def _windows(texts: DataFrame, stride: int, repetition: Repetition) -> DataFrame
 
 
 def _with_origins(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` recurs, each with the first `place` of its key as `origin`."""
+    """The rows whose `key` has occurred before, each with its first `place` as `origin`."""
     keys = rows.groupBy("key").agg(F.min("place").alias("origin"), F.count("*").alias("count"))
-    return lookup(rows, keys.where(F.col("count") > 1).drop("count"), ["key"], "inner")
+    recurring = lookup(rows, keys.where(F.col("count") > 1).drop("count"), ["key"], "inner")
+    return recurring.where(F.col("origin") < F.col("place"))
 
 
 def _rank(place: str, stride: int) -> Column:
@@ -181,48 +184,34 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
     per_text = (
         spread_out(windows.withColumn("rank", _rank("place", stride)), ["rank"])
         .groupBy("rank")
-        .agg(
-            F.collect_list(F.struct("place", "extent", "origin")).alias("windows"),
-            F.count_if(F.col("origin") < F.col("place")).alias("pointers"),
-        )
-        .where(F.col("pointers") >= min(repetition.agreeing, _needed_for_doubt(repetition)))
+        .agg(F.collect_list(F.struct("place", "extent", "origin")).alias("windows"))
+        .where(F.size("windows") >= repetition.agreeing)
     )
     joined = computed_once(per_text, join_intervals("rank", "windows"))
     return joined.where(F.size("pairs") + F.size("doubtful") > 0).select("rank", "pairs", "doubtful")
 
 
-def _needed_for_doubt(repetition: Repetition) -> int:
-    """With so many hashes pointing elsewhere, a subsequence is not found by its later copies."""
-    return repetition.hashes - repetition.agreeing + 1
-
-
 def _join_intervals(rank: int, windows: list[tuple], stride: int, repetition: Repetition) -> tuple:
-    recurring, pointing, by_source = [], [], defaultdict(lambda: defaultdict(list))
+    pointing, by_alignment = [], defaultdict(list)
     for place, extent, origin in windows:
         word = place - rank * stride
         interval = word - extent // repetition.width, word - extent % repetition.width
-        recurring.append(interval)
-        if origin < place:
-            pointing.append(interval)
-            by_source[origin // stride][origin % stride - word].append(interval)
-
-    pairs = []
-    for source, by_shift in by_source.items():
-        votes = [interval for intervals in by_shift.values() for interval in intervals]
-        if len(votes) >= repetition.agreeing and (agreed := overlaps(votes, repetition.agreeing)):
-            pairs.extend((source, *pair) for pair in _aligned(agreed, by_shift))
-    doubtful = overlaps(pointing, _needed_for_doubt(repetition))
-    return pairs, doubtful and overlaps(doubtful + overlaps(recurring, repetition.hashes), 2)
-
-
-def _aligned(agreed: list[tuple], by_shift: dict[int, list]) -> Iterator[tuple[int, int, int]]:
-    """The parts of the `agreed` intervals that each shift has a vote for and keeps in the source."""
-    firsts, lasts = np.array(agreed).T
-    for shift, votes in by_shift.items():
-        for first, last in overlaps(votes):
-            for low, high in agreed[lasts.searchsorted(first) : firsts.searchsorted(last, "right")]:
+        pointing.append(interval)
+        by_alignment[origin // stride, origin % stride - word].append(interval)
+
+    pairs = list(_aligned(overlaps(pointing, repetition.agreeing), by_alignment))
+    # Were the subsequence the origin of even one hash, its later copies would be led to it.
+    return pairs, overlaps(pointing, repetition.hashes)
+
+
+def _aligned(agreed: list[tuple], by_alignment: dict[tuple, list]) -> Iterator[tuple]:
+    """The parts of the `agreed` intervals that point to each source at each shift."""
+    firsts, lasts = [first for first, _ in agreed], [last for _, last in agreed]
+    for (source, shift), intervals in by_alignment.items() if agreed else ():
+        for first, last in overlaps(intervals):
+            for low, high in agreed[bisect_left(lasts, first) : bisect_right(firsts, last)]:
                 if max(first, low, -shift) <= min(last, high):
-                    yield shift, max(first, low, -shift), min(last, high)
+                    yield source, shift, max(first, low, -shift), min(last, high)
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition) -> DataFrame:
@@ -290,7 +279,7 @@ def _verbatim(verified: DataFrame, stride: int, repetition: Repetition) -> DataF
     """One passage for each leftover subsequence that has the words of an earlier one."""
     place = (F.col("rank") * stride + F.col("word")).alias("place")
     leftovers = verified.select("rank", F.inline("leftovers")).select("*", place)
-    repeats = _with_origins(leftovers).where(F.col("origin") < F.col("place"))
+    repeats = _with_origins(leftovers)
     end = F.col("word") + repetition.min_words
     return repeats.select("rank", "word", end, _rank("origin", stride)).toDF("rank", *_PASSAGE)
 
