@@ -1,28 +1,26 @@
 """A logistic model of the risk that the CRM rejects an order.
 
-An order is described by *traits* such as ``shop=a`` or ``no_email=true``. The model is a small
-table with one weight per trait, which can be read as it is; a trait that it lacks weighs nothing.
+An order is described by *traits* such as ``shop=a`` or ``no_email=true``. Traits are open text, so
+they are hashed to a fixed number of features: every trait counts, and the model stays a small
+table with one weight per feature that occurred.
 """
 
 from __future__ import annotations
 
-import json
 import math
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.operators.frames import materialize, save_measured
 from syncframe.operators.nesting import summarize_children
 
-# The row without a trait holds the intercept.
-MODEL_SCHEMA = "trait string, weight double"
-
-# Only the most frequent traits get a weight, which bounds the model's size.
-MAX_TRAITS = 4096
+# The row without a feature holds the intercept.
+MODEL_SCHEMA = "feature int, weight double"
+FEATURES = 1 << 16
 
 # The L2 penalty for the whole training set, so that its pull fades as the evidence grows.
 _PENALTY = 3.0
@@ -74,35 +72,36 @@ def fit_risk_model(training: DataFrame, label: str) -> DataFrame:
         weights = [(None, math.inf if seen["least"] else -math.inf)]
     else:
         weights = _fit_weights(examples, _PENALTY / seen["orders"])
-    table = pa.table(list(map(list, zip(*weights))), names=["trait", "weight"])
+    table = pa.table(list(map(list, zip(*weights))), names=["feature", "weight"])
     return training.sparkSession.createDataFrame(table, MODEL_SCHEMA).coalesce(1)
 
 
 def score_risk(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Add `risk`, from 0 to 1, to orders that have `traits`."""
-    weights = dict(model.take(MAX_TRAITS + 1))
-    intercept = F.lit(weights.pop(None))
-    weight_of = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
-    logit = F.aggregate(
-        "traits", intercept, lambda sum_, t: sum_ + F.zeroifnull(F.try_element_at(weight_of, t))
-    )
+    weights = dict(model.take(FEATURES + 1))
+    listed = ",".join(str(weights.get(feature, 0)) for feature in range(FEATURES))
+    weight_of = F.split(F.lit(listed), ",").cast("array<double>")
+
+    def add(logit: Column, term: Column) -> Column:
+        return logit + F.get(weight_of, F.pmod(F.hash(term), FEATURES))
+
+    logit = F.aggregate(_terms(), F.lit(weights[None]), add)
     return orders.withColumn("risk", 1 / (1 + F.exp(-logit)))
 
 
-def _fit_weights(examples: DataFrame, penalty: float) -> list[tuple[str | None, float]]:
-    frequent = (
-        examples.select(F.explode("traits").alias("trait"), "count")
-        .groupBy("trait")
-        .agg(F.sum("count").alias("orders"))
-        .orderBy(F.desc("orders"), "trait")
-    )
-    traits = [row.trait for row in frequent.take(MAX_TRAITS)]
-    vectors = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(examples)
+def _terms() -> Column:
+    """Traits as integers, which `HashingTF` hashes exactly as the SQL function does."""
+    return F.transform("traits", lambda trait: F.hash(trait))
+
+
+def _fit_weights(examples: DataFrame, penalty: float) -> list[tuple[int | None, float]]:
+    hashing = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features")
     learner = LogisticRegression(
         weightCol="count", regParam=penalty, maxIter=_MAX_ITERATIONS, standardization=False
     )
-    fitted = learner.fit(vectors)
-    return [(None, fitted.intercept), *zip(traits, fitted.coefficients.toArray().tolist())]
+    fitted = learner.fit(hashing.transform(examples.withColumn("terms", _terms())))
+    weights = enumerate(fitted.coefficients.toArray().tolist())
+    return [(None, fitted.intercept), *(pair for pair in weights if pair[1])]
 
 
 def _magnitude(size: Column) -> Column:
