@@ -1,6 +1,7 @@
 """The command line: ``python -m syncframe <plan> <data folder> [options]``.
 
-Each plan is a command. Its parameters without a default are arguments, the others options.
+Each plan is a command. Its parameters without a default are arguments, the others options, and
+so are the fields of a `Feed`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pathlib import Path
 from types import NoneType
 
 from syncframe.plans.catalog import all_plans
+from syncframe.plans.streams import Feed
 from syncframe.session import build_session
 from syncframe.sources.database import Database
 
@@ -23,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the plan that the arguments name, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     plan, result_dir = options.pop("plan"), options.pop("result_dir")
+    if "feed" in inspect.signature(plan).parameters:
+        options["feed"] = Feed(*map(options.pop, inspect.signature(Feed).parameters))
     result = plan(build_session(f"syncframe {plan.__name__}"), **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -38,13 +42,20 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(plan)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(plan=plan)
-        types = typing.get_type_hints(plan)
-        for parameter in list(inspect.signature(plan).parameters.values())[1:]:
-            _add_argument(command, parameter, types[parameter.name])
+        _add_parameters(command, plan)
         command.add_argument("--result-dir", help="write the result here instead of showing it")
     return parser
 
 
+def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
+    types = typing.get_type_hints(target)
+    for name, parameter in inspect.signature(target).parameters.items():
+        if types[name] is Feed:
+            _add_parameters(command, Feed)
+        elif name != "spark":
+            _add_argument(command, parameter, types[name])
+
+
 def _add_argument(
     command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type
 ) -> None:

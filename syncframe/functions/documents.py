@@ -19,15 +19,7 @@ def to_document(value: Column) -> Column:
     return F.to_json(value, JSON_FORMAT)
 
 
-def collect_in_order(value: Column, rank: Column) -> Column:
-    """Aggregate values into an array ordered by `rank`, which must not be null.
-
-    Only ranks are compared, so the values may be of any type, maps included.
-    """
-    ranked = F.collect_list(F.struct(rank.alias("rank"), value.alias("value")))
-    return F.array_sort(ranked, _compare_ranks)["value"]
-
-
-def _compare_ranks(left: Column, right: Column) -> Column:
-    mine, theirs = left["rank"], right["rank"]
-    return F.when(mine < theirs, -1).when(mine > theirs, 1).otherwise(0)
+def join_in_order(text: Column, rank: Column) -> Column:
+    """Aggregate texts into one, ordered by `rank` and separated by commas."""
+    ranked = F.collect_list(F.struct(rank.alias("rank"), text.alias("text")))
+    return F.concat_ws(",", F.sort_array(ranked)["text"])

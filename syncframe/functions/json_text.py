@@ -4,6 +4,7 @@ Spark's own JSON readers accept text after the end of a value and rewrite number
 becomes ``1.5``, long ones lose digits), so they can neither refuse a broken request nor read an
 id as it was written. Types, rules, order and grouping are all left to Spark.
 
+Values may nest to any depth. Half a surrogate pair is no character, so it stays an escape.
 The module needs only the standard library and is sent to executors with the task.
 """
 
@@ -12,13 +13,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from itertools import accumulate
 from json.encoder import encode_basestring as quote
 from operator import or_
 
-# Deeper text is refused when it arrives, so that printing it later cannot overflow the stack.
-MAX_DEPTH = 400
+# How far from the decimal point a number may begin, as in PostgreSQL's numeric type. Normal JSON
+# spells out every zero, so without a bound ``1e999999999`` would take a gigabyte.
+NUMERIC_RANGE = 131_072
 
 _SPACE = " \t\n\r"
 _GAP = f"[{_SPACE}]*+"
@@ -26,7 +28,8 @@ _GAP = f"[{_SPACE}]*+"
 _OPENING = re.compile(rf"\[{_GAP}\]\Z|\{{{_GAP}\}}\Z|.{_GAP}(?=.)")
 _AFTER_ELEMENT = re.compile(rf"{_GAP}(,{_GAP}(?=.)|\]\Z)")
 _AFTER_NAME_OR_VALUE = re.compile(rf"{_GAP}[:,}}]{_GAP}")
-_VAST_EXPONENT = re.compile(r"[eE][+-]?0*[1-9]\d{5}")
+_FILLED_OPENING = re.compile(rf"([\[{{]){_GAP}(?![\]}}])")
+_MARK = re.compile(rf"{_GAP}(.?){_GAP}")
 
 
 class Number(str):
@@ -36,101 +39,195 @@ class Number(str):
 
 
 def normal(value: object) -> str:
-    """The one text of a value: compact, names sorted, numbers in plain digits."""
-    kind = type(value)
-    if kind is str:
-        return quote(value)
-    if kind is Number:
-        return value if value.isdigit() else _plain_digits(value)
-    if kind is dict:
-        return "{" + ",".join([f"{quote(k)}:{normal(value[k])}" for k in sorted(value)]) + "}"
-    if kind is list:
-        return "[" + ",".join([normal(item) for item in value]) + "]"
-    return "null" if value is None else "true" if value else "false"
+    """The one text of a value: compact, names sorted, numbers in plain digits.
+
+    Raises `OverflowError` for a number beyond `NUMERIC_RANGE`.
+    """
+    parts, unprinted = [], [iter([("", value)])]
+    closers = [""]
+    while unprinted:
+        for lead, item in unprinted[-1]:
+            kind = type(item)
+            if kind is str:
+                parts.append(lead + quote(item))
+            elif kind is Number:
+                parts.append(lead + (item if item.isdigit() else _plain_digits(item)))
+            elif kind is dict or kind is list:
+                opener, closer = "{}" if kind is dict else "[]"
+                parts.append(lead + opener)
+                closers.append(closer)
+                unprinted.append(iter(_members(item)))
+                break
+            else:
+                parts.append(lead + ("null" if item is None else "true" if item else "false"))
+        else:
+            unprinted.pop()
+            parts.append(closers.pop())
+    return _storable("".join(parts))
 
 
 class Reader:
     """A strict JSON reader. Of a name that an object gives twice, the last counts."""
 
     def __init__(self) -> None:
-        self._json = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
+        self._json = json.JSONDecoder(
+            parse_int=Number, parse_float=self._fraction, parse_constant=_refuse
+        )
+        self._overflows = False
 
     def split(self, text: str | None, keep_text: bool, paths: Sequence[tuple]) -> tuple | None:
-        """Return ``(shape, [(is_object, text, fields), ...])``, or None if the text is not JSON."""
-        text = (text or "").strip(_SPACE)
+        """Return ``(shape, [element, ...])``, or None if the text is not JSON.
+
+        An element is ``(is_object, text, fields, overflows)``; see `objects.split_json`.
+        """
+        if text is None:
+            return None
         try:
-            if text.startswith("["):
-                shape, elements = "array", self._parts(text, _AFTER_ELEMENT)
-            elif type(value := self._json.decode(text)) is dict:
-                shape, elements = "object", [(value, text)]
-            else:
-                shape, elements = "scalar", []
-            return shape, [self._element(*element, keep_text, paths) for element in elements]
-        except (ValueError, RecursionError):
+            shape, parts = self._top_level(text)
+        except ValueError:
+            return None
+        return shape, [self._element(*part, keep_text, paths) for part in parts]
+
+    def written_elements(self, text: str | None) -> list[str] | None:
+        """The elements of an array exactly as they were written; None for any other text."""
+        try:
+            shape, parts = self._top_level(text or "")
+        except ValueError:
             return None
+        return [written for _, written, _ in parts] if shape == "array" else None
 
     def members(self, text: str | None) -> list[tuple[str, str]] | None:
         """The names of an object, each with its value in normal JSON."""
-        return text and [(name, normal(value)) for name, value in self._json.decode(text).items()]
+        return text and [(_storable(k), normal(value)) for k, value in self._whole(text).items()]
 
     def merged(self, texts: Iterable[str | None]) -> str:
         """One object with the last value that each name has in any of the objects."""
         result = {}
         for text in filter(None, texts):
-            result |= self._json.decode(text)
+            result |= self._whole(text)
         return normal(result)
 
     def merged_so_far(self, texts: Iterable[str]) -> list[str]:
         """`merged` of the first object, of the first two, and so on."""
-        return [normal(state) for state in accumulate(map(self._json.decode, texts), or_)]
-
-    def _element(self, value: object, text: str, keep_text: bool, paths: Sequence[tuple]) -> tuple:
-        if len(text) > 2 * MAX_DEPTH and _depth(value) > MAX_DEPTH:
-            raise ValueError("nested too deeply")
-        if "\\u" in text:
-            normal(value).encode()  # Half of a surrogate pair is no character, and raises here.
+        return [normal(state) for state in accumulate(map(self._whole, texts), or_)]
+
+    def _top_level(self, text: str) -> tuple[str, list[tuple]]:
+        text = text.strip(_SPACE)
+        if text.startswith("["):
+            return "array", self._parts(text, _AFTER_ELEMENT)
+        value = self._whole(text)
+        if type(value) is dict:
+            return "object", [(value, text, self._overflows)]
+        return "scalar", []
+
+    def _element(
+        self, value: object, text: str, overflows: bool, keep_text: bool, paths: Sequence[tuple]
+    ) -> tuple:
         fields = [self._text_at(value, text, path) for path in paths]
-        return type(value) is dict, self._text_at(value, text, ()) if keep_text else None, fields
+        own_text = self._text_at(value, text, ()) if keep_text else None
+        return type(value) is dict, own_text, fields, overflows
 
     def _text_at(self, value: object, text: str, path: tuple) -> str | None:
         """A string's content, None for null or nothing, else the JSON text as written."""
         for name in path:
             value = value.get(name) if type(value) is dict else None
         if value is None or isinstance(value, str):
-            return value
+            return value and _storable(value)
         if type(value) is bool:
             return "true" if value else "false"
         for name in path:
             parts = self._parts(text, _AFTER_NAME_OR_VALUE)
-            text = {key: written for (key, _), (_, written) in zip(parts[::2], parts[1::2])}[name]
+            text = {key[0]: member[1] for key, member in zip(parts[::2], parts[1::2])}[name]
         return text
 
-    def _parts(self, container: str, separator: re.Pattern) -> list[tuple[object, str]]:
-        """The values directly inside an array or object, each with its text."""
+    def _parts(self, container: str, separator: re.Pattern) -> list[tuple[object, str, bool]]:
+        """The values directly inside an array or object, their texts, and if they overflow."""
         parts, gap = [], _OPENING.match(container)
         while gap and gap.end() < len(container):
-            value, end = self._json.raw_decode(container, gap.end())
-            parts.append((value, container[gap.end() : end]))
+            value, end = self._value_at(container, gap.end())
+            parts.append((value, container[gap.end() : end], self._overflows))
             gap = separator.match(container, end)
         if not gap:
             raise ValueError("expected a comma or a closing bracket")
         return parts
 
+    def _whole(self, text: str) -> object:
+        text = text.strip(_SPACE)
+        value, end = self._value_at(text, 0)
+        if end < len(text):
+            raise ValueError("text goes on after the value")
+        return value
+
+    def _value_at(self, text: str, start: int) -> tuple[object, int]:
+        self._overflows = False
+        try:
+            return self._json.raw_decode(text, start)
+        except RecursionError:
+            return self._deep_value_at(text, start)
+
+    def _deep_value_at(self, text: str, place: int) -> tuple[object, int]:
+        """Keeps open arrays and objects on a list, each as its closing bracket and its parts."""
+        unclosed: list[tuple[str, list]] = []
+        while True:
+            if opening := _FILLED_OPENING.match(text, place):
+                unclosed.append(("]" if opening[1] == "[" else "}", []))
+                place = opening.end()
+                continue
+            value, end = self._json.raw_decode(text, place)
+            while unclosed:
+                (closer, parts), mark = unclosed[-1], _MARK.match(text, end)
+                parts.append(value)
+                is_name = closer == "}" and len(parts) % 2 == 1
+                allowed = (",", closer) if not is_name else (":",) if type(value) is str else ()
+                if mark[1] not in allowed:
+                    raise ValueError("expected a colon, a comma or a closing bracket")
+                place, end = mark.end(), mark.end(1)
+                if mark[1] != closer:
+                    break
+                unclosed.pop()
+                value = parts if closer == "]" else dict(zip(parts[::2], parts[1::2]))
+            else:
+                return value, end
+
+    def _fraction(self, written: str) -> Number:
+        self._overflows |= not _is_in_range(written)
+        return Number(written)
+
+
+def _members(container: dict | list) -> list[tuple[str, object]]:
+    """The values in the order of normal JSON, each with the text that comes before it."""
+    if type(container) is dict:
+        members = [(f",{quote(name)}:", container[name]) for name in sorted(container)]
+    else:
+        members = [(",", item) for item in container]
+    return [(lead[1:], first) for lead, first in members[:1]] + members[1:]
+
+
+def _is_zero(number: str) -> bool:
+    return not number.lower().partition("e")[0].strip("-0.")
+
+
+def _is_in_range(number: str) -> bool:
+    if "e" not in number.lower() or _is_zero(number):
+        return True
+    try:
+        return abs(Decimal(number).adjusted()) < NUMERIC_RANGE
+    except InvalidOperation:
+        return False
+
 
 def _plain_digits(number: str) -> str:
-    if _VAST_EXPONENT.search(number):
-        return number
+    if _is_zero(number):
+        return "0"
+    if not _is_in_range(number):
+        raise OverflowError(f"the JSON number {number[:40]} cannot be held in plain digits")
     digits = f"{Decimal(number):f}"
-    if "." in digits:
-        digits = digits.rstrip("0").rstrip(".")
-    return "0" if digits == "-0" else digits
+    return digits.rstrip("0").rstrip(".") if "." in digits else digits
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _storable(text: str) -> str:
+    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
 
 
-def _depth(value: object) -> int:
-    if type(value) not in (dict, list):
-        return 0
-    return 1 + max(map(_depth, value.values() if type(value) is dict else value), default=0)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

@@ -19,10 +19,13 @@ def is_table_name(name: Column) -> Column:
     return name.rlike(_TABLE_NAME)
 
 
+def mirror_namespace() -> Column:
+    return F.when(F.col("sandbox"), "mirror_sandbox").otherwise("mirror")
+
+
 def mirror_target() -> Column:
     """The table that a row with `sandbox` and `entity` belongs to, such as ``mirror.account``."""
-    namespace = F.when(F.col("sandbox"), "mirror_sandbox.").otherwise("mirror.")
-    return F.concat(namespace, "entity")
+    return F.concat(mirror_namespace(), F.lit("."), "entity")
 
 
 def folder_name(name: Column) -> Column:

@@ -1,25 +1,24 @@
 """Delivered batches: JSON lines that are in delivery order when their files are read by name.
 
-A batch is an output of its poll's commit. If it has orders too large for one document, their
-parts are in a second output beside it, whose name ends in `PARTS_SUFFIX`.
+Each row is one line, and so is each order with all its items. The batch of a single poll is an
+output of its commit. Those of logged polls are kept per buffer, in one folder for each poll.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.entities import PROVENANCE
-from syncframe.operators.extraction import Extraction
-from syncframe.operators.frames import union_all
-from syncframe.operators.nesting import item_count
+from syncframe.entities import Entity
+from syncframe.operators.nesting import document_of, document_schema
 from syncframe.operators.selection import delivery_order
 from syncframe.sources.store import Change, Layout, Version
 
 BATCH = "batch"
-PARTS_SUFFIX = "-parts"
+# The column that says which logged poll a row is for.
+POLL = "_poll"
 
 RECEIPT_SCHEMA = """
     seq bigint, heroku_id bigint, sync_status string, last_modified_date timestamp,
@@ -27,39 +26,48 @@ RECEIPT_SCHEMA = """
 
 
 def write_documents(
-    change: Change, extracted: Extraction, name: str = BATCH, layout: Layout = None
+    change: Change, rows: DataFrame, name: str = BATCH, layout: Layout = None
 ) -> None:
-    """Attach what was extracted to the commit as JSON documents, null fields included."""
+    """Attach rows to the commit as JSON documents, null fields included."""
+    change.attach(name, *_lines(rows, layout or {}), json_of=document_schema(rows))
 
-    def write(output: str, rows: DataFrame, *ties: str) -> None:
-        ordered = delivery_order(rows.drop(*PROVENANCE), (layout or {}).values(), ties)
-        change.attach(output, ordered, "json", layout)
 
-    write(name, extracted.batch)
-    if extracted.parts is not None:
-        write(name + PARTS_SUFFIX, extracted.parts, "items_before")
+def batches_table(entity: Entity) -> str:
+    return f"{entity.table}_batches"
 
 
-def has_parts(version: Version, name: str = BATCH) -> bool:
-    """Whether the batch had an order that was too large for one document."""
-    return name + PARTS_SUFFIX in version.outputs
+def write_batches(change: Change, entity: Entity, rows: DataFrame, polls: Iterable[int]) -> None:
+    """Store rows as the batches of the `polls` that `POLL` names, all in one pass."""
+    lines = _lines(rows, {"poll": F.col(POLL)})
+    change.add(batches_table(entity), *lines, json_of=document_schema(rows.drop(POLL)))
+    change.list_subfolders(batches_table(entity), [f"poll={seq}" for seq in polls])
 
 
-def read_documents(version: Version, name: str = BATCH) -> DataFrame:
-    """All documents of a batch, whole or part, each with `item_count` and `items_before`."""
-    whole, zero = version.output(name), F.lit(0).cast("bigint")
-    items = item_count() if "items" in whole.columns else zero
-    parts = [version.output(name + PARTS_SUFFIX)] if has_parts(version, name) else []
-    return union_all([whole.withColumns({"item_count": items, "items_before": zero}), *parts])
+def batch_paths(version: Version, entity: Entity) -> dict[int, str]:
+    """The folder of the batch of each logged poll that has been answered, by `seq`."""
+    return {int(path.rpartition("=")[2]): path for path in version.paths(batches_table(entity))}
 
 
-def receipts(spark: SparkSession, batches: Mapping[int, DataFrame]) -> DataFrame:
-    """One row of `RECEIPT_SCHEMA` per delivered row, given `read_documents` by poll `seq`."""
-    nothing = spark.createDataFrame([], RECEIPT_SCHEMA)
-    numbered = [
-        documents.where(F.col("items_before") == 0)
-        .withColumn("seq", F.lit(seq).cast("bigint"))
-        .select(*nothing.columns)
-        for seq, documents in batches.items()
-    ]
-    return union_all(numbered or [nothing])
+def read_batches(version: Version, entity: Entity) -> DataFrame:
+    """The documents that all logged polls were given, each with its `POLL`, in one scan."""
+    seq = F.regexp_extract("_metadata.file_path", r"/poll=(-?\d+)/[^/]*\z", 1)
+    return version.read(batches_table(entity)).withColumn(POLL, seq.cast("long"))
+
+
+def receipts(version: Version, entity: Entity) -> DataFrame:
+    """One row of `RECEIPT_SCHEMA` per row that a logged poll was given."""
+    nothing = version.store.spark.createDataFrame([], RECEIPT_SCHEMA)
+    if not version.has(batches_table(entity)):
+        return nothing
+    documents = read_batches(version, entity)
+    items = F.zeroifnull(F.array_size("items")) if "items" in documents.columns else F.lit(0)
+    numbered = documents.withColumns({"seq": F.col(POLL), "item_count": items.cast("long")})
+    return numbered.select(*nothing.columns)
+
+
+def _lines(rows: DataFrame, layout: Layout) -> tuple[DataFrame, Layout]:
+    """The documents in delivery order with the names of their folders, and a layout by those."""
+    folders = [folder.alias(name) for name, folder in layout.items()]
+    document = document_of(rows.drop(POLL)).alias("document")
+    lines = delivery_order(rows, layout.values()).select(document, *folders)
+    return lines, {name: F.col(name) for name in layout}

@@ -1,6 +1,6 @@
 """Serving the CRM's polls.
 
-A poll writes its batch, then the claims, and commits both under one label. So no row is ever
+A poll writes its batch and its claims, and commits both under one label. So no row is ever
 claimed without being delivered, and repeating a poll returns the batch that it got before.
 """
 
@@ -14,13 +14,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncframe.entities import LINE_ITEMS, ORDERS, ROW_ID, Entity, Poll, buffer_table
-from syncframe.functions.names import folder_name
-from syncframe.jobs.batches import BATCH, read_documents, receipts, write_documents
+from syncframe.entities import (
+    ITEM_LINK,
+    LINE_ITEMS,
+    ORDERS,
+    ROW_ID,
+    Entity,
+    Poll,
+    buffer_entities,
+    buffer_table,
+)
+from syncframe.functions.names import folder_name, quoted
+from syncframe.functions.status import after_claim
+from syncframe.jobs.batches import (
+    BATCH,
+    POLL,
+    batch_paths,
+    batches_table,
+    read_batches,
+    write_batches,
+    write_documents,
+)
 from syncframe.operators import extraction
-from syncframe.operators.extraction import ANY_SHOP
-from syncframe.operators.frames import union_all
-from syncframe.operators.joins import rows_missing
+from syncframe.operators.extraction import ANY_SHOP, ORDER_QUEUE
+from syncframe.operators.frames import save_measured, save_scratch, union_all
+from syncframe.operators.joins import lookup, rows_matching, rows_missing
+from syncframe.operators.nesting import join_children, parent_weights
+from syncframe.operators.selection import PRIORITY_ORDER, of_entity, pending
 from syncframe.operators.transitions import claim
 from syncframe.session import in_parallel
 from syncframe.sources.store import Change, Store, Version
@@ -28,7 +48,8 @@ from syncframe.sources.store import Change, Store, Version
 # The output of a poll's commit that holds the queue columns and keys of the rows it picked.
 PICKS = "picks"
 
-POLLS_PER_FETCH = 1000
+# Logged polls are fetched, answered and committed this many at a time.
+POLLS_PER_COMMIT = 32
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -49,64 +70,158 @@ def answer_poll(
     change: Change, entity: Entity, poll: Poll, match_on: Sequence[str] = ANY_SHOP
 ) -> None:
     """Pick, deliver and claim. `match_on` applies to orders, see `extraction.extract_orders`."""
-    picks = change.attach(PICKS, _pick(change, entity, change.read(entity.table), poll))
-    extracted = _extract(change, entity, picks, match_on if _has_items(entity) else entity.key)
-    write_documents(change, extracted)
-    change.update(entity.table, extracted.state, entity.key)
+    buffer = change.read(entity.table)
+    if has_items(entity):
+        picks, items = extraction.pick_orders(buffer, items_of(change, entity), poll)
+        extracted = extraction.extract_orders(buffer, items, change.attach(PICKS, picks), match_on)
+    else:
+        picks = change.attach(PICKS, extraction.pick_rows(buffer, entity.key, poll))
+        extracted = extraction.extract_rows(buffer, picks, entity.key)
+    deliver = partial(write_documents, change, extracted.batch)
+    store_claims = partial(change.update, entity.table, extracted.state, entity.key)
+    in_parallel(change.store.spark, [deliver, store_claims])
 
 
 def answer_poll_per_shop(change: Change, orders: Entity, poll: Poll, budgets: DataFrame) -> None:
     """Deliver each shop's own picks to a folder of its own. `budgets` has `shop` and `budget`."""
-    buffer, items = change.read(orders.table), _items(change, orders)
+    buffer, items = change.read(orders.table), items_of(change, orders)
     picks = change.attach(PICKS, extraction.pick_orders_per_shop(buffer, items, poll, budgets))
     extracted = extraction.extract_orders(buffer, items, picks, [ROW_ID])
-    write_documents(change, extracted, layout={"shop_folder": folder_name(F.col("shop"))})
+    write_documents(change, extracted.batch, layout={"shop_folder": folder_name(F.col("shop"))})
     change.update(orders.table, extracted.state, orders.key)
 
 
-def answer_together(change: Change, entity: Entity, polls: Mapping[int, Poll]) -> None:
-    """Answer pollers that ask at the same time, so that no row goes to two of them.
+def answer_with_dependencies(change: Change, orders: Entity, poll: Poll) -> dict[Entity, DataFrame]:
+    """Answer an order poll together with the pending customers and products that its orders need.
 
-    In order of their numbers, each picks among the rows that the others have left and gets
-    exactly its picks, as the output ``batch-<number>``. All claims are stored in one update.
+    Each buffer's batch is the output ``batch-<entity>``. Returns what was picked from each.
     """
-    buffer = free = change.read(entity.table)
-    picks = {}
-    for number, poll in sorted(polls.items()):
-        picks[number] = change.attach(f"{PICKS}-{number}", _pick(change, entity, free, poll))
-        free = rows_missing(buffer, union_all(picks.values()), [ROW_ID])
-
-    def deliver(number: int) -> None:
-        extracted = _extract(change, entity, picks[number], [ROW_ID])
-        write_documents(change, extracted, f"{BATCH}-{number}")
+    customers, products, _ = buffer_entities(orders.sandbox)
+    buffer = change.read(orders.table)
+    picks, items = extraction.pick_orders(buffer, items_of(change, orders), poll)
+    picks = {orders: save_scratch(picks)}
+    extracted = {orders: extraction.extract_orders(buffer, items, picks[orders])}
+    delivered = rows_matching(buffer, picks[orders], ANY_SHOP)
+    lines = join_children(delivered.select(*ITEM_LINK).distinct(), items)
+    for entity, needed in {customers: delivered, products: lines.select("item.*")}.items():
+        rows = change.read(entity.table)
+        waiting = pending(rows, poll.as_of, poll.lease_hours).select(*entity.key)
+        picks[entity] = save_scratch(rows_matching(waiting, needed, entity.key))
+        extracted[entity] = extraction.extract_rows(rows, picks[entity], entity.key)
+
+    writes = []
+    for entity, (batch, state) in extracted.items():
+        writes.append(partial(write_documents, change, batch, f"{BATCH}-{entity.name}"))
+        writes.append(partial(change.update, entity.table, state, entity.key))
+    in_parallel(change.store.spark, writes)
+    return picks
+
+
+def answer_in_turn(
+    change: Change,
+    entity: Entity,
+    polls: Mapping[int, Poll],
+    exclusive: bool = False,
+    taken: DataFrame | None = None,
+) -> None:
+    """Answer logged polls in the order of their numbers, each on the claims of those before it.
 
-    if picks:
-        in_parallel(change.store.spark, [partial(deliver, number) for number in picks])
-        change.update(entity.table, claim(buffer, union_all(picks.values()), [ROW_ID]), [ROW_ID])
+    Only a narrow queue passes from poll to poll. Items are counted once, all batches are written
+    in one pass (see `batches.batch_paths`), and so are all claims. A poll that has been answered
+    before is skipped. `exclusive` is for pollers that ask at the same time: each gets exactly the
+    rows with the business keys that it picked, and none picks a key that is `taken` by then.
+    """
+    polls = unanswered(change, entity, polls)
+    if not polls:
+        return
+    buffer, picks = change.read(entity.table), {}
+    queue = buffer.select(*_queue_columns(entity), "last_synced_date")
+    if taken is not None:
+        queue = rows_missing(queue, taken, entity.key)
+    if has_items(entity):
+        queue = parent_weights(queue, items_of(change, entity))
+    for seq, poll in sorted(polls.items()):
+        queue, size = save_measured(queue)
+        picks[seq] = save_scratch(pick_from(queue, entity, poll, size["rows"]))
+        queue = (rows_missing if exclusive else claim)(queue, picks[seq], entity.key)
+
+    picked = numbered(picks)
+    match_on = ANY_SHOP if has_items(entity) and not exclusive else entity.key
+    rows = buffer.join(picked.select(*match_on, POLL).distinct(), list(match_on))
+    # An order shows the claims of earlier polls, any other row that of its own poll too.
+    status = after_claim(F.col("sync_status"))
+    if has_items(entity):
+        first_claims = picked.groupBy(*entity.key).agg(F.min(POLL).alias("_claimed"))
+        rows = lookup(rows, first_claims, entity.key)
+        status = F.when(F.col("_claimed") < F.col(POLL), status).otherwise(F.col("sync_status"))
+    rows = rows.withColumn("sync_status", status).select(*map(quoted, buffer.columns), POLL)
+    ids = picked if "id" in match_on else rows
+    writes = [
+        partial(deliver, change, entity, rows, ids, polls),
+        partial(change.update, entity.table, claim(buffer, picked, entity.key), entity.key),
+    ]
+    in_parallel(change.store.spark, writes)
+
+
+def unanswered(version: Version, entity: Entity, polls: Mapping[int, Poll]) -> dict[int, Poll]:
+    answered = batch_paths(version, entity)
+    return {seq: poll for seq, poll in polls.items() if seq not in answered}
+
+
+def pick_from(queue: DataFrame, entity: Entity, poll: Poll, largest: int) -> DataFrame:
+    """A poll's picks among at most `largest` rows. Orders must have their `weight`."""
+    if has_items(entity):
+        return extraction.pick_weighed_orders(queue, poll, largest)
+    return extraction.pick_rows(queue, entity.key, poll)
+
+
+def numbered(rows_by_poll: Mapping[int, DataFrame]) -> DataFrame:
+    """Stack the rows of several polls, with `POLL` saying whose they are."""
+    polls = rows_by_poll.items()
+    return union_all(rows.withColumn(POLL, F.lit(seq).cast("long")) for seq, rows in polls)
+
+
+def deliver(
+    change: Change, entity: Entity, rows: DataFrame, ids: DataFrame, polls: Mapping[int, Poll]
+) -> None:
+    """Write `numbered` rows as the batches of `polls`. Orders, all among `ids`, get their items."""
+    if has_items(entity):
+        rows = extraction.with_items(rows, items_of(change, entity), ids)
+    write_batches(change, entity, rows, polls)
 
 
-def logged_polls(poll_requests: DataFrame) -> Iterator[tuple[int, Poll]]:
-    """The `seq` and parameters of each poll of a log, in order. They steer the jobs."""
+def logged_polls(poll_requests: DataFrame, by_time: bool = False) -> Iterator[dict[int, Poll]]:
+    """The polls of a log, `POLLS_PER_COMMIT` at a time, in order of `seq` or first `by_time`."""
 
     def moment(micros: int | None) -> datetime | None:
         return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
-    remaining = ordered = poll_requests.orderBy("seq").select(
-        "seq", F.unix_micros("as_of"), "datalength", F.unix_micros("fromtime")
-    )
-    while True:
-        page = remaining.take(POLLS_PER_FETCH)
-        for seq, as_of, length, from_time in page:
-            limit = None if length is None else max(length, 0)
-            yield seq, Poll(moment(as_of), limit, from_time=moment(from_time))
-        if len(page) < POLLS_PER_FETCH:
+    clock = F.unix_micros("as_of").alias("clock")
+    parameters = poll_requests.select("seq", clock, "datalength", F.unix_micros("fromtime"))
+    order = ["clock", "seq"] if by_time else ["seq"]
+    remaining = ordered = parameters.orderBy(*order)
+    while page := remaining.take(POLLS_PER_COMMIT):
+        yield {
+            seq: Poll(moment(as_of), length and max(length, 0), from_time=moment(from_time))
+            for seq, as_of, length, from_time in page
+        }
+        if len(page) < POLLS_PER_COMMIT:
             return
-        remaining = ordered.where(F.col("seq") > page[-1].seq)
+        last = (F.lit(page[-1][name]).cast("long").alias(name) for name in order)
+        remaining = ordered.where(F.struct(*order) > F.struct(*last))
 
 
-def poll_label(entity: Entity, seq: int | str = "") -> str:
-    """The commit label of a logged poll; without `seq`, what all of an entity's start with."""
-    return f"poll-{entity.table}-{seq}"
+def serve_logged_polls(
+    store: Store, entity: Entity, poll_requests: DataFrame, exclusive: bool = False
+) -> None:
+    """Answer the polls that a log holds for one buffer; see `answer_in_turn`."""
+    own, taken = of_entity(poll_requests, entity), None
+    for polls in logged_polls(own):
+        if exclusive and (version := store.latest()).has(batches_table(entity)):
+            pollers = own.select(F.col("seq").alias(POLL))
+            taken = rows_matching(read_batches(version, entity), pollers, [POLL])
+        step = partial(answer_in_turn, entity=entity, polls=polls, exclusive=exclusive, taken=taken)
+        store.commit(step)
 
 
 def label_for(job: str, *parameters: object) -> str:
@@ -114,31 +229,14 @@ def label_for(job: str, *parameters: object) -> str:
     return f"{job}-{hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]}"
 
 
-def delivered_rows(store: Store, entity: Entity) -> DataFrame:
-    """What the logged polls of an entity were given, as `batches.receipts` describes it."""
-    prefix = poll_label(entity)
-    batches = {int(v.label.removeprefix(prefix)): read_documents(v) for v in store.history(prefix)}
-    return receipts(store.spark, batches)
-
-
-def _has_items(entity: Entity) -> bool:
+def has_items(entity: Entity) -> bool:
     return entity.name == ORDERS.name
 
 
-def _items(change: Change, orders: Entity) -> DataFrame:
-    return change.read(buffer_table(LINE_ITEMS, orders.sandbox))
+def items_of(version: Version, orders: Entity) -> DataFrame:
+    """The line items of the environment that `orders` are in."""
+    return version.read(buffer_table(LINE_ITEMS, orders.sandbox))
 
 
-def _pick(change: Change, entity: Entity, candidates: DataFrame, poll: Poll) -> DataFrame:
-    if _has_items(entity):
-        return extraction.pick_orders(candidates, _items(change, entity), poll)
-    return extraction.pick_rows(candidates, entity.key, poll)
-
-
-def _extract(
-    change: Change, entity: Entity, picks: DataFrame, match_on: Sequence[str]
-) -> extraction.Extraction:
-    buffer = change.read(entity.table)
-    if _has_items(entity):
-        return extraction.extract_orders(buffer, _items(change, entity), picks, match_on)
-    return extraction.extract_rows(buffer, picks, match_on)
+def _queue_columns(entity: Entity) -> Sequence[str]:
+    return ORDER_QUEUE if has_items(entity) else (*PRIORITY_ORDER, *entity.key)

@@ -6,14 +6,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from syncframe.entities import ROW_ID, ROW_KEY, Entity, Poll, buffer_entities, buffer_table
 from syncframe.jobs.batches import write_documents
 from syncframe.jobs.extract import PICKS
-from syncframe.jobs.journal import admit
+from syncframe.jobs.journal import admit, unseen
 from syncframe.operators.extraction import extract_rows, pick_rows
-from syncframe.operators.frames import materialize, union_all
-from syncframe.operators.joins import rows_matching, rows_missing
+from syncframe.operators.frames import save_scratch, union_all
+from syncframe.operators.joins import lookup, rows_matching, rows_missing
 from syncframe.operators.requests import check_failure_reports, failure_ids
 from syncframe.operators.selection import of_entity
 from syncframe.operators.transitions import (
@@ -25,7 +26,9 @@ from syncframe.operators.transitions import (
     replay_failures,
 )
 from syncframe.session import in_parallel
-from syncframe.sources.store import Change
+from syncframe.sources.store import Change, Region
+
+_MENTION = ("seq", *ROW_KEY)
 
 
 def failure_journal(sandbox: bool = False) -> str:
@@ -38,6 +41,45 @@ def confirmed_table(sandbox: bool = False) -> str:
     return buffer_table("confirmed", sandbox)
 
 
+def reported_table(sandbox: bool = False) -> str:
+    """Holds, per buffer row, how many `reports` have named it and its `old_status` before them."""
+    return buffer_table("reported", sandbox)
+
+
+def _spent_table(sandbox: bool) -> str:
+    """Holds the mentions of rows in failure reports that a cycle has applied ahead of the rest."""
+    return buffer_table("spent_failures", sandbox)
+
+
+def admit_failure_reports(change: Change, reports: DataFrame, sandbox: bool = False) -> DataFrame:
+    """Journal the reports that are new, and return the `failure_ids` that are still to count."""
+    named = failure_ids(admit(change, failure_journal(sandbox), reports, check_failure_reports))
+    return _unspent(change, named, sandbox)
+
+
+def tally_reports(change: Change, counts: DataFrame, sandbox: bool = False) -> None:
+    """Add `count_reports` to the `reported_table`, with the statuses from before this commit."""
+    before, table = change.store.version(change.number), reported_table(sandbox)
+    statuses = union_all(
+        before.read(entity.table).select(F.lit(entity.name).alias("entity"), ROW_ID, "sync_status")
+        for entity in buffer_entities(sandbox)
+    )
+    tally = (
+        lookup(statuses, counts, ROW_KEY, "inner")
+        .groupBy(*ROW_KEY, "reports")
+        .agg(F.min("sync_status").alias("old_status"))
+    )
+    if change.has(table):
+        known = change.read(table, change.region(table, counts, ROW_KEY))
+        known = known.select(*ROW_KEY, F.struct("reports", "old_status").alias("known"))
+        tally = lookup(tally, known, ROW_KEY).select(
+            *ROW_KEY,
+            (F.col("reports") + F.zeroifnull("known.reports")).alias("reports"),
+            F.nvl2("known", "known.old_status", "old_status").alias("old_status"),
+        )
+    change.put(table, tally, ROW_KEY)
+
+
 def apply_failure_reports(
     change: Change, reports: DataFrame, sandbox: bool = False, as_one_call: bool = False
 ) -> None:
@@ -46,19 +88,31 @@ def apply_failure_reports(
     Each report moves a row one step. With `as_one_call` all of them together do, which keeps an
     outage of the CRM from failing rows for good.
     """
-    named = failure_ids(admit(change, failure_journal(sandbox), reports, check_failure_reports))
-    if as_one_call:
-        _update_buffers(change, escalate, named, sandbox)
-    else:
-        _update_buffers(change, replay_failures, count_reports(named), sandbox)
+    counts = save_scratch(count_reports(admit_failure_reports(change, reports, sandbox)))
+    updates = _buffer_updates(change, escalate if as_one_call else replay_failures, counts, sandbox)
+    in_parallel(change.store.spark, [*updates, partial(tally_reports, change, counts, sandbox)])
+
+
+def note_acks(change: Change, acks: DataFrame, sandbox: bool = False) -> DataFrame:
+    """Update the `confirmed_table`; return its rows for which the acks have told something new."""
+    table, latest = confirmed_table(sandbox), latest_acks(acks)
+    if not change.has(table):
+        change.put(table, latest, ROW_KEY)
+        return change.read(table)
+    known = rows_matching(change.read(table, change.region(table, acks, ROW_KEY)), acks, ROW_KEY)
+    news = save_scratch(latest_acks(union_all([known, latest])).exceptAll(known))
+    change.put(table, news, ROW_KEY)
+    return news
 
 
 def apply_acks(change: Change, acks: DataFrame, sandbox: bool = False) -> None:
-    """Mark acknowledged rows as synced. A late ack never lowers a date that another one set."""
-    table = confirmed_table(sandbox)
-    if change.has(table):
-        acks = union_all([rows_matching(change.read(table), acks, ROW_KEY), acks])
-    _update_buffers(change, acknowledge, change.add(table, latest_acks(acks), ROW_KEY), sandbox)
+    """Mark acknowledged rows as synced.
+
+    An ack counts only if it is later, or for a newer version, than all that its row has had. So
+    a repeated ack does not undo a later failure, and a late one never lowers a date.
+    """
+    news = note_acks(change, acks, sandbox)
+    in_parallel(change.store.spark, _buffer_updates(change, acknowledge, news, sandbox))
 
 
 def run_cycle(
@@ -66,29 +120,44 @@ def run_cycle(
 ) -> None:
     """Deliver a batch of customers or products and take the CRM's answers to it.
 
-    Answers count for delivered rows only, and a failure outweighs an acknowledgement.
+    Answers count for delivered rows only, and a failure outweighs an acknowledgement. They are
+    noted, so that no later cycle or other job applies them to those rows again.
     """
-    buffer = change.read(entity.table)
+    buffer, sandbox = change.read(entity.table), entity.sandbox
     picks = change.attach(PICKS, pick_rows(buffer, entity.key, poll))
-    extracted = extract_rows(buffer, picks, entity.key)
-    write_documents(change, extracted)
-    delivered = materialize(extracted.batch.select(ROW_ID))
-    named = failure_ids(check_failure_reports(of_entity(reports, entity)))
-    failed = materialize(rows_matching(delivered, named, [ROW_ID]))
-    stored = rows_missing(delivered, failed, [ROW_ID])
-    confirmed = rows_matching(latest_acks(of_entity(acks, entity)), stored, [ROW_ID])
-    answered = acknowledge(escalate(extracted.state, failed), confirmed)
-    change.write(entity.table, answered.drop(TOUCHED))
-
-
-def _update_buffers(
+    batch, claimed = extract_rows(buffer, picks, entity.key)
+    delivered = save_scratch(batch.select(ROW_ID))
+
+    def take_failures() -> DataFrame:
+        new = unseen(change, failure_journal(sandbox), of_entity(reports, entity))
+        named = _unspent(change, failure_ids(check_failure_reports(new)), sandbox)
+        mentions = rows_matching(named, delivered, [ROW_ID]).select(*_MENTION)
+        return change.add(_spent_table(sandbox), mentions)
+
+    def take_acks() -> DataFrame:
+        for_delivered = rows_matching(of_entity(acks, entity), delivered, [ROW_ID])
+        return note_acks(change, for_delivered, sandbox)
+
+    steps = [partial(write_documents, change, batch), take_failures, take_acks]
+    _, failed, confirmed = in_parallel(change.store.spark, steps)
+    tally_reports(change, count_reports(failed), sandbox)
+    answered = acknowledge(escalate(claimed, failed), rows_missing(confirmed, failed, [ROW_ID]))
+    change.write(entity.table, answered.drop(TOUCHED), region=Region(entity.key))
+
+
+def _unspent(change: Change, named: DataFrame, sandbox: bool) -> DataFrame:
+    table = _spent_table(sandbox)
+    return rows_missing(named, change.read(table), _MENTION) if change.has(table) else named
+
+
+def _buffer_updates(
     change: Change,
     transition: Callable[[DataFrame, DataFrame], DataFrame],
     named: DataFrame,
     sandbox: bool,
-) -> None:
+) -> list[Callable[[], None]]:
     def update(entity: Entity) -> None:
         state = transition(change.read(entity.table), of_entity(named, entity))
-        change.update(entity.table, state, [ROW_ID])
+        change.update(entity.table, state, entity.key)
 
-    in_parallel(change.store.spark, [partial(update, e) for e in buffer_entities(sandbox)])
+    return [partial(update, entity) for entity in buffer_entities(sandbox)]

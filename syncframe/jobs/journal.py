@@ -29,10 +29,16 @@ def admit(
     Accepted requests are stored as typed records, so no body is parsed twice. Refused ones are
     stored with their reason and their body as sent.
     """
-    if change.has(journal):
-        requests = rows_missing(requests, entries_from(change.read(journal), requests), ["seq"])
-    checked = check(requests).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
-    return change.add(journal, checked, layout={"verdict": verdict()})
+    checked = check(unseen(change, journal, requests))
+    entries = checked.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    return change.add(journal, entries, layout={"verdict": verdict()})
+
+
+def unseen(version: Version, journal: str, requests: DataFrame) -> DataFrame:
+    """The requests whose `seq` the journal does not have."""
+    if not version.has(journal):
+        return requests
+    return rows_missing(requests, entries_from(version.read(journal), requests), ["seq"])
 
 
 def entries_from(journal: DataFrame, requests: DataFrame) -> DataFrame:

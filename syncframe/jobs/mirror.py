@@ -1,24 +1,38 @@
-"""Keeping the mirror tables current from the CRM's upsert and deletion requests."""
+"""Keeping the mirror tables current from the CRM's upsert and deletion requests.
+
+Beside the mirror lies its *history*: every record and deletion, and each row as it was before the
+first of them. Both are in buckets by key, so a batch reads and writes only the buckets that it
+names, even if it is late and some keys have to be replayed from their start.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
 from syncframe.functions.names import folder_name, is_table_name, mirror_target
 from syncframe.jobs.journal import admit, entries_from
-from syncframe.operators.frames import materialize, save_scratch, union_all
-from syncframe.operators.joins import rows_matching, rows_missing
+from syncframe.operators.frames import save_measured, save_scratch, union_all
+from syncframe.operators.joins import lookup, rows_matching, rows_missing
 from syncframe.operators.mirror import MIRROR_COLUMNS, replay_mirror, soft_delete
 from syncframe.operators.requests import check_mirror_requests, deletion_ids, mirror_rows
-from syncframe.sources.store import Change, Layout, Version
+from syncframe.session import in_parallel
+from syncframe.sources.store import Change, Layout, Region, Version
 
 MIRROR_JOURNAL = "mirror_journal"
+HISTORY_TABLE = "mirror_key_history"
 REPAIRED_TABLE = "mirror_repaired_keys"
 MISNAMED_TABLE = "mirror_misnamed"
 NAMESPACES = ("mirror", "mirror_sandbox")
 
+# The mark of a mirror all of whose properties are normal JSON.
+NORMAL = "normal"
+# The values of `kind` in a history.
+ORIGIN, RECORD, DELETION = "origin", "record", "deletion"
+
 
 def mirror_layout() -> Layout:
     """One folder per environment and entity."""
@@ -35,58 +49,93 @@ def admit_mirror_requests(
 def apply_mirror_requests(change: Change, requests: DataFrame) -> None:
     """Apply new requests as if all requests so far had come in `seq` order.
 
-    The first run writes the whole mirror; later ones write only the rows that they name. A key
-    for which a later request has been applied already starts over from the seed snapshot,
-    unless that would undo a repair (see `note_repairs`).
+    The first run rewrites the whole mirror in normal JSON. A key for which a later request has been
+    applied already starts over from its origin, unless that would undo a repair (`note_repairs`).
     """
-    mirror = change.read(MIRROR_TABLE)
-    earlier = change.read(MIRROR_JOURNAL) if change.has(MIRROR_JOURNAL) else None
-    checked = admit_mirror_requests(change, requests)
-    records, deletions = mirror_rows(checked), deletion_ids(checked)
-    if earlier is None:
-        state = replay_mirror(mirror, records, deletions)
-        change.write(MIRROR_TABLE, state, mirror_layout())
-        return
-
-    start = rows_matching(mirror, named_keys(checked), MIRROR_KEY)
-    if (late := overtaken_keys(earlier, checked)) is not None:
+    new = _entries(admit_mirror_requests(change, requests))
+    is_normal = change.has(MIRROR_TABLE, NORMAL)
+    region = change.region(MIRROR_TABLE, new, MIRROR_KEY) if is_normal else Region(MIRROR_KEY)
+    start = mirror = change.read(MIRROR_TABLE, region)
+    entries = new
+    if (past := overtaken_history(change, HISTORY_TABLE, new, region)) is not None:
         if change.has(REPAIRED_TABLE):
-            late = rows_missing(late, change.read(REPAIRED_TABLE), MIRROR_KEY)
-        origin = rows_matching(change.store.read_seed(MIRROR_TABLE), late, MIRROR_KEY)
-        start = union_all([rows_missing(start, late, MIRROR_KEY), origin])
-        records = union_all([records, rows_matching(mirror_rows(earlier), late, MIRROR_KEY)])
-        deletions = union_all([deletions, rows_matching(deletion_ids(earlier), late, MIRROR_KEY)])
-    state = replay_mirror(materialize(start), materialize(records), deletions)
-    change.add(MIRROR_TABLE, state, MIRROR_KEY, mirror_layout())
+            past = rows_missing(past, change.read(REPAIRED_TABLE, region), MIRROR_KEY)
+        origins = of_kind(past, ORIGIN).select(*MIRROR_COLUMNS).dropDuplicates(list(MIRROR_KEY))
+        start = save_scratch(union_all([rows_missing(mirror, past, MIRROR_KEY), origins]))
+        entries = union_all([new, past])
+
+    def store_mirror() -> None:
+        records, deletions = of_kind(entries, RECORD), of_kind(entries, DELETION)
+        state = replay_mirror(start, records, deletions, is_normal=is_normal)
+        change.write(MIRROR_TABLE, state, mirror_layout(), region)
+        change.mark(MIRROR_TABLE, NORMAL)
+
+    in_parallel(change.store.spark, [store_mirror, partial(_extend_history, change, mirror, new)])
 
 
 def apply_deletions(change: Change, requests: DataFrame) -> None:
-    """Apply only the deletions among `requests`, without reading any stored properties."""
-    checked = admit_mirror_requests(change, requests.where(F.col("http_method") == "DELETE"))
-    state = soft_delete(change.read(MIRROR_TABLE), deletion_ids(checked))
-    change.update(MIRROR_TABLE, state, MIRROR_KEY, mirror_layout())
+    """Apply only the deletions among `requests`, leaving all properties exactly as they are stored.
+
+    Once the store has taken in upserts, the deletions take their places among those.
+    """
+    requests = requests.where(F.col("http_method") == "DELETE")
+    if change.has(MIRROR_TABLE, NORMAL):
+        apply_mirror_requests(change, requests)
+        return
+    deletions = deletion_ids(admit_mirror_requests(change, requests))
+    region = change.region(MIRROR_TABLE, deletions, MIRROR_KEY)
+    mirror = _with_last_seq(change.read(MIRROR_TABLE, region))
+    listed = deletions.groupBy(*MIRROR_KEY).agg(F.max("seq").alias("seq"))
+    state = lookup(soft_delete(mirror, listed), listed, MIRROR_KEY).select(
+        *MIRROR_COLUMNS, F.greatest("last_seq", "seq").alias("last_seq")
+    )
+    steps = [
+        partial(change.write, MIRROR_TABLE, state, mirror_layout(), region),
+        partial(_extend_history, change, mirror, listed.withColumn("kind", F.lit(DELETION))),
+    ]
+    in_parallel(change.store.spark, steps)
 
 
 def note_repairs(change: Change, rows: DataFrame) -> None:
     """Record that something other than a request has changed these rows.
 
-    The journal can no longer reproduce them, so late requests apply to them as they are.
+    The history can no longer reproduce them, so late requests apply to them as they are.
     """
-    change.add(REPAIRED_TABLE, rows.select(*MIRROR_KEY), MIRROR_KEY)
+    change.put(REPAIRED_TABLE, rows.select(*MIRROR_KEY), MIRROR_KEY)
 
 
-def named_keys(checked: DataFrame) -> DataFrame:
-    """The key of every record and listed id of the well-formed requests."""
-    return union_all([mirror_rows(checked), deletion_ids(checked)]).select(*MIRROR_KEY)
+def of_kind(history: DataFrame, kind: str) -> DataFrame:
+    return history.where(F.col("kind") == kind).drop("kind")
 
 
-def overtaken_keys(earlier: DataFrame, checked: DataFrame) -> DataFrame | None:
-    """The keys for which `checked` requests may belong before `earlier` ones; None if none do."""
-    later = entries_from(earlier, checked)
-    if later.isEmpty():
+def overtaken_history(
+    version: Version, table: str, new: DataFrame, region: Region
+) -> DataFrame | None:
+    """The whole history of the keys for which `new` entries may come too late; None if none do."""
+    if not version.has(table):
         return None
-    new_keys = named_keys(checked).distinct()
-    return save_scratch(rows_matching(new_keys, named_keys(later), MIRROR_KEY))
+    history = version.read(table, region)
+    later = entries_from(history, new).select(*MIRROR_KEY)
+    late, figures = save_measured(rows_matching(later, new, MIRROR_KEY).distinct())
+    return save_scratch(rows_matching(history, late, MIRROR_KEY)) if figures["rows"] else None
+
+
+def _entries(checked: DataFrame) -> DataFrame:
+    kinds = {RECORD: mirror_rows(checked), DELETION: deletion_ids(checked)}
+    entries = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    return entries.select("kind", "seq", *MIRROR_COLUMNS)
+
+
+def _extend_history(change: Change, mirror: DataFrame, entries: DataFrame) -> None:
+    unchanged = _with_last_seq(mirror).where(F.isnull("last_seq")).select(*MIRROR_COLUMNS)
+    origins = rows_matching(unchanged, entries, MIRROR_KEY).withColumn("kind", F.lit(ORIGIN))
+    change.add(HISTORY_TABLE, union_all([entries, origins]), key=MIRROR_KEY)
+
+
+def _with_last_seq(mirror: DataFrame) -> DataFrame:
+    if "last_seq" in mirror.columns:
+        return mirror
+    return mirror.withColumn("last_seq", F.lit(None).cast("long"))
 
 
 def publish_tables(change: Change, mirror: DataFrame) -> None:

@@ -1,32 +1,32 @@
 """Rebuilding the whole service from a snapshot and all its logs.
 
 The result is that of handling every request in time order; at one instant webhooks come first,
-then failure reports, acks and polls. Only a poll looks at other rows than those it names, so
-everything between two polls of a buffer is applied in bulk. The three buffers and the mirror
-do not depend on each other and are rebuilt side by side.
+then failure reports, acks and polls (see `jobs.interleaving`). The three buffers and the mirror do
+not depend on each other and are rebuilt side by side.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from syncframe.entities import ROW_ID, Entity, Poll, buffer_entities, buffer_table
-from syncframe.functions.times import instant
-from syncframe.jobs.extract import answer_poll, logged_polls, poll_label
-from syncframe.jobs.feedback import confirmed_table, failure_journal
-from syncframe.jobs.journal import admit
+from syncframe.entities import ROW_ID, Entity, buffer_entities, buffer_table
+from syncframe.jobs.extract import logged_polls
+from syncframe.jobs.feedback import admit_failure_reports, failure_journal, note_acks, tally_reports
+from syncframe.jobs.interleaving import Period, answer_between, with_periods
 from syncframe.jobs.mirror import apply_mirror_requests
-from syncframe.jobs.webhooks import admit_webhooks, upsert_records, webhook_journal
-from syncframe.operators.requests import check_failure_reports, failure_ids, populate_records
+from syncframe.jobs.webhooks import admit_webhooks, webhook_journal
+from syncframe.operators.frames import save_scratch
+from syncframe.operators.requests import failure_ids, populate_records
+from syncframe.operators.scan import highest, scan
 from syncframe.operators.selection import of_entity
-from syncframe.operators.transitions import latest_acks, settle_in_time_order
-from syncframe.session import in_parallel
-from syncframe.sources.store import Change, Store
+from syncframe.operators.transitions import count_reports, latest_acks, settle_in_time_order
+from syncframe.operators.upserts import upsert_replace
+from syncframe.session import in_parallel, temporary_scratch
+from syncframe.sources.store import Change, Store, Version
 
 
 class Logs(NamedTuple):
@@ -39,17 +39,6 @@ class Logs(NamedTuple):
     poll_requests: DataFrame
 
 
-class _Period(NamedTuple):
-    """The time after `start` up to and including `end`. None leaves a side open."""
-
-    start: datetime | None
-    end: datetime | None
-
-    def holds(self, column: str) -> Column:
-        after_start = F.col(column) > instant(self.start) if self.start else F.lit(True)
-        return after_start & (F.col(column) <= instant(self.end)) if self.end else after_start
-
-
 def recover(store: Store, logs: Logs, sandbox: bool = False) -> None:
     """Replay `logs` into a store that has only its seed. A stopped recovery can be run again."""
 
@@ -61,47 +50,49 @@ def recover(store: Store, logs: Logs, sandbox: bool = False) -> None:
         step = partial(_take_in, logs=logs, sandbox=sandbox)
         store.commit(step, f"recover-{buffer_table('logs', sandbox)}")
         replays = [partial(_replay, store, entity, logs) for entity in buffer_entities(sandbox)]
-        in_parallel(store.spark, replays)
+        with temporary_scratch(store.spark):
+            in_parallel(store.spark, replays)
 
     in_parallel(store.spark, [recover_mirror, recover_buffers])
 
 
 def _take_in(change: Change, logs: Logs, sandbox: bool) -> None:
     """Parse the buffer logs once, and leave the bookkeeping that later jobs continue from."""
-    reports = logs.failure_reports
+
+    def take_in_reports() -> None:
+        named = admit_failure_reports(change, logs.failure_reports, sandbox)
+        tally_reports(change, count_reports(named), sandbox)
+
     tasks = [
         lambda: admit_webhooks(change, logs.webhook_requests, buffer_entities(sandbox)),
-        lambda: admit(change, failure_journal(sandbox), reports, check_failure_reports),
-        lambda: change.write(confirmed_table(sandbox), latest_acks(logs.delivery_acks)),
+        take_in_reports,
+        lambda: note_acks(change, logs.delivery_acks, sandbox),
     ]
     in_parallel(change.store.spark, tasks)
 
 
 def _replay(store: Store, entity: Entity, logs: Logs) -> None:
-    advance = partial(_advance, entity=entity, acks=of_entity(logs.delivery_acks, entity))
-    reached = None
-    for seq, poll in logged_polls(of_entity(logs.poll_requests, entity)):
-        period = _Period(reached, max(poll.as_of, reached or poll.as_of))
-        store.commit(partial(advance, period=period, poll=poll), poll_label(entity, seq))
-        reached = period.end
-    store.commit(partial(advance, period=_Period(reached, None)), f"recover-{entity.table}")
-
-
-def _advance(
-    change: Change, entity: Entity, acks: DataFrame, period: _Period, poll: Poll | None = None
-) -> None:
-    """Apply one period's webhooks, failure reports and acks, then the poll that ends it."""
-    received = period.holds("received_at")
-    webhooks = of_entity(change.read(webhook_journal(entity.sandbox)), entity).where(received)
-    reports = of_entity(change.read(failure_journal(entity.sandbox)), entity).where(received)
-    confirmed = latest_acks(acks.where(_Period(None, period.end).holds("acked_at")))
-    upsert_records(change, entity, populate_records(webhooks, entity))
-    state = settle_in_time_order(
-        change.read(entity.table),
-        webhooks,
-        failure_ids(reports),
-        confirmed.where(period.holds("acked_at")),
-    )
-    change.update(entity.table, state, [ROW_ID])
-    if poll is not None:
-        answer_poll(change, entity, poll)
+    """One commit per page of polls. The last one also takes all that came after them."""
+    advance = _advancing(store.latest(), entity, of_entity(logs.delivery_acks, entity))
+    for polls, whole in with_periods(logged_polls(of_entity(logs.poll_requests, entity))):
+        step = partial(answer_between, entity=entity, polls=polls, advance=advance, whole=whole)
+        store.commit(step, f"recover-{entity.table}-{min(polls, default='')}")
+
+
+def _advancing(
+    version: Version, entity: Entity, acks: DataFrame
+) -> Callable[[DataFrame, Period], DataFrame]:
+    """A function that applies one period's webhooks, failure reports and acks to the buffer."""
+    webhooks = of_entity(version.read(webhook_journal(entity.sandbox)), entity)
+    reports = of_entity(version.read(failure_journal(entity.sandbox)), entity)
+    # With the newest version so far on each ack, a period needs no acks but its own.
+    running = scan(acks, [ROW_ID], ["acked_at"], newest=highest("delivered_modified_date"))
+    acks = save_scratch(running.withColumn("delivered_modified_date", running["newest"]))
+
+    def advance(buffer: DataFrame, period: Period) -> DataFrame:
+        received, reported = (log.where(period.holds("received_at")) for log in (webhooks, reports))
+        edited = upsert_replace(buffer, populate_records(received, entity), entity.key)
+        confirmed = latest_acks(acks.where(period.holds("acked_at")))
+        return settle_in_time_order(edited, received, failure_ids(reported), confirmed)
+
+    return advance

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from syncframe.entities import Entity, buffer_table
 from syncframe.jobs.journal import admit
 from syncframe.operators.requests import check_webhooks, populate_records
+from syncframe.operators.transitions import TOUCHED
 from syncframe.operators.upserts import upsert_replace
 from syncframe.session import in_parallel
 from syncframe.sources.store import Change
@@ -29,8 +30,9 @@ def admit_webhooks(change: Change, requests: DataFrame, entities: Sequence[Entit
 
 def upsert_records(change: Change, entity: Entity, records: DataFrame) -> None:
     """Store an entity's buffer with records from `requests.populate_records` applied."""
-    state = upsert_replace(change.read(entity.table), records, entity.key)
-    change.update(entity.table, state, entity.key)
+    region = change.region(entity.table, records.select("record.*"), entity.key)
+    state = upsert_replace(change.read(entity.table, region), records, entity.key)
+    change.write(entity.table, state.drop(TOUCHED), region=region)
 
 
 def apply_webhooks(change: Change, requests: DataFrame, entities: Sequence[Entity]) -> None:

@@ -16,13 +16,7 @@ from syncframe.entities import ITEM_LINK, ORDERS, Poll
 from syncframe.functions.status import after_claim
 from syncframe.operators.frames import save_scratch
 from syncframe.operators.joins import lookup, rows_matching
-from syncframe.operators.nesting import (
-    children_of,
-    may_need_splitting,
-    nest_children,
-    nest_or_split,
-    parent_weights,
-)
+from syncframe.operators.nesting import children_of, nest_children, parent_weights
 from syncframe.operators.selection import (
     PRIORITY_ORDER,
     TOP_K_LIMIT,
@@ -37,20 +31,17 @@ from syncframe.operators.transitions import claim
 # it also gets other shops' orders with a picked id; those are not claimed.
 ANY_SHOP = ("id",)
 SAME_SHOP = tuple(ITEM_LINK)
+_ANY_SHOP_LINK = {name: ITEM_LINK[name] for name in ANY_SHOP}
 
 # Webhooks can repeat a row id, so the keys break any tie that is left.
 ORDER_QUEUE = (*PRIORITY_ORDER, *ORDERS.key, "id")
 
 
 class Extraction(NamedTuple):
-    """The rows to deliver, and the buffer with their claims.
-
-    Orders too large for one document are not in `batch` but in `parts`; see `nest_or_split`.
-    """
+    """The rows to deliver, and the buffer with their claims."""
 
     batch: DataFrame
     state: DataFrame
-    parts: DataFrame | None = None
 
 
 def pick_rows(buffer: DataFrame, key: Sequence[str], poll: Poll) -> DataFrame:
@@ -64,17 +55,28 @@ def order_queue(orders: DataFrame, items: DataFrame, poll: Poll) -> DataFrame:
     return parent_weights(due(orders, poll).select(*ORDER_QUEUE), items)
 
 
-def pick_orders(orders: DataFrame, items: DataFrame, poll: Poll) -> DataFrame:
-    """The queue columns and keys of the first whole orders that fit the poll's budget."""
+def pick_weighed_orders(weighed: DataFrame, poll: Poll, largest: int | None = None) -> DataFrame:
+    """Like `pick_orders`, for orders that have their `weight`; `largest` bounds their number."""
+    queue = due(weighed, poll).select(*ORDER_QUEUE, "weight")
+    if _is_small(poll):
+        queue, largest = take_first(queue, poll.limit, ORDER_QUEUE), poll.limit
+    return take_within_budget(queue, poll.limit, ORDER_QUEUE, largest)
+
+
+def pick_orders(orders: DataFrame, items: DataFrame, poll: Poll) -> tuple[DataFrame, DataFrame]:
+    """The queue columns and keys of the first whole orders that fit the poll's budget.
+
+    Also returns items among which are those of all orders with a picked id. For a small budget
+    they are few and have been set aside, so that the table of items is read only once.
+    """
     queue = due(orders, poll).select(*ORDER_QUEUE)
     if poll.limit is None:
-        return queue
-    if poll.limit > TOP_K_LIMIT:
-        return take_within_budget(parent_weights(queue, items), poll.limit, ORDER_QUEUE)
-    # Every order weighs at least 1, so only this many can fit and need their items counted.
-    first = take_first(queue, poll.limit, ORDER_QUEUE)
-    weighed = parent_weights(first, children_of(first, items))
-    return take_within_budget(weighed, poll.limit, ORDER_QUEUE, largest=poll.limit)
+        return queue, items
+    largest = poll.limit if _is_small(poll) else None
+    if largest is not None:
+        queue = save_scratch(take_first(queue, largest, ORDER_QUEUE))
+        items = save_scratch(children_of(queue, items, _ANY_SHOP_LINK))
+    return take_within_budget(parent_weights(queue, items), poll.limit, ORDER_QUEUE, largest), items
 
 
 def pick_orders_per_shop(
@@ -108,9 +110,14 @@ def extract_orders(
     delivered = rows_matching(orders, picks, match_on)
     # Stored ids have a known size, so a small poll filters the items without shuffling them.
     ids = picks if "id" in match_on else save_scratch(delivered.select("id"))
-    wanted = children_of(ids, items, {"id": ITEM_LINK["id"]})
-    state = claim(orders, picks, ORDERS.key)
-    if not may_need_splitting(items):
-        return Extraction(nest_children(delivered, wanted), state)
-    batch, parts = nest_or_split(delivered, wanted)
-    return Extraction(batch, state, parts)
+    return Extraction(with_items(delivered, items, ids), claim(orders, picks, ORDERS.key))
+
+
+def with_items(orders: DataFrame, items: DataFrame, ids: DataFrame) -> DataFrame:
+    """Nest items in orders whose `id` is among `ids`. No other items are shuffled."""
+    return nest_children(orders, children_of(ids, items, _ANY_SHOP_LINK))
+
+
+def _is_small(poll: Poll) -> bool:
+    """Every order weighs at least 1, so a budget is also a limit on the orders worth weighing."""
+    return poll.limit is not None and poll.limit <= TOP_K_LIMIT

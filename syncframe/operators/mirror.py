@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY
-from syncframe.functions.objects import merge_properties
+from syncframe.functions.objects import merge_properties, normal_json
 from syncframe.functions.times import floor_div
 from syncframe.operators.frames import union_all
-from syncframe.operators.joins import by_crowding, flag_matching
+from syncframe.operators.joins import by_crowding, flag_matching, rows_matching, rows_missing
 from syncframe.operators.scan import highest, lowest, position, scan
 from syncframe.operators.transitions import TOUCHED
 
@@ -133,13 +133,30 @@ def gather_versions(
 
 
 def replay_mirror(
-    mirror: DataFrame, records: DataFrame, deletions: DataFrame, key: Sequence[str] = MIRROR_KEY
+    mirror: DataFrame,
+    records: DataFrame,
+    deletions: DataFrame,
+    key: Sequence[str] = MIRROR_KEY,
+    is_normal: bool = False,
 ) -> DataFrame:
     """The mirror after applying change records and deletions in `seq` order.
 
     A deletion flags a row unless a later record is accepted for it. `last_seq` is the last
-    request that had an effect on the row.
+    request that had an effect on the row. Rows that no request names are not replayed; their
+    properties are rewritten in normal JSON, unless the mirror `is_normal` already.
     """
+    named = union_all([records, deletions])
+    untouched = rows_missing(mirror, named, key)
+    if not is_normal:
+        untouched = untouched.withColumn("properties", normal_json("properties"))
+    replayed = replay_versions(rows_matching(mirror, named, key), records, deletions, key)
+    return union_all([replayed, untouched]).select(*replayed.columns)
+
+
+def replay_versions(
+    mirror: DataFrame, records: DataFrame, deletions: DataFrame, key: Sequence[str] = MIRROR_KEY
+) -> DataFrame:
+    """`replay_mirror` for rows that requests name: all their versions go through one shuffle."""
     by = [KEY_HASH, *key]
     deleted = with_arrival(deletions, key).groupBy(*by).agg(F.max("seq").alias("deleted_seq"))
 

@@ -5,24 +5,26 @@ A `link` maps each parent column to the child column that must equal it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from syncframe.entities import ITEM_LINK, PROVENANCE
-from syncframe.functions.documents import collect_in_order, to_document
+from syncframe.functions.documents import join_in_order, to_document
 from syncframe.functions.names import quoted
 from syncframe.functions.times import floor_div
-from syncframe.operators.frames import save_scratch
-from syncframe.operators.joins import crowded_keys, lookup, rows_matching, rows_missing
-from syncframe.operators.scan import position, scan
+from syncframe.operators.joins import lookup, rows_matching
 from syncframe.operators.selection import with_delivery_pos
 
 Link = Mapping[str, str]
 
-# The most items in one delivered document; some 20 MB of JSON.
-MAX_ITEMS = 100_000
+# The column in which `nest_children` puts the `count` and the `json` of a parent's children.
+NESTED = "_nested"
+# Children are rendered in blocks whose ids differ in this many of their lowest bits only.
+BLOCK_BITS = 14
 
 
 def children_of(parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK) -> DataFrame:
@@ -59,61 +61,41 @@ def join_children(parents: DataFrame, children: DataFrame, link: Link = ITEM_LIN
 def nest_children(
     parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK, order_by: str = "id"
 ) -> DataFrame:
-    """Add `items`, the array of a parent's whole children; null, not empty, if there are none.
+    """Add `NESTED`: a parent's whole children as a JSON array; null if there are none.
 
-    A parent's children become one value. Use `nest_or_split` unless that is what is asked for.
+    Blocks of neighbouring children are sorted and rendered apart, so many tasks share the work on
+    a large parent. Its last task only puts the finished blocks end to end.
     """
-    child = F.struct(*map(quoted, children.columns))
-    items = collect_in_order(child, F.col(order_by))
-    return summarize_children(parents, children, link, items=items)
-
-
-def may_need_splitting(children: DataFrame, link: Link = ITEM_LINK) -> bool:
-    """Whether any parent has anywhere near `MAX_ITEMS` children; cheaper than counting them all.
-
-    One with more would show about 200 times in the sample, and under 100 once in 10**14 runs.
-    """
-    fraction = min(1.0, 200 / MAX_ITEMS)
-    seen = children.sample(fraction, seed=0).groupBy(*link.values()).count()
-    return not seen.where(F.col("count") > MAX_ITEMS * fraction / 2).isEmpty()
+    rank = F.col(order_by)
+    blocks = children.groupBy(*link.values(), F.shiftright(rank, BLOCK_BITS).alias("_block")).agg(
+        F.count(F.lit(1)).alias("_count"), join_in_order(document_of(children), rank).alias("_text")
+    )
+    array = F.concat(F.lit("["), join_in_order(F.col("_text"), F.col("_block")), F.lit("]"))
+    nested = F.struct(F.sum("_count").alias("count"), array.alias("json"))
+    described = {"child": document_schema(children).json()}
+    summarized = summarize_children(parents, blocks, link, **{NESTED: nested})
+    return summarized.withMetadata(NESTED, described)
 
 
-def nest_or_split(
-    parents: DataFrame, children: DataFrame, link: Link = ITEM_LINK, order_by: str = "id"
-) -> tuple[DataFrame, DataFrame | None]:
-    """Nest children like `nest_children`, but never more than `MAX_ITEMS` in one row.
+def document_of(rows: DataFrame) -> Column:
+    """The JSON document of each row: all its columns but the service's own bookkeeping.
 
-    Returns the parents that fit, and the *parts* of those that do not (None if all fit). A part
-    is the parent with a run of its `items`, the number of `items_before` that run, and the
-    `item_count` of all its parts together.
+    Children from `nest_children` come last, as ``items``.
     """
-    on, key = list(link.values()), list(link)
-    crowded, largest = crowded_keys(children, on, MAX_ITEMS)
-    if not largest:
-        return nest_children(parents, children, link, order_by), None
-
-    sizes = crowded.select(*_parent_key(link), F.col("count").alias("item_count"))
-    fitting = rows_missing(parents, sizes, key), rows_missing(children, crowded, on)
-    excess = _keyed(rows_matching(children, crowded, on), link)
-    excess, number = excess.withColumn("rank", F.col("item")[order_by]), F.col("number")
-    runs = (
-        scan(excess, key, ["rank"], largest, number=position())
-        .groupBy(*key, (floor_div(number - 1, MAX_ITEMS) * MAX_ITEMS).alias("items_before"))
-        .agg(collect_in_order(F.col("item"), number).alias("items"))
-    )
-    parts = save_scratch(lookup(parents, sizes, key, "inner")).join(runs, key)
-    columns = [*map(quoted, parents.columns), "item_count", "items_before", "items"]
-    return nest_children(*fitting, link, order_by), parts.select(*columns)
-
+    document = to_document(F.struct(*map(quoted, rows.drop(*PROVENANCE, NESTED).columns)))
+    if NESTED not in rows.columns:
+        return document
+    items = F.coalesce(F.col(NESTED)["json"], F.lit("null"))
+    return F.concat(F.regexp_replace(document, r"\}\z", ',"items":'), items, F.lit("}"))
 
-def item_count() -> Column:
-    """How many `items` a row from `nest_children` has."""
-    return F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("item_count")
 
-
-def document_of(rows: DataFrame) -> Column:
-    """The JSON document of each row: all its columns but the service's own bookkeeping."""
-    return to_document(F.struct(*(quoted(name) for name in rows.columns if name not in PROVENANCE)))
+def document_schema(rows: DataFrame) -> StructType:
+    """The schema with which the texts of `document_of` are read back."""
+    schema = StructType(list(rows.drop(*PROVENANCE, NESTED).schema))
+    if NESTED not in rows.columns:
+        return schema
+    child = StructType.fromJson(json.loads(rows.schema[NESTED].metadata["child"]))
+    return schema.add("items", ArrayType(child))
 
 
 def json_batches(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
@@ -124,7 +106,7 @@ def json_batches(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFram
     if size < 1:
         raise ValueError(f"a batch must hold at least one row, got {size!r}")
     place = F.col("delivery_pos")
-    documents = F.array_join(collect_in_order(document_of(rows), place), ",")
+    documents = join_in_order(document_of(rows), place)
     return (
         with_delivery_pos(rows, by)
         .groupBy(*by, (floor_div(place - 1, size) + 1).alias("batch_no"))

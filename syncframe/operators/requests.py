@@ -44,13 +44,13 @@ def check_mirror_requests(requests: DataFrame, with_properties: bool = False) ->
     is_post, is_delete = F.col("http_method") == "POST", F.col("http_method") == "DELETE"
     names = list(ENVELOPE_FIELDS)
     split = computed_once(requests, split_json("body", names, with_properties or is_delete))
-    records = F.col("records")
+    records, overflows = F.col("records"), F.array_contains("elements.overflows", True)
     faults = {
         "bad_route": ~(is_post | is_delete),
         "bad_shape": (F.col("shape") != "array") | (is_post & _has_non_object()),
         "missing_id": is_post & _lacks_field(names.index("Id")),
-        "bad_value": _has_unfit_value(records, names, names[1:]),
-        "repeated_key": _has_repeat(records["Id"]),
+        "bad_value": is_post & (_has_unfit_value(records, names, names[1:]) | overflows),
+        "repeated_key": is_post & _has_repeat(records["Id"]),
     }
     typed = _typed(names, ENVELOPE_FIELDS, keep=["text"])
     return _with_verdict(split, {"records": typed}, faults)
@@ -132,6 +132,16 @@ def populate_records(checked: DataFrame, entity: Entity) -> DataFrame:
     return explode_records(checked, _records_column(entity), "received_at")
 
 
+def webhook_keys(entity: Entity) -> Column:
+    """The business key of each record of a checked webhook as one text; null if it holds a null."""
+
+    def key_text(record: Column) -> Column:
+        shop, value = (record[name].cast("string") for name in entity.key)
+        return F.concat(F.length(shop).cast("string"), F.lit(":"), shop, value)
+
+    return F.transform(_records_column(entity), key_text)
+
+
 def webhook_edits(checked: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The row id, business key and date of every record of the well-formed webhooks."""
 
@@ -174,10 +184,6 @@ def _column_readers(schema: StructType) -> Readers:
 
 
 def _webhook_faults(entity: Entity, names: list[str], columns: Readers) -> dict[str, Column]:
-    def key_text(record: Column) -> Column:
-        shop, value = (record[name].cast("string") for name in entity.key)
-        return F.concat(F.length(shop).cast("string"), F.lit(":"), shop, value)
-
     records = F.col(_records_column(entity))
     shape = "object" if entity.sent_singly else "array"
     fallible = [name for name, read in columns.items() if read is not as_text]
@@ -185,7 +191,7 @@ def _webhook_faults(entity: Entity, names: list[str], columns: Readers) -> dict[
         "bad_shape": (F.col("shape") != shape) | _has_non_object(),
         "missing_id": _lacks_field(names.index(ROW_ID)),
         "bad_value": _has_unfit_value(records, names, fallible),
-        "repeated_key": _has_repeat(F.transform(records, key_text)),
+        "repeated_key": _has_repeat(webhook_keys(entity)),
     }
 
 

@@ -20,6 +20,8 @@ DELIVERY_ORDER = ("last_modified_date", ROW_ID)
 
 # Spark's top-k ends in a single task, so it serves only limits up to this one.
 TOP_K_LIMIT = 20_000
+# That task merges the first rows of at most this many partitions, however large the cluster is.
+TOP_K_FAN_IN = 64
 
 
 def of_entity(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -51,11 +53,9 @@ def priority_order(rows: DataFrame, order: Sequence[str] = PRIORITY_ORDER) -> Da
     return rows.orderBy(*map(F.asc_nulls_last, order))
 
 
-def delivery_order(
-    rows: DataFrame, by: Iterable[Column] = (), ties: Sequence[str] = ()
-) -> DataFrame:
+def delivery_order(rows: DataFrame, by: Iterable[Column] = ()) -> DataFrame:
     """Rows sorted the way the CRM gets them, oldest edit first, within the groups of `by`."""
-    return rows.orderBy(*by, *map(F.asc_nulls_last, DELIVERY_ORDER), *ties)
+    return rows.orderBy(*by, *map(F.asc_nulls_last, DELIVERY_ORDER))
 
 
 def with_delivery_pos(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,9 +71,11 @@ def take_first(
     if limit is None:
         return rows
     if limit <= TOP_K_LIMIT:
-        # The last task gets `limit` rows from every partition, so there must not be many.
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return priority_order(rows.coalesce(cores), order).limit(limit)
+        shortlist = rows.coalesce(cores)
+        if cores > TOP_K_FAN_IN:
+            shortlist = _first_of_each_partition(shortlist, limit, order).repartition(TOP_K_FAN_IN)
+        return priority_order(shortlist, order).limit(limit)
     placed = scan(rows, (), order, queue_pos=position())
     return placed.where(F.col("queue_pos") <= limit).drop("queue_pos")
 
@@ -104,3 +106,10 @@ def take_within_budget(
         return rows
     queue = running_weight(rows, (), order, largest)
     return queue.where(F.col("running_weight") <= budget).drop("queue_pos", "running_weight")
+
+
+def _first_of_each_partition(rows: DataFrame, limit: int, order: Sequence[str]) -> DataFrame:
+    # The lower 33 bits of this id number the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, order))
+    return ordered.withColumn("_place", place).where(F.col("_place") < limit).drop("_place")

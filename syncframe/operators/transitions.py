@@ -1,7 +1,7 @@
 """Status changes of buffer rows: claims, failures and acknowledgements.
 
 Each operator returns the whole next table with one more column, `TOUCHED`, which is true for
-the rows that the input named. A job can thus store either the table or only those rows.
+the rows that the input named. A job can thus spare the parts of a table that have none.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from syncframe.operators.joins import flag_matching, lookup
 from syncframe.operators.scan import position, scan
 
 TOUCHED = "_touched"
+WRITTEN = "_written"
 
 
 def claim(buffer: DataFrame, picks: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -88,20 +89,10 @@ def settle_in_time_order(
     answers count. Of those, the last ack resets the status, and two failures after it are as
     final as any number; nothing else about a row's history is needed.
     """
-    newest_first = Window.partitionBy(ROW_ID).orderBy(F.desc("received_at"))
-    last_failures = (
-        named.select(ROW_ID, "seq", "received_at")
-        .distinct()
-        .withColumn("place", F.row_number().over(newest_first))
-        .where(F.col("place") <= 2)  # Spark applies this limit before the shuffle as well.
-        .groupBy(ROW_ID)
-        .agg(F.collect_list("received_at").alias("failed_at"))
-    )
-    answers = last_failures.join(latest, ROW_ID, "full").select(
+    answers = _last_failures(named).join(latest, ROW_ID, "full").select(
         ROW_ID, F.struct("failed_at", "acked_at", "delivered_modified_date").alias("_answers")
     )
-    rewrites = webhooks.select("seq", "received_at").toDF("last_seq", "_written")
-    answer, written = F.col("_answers"), F.col("_written")
+    answer, written = F.col("_answers"), F.col(WRITTEN)
 
     def still_counts(failed_at: Column) -> Column:
         return ~((failed_at < written) | (failed_at <= answer["acked_at"])).eqNullSafe(True)
@@ -116,8 +107,38 @@ def settle_in_time_order(
         TOUCHED: answer.isNotNull(),
     }
     answered = lookup(buffer.drop(TOUCHED), save_scratch(answers), [ROW_ID])
-    timed = lookup(answered, rewrites, ["last_seq"])
-    return timed.withColumns(changes).drop("_answers", "_written")
+    return with_write_time(answered, webhooks).withColumns(changes).drop("_answers", WRITTEN)
+
+
+def escalate_after_edits(
+    edited: DataFrame, webhooks: DataFrame, new: DataFrame, ever: DataFrame
+) -> DataFrame:
+    """Apply the failures that came no earlier than the last of the `webhooks` to write each row.
+
+    A `TOUCHED` row has just been written afresh, so it takes all failures `ever` reported for it.
+    Any other row has had its earlier ones, and takes only the `new`.
+    """
+
+    def times(named: DataFrame, name: str) -> DataFrame:
+        return _last_failures(named).withColumnRenamed("failed_at", name)
+
+    timed = lookup(lookup(edited, times(new, "_new"), [ROW_ID]), times(ever, "_ever"), [ROW_ID])
+    reported = F.when(F.col(TOUCHED), F.col("_ever")).otherwise(F.col("_new"))
+    failures = F.array_size(F.filter(reported, lambda at: ~(at < F.col(WRITTEN)).eqNullSafe(True)))
+    changes = {
+        "sync_status": after_failures(F.col("sync_status"), failures),
+        TOUCHED: F.col(TOUCHED) | F.isnotnull("_new"),
+    }
+    return with_write_time(timed, webhooks).withColumns(changes).drop("_new", "_ever", WRITTEN)
+
+
+def with_write_time(buffer: DataFrame, webhooks: DataFrame) -> DataFrame:
+    """Add `WRITTEN`: when the webhook that last wrote each row was received, if any did."""
+    times = webhooks.select("seq", F.lit(0).cast("long"), "received_at")
+    # Most rows have no `last_seq`. The salt keeps them from all going to one task.
+    salted = buffer.withColumn("_salt", F.nvl2("last_seq", F.lit(0), F.xxhash64(ROW_ID)))
+    on = ["last_seq", "_salt"]
+    return lookup(salted, times.toDF(*on, WRITTEN), on).drop("_salt")
 
 
 def first_reports(named: DataFrame) -> DataFrame:
@@ -151,3 +172,16 @@ def dead_letters(buffer: DataFrame, reported: DataFrame) -> DataFrame:
         .select("*", "_cause.*")
         .drop("first_reports", "_cause")
     )
+
+
+def _last_failures(named: DataFrame) -> DataFrame:
+    """Per row id, the times `failed_at` of the last two reports that name it."""
+    newest_first = Window.partitionBy(ROW_ID).orderBy(F.desc("received_at"))
+    return (
+        named.select(ROW_ID, "seq", "received_at")
+        .distinct()
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") <= 2)  # Spark applies this limit before the shuffle as well.
+        .groupBy(ROW_ID)
+        .agg(F.collect_list("received_at").alias("failed_at"))
+    )

@@ -22,6 +22,7 @@ from syncframe.plans import (
     service,
     streams,
     traffic,
+    upkeep,
     webhooks,
 )
 
@@ -39,6 +40,7 @@ MODULES = (
     predictions,
     streams,
     service,
+    upkeep,
     imports,
 )
 

@@ -17,17 +17,29 @@ from syncframe.entities import (
     ROW_ID,
     Entity,
     Poll,
+    buffer_entities,
     buffer_entity,
 )
-from syncframe.functions.documents import collect_in_order
 from syncframe.functions.names import quoted
 from syncframe.functions.status import is_pending
-from syncframe.jobs.batches import BATCH, has_parts, read_documents
-from syncframe.jobs.extract import PICKS, answer_poll_per_shop, label_for, serve_poll
+from syncframe.jobs.batches import BATCH
+from syncframe.jobs.extract import (
+    PICKS,
+    answer_poll_per_shop,
+    answer_with_dependencies,
+    label_for,
+    serve_poll,
+)
 from syncframe.operators.extraction import ANY_SHOP, order_queue
 from syncframe.operators.frames import materialize, save_measured, union_all
-from syncframe.operators.joins import flag_matching
-from syncframe.operators.nesting import document_of, item_count, json_batches, nest_children
+from syncframe.operators.joins import flag_matching, rows_matching
+from syncframe.operators.nesting import (
+    NESTED,
+    document_of,
+    document_schema,
+    json_batches,
+    nest_children,
+)
 from syncframe.operators.selection import pending, take_within_budget, with_delivery_pos
 from syncframe.operators.transitions import claim
 from syncframe.plans.inputs import DEFAULT_AS_OF, open_store, open_tables, per_entity
@@ -43,18 +55,27 @@ def extract_customers(
     store_dir: str | None = None,
     *,
     sandbox: bool = False,
-    limit: int | None = 500,
+    limit: int | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     lease_hours: float = 0,
+    from_time: datetime | None = None,
 ) -> DataFrame:
-    """Claim the next pending customers and deliver them as JSON.
+    """Claim pending customers, up to `limit` or else all, and deliver them as JSON.
 
-    Returns the batch with each row's `delivery_pos`. A `limit` of None takes the whole backlog.
+    Returns the batch with each row's `delivery_pos`.
     """
-    poll, entity = Poll(as_of, limit, lease_hours), buffer_entity(CUSTOMERS.name, sandbox)
+    entity = buffer_entity(CUSTOMERS.name, sandbox)
+    poll = Poll(as_of, limit, lease_hours, from_time)
     return _numbered(serve_poll(open_store(spark, data_dir, store_dir), entity, poll).output(BATCH))
 
 
+def extract_customer_page(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The routine customer poll: `extract_customers` for the next 500."""
+    return extract_customers(spark, data_dir, store_dir, limit=500)
+
+
 def extract_products(
     spark: SparkSession,
     data_dir: str,
@@ -62,19 +83,24 @@ def extract_products(
     *,
     sandbox: bool = False,
     limit: int | None = None,
-    share: float | None = 0.25,
     as_of: datetime = DEFAULT_AS_OF,
     lease_hours: float = 0,
+    from_time: datetime | None = None,
 ) -> DataFrame:
-    """Claim a large batch of pending products and deliver it as JSON.
+    """Claim pending products, up to `limit` or else all, and deliver them as JSON.
 
-    Returns the batch with each row's `delivery_pos`. Without a `limit`, as many rows are picked
-    as make up `share` of the table; with neither, the whole backlog is.
+    Returns the batch with each row's `delivery_pos`.
     """
-    store, entity = open_store(spark, data_dir, store_dir), buffer_entity(PRODUCTS.name, sandbox)
-    if limit is None and share is not None:
-        limit = int(store.read(entity.table).count() * share)
-    return _numbered(serve_poll(store, entity, Poll(as_of, limit, lease_hours)).output(BATCH))
+    poll, entity = Poll(as_of, limit, lease_hours, from_time), buffer_entity(PRODUCTS.name, sandbox)
+    return _numbered(serve_poll(open_store(spark, data_dir, store_dir), entity, poll).output(BATCH))
+
+
+def extract_product_quarter(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """A bulk product poll: `extract_products` for as many rows as make a quarter of the table."""
+    limit = open_tables(spark, data_dir).read(PRODUCTS.table).count() // 4
+    return extract_products(spark, data_dir, store_dir, limit=limit)
 
 
 def extract_modified_since(
@@ -106,23 +132,22 @@ def extract_orders(
     *,
     sandbox: bool = False,
     budget: int | None = None,
-    share: float | None = 1.0,
     as_of: datetime = DEFAULT_AS_OF,
     lease_hours: float = 0,
+    from_time: datetime | None = None,
     match_on: Sequence[str] = ANY_SHOP,
 ) -> DataFrame:
-    """Claim whole orders within a budget of orders plus items and deliver them with their items.
+    """Claim whole orders within a `budget` of orders plus items, or else all, and deliver them.
 
-    Without a `budget`, it is `share` times the number of orders in the table; with neither there
-    is none. Returns each delivered order with its status before and after the claim, whether it
-    was itself `picked`, and its item ids.
+    Returns each delivered order with its status before and after the claim, whether it was itself
+    `picked`, and its item ids.
     """
     store, entity = open_store(spark, data_dir, store_dir), buffer_entity(ORDERS.name, sandbox)
-    if budget is None and share is not None:
-        budget = int(store.read(entity.table).count() * share)
-    version = serve_poll(store, entity, Poll(as_of, budget, lease_hours), match_on=match_on)
+    poll = Poll(as_of, budget, lease_hours, from_time)
+    version = serve_poll(store, entity, poll, match_on=match_on)
     picks, names = version.output(PICKS), [ROW_ID, "shop", "id", "shopify_id"]
-    batch = _with_item_ids(version, [*names, "last_modified_date", "sync_status"])
+    item_ids = F.array_join(F.col("items.id").cast("array<string>"), ",").alias("item_ids")
+    batch = version.output(BATCH).select(*names, "last_modified_date", "sync_status", item_ids)
     sent = _numbered(batch).withColumn("sent_status", F.col("sync_status"))
     claimed = claim(sent, picks, entity.key)
     return flag_matching(claimed, picks, [ROW_ID], "picked").select(
@@ -135,6 +160,14 @@ def extract_orders(
     )
 
 
+def extract_order_share(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """A bulk order poll: `extract_orders` with a budget of one for each order in the table."""
+    budget = open_tables(spark, data_dir).read(ORDERS.table).count()
+    return extract_orders(spark, data_dir, store_dir, budget=budget)
+
+
 def extract_orders_unlimited(
     spark: SparkSession,
     data_dir: str,
@@ -149,8 +182,8 @@ def extract_orders_unlimited(
     Returns one row per delivered order and item; an order without items has `item_pos` 0.
     """
     store, entity = open_store(spark, data_dir, store_dir), buffer_entity(ORDERS.name, sandbox)
-    documents = read_documents(serve_poll(store, entity, Poll(as_of, lease_hours=lease_hours)))
-    item_pos = F.zeroifnull(F.col("items_before") + F.col("_index") + 1).cast("int")
+    documents = serve_poll(store, entity, Poll(as_of, lease_hours=lease_hours)).output(BATCH)
+    item_pos = F.zeroifnull(F.col("_index") + 1).cast("int")
     return documents.select("*", F.posexplode_outer("items").alias("_index", "item")).select(
         ROW_ID,
         "shop",
@@ -183,6 +216,53 @@ def extract_orders_per_shop(
     return picks.select(ROW_ID, "shop", "id", "sync_status", "weight", "running_weight")
 
 
+def extract_order_bundles(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    budget: int | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    lease_hours: float = 0,
+    from_time: datetime | None = None,
+) -> DataFrame:
+    """Extract orders together with the pending customers and products that the CRM needs first.
+
+    `budget` and `from_time` apply to the orders alone. Returns every delivered row with its status
+    before and after the claim.
+    """
+    poll, entities = Poll(as_of, budget, lease_hours, from_time), buffer_entities(sandbox)
+    orders = buffer_entity(ORDERS.name, sandbox)
+
+    def step(change: Change) -> None:
+        before = {entity: change.read(entity.table) for entity in entities}
+        picks = answer_with_dependencies(change, orders, poll)
+
+        def statuses(entity: Entity) -> DataFrame:
+            match_on = ANY_SHOP if entity == orders else entity.key
+            sent = rows_matching(before[entity], picks[entity], match_on)
+            sent = sent.withColumn("old_status", F.col("sync_status"))
+            stored = F.col("sync_status").alias("stored_status")
+            claimed = claim(sent, picks[entity], entity.key)
+            return claimed.select(ROW_ID, "shop", "old_status", stored)
+
+        change.attach("statuses", per_entity(entities, statuses))
+
+    label = label_for(f"bundle-{orders.table}", poll)
+    return open_store(spark, data_dir, store_dir).commit(step, label).output("statuses")
+
+
+def extract_recent_bundles(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """`extract_order_bundles` from `DEFAULT_FROM_TIME` on, with a budget of one for each order."""
+    budget = open_tables(spark, data_dir).read(ORDERS.table).count()
+    return extract_order_bundles(
+        spark, data_dir, store_dir, budget=budget, from_time=DEFAULT_FROM_TIME
+    )
+
+
 def claimed_order_state(
     spark: SparkSession,
     data_dir: str,
@@ -210,9 +290,11 @@ def order_documents(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Export every order as one JSON line with its items nested, to reload the CRM."""
     store = open_store(spark, data_dir, store_dir)
     nested = nest_children(store.read(ORDERS.table), store.read(ITEMS_TABLE))
+    item_count = F.zeroifnull(F.col(NESTED)["count"]).alias("item_count")
     document = document_of(nested).alias("document")
-    documents = materialize(nested.select(ROW_ID, item_count(), document))
-    store.commit(lambda change: change.attach("documents", documents.select("document"), "text"))
+    documents = materialize(nested.select(ROW_ID, item_count, document))
+    lines, schema = documents.select("document"), document_schema(nested)
+    store.commit(lambda change: change.attach("documents", lines, json_of=schema))
     return documents
 
 
@@ -230,16 +312,6 @@ def customer_json_batches(
     return union_all([json_batches(pending(customers, as_of), size, by=["shop"]), idle_shops])
 
 
-def _with_item_ids(version: Version, columns: list[str]) -> DataFrame:
-    """Some columns of each delivered order, and its items' ids separated by commas."""
-    ids = F.array_join(F.col("items.id").cast("array<string>"), ",")
-    if not has_parts(version):
-        return read_documents(version).select(*columns, ids.alias("item_ids"))
-    all_ids = F.array_join(collect_in_order(ids, F.col("items_before")), ",")
-    orders = read_documents(version).groupBy(*columns)
-    return orders.agg(F.nullif(all_ids, F.lit("")).alias("item_ids"))
-
-
 def _numbered(batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A delivered batch with `delivery_pos` in front, after the `by` columns."""
     rest = map(quoted, batch.drop(*by).columns)

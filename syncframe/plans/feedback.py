@@ -15,14 +15,13 @@ from syncframe.jobs.feedback import (
     apply_acks,
     apply_failure_reports,
     confirmed_table,
-    failure_journal,
+    reported_table,
     run_cycle,
 )
 from syncframe.operators.joins import flag_matching, lookup
-from syncframe.operators.requests import failure_ids
 from syncframe.operators.selection import of_entity
 from syncframe.operators.timelines import status_history
-from syncframe.operators.transitions import count_reports, dead_letters, first_reports
+from syncframe.operators.transitions import dead_letters, first_reports
 from syncframe.plans.inputs import (
     DEFAULT_AS_OF,
     all_buffers,
@@ -119,12 +118,17 @@ def buffer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_outcomes(version: Version, sandbox: bool = False) -> DataFrame:
-    """Each buffer row's status in the seed and now, and how many `reports` have named it."""
-    seed = all_buffers(version.store.version(0), sandbox)
-    before = seed.select(*ROW_KEY, F.col("sync_status").alias("old_status"))
-    counts = count_reports(failure_ids(version.read(failure_journal(sandbox))))
-    return lookup(lookup(all_buffers(version, sandbox), before, ROW_KEY), counts, ROW_KEY).select(
-        *ROW_KEY, "old_status", "sync_status", F.coalesce("reports", F.lit(0)).alias("reports")
+    """Each buffer row's status before its first report and now, and its number of `reports`."""
+    rows, table = all_buffers(version, sandbox), reported_table(sandbox)
+    if version.has(table):
+        rows = lookup(rows, version.read(table), ROW_KEY)
+    else:
+        rows = rows.withColumns({"reports": F.lit(None).cast("long"), "old_status": F.lit(None)})
+    return rows.select(
+        *ROW_KEY,
+        F.nvl2("reports", "old_status", "sync_status").alias("old_status"),
+        "sync_status",
+        F.zeroifnull("reports").alias("reports"),
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, MIRROR_KEY, MIRROR_TABLE, PRODUCTS, ROW_ID, Entity
-from syncframe.functions.objects import json_type, members_of, read_object
+from syncframe.functions.objects import json_type, members_of, with_fields
 from syncframe.functions.status import SYNCED
 from syncframe.functions.values import as_rounded_long
-from syncframe.operators.frames import computed_once, union_all
+from syncframe.operators.frames import union_all
 from syncframe.operators.mirror import ENVELOPE, is_live, side_by_side
 from syncframe.operators.mirror_history import explode_members, with_members
 from syncframe.operators.requests import ENVELOPE_FIELDS
@@ -44,7 +44,7 @@ def mirror_envelope_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), problem.alias("problem"))
 
     findings = F.array(*(finding(index, name) for index, name in enumerate(ENVELOPE_PROPERTIES)))
-    read = computed_once(mirror, read_object("properties", list(ENVELOPE_PROPERTIES.values())))
+    read = with_fields(mirror, "properties", list(ENVELOPE_PROPERTIES.values()))
     return read.select(*MIRROR_KEY, F.inline(findings)).where(F.isnotnull("problem"))
 
 
@@ -101,7 +101,7 @@ def buffer_mirror_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         mirror_entity, key_property = COUNTERPARTS[entity]
         records = mirror.where(F.col("entity") == mirror_entity)
         linked = (
-            computed_once(records, read_object("properties", ["HerokuId__c", key_property]))
+            with_fields(records, "properties", ["HerokuId__c", key_property])
             .groupBy(as_rounded_long(F.col("fields")[0]).alias(ROW_ID))
             .agg(
                 F.count(F.lit(1)).alias("mirror_rows"),

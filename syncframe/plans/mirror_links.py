@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
-from syncframe.functions.objects import read_object
+from syncframe.functions.objects import with_fields
 from syncframe.jobs.mirror import mirror_layout, note_repairs
-from syncframe.operators.frames import computed_once, materialize
+from syncframe.operators.frames import materialize
 from syncframe.operators.graph import find_roots, nearest_origins
 from syncframe.operators.joins import flag_matching, lookup, rows_matching
 from syncframe.operators.mirror import is_live, soft_delete
@@ -90,7 +90,7 @@ def _links(mirror: DataFrame, properties: Sequence[str] = tuple(LINK_TARGETS)) -
 
     links = F.array(*(link(index, name) for index, name in enumerate(properties)))
     return (
-        computed_once(spread(mirror, "id"), read_object("properties", properties))
+        with_fields(spread(mirror, "id"), "properties", properties)
         .select(F.struct(*MIRROR_KEY).alias("node"), F.inline(links))
         .where(F.isnotnull("target.id"))
     )

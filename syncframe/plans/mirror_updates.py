@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
-from syncframe.functions.objects import normal_json, read_object
+from syncframe.functions.objects import normal_json, with_fields
 from syncframe.functions.times import in_utc, instant
 from syncframe.functions.values import as_flag, as_rounded_long, as_text
 from syncframe.jobs.mirror import (
@@ -23,7 +23,7 @@ from syncframe.jobs.mirror import (
     published_tables,
     read_published,
 )
-from syncframe.operators.frames import computed_once, materialize, union_all
+from syncframe.operators.frames import materialize, union_all
 from syncframe.operators.mirror import (
     MIRROR_COLUMNS,
     MIRROR_VALUES,
@@ -36,7 +36,7 @@ from syncframe.operators.mirror import (
 from syncframe.operators.requests import check_mirror_requests, deletion_ids, mirror_rows
 from syncframe.plans.inputs import change_records, open_store, read_log, written
 from syncframe.sources.snapshots import spread
-from syncframe.sources.store import Change
+from syncframe.sources.store import Change, Region
 
 WEEKLY_MOMENTS = tuple(datetime(2024, 2, day, tzinfo=UTC) for day in (1, 8, 15))
 
@@ -116,7 +116,7 @@ def mirror_refresh_sandbox(
 ) -> DataFrame:
     """Refresh the sandbox from production, sparing newer sandbox edits.
 
-    Only sandbox rows are written. Returns them with the `action` taken for each.
+    Production rows stay as they are. Returns the sandbox rows with the `action` taken for each.
     """
 
     def refresh(change: Change) -> None:
@@ -124,7 +124,8 @@ def mirror_refresh_sandbox(
         sandbox, production = mirror.where("sandbox"), mirror.where(~F.col("sandbox"))
         merged = change.attach("actions", upsert_if_newer(sandbox, production, ["entity", "id"]))
         rows = merged.withColumn("sandbox", F.lit(True))
-        change.add(MIRROR_TABLE, rows.select(*MIRROR_COLUMNS), MIRROR_KEY, mirror_layout())
+        state = union_all([production, rows.select(*MIRROR_COLUMNS)])
+        change.write(MIRROR_TABLE, state, mirror_layout(), Region(MIRROR_KEY))
         note_repairs(change, rows.where(F.col("action").isin("inserted", "updated")))
 
     return open_store(spark, data_dir, store_dir).commit(refresh).output("actions")
@@ -181,7 +182,7 @@ def mirror_typed_accounts(
     texts = [F.col("fields")[index] for index in range(len(paths))]
     values = [read(text) for read, text in zip(readers, texts)]
     bad_fields = sum((t.isNotNull() & v.isNull()).cast("int") for t, v in zip(texts, values))
-    typed = computed_once(accounts, read_object("properties", paths)).select(
+    typed = with_fields(accounts, "properties", paths).select(
         "id",
         "last_modified_date",
         *(value.alias(name) for name, value in zip(ACCOUNT_COLUMNS, values)),

@@ -1,4 +1,4 @@
-"""Runs of the service as a whole: many pollers at once, and recovery after an outage."""
+"""Runs of the service as a whole: many pollers, mixed streams, and recovery after an outage."""
 
 from __future__ import annotations
 
@@ -8,42 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_TABLE, ROW_ID, ROW_KEY, Entity, buffer_entities
-from syncframe.functions.names import mirror_target
-from syncframe.jobs.batches import BATCH, read_documents, receipts
-from syncframe.jobs.extract import answer_together, delivered_rows, label_for, logged_polls
+from syncframe.functions.names import mirror_namespace, mirror_target
+from syncframe.jobs.batches import receipts
+from syncframe.jobs.extract import serve_logged_polls
 from syncframe.jobs.recovery import Logs, recover
 from syncframe.operators.frames import union_all
 from syncframe.operators.joins import lookup
-from syncframe.operators.selection import of_entity
+from syncframe.operators.mirror import MIRROR_VALUES
+from syncframe.plans.feedback import failure_outcomes
 from syncframe.plans.inputs import all_buffers, open_store, per_entity, read_log
+from syncframe.plans.streams import Feed
 from syncframe.session import in_parallel
+from syncframe.sources.store import Version
+from syncframe.streaming.service import INBOUND_LOGS, follow_crm_requests, follow_inbound_requests
 
 
 def concurrent_extract_claims(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, sandbox: bool = False
 ) -> DataFrame:
-    """Serve all logged polls as pollers that ask at once, giving each row to one of them only.
+    """Serve all logged polls as pollers that ask at once, giving each business key to only one.
 
     The buffers are served by concurrent writers of one store. If any other writer commits a
     claim or an edit to a buffer meanwhile, its polls are answered again from the new state, so
     neither is lost. Returns each poll's rows with the status that is stored for them at the end.
     """
-    store, entities = open_store(spark, data_dir, store_dir), buffer_entities()
-
-    def serve(entity: Entity) -> DataFrame:
-        polls = dict(logged_polls(of_entity(store.read("poll_requests"), entity)))
-        step = partial(answer_together, entity=entity, polls=polls)
-        version = store.commit(step, label_for(f"pollers-{entity.table}", polls))
-        return receipts(spark, {seq: read_documents(version, f"{BATCH}-{seq}") for seq in polls})
-
-    served = dict(zip(entities, in_parallel(spark, [partial(serve, e) for e in entities])))
-    stored = all_buffers(store).select(*ROW_KEY, F.col("sync_status").alias("stored_status"))
-    return lookup(per_entity(entities, served.get), stored, ROW_KEY).select(
+    store, entities = open_store(spark, data_dir, store_dir), buffer_entities(sandbox)
+    serve = partial(serve_logged_polls, poll_requests=store.read("poll_requests"), exclusive=True)
+    in_parallel(spark, [partial(serve, store, entity) for entity in entities])
+    version, status = store.latest(), F.min("sync_status").alias("stored_status")
+    stored = all_buffers(version, sandbox).groupBy(*ROW_KEY).agg(status)
+    return lookup(per_entity(entities, partial(receipts, version)), stored, ROW_KEY).select(
         "seq", *ROW_KEY, "last_modified_date", "item_count", "stored_status"
     )
 
 
-def service_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def service_replay(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, sandbox: bool = False
+) -> DataFrame:
     """Recover every table and every poll's batch from the snapshot and all logs, in time order.
 
     Returns one row per row of each recovered table and batch. `target` is the table, such as
@@ -57,16 +58,81 @@ def service_replay(spark: SparkSession, data_dir: str, store_dir: str | None = N
         store.read("delivery_acks"),
         store.read("poll_requests"),
     )
-    recover(store, logs)
+    recover(store, logs, sandbox)
+    version = store.latest()
 
     def listed(rows: DataFrame, area: str) -> DataFrame:
         target = F.concat(F.lit(f"{area}."), "entity")
         return rows.withColumns({"target": target, "row_id": F.col(ROW_ID).cast("string")})
 
     recovered = [
-        listed(all_buffers(store.latest()), "buffer"),
-        listed(per_entity(buffer_entities(), partial(delivered_rows, store)), "batch"),
-        store.read(MIRROR_TABLE).withColumns({"target": mirror_target(), "row_id": F.col("id")}),
+        listed(all_buffers(version, sandbox), "buffer"),
+        listed(per_entity(buffer_entities(sandbox), partial(receipts, version)), "batch"),
+        version.read(MIRROR_TABLE).withColumns({"target": mirror_target(), "row_id": F.col("id")}),
     ]
     state = ["sync_status", "last_modified_date", "last_synced_date", "is_deleted"]
     return union_all(recovered).select("target", F.col("seq").alias("poll_seq"), "row_id", *state)
+
+
+def serve_both_environments(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    store_dir: str | None = None,
+    *,
+    every: str | None = None,
+) -> DataFrame:
+    """Serve production and sandbox from the landed log ``crm_requests`` of polls and reports.
+
+    Returns each buffer row's status, and in how many `deliveries` and `reports` it has been.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    requests = Feed(landing_dir).stream(store, "crm_requests")
+    follow_crm_requests(store, requests, every).awaitTermination()
+    version = store.latest()
+
+    def outcomes(sandbox: bool) -> DataFrame:
+        delivered = per_entity(buffer_entities(sandbox), partial(receipts, version))
+        counts = delivered.groupBy(*ROW_KEY).count()
+        return lookup(failure_outcomes(version, sandbox), counts, ROW_KEY).select(
+            F.lit(sandbox).alias("sandbox"),
+            *ROW_KEY,
+            "sync_status",
+            F.zeroifnull("count").alias("deliveries"),
+            "reports",
+        )
+
+    return union_all(map(outcomes, (False, True)))
+
+
+def serve_inbound_requests(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    feed: Feed = Feed(),
+) -> DataFrame:
+    """Keep buffers and mirror current from webhooks, failure reports and mirror requests at once.
+
+    Returns `current_rows`.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    logs = {log: feed.stream(store, log) for log in INBOUND_LOGS}
+    follow_inbound_requests(store, logs, feed.every, sandbox).awaitTermination()
+    return current_rows(store.latest(), sandbox)
+
+
+def current_rows(version: Version, sandbox: bool = False) -> DataFrame:
+    """The keys and state of all buffer rows and mirror rows, by `area` and `entity`."""
+
+    def buffer_rows(entity: Entity) -> DataFrame:
+        key = F.col(entity.key_column).cast("string").alias("record_key")
+        state = ["sync_status", "last_modified_date", "last_synced_date"]
+        return version.read(entity.table).select(ROW_ID, "shop", key, *state)
+
+    buffers = per_entity(buffer_entities(sandbox), buffer_rows)
+    mirror = version.read(MIRROR_TABLE).select(
+        mirror_namespace().alias("area"), "entity", F.col("id").alias("record_key"), *MIRROR_VALUES
+    )
+    return union_all([buffers.select(F.lit("buffer").alias("area"), "*"), mirror])

@@ -1,149 +1,190 @@
-"""Streaming jobs run until they have caught up with their logs, and the tables they then hold.
+"""Streaming jobs, and the tables that they hold when they stop.
 
-Called again with the same `store_dir`, each reads only the files that were added since.
-`files_per_batch` limits the size of a micro-batch.
+By default each catches up with the logs in the data folder; a `Feed` says otherwise. Called again
+with the same `store_dir`, each reads only the files that were added since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syncframe.entities import (
-    CUSTOMERS,
-    MIRROR_TABLE,
-    ORDERS,
-    PRODUCTS,
-    ROW_ID,
-    Entity,
-    buffer_entities,
-)
-from syncframe.jobs.extract import delivered_rows
+from syncframe.entities import MIRROR_TABLE, ROW_ID, Entity, buffer_entities
+from syncframe.jobs.batches import receipts
 from syncframe.operators.mirror import MIRROR_COLUMNS
 from syncframe.operators.selection import DELIVERY_ORDER, with_delivery_pos
 from syncframe.plans.feedback import ack_outcomes, failure_outcomes
 from syncframe.plans.inputs import open_store, per_entity
+from syncframe.sources.landing import read_payloads
 from syncframe.sources.snapshots import stream_snapshot
 from syncframe.sources.store import Store, Version
 from syncframe.streaming import monitors, sync
 
 
+@dataclass(frozen=True)
+class Feed:
+    """Where a stream's requests come from, and for how long.
+
+    Attributes:
+        landing_dir: A folder in which a gateway lands JSON lines, with one subfolder per log.
+        every: An interval such as '1 minute'. The job then runs until it is stopped.
+        files_per_batch: The most files in a micro-batch; 0 leaves it open.
+    """
+
+    landing_dir: str | None = None
+    every: str | None = None
+    files_per_batch: int = 0
+
+    def stream(self, store: Store, log: str) -> DataFrame:
+        if self.landing_dir is None:
+            return stream_snapshot(store.spark, store.seed, log, self.files_per_batch)
+        size = {"maxFilesPerTrigger": str(self.files_per_batch)} if self.files_per_batch else {}
+        # As a pattern, the subfolder need not exist until its first file lands.
+        pattern = f"{self.landing_dir}/{{{log}}}"
+        return read_payloads(store.spark, pattern, log, streaming=True, **size)
+
+
 def stream_mirror_sync(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep the mirror current from a stream of upserts and deletions."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, sync.follow_mirror_requests, files_per_batch, "mirror_requests")
+    version = _follow(store, sync.follow_mirror_requests, feed, "mirror_requests")
     return version.read(MIRROR_TABLE).select(*MIRROR_COLUMNS)
 
 
 def stream_failure_reports(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    feed: Feed = Feed(),
 ) -> DataFrame:
     """Escalate buffer rows from a stream of failure reports, counting each exactly once."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, sync.follow_failure_reports, files_per_batch, "failure_reports")
-    return failure_outcomes(version)
+    job = partial(sync.follow_failure_reports, sandbox=sandbox)
+    return failure_outcomes(_follow(store, job, feed, "failure_reports"), sandbox)
 
 
 def stream_acknowledge(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    feed: Feed = Feed(),
 ) -> DataFrame:
     """Mark buffer rows as synced from a stream of late and repeated acknowledgements."""
     store = open_store(spark, data_dir, store_dir)
-    return ack_outcomes(_catch_up(store, sync.follow_acks, files_per_batch, "delivery_acks"))
+    job = partial(sync.follow_acks, sandbox=sandbox)
+    return ack_outcomes(_follow(store, job, feed, "delivery_acks"), sandbox)
 
 
 def stream_webhook_upserts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    feed: Feed = Feed(),
 ) -> DataFrame:
     """Keep all three buffers current from one stream of webhooks; return their sync state."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, sync.follow_webhooks, files_per_batch, "webhook_requests")
+    job = partial(sync.follow_webhooks, sandbox=sandbox)
+    version = _follow(store, job, feed, "webhook_requests")
 
     def sync_state(entity: Entity) -> DataFrame:
         key = F.col(entity.key_column).cast("string").alias("business_key")
         state = ["sync_status", "last_modified_date", "last_synced_date", "last_seq"]
         return version.read(entity.table).select(ROW_ID, "shop", key, *state)
 
-    return per_entity(buffer_entities(), sync_state)
+    return per_entity(buffer_entities(sandbox), sync_state)
 
 
 def stream_extract_rows(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    feed: Feed = Feed(),
 ) -> DataFrame:
     """Answer a stream of customer and product polls; return what each poll was given."""
-    store, entities = open_store(spark, data_dir, store_dir), [CUSTOMERS, PRODUCTS]
+    store, (*entities, _) = open_store(spark, data_dir, store_dir), buffer_entities(sandbox)
     job = partial(sync.stream_extract, entities=entities)
-    _catch_up(store, job, files_per_batch, "poll_requests")
+    version = _follow(store, job, feed, "poll_requests")
     columns = ["seq", "sync_status", *DELIVERY_ORDER]
-    delivered = per_entity(entities, lambda e: delivered_rows(store, e).select(*columns))
+    delivered = per_entity(entities, lambda e: receipts(version, e).select(*columns))
     numbered = with_delivery_pos(delivered, by=["seq"])
     return numbered.select("seq", "entity", "delivery_pos", ROW_ID, "sync_status")
 
 
 def stream_extract_orders(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    sandbox: bool = False,
+    feed: Feed = Feed(),
 ) -> DataFrame:
     """Answer a stream of budgeted order polls; return what each poll was given."""
-    store = open_store(spark, data_dir, store_dir)
-    job = partial(sync.stream_extract, entities=[ORDERS])
-    _catch_up(store, job, files_per_batch, "poll_requests")
-    return delivered_rows(store, ORDERS).select("seq", ROW_ID, "sync_status", "item_count")
+    store, (*_, orders) = open_store(spark, data_dir, store_dir), buffer_entities(sandbox)
+    job = partial(sync.stream_extract, entities=[orders])
+    version = _follow(store, job, feed, "poll_requests")
+    return receipts(version, orders).select("seq", ROW_ID, "sync_status", "item_count")
 
 
 def stream_request_rates(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Monitor mirror traffic: requests, refusals, records and bytes per table and hour."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, monitors.track_request_rates, files_per_batch, "mirror_requests")
+    version = _follow(store, monitors.track_request_rates, feed, "mirror_requests")
     return version.read(monitors.RATES_TABLE)
 
 
 def stream_resent_requests(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Detect failure reports that only resend an earlier one and would escalate rows again."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, monitors.track_resends, files_per_batch, "failure_reports")
+    version = _follow(store, monitors.track_resends, feed, "failure_reports")
     return version.read(monitors.RESENDS_TABLE)
 
 
 def stream_failure_recovery(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Match failure reports with acknowledgements to see which failures heal within a day."""
     store, logs = open_store(spark, data_dir, store_dir), ["failure_reports", "delivery_acks"]
-    version = _catch_up(store, monitors.track_recoveries, files_per_batch, *logs)
+    version = _follow(store, monitors.track_recoveries, feed, *logs)
     return version.read(monitors.RECOVERIES_TABLE)
 
 
 def stream_mirror_edit_bursts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Group each mirror record's changes into bursts, to expose sync loops and chatty records."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, monitors.track_edit_bursts, files_per_batch, "mirror_requests")
+    version = _follow(store, monitors.track_edit_bursts, feed, "mirror_requests")
     return version.read(monitors.BURSTS_TABLE)
 
 
 def stream_mirror_staleness(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Track per mirror record the date it has reached and how many changes came too late."""
     store = open_store(spark, data_dir, store_dir)
-    version = _catch_up(store, monitors.track_staleness, files_per_batch, "mirror_requests")
+    version = _follow(store, monitors.track_staleness, feed, "mirror_requests")
     return version.read(monitors.STALENESS_TABLE)
 
 
-def _catch_up(
-    store: Store, job: Callable[..., StreamingQuery], files_per_batch: int, *logs: str
-) -> Version:
-    streams = [stream_snapshot(store.spark, store.seed, log, files_per_batch) for log in logs]
-    job(store, *streams).awaitTermination()
+def _follow(store: Store, job: Callable[..., StreamingQuery], feed: Feed, *logs: str) -> Version:
+    job(store, *(feed.stream(store, log) for log in logs), every=feed.every).awaitTermination()
     return store.latest()

@@ -7,13 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from syncframe.sources.files import Folder
+
 T = TypeVar("T")
 
 # Lets Spark split a hot join key even if the next operator then has to shuffle again.
@@ -31,6 +35,7 @@ SESSION_DEFAULTS = {
 }
 
 _checkpoint_lock = threading.Lock()
+_scratch_names: ContextVar[list[str]] = ContextVar("scratch_names")
 
 
 def build_session(
@@ -71,14 +76,29 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared checkpoint folder that nothing has used yet."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    _scratch_names.get([]).append(name)
+    return f"{checkpoint_folder(spark)}/{name}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `scratch_folder` has named within it."""
+    names: list[str] = []
+    outer = _scratch_names.set(names)
+    try:
+        yield
+    finally:
+        _scratch_names.reset(outer)
+        for name in names:
+            Folder(spark, checkpoint_folder(spark)).remove(name)
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
         return [future.result() for future in futures]
 
 

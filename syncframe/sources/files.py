@@ -26,13 +26,12 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(name)))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file or below a subfolder."""
-        return self._files.getContentSummary(self._path(name)).getLength()
-
     def make(self, name: str) -> None:
         self._files.mkdirs(self._path(name))
 
+    def remove(self, name: str) -> None:
+        self._files.delete(self._path(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         self._files.rename(self._path(name), self._path(new_name))
 

@@ -16,6 +16,14 @@ from syncframe.sources.snapshots import ANY_FILE_AGE, SCHEMAS
 
 UNREADABLE_TABLE = "unreadable_lines"
 
+# Besides the logs of a snapshot, a gateway may land the CRM's polls and failure reports for both
+# environments as one. `kind` is 'poll' or 'report', and a poll's clock is its `received_at`.
+LOG_SCHEMAS = SCHEMAS | {
+    "crm_requests": """
+        seq bigint, received_at timestamp, sandbox boolean, kind string, entity string,
+        datalength bigint, fromtime timestamp, body string"""
+}
+
 # The columns of the logs that may be null. A line that lacks any other one is unreadable.
 _OPTIONAL = {"body", "heroku_id", "delivered_modified_date", "datalength", "fromtime"}
 # Times may be in any ISO 8601 form, so no format is given for them.
@@ -31,9 +39,9 @@ def read_payloads(
     """Read every landed line below `folder`, as a table or as a stream.
 
     Rows have the declared columns of the `log`, with bodies exactly as sent, and `unreadable`.
-    That is null for a good line; for a bad one it holds the `file` and the `line` itself.
+    That is null for a good line; for a bad one it holds the `file`, the `line` and the `reason`.
     """
-    schema = StructType.fromDDL(SCHEMAS[log])
+    schema = StructType.fromDDL(LOG_SCHEMAS[log])
     reader = (spark.readStream if streaming else spark.read).options(**ANY_FILE_AGE | options)
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
@@ -43,8 +51,9 @@ def read_payloads(
     # The parser stops after one value; as an array, a line with more than that gives itself away.
     values = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), ArrayType(schema[:1]), _STRICT)
     complete = (F.isnotnull(name) for name in schema.names if name not in _OPTIONAL)
-    is_readable = reduce(and_, complete, F.isnull("_corrupt") & (F.array_size(values) == 1))
-    unreadable = F.when(is_readable, None).otherwise(F.struct("file", "line"))
+    is_json = F.isnull("_corrupt") & F.array_size(values).eqNullSafe(1)
+    reason = F.when(~is_json, "bad_line").when(~reduce(and_, complete), "missing_field")
+    unreadable = F.when(reason.isNotNull(), F.struct("file", "line", reason.alias("reason")))
     return parsed.select(*schema.names, unreadable.alias("unreadable"))
 
 
@@ -56,7 +65,7 @@ def readable_requests(landed: DataFrame) -> DataFrame:
 
 
 def unreadable_lines(landed: DataFrame) -> DataFrame:
-    """The `file` and `line` of everything that `read_payloads` could not read."""
+    """The `file`, `line` and `reason` of everything that `read_payloads` could not read."""
     return landed.where(F.isnotnull("unreadable")).select("unreadable.*")
 
 

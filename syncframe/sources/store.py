@@ -6,9 +6,12 @@ a small manifest that lists the current ones::
 
     commits/<number>/manifest.json    the folders that make up each table, and the outputs
     labels/<label>/<number>           where to look for the commit with that label
-    tables/<name>/<unique>/           rows of a table
+    tables/<name>/<unique>/           rows of a table, by ``key_bucket=<number>`` if it has a key
     outputs/<label>/<name>-<unique>/  results of one commit, such as a delivered batch
 
+A table is just the rows in its folders, so any Parquet reader can read any version. One with a key
+is partitioned by a hash of it, and an update rewrites the buckets that it touches, whole.
+
 Nothing is overwritten or removed. A stop before the commit leaves the old state whole, a label
 commits only once, and of two writers that race, the loser starts over from the winner's state.
 """
@@ -18,42 +21,49 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syncframe.functions.documents import JSON_FORMAT
-from syncframe.operators.frames import union_all
+from syncframe.operators.frames import save_scratch, union_all
 from syncframe.operators.joins import rows_missing
 from syncframe.operators.transitions import TOUCHED
-from syncframe.session import tune
+from syncframe.session import temporary_scratch, tune
 from syncframe.sources.files import Folder
-from syncframe.sources.snapshots import file_name, read_snapshot
+from syncframe.sources.snapshots import read_snapshot
 
 # Subfolders to sort a table's files into, by the value of each expression.
 Layout = Mapping[str, Column] | None
 
-# A table up to this size is rewritten whole on every update.
-REWRITE_BYTES_SETTING = "spark.syncframe.store.rewriteBytes"
-DEFAULT_REWRITE_BYTES = 16 * 2**20
-# More parts than this are merged, so that reading a table stays a short plan.
-MAX_PARTS = 8
+# A store keeps its number of buckets until this names another. Aim at a gigabyte each, or less.
+BUCKETS_SETTING = "spark.syncframe.store.buckets"
+DEFAULT_BUCKETS = 4
 
-_FORMAT_OPTIONS = {"json": JSON_FORMAT}
+_BUCKET = "key_bucket"
 _NAME = re.compile(r"[A-Za-z0-9][\w.-]{0,199}", re.ASCII)
 
 
 @dataclass(frozen=True)
-class Part:
-    """A folder of rows. With a `key`, they replace the earlier parts' rows that share it."""
+class Region:
+    """Some `buckets` of a table that is partitioned by `key`; None stands for all of them."""
+
+    key: Sequence[str]
+    buckets: Collection[int] | None = None
+
+
+@dataclass(frozen=True)
+class Table:
+    """Folders of rows. `marks` are facts that jobs have noted about all of them."""
 
-    folder: str | None  # None stands for the table in the seed snapshot.
-    size: int
-    schema: dict | None = None
+    folders: list[str]
+    schema: dict
     format: str = "parquet"
-    key: list[str] = field(default_factory=list)
+    bucketing: str = ""
+    marks: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -63,117 +73,170 @@ class Version:
     store: Store
     number: int = 0
     label: str = ""
-    tables: dict[str, list[Part]] = field(default_factory=dict)
-    outputs: dict[str, Part] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
+    outputs: dict[str, Table] = field(default_factory=dict)
 
-    def has(self, table: str) -> bool:
-        """Whether a job has written the table."""
-        return bool(self._parts(table))
+    def has(self, table: str, mark: str | None = None) -> bool:
+        """Whether a job has written the table, and has given it the `mark`."""
+        stored = self._stored(table)
+        return stored is not None and mark in (None, *stored.marks)
 
-    def read(self, table: str) -> DataFrame:
-        """The table at this version; the seed's, if no job has written it."""
-        parts = self._parts(table)
-        return self._stack(table, parts) if parts else self.store.read_seed(table)
+    def read(self, table: str, region: Region | None = None) -> DataFrame:
+        """The table, or at least a `region` of it; the seed's table, if no job has written it."""
+        if not self.has(table):
+            return self.store.read_seed(table)
+        return self._load(replace(self.tables[table], folders=self._folders(table, region)))
+
+    def region(self, table: str, rows: DataFrame, key: Sequence[str]) -> Region:
+        """The region of a table that holds the keys of `rows`."""
+        if not self._is_bucketed(table, key):
+            return Region(key)
+        return Region(key, rows.agg(F.collect_set(self.store.bucket_of(key))).first()[0])
+
+    def paths(self, table: str) -> list[str]:
+        """The folders whose files are the table; none if no job has written it."""
+        return [self.store.root / folder for folder in self._folders(table)]
 
     def output(self, name: str) -> DataFrame:
         """A result that was attached to this commit."""
-        return self._load(name, self.outputs[name])
+        return self._load(self.outputs[name])
 
     def output_path(self, name: str) -> str:
-        return self.store.root / self.outputs[name].folder
+        return self.store.root / self.outputs[name].folders[0]
 
-    def _parts(self, table: str) -> list[Part]:
-        return self.tables.get(table, [])
+    def _stored(self, table: str) -> Table | None:
+        return self.tables.get(table)
 
-    def _load(self, table: str, part: Part) -> DataFrame:
-        if part.folder is None:
-            return self.store.read_seed(table)
-        reader = self.store.spark.read.schema(StructType.fromJson(part.schema))
-        reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS.get(part.format, {}))
-        return reader.load(self.store.root / part.folder, part.format, mode="FAILFAST")
+    def _is_bucketed(self, table: str, key: Sequence[str]) -> bool:
+        return self.has(table) and self.tables[table].bucketing == self.store.bucketing(key)
 
-    def _stack(self, table: str, parts: Sequence[Part]) -> DataFrame:
-        rows = self._load(table, parts[0])
-        for part in parts[1:]:
-            newer = self._load(table, part)
-            rows = union_all([rows_missing(rows, newer, part.key) if part.key else rows, newer])
-        return rows
+    def _folders(self, table: str, region: Region | None = None) -> list[str]:
+        folders = self.tables[table].folders if self.has(table) else []
+        if region is None or region.buckets is None or not self._is_bucketed(table, region.key):
+            return folders
+        wanted = {f"{_BUCKET}={bucket}" for bucket in region.buckets}
+        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+
+    def _load(self, table: Table) -> DataFrame:
+        reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
+        options = JSON_FORMAT | {"mode": "FAILFAST"} if table.format == "json" else {}
+        paths = [self.store.root / folder for folder in table.folders]
+        return reader.load(paths, table.format, recursiveFileLookup=True, **options)
 
 
 @dataclass
 class Change(Version):
-    """A version in the making. It reads its own writes; nobody else does before the commit."""
+    """A version in the making. It reads its own writes; nobody else does before the commit.
+
+    Where `json_of` is given, rows are lines of JSON text that are read back with that schema.
+    """
 
     used: set[str] = field(default_factory=set)
 
-    def write(self, table: str, rows: DataFrame, layout: Layout = None) -> None:
-        """Replace a table whole."""
-        self._set(table, [self._save(self._table_folder(table), rows, layout)])
+    def write(
+        self, table: str, rows: DataFrame, layout: Layout = None, region: Region | None = None
+    ) -> None:
+        """Put rows in the place of all that `read` gives for the table and `region`."""
+        new = self._save(self._table_folder(table), rows, layout, region.key if region else ())
+        if region and self.has(table):
+            replaced = set(self._folders(table, region))
+            spared = [folder for folder in self._folders(table) if folder not in replaced]
+            new = _extended(replace(self.tables[table], folders=spared), new)
+        self._set(table, new)
 
     def write_each(self, rows: DataFrame, table: Column) -> None:
         """Replace several tables in one pass; `table` names the one that each row goes to."""
         whole = self._save(self._table_folder("several"), rows, {"table": table})
-        for subfolder in self.store.root.names_in(whole.folder):
-            if subfolder.startswith("table="):
-                folder = f"{whole.folder}/{subfolder}"
-                part = replace(whole, folder=folder, size=self.store.root.size_of(folder))
-                self._set(subfolder.removeprefix("table="), [part])
+        for folder in self._subfolders(whole.folders[0], "table"):
+            self._set(folder.rpartition("=")[2], replace(whole, folders=[folder]))
 
     def add(
-        self, table: str, rows: DataFrame, key: Sequence[str] = (), layout: Layout = None
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout = None,
+        key: Sequence[str] = (),
+        json_of: StructType | None = None,
     ) -> DataFrame:
-        """Add rows to a table, in place of those that share their `key`; return them as stored."""
-        part = replace(self._save(self._table_folder(table), rows, layout), key=list(key))
-        parts = [*(self._parts(table) or self.store.seed_parts(table)), part]
-        self._set(table, parts if len(parts) <= MAX_PARTS else self._merged(table, parts, layout))
-        return self._load(table, part)
+        """Append rows to a log that jobs keep, in buckets by any `key`; return them as stored."""
+        new = self._save(self._table_folder(table), rows, layout, key, json_of)
+        if key and self.has(table) and not self._is_bucketed(table, key):
+            self.write(table, self.read(table), layout, Region(key))
+        self._set(table, _extended(self.tables[table], new) if self.has(table) else new)
+        return self._load(new)
+
+    def list_subfolders(self, table: str, names: Sequence[str]) -> None:
+        """List the folder that was added last as these subfolders, making any that got no rows."""
+        *earlier, last = self._stored(table).folders
+        subfolders = [f"{last}/{name}" for name in names]
+        for subfolder in subfolders:
+            self.store.root.make(subfolder)
+        self._set(table, replace(self.tables[table], folders=earlier + subfolders))
 
     def update(
         self, table: str, state: DataFrame, key: Sequence[str], layout: Layout = None
     ) -> None:
-        """Store a table's next `state`, in which rows with the same `key` are `TOUCHED` alike.
-
-        A large table gets only the touched rows, until those weigh on every read of it.
-        """
-        parts = self._parts(table)
-        small = int(self.store.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-        if parts and parts[0].size > small and _first_outweighs_rest(parts):
-            self.add(table, state.where(TOUCHED).drop(TOUCHED), key, layout)
-        else:
-            self.write(table, state.drop(TOUCHED), layout)
+        """Store a table's next `state`, which differs only in the rows that are `TOUCHED`."""
+        region = self.region(table, state.where(TOUCHED), key)
+        if region.buckets is not None:
+            state = state.where(self.store.bucket_of(key).isin(region.buckets))
+        self.write(table, state.drop(TOUCHED), layout, region)
+
+    def put(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store rows in a table that jobs keep, in the place of those that share their `key`."""
+        region = Region(key)
+        if self.has(table):
+            rows = save_scratch(rows)
+            region = self.region(table, rows, key)
+            rows = union_all([rows_missing(self.read(table, region), rows, key), rows])
+        self.write(table, rows, region=region)
+
+    def mark(self, table: str, mark: str) -> None:
+        """Note a fact about a table. It holds until the table is written without a region."""
+        stored = self._stored(table)
+        self._set(table, replace(stored, marks=sorted({*stored.marks, mark})))
 
     def attach(
-        self, name: str, rows: DataFrame, format: str = "parquet", layout: Layout = None
+        self, name: str, rows: DataFrame, layout: Layout = None, json_of: StructType | None = None
     ) -> DataFrame:
         """Store a result that belongs to this commit alone; return it as stored."""
         folder = f"outputs/{self.label}/{_checked(name)}-{uuid.uuid4().hex}"
-        self.outputs[name] = self._save(folder, rows, layout, format)
+        self.outputs[name] = self._save(folder, rows, layout, json_of=json_of)
         return self.output(name)
 
-    def _parts(self, table: str) -> list[Part]:
+    def _stored(self, table: str) -> Table | None:
         self.used.add(table)
-        return super()._parts(table)
+        return super()._stored(table)
 
-    def _set(self, table: str, parts: list[Part]) -> None:
+    def _set(self, table: str, stored: Table) -> None:
         self.used.add(_checked(table))
-        self.tables[table] = parts
+        self.tables[table] = stored
 
     def _table_folder(self, table: str) -> str:
         return f"tables/{_checked(table)}/{uuid.uuid4().hex}"
 
-    def _save(self, folder: str, rows: DataFrame, layout: Layout, format: str = "parquet") -> Part:
-        writer = rows.withColumns(dict(layout)).write.partitionBy(*layout) if layout else rows.write
-        writer.save(self.store.root / folder, format, **_FORMAT_OPTIONS.get(format, {}))
-        return Part(folder, self.store.root.size_of(folder), rows.schema.jsonValue(), format)
-
-    def _merged(self, table: str, parts: list[Part], layout: Layout) -> list[Part]:
-        """Merge the added parts, sparing the first one while they are small beside it."""
-        first, *added = parts
-        key = added[0].key
-        spare = all(p.key == key for p in added) and _first_outweighs_rest(parts)
-        rows = self._stack(table, added if spare else parts)
-        merged = self._save(self._table_folder(table), rows, layout)
-        return [first, replace(merged, key=key)] if spare else [merged]
+    def _subfolders(self, folder: str, column: str) -> list[str]:
+        names = self.store.root.names_in(folder)
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+
+    def _save(
+        self,
+        folder: str,
+        rows: DataFrame,
+        layout: Layout,
+        key: Sequence[str] = (),
+        json_of: StructType | None = None,
+    ) -> Table:
+        layout = ({_BUCKET: self.store.bucket_of(key)} if key else {}) | dict(layout or {})
+        placed = rows.withColumns(layout) if layout else rows
+        writer = (placed.hint("rebalance", *layout) if key else placed).write
+        writer.partitionBy(*layout).save(self.store.root / folder, "text" if json_of else "parquet")
+        if key:
+            folders, bucketing = self._subfolders(folder, _BUCKET), self.store.bucketing(key)
+            return Table(folders, rows.schema.jsonValue(), bucketing=bucketing)
+        if json_of:
+            return Table([folder], json_of.jsonValue(), "json")
+        return Table([folder], rows.schema.jsonValue())
 
 
 class Store:
@@ -186,7 +249,9 @@ class Store:
         self.spark = tune(spark)
         self.root = Folder(spark, root)
         number = self._latest_number()
-        remembered = self._manifest(number)["seed"] if number else None
+        manifest = self._manifest(number) if number else {"seed": None, "buckets": DEFAULT_BUCKETS}
+        self.buckets = int(spark.conf.get(BUCKETS_SETTING, None) or manifest["buckets"])
+        remembered = manifest["seed"]
         self.seed = Folder(spark, seed).location if seed else remembered
         if remembered not in (None, self.seed):
             raise ValueError(f"the store at {root} was started from {remembered}, not from {seed}")
@@ -204,11 +269,12 @@ class Store:
             self._seed_tables[table] = read_snapshot(self.spark, self.seed, _checked(table))
         return self._seed_tables[table]
 
-    def seed_parts(self, table: str) -> list[Part]:
-        """The seed's table as the part that others are added to, if the seed has it."""
-        seed = self.seed and Folder(self.spark, self.seed)
-        name = file_name(table)
-        return [Part(None, seed.size_of(name))] if seed and seed.exists(name) else []
+    def bucket_of(self, key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*key), self.buckets)
+
+    def bucketing(self, key: Sequence[str]) -> str:
+        """Tables with the same text here have each key in the same bucket."""
+        return f"{self.buckets} by {', '.join(key)}"
 
     def latest(self) -> Version:
         return self.version(self._latest_number())
@@ -217,8 +283,10 @@ class Store:
         if number == 0:
             return Version(self)
         manifest = self._manifest(number)
-        tables = {name: [Part(**p) for p in parts] for name, parts in manifest["tables"].items()}
-        outputs = {name: Part(**part) for name, part in manifest["outputs"].items()}
+        tables, outputs = (
+            {name: Table(**fields) for name, fields in manifest[kind].items()}
+            for kind in ("tables", "outputs")
+        )
         return Version(self, number, manifest["label"], tables, outputs)
 
     def find(self, label: str) -> Version | None:
@@ -227,17 +295,12 @@ class Store:
         versions = (self.version(number) for number in tried if self._is_committed(number))
         return next((version for version in versions if version.label == label), None)
 
-    def history(self, prefix: str = "") -> list[Version]:
-        """The versions whose label starts with `prefix`, oldest first."""
-        labels = (label for label in self.root.names_in("labels") if label.startswith(prefix))
-        return sorted(filter(None, map(self.find, labels)), key=lambda version: version.number)
-
     def superseded_folders(self, keep_from: int) -> list[str]:
         """The table folders that only versions before number `keep_from` use, for tidying up."""
 
         def folders(number: int) -> set[str]:
             tables = self.version(number).tables.values()
-            return {self.root / part.folder for parts in tables for part in parts if part.folder}
+            return {self.root / folder for table in tables for folder in table.folders}
 
         return sorted(set().union(*map(folders, range(keep_from))) - folders(keep_from))
 
@@ -246,6 +309,7 @@ class Store:
 
         If the label has been committed before, that version is returned and nothing runs. If
         another writer meanwhile changes a table that the step used, the step runs again.
+        Scratch tables that the step makes last only as long as it runs.
         """
         label = label or f"run-{uuid.uuid4().hex}"
         while True:
@@ -253,7 +317,8 @@ class Store:
             if done := self.find(label):
                 return done
             change = Change(self, base.number, label, dict(base.tables))
-            step(change)
+            with temporary_scratch(self.spark):
+                step(change)
             if done := self._publish(change, base):
                 return done
 
@@ -277,6 +342,7 @@ class Store:
             "attempt": attempt,
             "label": version.label,
             "seed": self.seed,
+            "buckets": self.buckets,
             "tables": version.tables,
             "outputs": version.outputs,
         }
@@ -303,8 +369,11 @@ class Store:
         return json.loads(self.root.read_text(f"{_commit_folder(number)}/manifest.json"))
 
 
-def _first_outweighs_rest(parts: Sequence[Part]) -> bool:
-    return parts[0].size > 8 * sum(part.size for part in parts[1:])
+def _extended(old: Table, new: Table) -> Table:
+    """The folders of both. A column that only one of them has is null in the other's rows."""
+    fields = [*(old.schema["fields"] if old.folders else []), *new.schema["fields"]]
+    schema = new.schema | {"fields": list({field["name"]: field for field in fields}.values())}
+    return replace(new, folders=old.folders + new.folders, schema=schema, marks=old.marks)
 
 
 def _commit_folder(number: int) -> str:

@@ -2,7 +2,7 @@
 
 Their results do not depend on how the stream is cut or how late a request lands, which rules
 out watermarks. State that grows with the data is therefore kept in tables, not in executors'
-memory, and a micro-batch rewrites only the keys that it names.
+memory, and a micro-batch rewrites only the buckets of the keys that it names.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE, ROW_ID, ROW_KEY
 from syncframe.functions.times import shifted, utc_hour
-from syncframe.jobs.mirror import admit_mirror_requests, named_keys, overtaken_keys
+from syncframe.jobs.mirror import ORIGIN, RECORD, admit_mirror_requests, of_kind, overtaken_history
 from syncframe.operators.frames import materialize, union_all
 from syncframe.operators.joins import rows_matching, rows_missing
 from syncframe.operators.mirror_history import staleness
@@ -64,7 +64,7 @@ def track_request_rates(
     )
 
     def apply(change: Change, updated: DataFrame) -> None:
-        change.add(RATES_TABLE, updated, key)
+        change.put(RATES_TABLE, updated, key)
 
     return stream_apply(store, RATES_TABLE, rates, apply, every, output_mode="update")
 
@@ -86,7 +86,7 @@ def track_resends(
             recent = change.read(seen_table).where(received >= shifted(first, -within))
             requests, is_affected = rows_matching(recent, new, twins), received >= first
         found = resends(requests.distinct(), twins, within)
-        change.add(RESENDS_TABLE, found.where(is_affected).drop("digest"), ["seq"])
+        change.put(RESENDS_TABLE, found.where(is_affected).drop("digest"), ["seq"])
 
     return stream_apply(store, RESENDS_TABLE, reports, apply, every)
 
@@ -114,7 +114,7 @@ def track_recoveries(
             recent = change.read(acks_table).where(F.col("acked_at") > horizon)
             answers = rows_matching(recent, failures, ROW_KEY)
         matched = recoveries(failures.distinct(), answers, within)
-        change.add(RECOVERIES_TABLE, matched, ["seq", ROW_ID])
+        change.put(RECOVERIES_TABLE, matched, ["seq", ROW_ID])
 
     return stream_apply(store, RECOVERIES_TABLE, union_all([reports, acks]), apply, every)
 
@@ -133,8 +133,9 @@ def track_edit_bursts(
         )
         if change.has(BURSTS_TABLE):
             new = materialize(bursts)
-            bursts = union_all([rows_matching(change.read(BURSTS_TABLE), new, MIRROR_KEY), new])
-        change.add(BURSTS_TABLE, merge_bursts(bursts, MIRROR_KEY, gap), MIRROR_KEY)
+            known = change.read(BURSTS_TABLE, change.region(BURSTS_TABLE, new, MIRROR_KEY))
+            bursts = union_all([rows_matching(known, new, MIRROR_KEY), new])
+        change.put(BURSTS_TABLE, merge_bursts(bursts, MIRROR_KEY, gap), MIRROR_KEY)
 
     return stream_apply(store, BURSTS_TABLE, requests, apply, every)
 
@@ -145,7 +146,8 @@ def track_staleness(store: Store, requests: DataFrame, every: str | None = None)
     Counts start from the seed snapshot and are carried forward. A key for which a request
     lands out of order is counted again from the start.
     """
-    journal = f"{STALENESS_TABLE}_journal"
+    journal, history = f"{STALENESS_TABLE}_journal", f"{STALENESS_TABLE}_history"
+    dated = [*MIRROR_KEY, "last_modified_date"]
     totals = [
         F.max("last_modified_date").alias("last_modified_date"),
         F.sum("accepted_records").alias("accepted_records"),
@@ -153,24 +155,30 @@ def track_staleness(store: Store, requests: DataFrame, every: str | None = None)
         F.max("max_late_seconds").alias("max_late_seconds"),
     ]
 
+    def counted_further(change: Change, records: DataFrame) -> DataFrame:
+        region = change.region(history, records, MIRROR_KEY)
+        origins = of_kind(change.read(history, region), ORIGIN).select(*dated)
+        origins = rows_matching(origins, records, MIRROR_KEY)
+        known = rows_matching(change.read(STALENESS_TABLE, region), records, MIRROR_KEY)
+        if (past := overtaken_history(change, history, records, region)) is not None:
+            known = rows_missing(known, past, MIRROR_KEY)
+            records = union_all([records, of_kind(past, RECORD)])
+        known = materialize(known)
+        added = staleness(union_all([known, rows_missing(origins, known, MIRROR_KEY)]), records)
+        return union_all([known, added]).groupBy(*MIRROR_KEY).agg(*totals)
+
     def apply(change: Change, batch: DataFrame) -> None:
-        origin = store.read_seed(MIRROR_TABLE).select(*MIRROR_KEY, "last_modified_date")
-        earlier = change.read(journal) if change.has(journal) else None
         checked = admit_mirror_requests(change, batch, journal, with_properties=False)
-        records = mirror_rows(checked)
-        if earlier is None:
-            change.write(STALENESS_TABLE, staleness(origin, records))
-            return
-
-        origin = rows_matching(origin, named_keys(checked), MIRROR_KEY)
-        known = rows_matching(change.read(STALENESS_TABLE), records, MIRROR_KEY)
-        if (late := overtaken_keys(earlier, checked)) is not None:
-            known = rows_missing(known, late, MIRROR_KEY)
-            records = union_all([records, rows_matching(mirror_rows(earlier), late, MIRROR_KEY)])
-        known = materialize(known)
-        added = staleness(union_all([known, rows_missing(origin, known, MIRROR_KEY)]), records)
-        counted = union_all([known, added]).groupBy(*MIRROR_KEY).agg(*totals)
-        change.add(STALENESS_TABLE, counted, MIRROR_KEY)
+        records = mirror_rows(checked).select("seq", *dated)
+        entries = [records.withColumn("kind", F.lit(RECORD))]
+        if change.has(history):
+            counted = counted_further(change, records)
+        else:
+            origins = store.read_seed(MIRROR_TABLE).select(*dated)
+            entries.append(origins.withColumn("kind", F.lit(ORIGIN)))
+            counted = staleness(origins, records)
+        change.put(STALENESS_TABLE, counted, MIRROR_KEY)
+        change.add(history, union_all(entries), key=MIRROR_KEY)
 
     return stream_apply(store, STALENESS_TABLE, requests, apply, every)
 

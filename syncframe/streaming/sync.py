@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from syncframe.entities import Entity, buffer_entities, buffer_table
-from syncframe.jobs.extract import logged_polls, poll_label, serve_poll
+from syncframe.jobs.extract import serve_logged_polls
 from syncframe.jobs.feedback import apply_acks, apply_failure_reports
 from syncframe.jobs.mirror import apply_mirror_requests
 from syncframe.jobs.webhooks import apply_webhooks
-from syncframe.operators.selection import of_entity
 from syncframe.session import in_parallel
 from syncframe.sources.store import Change, Store
 from syncframe.streaming.runner import stream_apply
@@ -59,15 +58,11 @@ def stream_extract(
 ) -> StreamingQuery:
     """Answer the polls of `entities` in `seq` order, each on the claims that the last one left.
 
-    Every poll is a commit of its own, so a restart goes on with the first unanswered one.
+    Batches and claims are committed together, so a restart goes on with the unanswered polls.
     """
 
-    def serve(batch: DataFrame, entity: Entity) -> None:
-        for seq, poll in logged_polls(of_entity(batch, entity)):
-            serve_poll(store, entity, poll, poll_label(entity, seq))
-
     def serve_all(_: Change, batch: DataFrame) -> None:
-        in_parallel(store.spark, [partial(serve, batch, entity) for entity in entities])
+        in_parallel(store.spark, [partial(serve_logged_polls, store, e, batch) for e in entities])
 
     name = "-".join(["polls", *(entity.table for entity in entities)])
     return stream_apply(store, name, polls, serve_all, every)

@@ -4,7 +4,7 @@ import pytest
 
 from syncframe.operators.scan import MIN_SLICE_ROWS_SETTING
 from syncframe.session import build_session
-from syncframe.sources.store import REWRITE_BYTES_SETTING
+from syncframe.sources.store import BUCKETS_SETTING
 from tests.odd_data import OddData
 from tests.snapshots import Dataset, write_snapshot
 
@@ -31,7 +31,7 @@ def strained(spark):
     """A session in which small tables take the paths of large ones, in a zone that is not UTC."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "5")
-    session.conf.set(REWRITE_BYTES_SETTING, "0")
+    session.conf.set(BUCKETS_SETTING, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session

@@ -111,8 +111,10 @@ def stream_extract_orders(tables):
 def concurrent_extract_claims(tables):
     buffers, items_of = copy_buffers(tables), items_by_order(tables)
     for poll in polls_in_order(tables):
-        free = [row for row in buffers[poll["entity"]] if "taken" not in row]
-        for row in pick(free, poll, items_of):
+        entity = poll["entity"]
+        free = [row for row in buffers[entity] if "taken" not in row]
+        keys = {key_of(entity, row) for row in pick(free, poll, items_of)} - {None}
+        for row in (row for row in free if key_of(entity, row) in keys):
             row["taken"] = True
             yield only(poll | row, "seq entity heroku_id last_modified_date") | {
                 "item_count": len(items_of(row)),

@@ -93,8 +93,9 @@ def listed(target, row, poll_seq=None):
     return names | {name: row.get(name) for name in state}
 
 
-def service_replay(tables):
-    state, items_of = buffers.copy_buffers(tables), buffers.items_by_order(tables)
+def replayed(tables, state):
+    """Apply all events to the buffers in `state`, and give each poll with each row that it gets."""
+    items_of = buffers.items_by_order(tables)
     upserter, named, confirmed = buffers.Upserter(state), defaultdict(list), {}
     for entity, rows in state.items():
         for row in rows:
@@ -105,7 +106,7 @@ def service_replay(tables):
                 named[event[0]["entity"], row["heroku_id"]].append(row)
         elif kind == "poll":
             batch = buffers.answer(state[event["entity"]], event, items_of)
-            yield from (listed(f"batch.{event['entity']}", row, event["seq"]) for row in batch)
+            yield from ((event, row) for row in batch)
         elif kind == "failure":
             for row in named[event["entity"], event["heroku_id"]]:
                 row["sync_status"] = buffers.escalated(row["sync_status"])
@@ -114,5 +115,75 @@ def service_replay(tables):
             confirmed[key] = greatest([confirmed.get(key), event["delivered_modified_date"]])
             for row in named[key]:
                 row |= {"sync_status": "synced", "last_synced_date": confirmed[key]}
+
+
+def service_replay(tables):
+    state = buffers.copy_buffers(tables)
+    for poll, row in replayed(tables, state):
+        yield listed(f"batch.{poll['entity']}", row, poll["seq"])
     yield from (listed(f"buffer.{entity}", row) for entity, rows in state.items() for row in rows)
     yield from (listed(mirror_target(row), row) for row in mirror.stream_mirror_sync(tables))
+
+
+def serve_inbound_requests(tables):
+    state = buffers.copy_buffers(tables)
+    assert not list(replayed(tables | {"poll_requests": [], "delivery_acks": []}, state))
+    rows = [
+        row | {"area": "buffer", "entity": entity, "id": row[bodies.KEY_COLUMNS[entity]]}
+        for entity in state
+        for row in state[entity]
+    ]
+    for row in mirror.stream_mirror_sync(tables):
+        rows.append(row | {"area": mirror_target(row).split(".")[0]})
+    columns = """area entity heroku_id shop record_key sync_status last_modified_date
+        last_synced_date created_date properties is_deleted"""
+    for row in rows:
+        key = {"record_key": None if row["id"] is None else str(row["id"])}
+        yield only(dict.fromkeys(columns.split()) | row | key, columns)
+
+
+def one_environment(tables, sandbox):
+    """Polls in order of time, with the failure reports in between if it is the sandbox."""
+    polls = sorted(tables["poll_requests"], key=lambda poll: (poll["as_of"], poll["seq"]))
+    tables = tables | {
+        "poll_requests": [poll | {"seq": place} for place, poll in enumerate(polls)],
+        "failure_reports": tables["failure_reports"] * sandbox,
+        "webhook_requests": [],
+        "delivery_acks": [],
+    }
+    state = buffers.copy_buffers(tables)
+    deliveries = Counter((by["entity"], row["heroku_id"]) for by, row in replayed(tables, state))
+    reports = Counter((it["entity"], it["heroku_id"]) for it in buffers.failures(tables))
+    for entity, rows in state.items():
+        for row in rows:
+            key = entity, row["heroku_id"]
+            counts = {"deliveries": deliveries[key], "reports": reports[key]}
+            place = {"sandbox": sandbox, "entity": entity}
+            yield place | only(row, "heroku_id sync_status") | counts
+
+
+def salvage_refused_requests(tables):
+    for source, log, read, id_field in [
+        ("mirror", "mirror_requests", bodies.mirror_request, "Id"),
+        ("webhook", "webhook_requests", bodies.webhook, "heroku_id"),
+        ("failure", "failure_reports", bodies.failure_report, "HerokuId__c"),
+    ]:
+        spoiled = [r for r, _, why in verdicts(tables[log], read) if why not in (None, "bad_route")]
+        for request, values in bodies.well_formed(spoiled, lambda r: bodies.elements(r["body"])):
+            if (source, request["entity"]) == ("webhook", "customer"):
+                continue
+            seen = Counter()
+            for pos, value in enumerate(values):
+                [(_, records, fault)] = verdicts([request | {"body": f"[{value.written}]"}], read)
+                key = records and records[0].get("id")
+                if records and source == "webhook":
+                    key = buffers.key_of(request["entity"], records[0])
+                seen[key] += 1
+                yield {
+                    "source": source,
+                    "seq": request["seq"],
+                    "pos": pos,
+                    "record_id": bodies.text(bodies.field(value, id_field)),
+                    "fault": fault,
+                    "resend_no": None if fault else 1 if key is None else seen[key],
+                }

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, ORDERS, Poll, buffer_entity
-from syncframe.jobs.batches import BATCH, PARTS_SUFFIX
-from syncframe.jobs.extract import answer_poll, answer_together, serve_poll
+from syncframe.jobs.batches import BATCH, batch_paths, receipts
+from syncframe.jobs.extract import answer_in_turn, answer_poll, serve_poll
 from syncframe.jobs.webhooks import apply_webhooks
 from syncframe.operators import nesting
 from syncframe.operators.extraction import SAME_SHOP, pick_orders
@@ -76,25 +76,50 @@ def test_a_budget_never_splits_or_skips_an_order(store_of):
         buffer_lineitems=[{"id": i, "shop": "a", "order_id": o} for i, o in enumerate(owners)],
     )
     tables = store.read(ORDERS.table), store.read("buffer_lineitems")
-    picked = {budget: pick_orders(*tables, Poll(NOW, budget)).count() for budget in (0, 2, 4, 8, 9)}
+    picked = {n: pick_orders(*tables, Poll(NOW, n))[0].count() for n in (0, 2, 4, 8, 9)}
     assert picked == {0: 0, 2: 0, 4: 2, 8: 2, 9: 3}
     pairs = tuples_of(nesting.join_children(*tables).where("heroku_id < 3"), "heroku_id", "item.id")
     assert pairs == [(1, 0), (1, 1), (2, None)]
 
 
-def test_an_order_too_large_for_one_document_is_delivered_in_parts(store_of, monkeypatch):
-    monkeypatch.setattr(nesting, "MAX_ITEMS", 2)
-    owners = [2, 1, 2, 2, 1, 2, 2]
+def test_an_order_of_any_size_is_one_line_of_its_batch(store_of):
+    owners = [1, *[2] * 100_001, 3]
     store = store_of(
-        buffer_orders=[order(1), order(2)],
+        buffer_orders=[order(3), order(2), order(1)],
         buffer_lineitems=[{"id": -i, "shop": "a", "order_id": o} for i, o in enumerate(owners)],
     )
     version = serve_poll(store, ORDERS, Poll(NOW))
-    assert statuses(version.output(BATCH)).keys() == {1}
-    parts = list(map(json.loads, lines_in(version.output_path(BATCH + PARTS_SUFFIX))))
-    assert {(part["heroku_id"], part["item_count"]) for part in parts} == {(2, 5)}
-    runs = [(part["items_before"], [item["id"] for item in part["items"]]) for part in parts]
-    assert runs == [(0, [-6, -5]), (2, [-3, -2]), (4, [0])]
+    small, large, _ = documents = list(map(json.loads, lines_in(version.output_path(BATCH))))
+    assert [document["heroku_id"] for document in documents] == [1, 2, 3]
+    assert [item["id"] for item in large["items"]] == list(range(-100_001, 0))
+    assert list(large) == list(small) and list(large["items"][0]) == list(small["items"][0])
+
+
+def test_a_small_poll_sets_aside_the_few_items_that_it_needs(store_of):
+    store = store_of(
+        buffer_orders=[order(number) for number in range(8)],
+        buffer_lineitems=[{"id": i, "shop": "a", "order_id": i} for i in range(8)],
+    )
+    all_items = store.read("buffer_lineitems")
+    picks, items = pick_orders(store.read(ORDERS.table), all_items, Poll(NOW, 3))
+    assert (picks.count(), items.count()) == (1, 3)
+    assert not {*picks.inputFiles(), *items.inputFiles()} & set(all_items.inputFiles())
+
+
+def test_each_logged_poll_has_a_folder_even_if_it_gets_nothing(store_of):
+    store = store_of(buffer_customers=[customer(2), customer(1)])
+    polls = {-1: Poll(NOW, 0), 2: Poll(NOW)}
+    version = store.commit(partial(answer_in_turn, entity=CUSTOMERS, polls=polls))
+    lines = {seq: lines_in(path) for seq, path in batch_paths(version, CUSTOMERS).items()}
+    assert all(Path(path).is_dir() for path in batch_paths(version, CUSTOMERS).values())
+    assert lines[-1] == [] and [json.loads(line)["heroku_id"] for line in lines[2]] == [1, 2]
+
+
+@pytest.mark.parametrize("plan", ["customers", "products", "orders", "order_bundles"])
+def test_without_a_limit_a_poll_takes_all_rows_from_its_time_on(spark, store_of, plan):
+    rows = [order(number, sku=str(number)) for number in range(600)]
+    seed = store_of(**{f"buffer_{plan.replace('_bundle', '')}": rows}).seed
+    assert getattr(extracts, f"extract_{plan}")(spark, seed, from_time=NOW).count() == 591
 
 
 def test_matching_within_the_shop_keeps_other_shops_orders_out(store_of):
@@ -139,7 +164,7 @@ def test_racing_pollers_and_an_edit_all_take_effect(spark, store_of):
     poll = Poll(NOW, 2, lease_hours=24)
     steps = [
         partial(answer_poll, entity=CUSTOMERS, poll=poll),
-        partial(answer_together, entity=CUSTOMERS, polls={1: poll, 2: poll}),
+        partial(answer_in_turn, entity=CUSTOMERS, polls={1: poll, 2: poll}, exclusive=True),
         partial(apply_webhooks, requests=edit, entities=[CUSTOMERS]),
     ]
     all_prepared = threading.Barrier(len(steps), timeout=120)
@@ -150,8 +175,8 @@ def test_racing_pollers_and_an_edit_all_take_effect(spark, store_of):
             all_prepared.wait()
 
     alone, pair, _ = in_parallel(spark, [partial(store.commit, partial(racing, s)) for s in steps])
-    batches = [alone.output(BATCH), pair.output(f"{BATCH}-1"), pair.output(f"{BATCH}-2")]
-    assert sorted(number for batch in batches for number in statuses(batch)) == list(range(6))
+    batches = [alone.output(BATCH), receipts(pair, CUSTOMERS)]
+    assert sorted(row.heroku_id for batch in batches for row in batch.collect()) == list(range(6))
     final = dict.fromkeys(range(6), "syncing") | {6: "not synced", 7: "edited"}
     assert statuses(store.read(CUSTOMERS.table)) == final
 

@@ -10,19 +10,21 @@ from tests.side_by_side import side_by_side
 from tests.snapshots import assert_same_rows, rows_of
 
 LIMITS = [
-    (extract, "POLLS_PER_FETCH", 1),
+    (extract, "POLLS_PER_COMMIT", 2),
     (mirror, "FOLD_LIMIT", 4),
     (mirror_history, "BLOCK", 3),
-    (nesting, "MAX_ITEMS", 4),
+    (nesting, "BLOCK_BITS", 2),
     (timelines, "FEW_ACKS", 1),
     (selection, "TOP_K_LIMIT", 3),
+    (selection, "TOP_K_FAN_IN", 1),
     (extraction, "TOP_K_LIMIT", 3),
 ]
 AFFECTED = [
-    "extract_orders",
+    "concurrent_extract_claims",
+    "extract_order_share",
     "extract_orders_per_shop",
     "extract_orders_unlimited",
-    "extract_products",
+    "extract_product_quarter",
     "mirror_log_compaction",
     "mirror_lost_properties",
     "mirror_property_changes",
@@ -31,6 +33,7 @@ AFFECTED = [
     "mirror_replay_with_deletes",
     "mirror_version_history",
     "mirror_weekly_snapshots",
+    "order_documents",
     "stream_extract_orders",
     "webhook_delivery_latency",
 ]

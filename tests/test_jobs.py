@@ -139,15 +139,16 @@ def test_a_late_request_does_not_undo_a_repair(spark, tmp_path):
 
 
 def test_a_recovery_that_was_stopped_goes_on_where_it_was(odd, run, monkeypatch):
-    answer_poll = recovery.answer_poll
+    answer_between = recovery.answer_between
+    monkeypatch.setattr("syncframe.jobs.extract.POLLS_PER_COMMIT", 2)
 
-    def stop_at_later_polls(change, entity, poll):
-        if poll.as_of > at(hours=1):
+    def stop_at_later_polls(change, whole, **rest):
+        if whole.start:
             raise InterruptedError
-        answer_poll(change, entity, poll)
+        answer_between(change, whole=whole, **rest)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(recovery, "answer_poll", stop_at_later_polls)
+        patch.setattr(recovery, "answer_between", stop_at_later_polls)
         run(service.service_replay)
     result, _ = run(service.service_replay)
     assert_same_rows(rows_of(result), expected_rows("service_replay", odd))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from syncframe.functions.json_text import MAX_DEPTH, Reader
+from syncframe.functions.json_text import Reader
 from tests.model import bodies
 from tests.odd_data import BROKEN
 
@@ -39,7 +39,7 @@ def split(text):
 def test_fields_and_normal_text_match_the_model(text):
     parsed = bodies.parse(text)
     outer = bodies.field(parsed, "k")
-    _, [(_, _, fields)] = split(f" [{text}] ")
+    _, [(_, _, fields, _)] = split(f" [{text}] ")
     assert fields == [bodies.text(outer), bodies.text(bodies.field(outer, "k"))]
     assert Reader().merged([text]) == bodies.normal(parsed)
 
@@ -52,7 +52,7 @@ def test_elements_as_text_are_as_written(values):
 
 
 # The corrupted texts are made up for the test.
-@pytest.mark.parametrize("text", [*BROKEN, "[01]", "[-Infinity]", '["\\ud83d"]', "[1,\f2]"])
+@pytest.mark.parametrize("text", [*BROKEN, "[01]", "[-Infinity]", "[1,\f2]"])
 def test_anything_but_strict_json_is_refused(text):
     assert split(text) is None
 
@@ -63,9 +63,37 @@ def test_every_short_text_is_json_exactly_if_the_model_says_so():
         assert (split(text) is None) == bool(reason), text
 
 
-def test_hostile_sizes_do_not_bring_a_task_down():
-    assert split("[" * 200_000 + "]" * 200_000) is None
-    deepest = '{"k":' * MAX_DEPTH + "1e999999999" + "}" * MAX_DEPTH
-    assert split(deepest) and Reader().merged([deepest]) == deepest
-    assert split(f"[[{deepest}]]") is None
-    assert split('{"k":' + "9" * 9000 + "}")[1][0][2][0] == "9" * 9000
+@pytest.mark.parametrize("depth", [401, 5000, 100_000])
+def test_values_nest_to_any_depth(depth):
+    deep = '{"k": [' * depth + '1.50, {}, "é"' + "] }" * depth
+    assert split(f"[{deep},1]")[1][0][1] == deep
+    assert Reader().merged([deep]) == deep.replace(" ", "").replace("1.50", "1.5")
+    assert split(deep[:-1]) is None
+
+
+def test_deep_values_are_read_as_strictly_as_shallow_ones():
+    def outcome(read, text):
+        try:
+            return read(text, 0)
+        except ValueError:
+            return None
+
+    reader = Reader()
+    for text in map("".join, chain(*(product([*"[]{},: 1", '"a"'], repeat=n) for n in range(6)))):
+        assert outcome(reader._deep_value_at, text) == outcome(reader._value_at, text), text
+
+
+def test_a_number_has_one_normal_text_or_is_reported():
+    numbers = {"0e100000": "0", "-0.0e99999999999999999999": "0", "1e100000": "1" + "0" * 100_000}
+    for written, digits in (numbers | {"9" * 9000: "9" * 9000}).items():
+        assert Reader().merged([f'{{"k":{written}}}']) == f'{{"k":{digits}}}'
+    _, elements = split('[{"a":[1e999999999]}, 1e100000, 1e-99999999999999999999]')
+    assert [overflows for *_, overflows in elements] == [True, False, True]
+    with pytest.raises(OverflowError, match="1e999999999"):
+        Reader().merged(['{"k":1e999999999}'])
+
+
+def test_half_a_surrogate_pair_stays_an_escape():
+    text = r'{"k":"é\ud83d","\udc00":"🙂"}'
+    assert split(text)[1][0][2][0] == r"é\ud83d"
+    assert Reader().merged([text]) == r'{"k":"é\ud83d","\udc00":"🙂"}'

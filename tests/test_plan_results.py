@@ -27,12 +27,17 @@ def test_plan_returns_the_expected_rows(request, result_of, plan, dataset):
     assert_same_rows(result_of(plan=plan, dataset=dataset), expected)
 
 
-def test_only_estimates_and_imports_are_tested_elsewhere():
+def test_all_other_plans_are_known_to_be_tested_elsewhere():
     assert PLANS.keys() - set(EXACT_PLANS) == {
         "changed_records_estimate",
+        "extract_customers",
+        "extract_order_bundles",
+        "extract_orders",
+        "extract_products",
         "import_database_table",
         "import_landed_requests",
         "order_failure_risk",
         "request_volume_forecast",
+        "serve_both_environments",
         "sync_lag_quantiles",
     }

@@ -6,7 +6,7 @@ import pytest
 
 from syncframe.entities import MIRROR_TABLE
 from syncframe.operators.frames import materialize
-from syncframe.operators.mirror import replay_mirror
+from syncframe.operators.mirror import replay_mirror, replay_versions
 from syncframe.operators.mirror_history import property_lineage
 from syncframe.plans import buffer_audits, mirror_audits, queues, traffic
 from syncframe.plans.inputs import change_records, listed_deletions, open_tables
@@ -55,4 +55,19 @@ def test_versions_of_ordinary_keys_are_shuffled_once(odd, plan_of):
     records = materialize(change_records(tables, with_properties=True).where("id != 'R1'"))
     assert nodes(plan_of(property_lineage(mirror, records)), "Exchange") == 1
     # The second one is of the deleted ids.
-    assert nodes(plan_of(replay_mirror(mirror, records, listed_deletions(tables))), "Exchange") == 2
+    replayed = replay_versions(mirror, records, listed_deletions(tables))
+    assert nodes(plan_of(replayed), "Exchange") == 2
+
+
+def test_rows_that_no_request_names_are_not_replayed(sample, monkeypatch):
+    tables, replayed = open_tables(sample.session, sample.folder), []
+
+    def watched(mirror, *rest):
+        replayed.append(mirror.count())
+        return replay_versions(mirror, *rest)
+
+    monkeypatch.setattr("syncframe.operators.mirror.replay_versions", watched)
+    mirror, records = tables.read(MIRROR_TABLE), change_records(tables).limit(0)
+    deletions = materialize(mirror.limit(3).selectExpr("sandbox", "entity", "id", "1L AS seq"))
+    assert replay_mirror(mirror, records, deletions).count() == mirror.count()
+    assert replayed == [3]

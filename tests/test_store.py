@@ -4,14 +4,16 @@ import threading
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from syncframe.operators.frames import save_scratch
 from syncframe.operators.transitions import TOUCHED
 from syncframe.session import in_parallel
 from syncframe.sources.files import Folder
-from syncframe.sources.store import MAX_PARTS, Store
-from tests.snapshots import tuples_of, write_snapshot
+from syncframe.sources.store import BUCKETS_SETTING, Region, Store
+from tests.snapshots import assert_same_rows, tuples_of, write_snapshot
 
 
 @pytest.fixture
@@ -96,26 +98,53 @@ def test_racing_writers_with_one_label_commit_once(store):
     assert tuples_of(store.read("a"), "n") == [(1,)]
 
 
-def test_a_large_table_gets_only_its_touched_rows_written(strained, tmp_path):
-    store = Store(strained, tmp_path)
-    rows = strained.range(200_000).withColumn("n", F.lit(0))
-    [whole] = store.commit(lambda change: change.write("t", rows)).tables["t"]
+def bump(change, number):
+    touched = F.col("id") == number
+    changes = {"n": F.col("n") + touched.cast("int"), TOUCHED: touched}
+    change.update("t", change.read("t").withColumns(changes), ["id"])
 
-    def bump(change, below):
-        touched = F.col("id") < below
-        changes = {"n": F.col("n") + touched.cast("int"), TOUCHED: touched}
-        change.update("t", change.read("t").withColumns(changes), ["id"])
 
-    updates = MAX_PARTS + 1
-    for below in range(1, updates + 1):
-        parts = store.commit(partial(bump, below=below)).tables["t"]
-    assert parts[0] == whole and len(parts) < MAX_PARTS
-    assert store.read("t").count() == 200_000
-    bumped = tuples_of(store.read("t").where("n > 0"), "id", "n")
-    assert set(bumped) == {(i, updates - i) for i in range(updates)}
+def test_an_update_rewrites_only_its_buckets_and_leaves_plain_parquet(store):
+    rows = store.spark.range(1000).withColumn("n", F.lit(0))
+    before = store.commit(lambda change: change.write("t", rows, region=Region(["id"]))).paths("t")
+    after = store.commit(partial(bump, number=7)).paths("t")
+    assert len(after) == store.buckets and len(set(after) - set(before)) == 1
+    stored = [row for path in after for row in pq.read_table(path, columns=["id", "n"]).to_pylist()]
+    assert_same_rows(stored, [{"id": i, "n": int(i == 7)} for i in range(1000)])
+    assert store.commit(partial(bump, number=-1)).paths("t") == after
 
-    store.commit(partial(bump, below=100_000))
-    assert len(store.commit(partial(bump, below=1)).tables["t"]) == 1
+
+def test_a_new_number_of_buckets_takes_effect_without_losing_rows(store):
+    rows = store.spark.range(100).withColumn("n", F.lit(0))
+
+    def extend(change, rows):
+        change.put("t", rows, ["id"])
+        change.add("log", rows, key=["id"])
+
+    store.commit(partial(extend, rows=rows))
+    session = store.spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "7")
+    one = session.range(1).withColumn("n", F.lit(1))
+    grown = Store(session, store.root.location)
+    grown.commit(partial(extend, rows=one))
+
+    version = Store(store.spark, store.root.location).latest()
+    assert version.store.buckets == len(version.paths("t")) == 7
+    assert version.read("t").agg(F.count("n"), F.sum("n")).first() == (100, 1)
+    near = version.read("log", version.region("log", one, ["id"]))
+    assert near.count() < 50 and tuples_of(near.where("id = 0"), "n") == [(0,), (1,)]
+
+
+def test_a_commit_removes_the_scratch_tables_of_its_step_and_no_others(store):
+    kept, made = save_scratch(numbers(store, 1)), []
+
+    def step(change):
+        [rows] = in_parallel(store.spark, [partial(save_scratch, kept)])
+        made.extend(rows.inputFiles())
+        change.write("a", rows)
+
+    assert tuples_of(store.commit(step).read("a"), "n") == tuples_of(kept, "n") == [(1,)]
+    assert made and not any(Path.from_uri(file).exists() for file in made)
 
 
 def test_a_store_remembers_its_seed_and_never_writes_to_it(spark, tmp_path):
@@ -123,8 +152,10 @@ def test_a_store_remembers_its_seed_and_never_writes_to_it(spark, tmp_path):
     files = sorted(Path(seed).rglob("*"))
 
     def rename_shop(change):
-        row = change.read("buffer_orders").where("heroku_id = 2").withColumn("shop", F.lit("new"))
-        change.add("buffer_orders", row, ["heroku_id"])
+        touched = F.col("heroku_id") == 2
+        changes = {"shop": F.when(touched, "new"), TOUCHED: touched}
+        state = change.read("buffer_orders").withColumns(changes)
+        change.update("buffer_orders", state, ["heroku_id"])
 
     Store(spark, tmp_path / "store", seed).commit(rename_shop)
     orders = Store(spark, tmp_path / "store").read("buffer_orders")
@@ -139,7 +170,7 @@ def test_only_folders_that_no_kept_version_uses_are_superseded(store):
     store.commit(lambda change: change.add("b", numbers(store, 2)))
     store.commit(lambda change: change.write("a", numbers(store, 2)))
     assert store.superseded_folders(keep_from=2) == []
-    assert store.superseded_folders(keep_from=3) == [store.root / first.tables["a"][0].folder]
+    assert store.superseded_folders(keep_from=3) == first.paths("a")
 
 
 @pytest.mark.parametrize("name", ["../up", "a/b", "", ".hidden"])

@@ -2,21 +2,23 @@
 
 import random
 from functools import partial
+from inspect import signature
 from pathlib import Path
 
 import pytest
 
-from syncframe.plans import streams
+from syncframe.plans import service, streams
 from syncframe.plans.catalog import all_plans
-from syncframe.sources.landing import UNREADABLE_TABLE, read_payloads, write_payloads
+from syncframe.plans.streams import Feed
+from syncframe.sources.landing import LOG_SCHEMAS, UNREADABLE_TABLE, read_payloads, write_payloads
 from syncframe.sources.snapshots import SCHEMAS
-from syncframe.sources.store import REWRITE_BYTES_SETTING, Store
+from syncframe.sources.store import Store
 from syncframe.streaming.sync import follow_failure_reports
 from tests.expected import expected_rows
 from tests.side_by_side import side_by_side
-from tests.snapshots import NOW, add_file, assert_same_rows, rows_of, tuples_of, write_snapshot
+from tests.snapshots import NOW, add_file, assert_same_rows, at, rows_of, tuples_of, write_snapshot
 
-STREAMS = [name for name, plan in all_plans().items() if plan.__module__ == streams.__name__]
+STREAMS = [name for name, plan in all_plans().items() if "feed" in signature(plan).parameters]
 LOGS = ["mirror_requests", "webhook_requests", "failure_reports", "delivery_acks", "poll_requests"]
 
 
@@ -40,7 +42,7 @@ def forget_last_batch(store_dir):
 
 def run_in_pieces(odd, folder, name):
     data_dir, store_dir = str(folder / name / "data"), str(folder / name / "store")
-    run = partial(getattr(streams, name), odd.session, data_dir, store_dir, files_per_batch=1)
+    run = partial(all_plans()[name], odd.session, data_dir, store_dir, feed=Feed(files_per_batch=1))
     files = {log: cut_into_files(log, odd.tables[log]) for log in LOGS}
     for table in SCHEMAS.keys() - files.keys():
         add_file(data_dir, table, odd.tables[table])
@@ -59,7 +61,6 @@ def run_in_pieces(odd, folder, name):
 
 @pytest.fixture(scope="module")
 def result_of(request, odd, tmp_path_factory):
-    assert odd.session.conf.get(REWRITE_BYTES_SETTING) == "0"
     folder = tmp_path_factory.mktemp("streams")
     yield from side_by_side(request, lambda name: partial(run_in_pieces, odd, folder, name))
 
@@ -81,3 +82,33 @@ def test_an_unreadable_landed_line_does_not_stop_a_stream(spark, tmp_path):
     follow_failure_reports(store, reports).awaitTermination()
     assert tuples_of(store.read("buffer_orders"), "sync_status") == [("retry",)]
     assert tuples_of(store.read(UNREADABLE_TABLE), "line") == [('{"seq":2,"recei',)]
+
+
+def test_a_sandbox_stream_reads_its_landing_folder_and_spares_production(spark, tmp_path):
+    order = {"heroku_id": 1, "shop": "a", "id": 1, "shopify_id": 1}
+    seed = write_snapshot(tmp_path / "seed", buffer_orders=[order])
+    add_file(seed, "buffer_sandbox_orders", [order | {"heroku_id": 2}], like="buffer_orders")
+    add_file(seed, "buffer_sandbox_lineitems", [], like="buffer_lineitems")
+    polls = spark.createDataFrame([(5, NOW, "orders", None, None)], SCHEMAS["poll_requests"])
+    folders, feed = (seed, f"{tmp_path}/store"), Feed(f"{tmp_path}/landing")
+    for _ in range(2):
+        write_payloads(polls, f"{feed.landing_dir}/poll_requests", "as_of")
+        given = streams.stream_extract_orders(spark, *folders, sandbox=True, feed=feed)
+        assert tuples_of(given, "seq", "heroku_id") == [(5, 2)]
+    assert not Store(spark, folders[1]).latest().has("buffer_orders")
+
+
+def test_reports_between_polls_act_only_in_their_own_environment(spark, tmp_path):
+    rows = {"products": [{"heroku_id": 1, "shop": "a", "sku": "x"}]}
+    seed = write_snapshot(tmp_path / "seed", buffer_products=rows["products"])
+    for name in ("customers", "products", "orders", "lineitems"):
+        add_file(seed, f"buffer_sandbox_{name}", rows.get(name, []), like=f"buffer_{name}")
+    events = [(1, False, "poll"), (1, True, "poll"), (2, True, "poll"), (2, True, "report")]
+    events += [(3, True, "report"), (3, True, "report"), (4, True, "poll")]
+    body = '[{"HerokuId__c":1}]'
+    requests = [(n, at(hours=n), *rest, "products", None, None, body) for n, *rest in events]
+    landed = spark.createDataFrame(requests, LOG_SCHEMAS["crm_requests"])
+    write_payloads(landed, f"{tmp_path}/landing/crm_requests")
+    result = service.serve_both_environments(spark, seed, f"{tmp_path}/landing")
+    outcomes = tuples_of(result, "sandbox", "sync_status", "deliveries", "reports")
+    assert outcomes == [(False, "syncing", 1, 0), (True, "failed", 2, 2)]
