@@ -116,7 +116,7 @@ class BackoffAutomaton:
         self.targets = targets[by_label]
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one symbol in each state, through failure arcs if need be: new states and weights."""
+        """Read a symbol in each state, by failure arcs if need be: the new states and weights."""
         states, weights = states.copy(), np.zeros(len(states))
         reading = np.arange(len(states))
         while len(reading):

@@ -62,7 +62,7 @@ class _Table:
         self.occupied[keys >> self.shift] = True
 
     def collisions(self, coordinates: np.ndarray, pointers: np.ndarray) -> np.ndarray:
-        """Three rows: the item, the colliding walk's place, and how far the item's walk had come."""
+        """Three rows: the item, the colliding walk's place, and how far the item's had come."""
         keys = self._keys(coordinates)
         walks = np.flatnonzero(self.occupied.take(keys >> self.shift))
         first = np.searchsorted(self.keys, keys[walks])
@@ -152,7 +152,8 @@ class EditIndex:
         for alike in np.split(by_width, np.flatnonzero(np.diff(width_class)) + 1):
             for run in runs((highs - lows)[alike], _CELLS_AT_ONCE):
                 some = alike[run]
-                which, edits, *span = self._verify(texts.values, lows[some], highs[some], item[some])
+                regions = texts.values, lows[some], highs[some]
+                which, edits, *span = self._verify(*regions, item[some])
                 owner = text[some[which]]
                 matches.append([owner, item[some[which]], edits, *(span - texts.bounds[owner])])
         ranked = _distinct_columns(np.hstack(matches))

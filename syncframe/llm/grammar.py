@@ -116,7 +116,8 @@ def _compatible(host: _State, tree: _State, margin: float) -> bool:
         if tolerance >= 1:
             continue
         for symbol in one.counts.keys() | other.counts.keys():
-            if abs(one.counts[symbol] / one.visits - other.counts[symbol] / other.visits) > tolerance:
+            difference = one.counts[symbol] / one.visits - other.counts[symbol] / other.visits
+            if abs(difference) > tolerance:
                 return False
         shared = one.children.keys() & other.children.keys()
         pairs.extend((one.children[symbol], other.children[symbol]) for symbol in shared)

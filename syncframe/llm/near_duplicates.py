@@ -85,7 +85,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         F.min(F.when(F.col("kept"), key)).alias("winner"), F.count("*").alias("rows")
     )
     contested = lookup(grouped, winners.where(F.col("rows") > 1), ["group"], "inner")
-    verdicts = save_for_lookup(contested.select(key, (key == F.col("winner")).alias("wins")).distinct())
+    wins = (key == F.col("winner")).alias("wins")
+    verdicts = save_for_lookup(contested.select(key, wins).distinct())
 
     own_key = F.struct(F.col("doc_id").alias("doc_id"), text_digest().alias("digest"))
     rows = docs.select(F.struct("*").alias("row"), own_key.alias("key"))

@@ -15,6 +15,8 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _BPE = 2
+# The sizes of the wire types of protocol buffers that have a fixed one.
+_FIXED_SIZES = {1: 8, 5: 4}
 
 
 class PieceModel:
@@ -105,7 +107,8 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if tag & 7 == 0:
             value, place = _varint(message, place)
         else:
-            size, place = _varint(message, place) if tag & 7 == 2 else ({1: 8, 5: 4}[tag & 7], place)
+            size = _FIXED_SIZES.get(tag & 7)
+            size, place = (size, place) if size else _varint(message, place)
             value, place = message[place : place + size], place + size
         yield tag >> 3, value
 

@@ -8,7 +8,6 @@ Only bucket counts are shuffled, and the model has a fixed size.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -68,7 +67,7 @@ def fit_quality_model(
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Trust the documents whose `quality` is 1 and whose `toxic` is not, by `lang` if there is one."""
+    """Trust the documents whose `quality` is 1 and whose `toxic` is not; by `lang`, if any."""
     trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     return fit_quality_model(docs, trusted, "lang" if "lang" in docs.columns else None)
 

@@ -104,7 +104,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the passages that it repeats from earlier ones, and the text that stays."""
+    """For each document, the passages that it repeats from earlier ones, and the text left."""
     docs = read_table(spark, data_dir, "documents")
     return repeated_passages.cut_repeated_passages(docs).select(
         "doc_id",

@@ -136,7 +136,12 @@ def captures(records: DataFrame) -> DataFrame:
 
 
 def _member(
-    date: str, level: int, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None
+    date: str,
+    level: int,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    refers_to: int | None,
 ) -> bytes:
     digest, is_revisit = labelled_digest(payload), refers_to is not None
     headers = {

@@ -51,7 +51,7 @@ def test_matches_have_the_true_edit_distance_and_reach_the_recall():
 def test_unedited_items_are_always_found(seed):
     prose = Prose(seed)
     items = [prose.words(size) for size in (1, 2, 3, 5, 8, 400)] + [["la"] * 30, ["la", "le"] * 9]
-    texts = [prose.words(number) + item + prose.words(number % 2) for number, item in enumerate(items)]
+    texts = [prose.words(n) + item + prose.words(n % 2) for n, item in enumerate(items)]
     found = EditIndex(hashed(items), 0.1, 0.5, seed).search(hashed(texts)).T.tolist()
     assert {(number, number, 0) for number in range(len(items))} <= {tuple(m[:3]) for m in found}
 
@@ -70,7 +70,8 @@ def test_leaks_are_found_whatever_the_case_punctuation_and_blocks(shuffled, bloc
         (5, " ".join(long_item[25:])),
         (None, f"{question} {' '.join(long_item)}"),
     ]
-    docs, benchmark = documents(shuffled, rows + odd_documents()), shuffled.createDataFrame(items, ITEMS)
+    docs = documents(shuffled, rows + odd_documents())
+    benchmark = shuffled.createDataFrame(items, ITEMS)
     result = find_leaks(docs, benchmark, block_bytes=block_bytes)
 
     assert result.columns == [*docs.columns, "leaks"]

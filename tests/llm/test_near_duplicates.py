@@ -6,7 +6,15 @@ import pytest
 
 from syncframe.llm.minhash import RING_BITS, CirculantMinHash, parity_sketch, plausible_pairs
 from syncframe.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from tests.llm.texts import Prose, documents, in_order, lowered, odd_documents, shingle_set, words_in
+from tests.llm.texts import (
+    Prose,
+    documents,
+    in_order,
+    lowered,
+    odd_documents,
+    shingle_set,
+    words_in,
+)
 
 
 def corpus():

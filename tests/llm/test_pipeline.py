@@ -11,7 +11,7 @@ from tests.llm.texts import Prose, documents, in_order, odd_documents
 def write_corpus(spark, tmp_path):
     def write(rows, trusted=(), items=()):
         tables = {
-            "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
+            "documents": documents(spark, rows).withColumn("n_chars", F.length("text")),
             "labels": spark.createDataFrame(
                 [(doc_id, 1, 0) for doc_id in trusted], "doc_id long, quality int, toxic int"
             ),

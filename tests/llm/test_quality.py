@@ -6,7 +6,7 @@ import pytest
 
 from syncframe.llm.corpus import read_table
 from syncframe.llm.quality import drop_low_quality, fit_quality_model, fit_to_labels, judge_quality
-from tests.llm.texts import Prose, documents, in_order, odd_documents, words_in
+from tests.llm.texts import Prose, documents, in_order, is_native, odd_documents, words_in
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -15,7 +15,7 @@ def measures(text):
     words, lines = words_in(text), [line for line in (text or "").split("\n") if words_in(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeated = len({at + n for at, it in enumerate(windows) if seen[it] > 1 for n in range(5)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -28,12 +28,12 @@ def ids(spark, values):
 def test_measures_equal_plain_counting_without_any_python_in_the_plan(shuffled):
     prose, parts = Prose(1), ["a ", "a ", "b ", "A ", "\n", "\r\n", "<🙂>", "\t", " "]
     rows = [(n, "".join(prose.choices(parts, k=n))) for n in range(200)]
-    rows += [(300, "la " * 40_000), (301, "a b c d e a b c d e " + prose.text(40)), *odd_documents()]
+    rows += [(300, "la " * 40_000), (301, "a b c d e " * 2 + prose.text(40)), *odd_documents()]
     docs = documents(shuffled, rows)
     judged = judge_quality(docs, fit_quality_model(docs, ids(shuffled, []), bucket_bits=4))
 
     assert judged.columns == [*docs.columns, *MEASURES, "kept", "score"]
-    assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().executedPlan().toString())
+    assert is_native(judged)
     expected = [(n, *measures(text), not measures(text)[-1], 0.0) for n, text in rows]
     assert in_order(judged["doc_id", *MEASURES, "kept", "score"].collect()) == in_order(expected)
 
@@ -67,4 +67,5 @@ def test_verdicts_agree_with_labels_that_were_held_out(spark, sample_dir):
 
 def test_empty_table(spark):
     docs = documents(spark, [])
-    assert judge_quality(docs, fit_quality_model(docs, ids(spark, [1]), bucket_bits=4)).collect() == []
+    model = fit_quality_model(docs, ids(spark, [1]), bucket_bits=4)
+    assert judge_quality(docs, model).collect() == []

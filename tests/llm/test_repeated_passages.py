@@ -6,7 +6,11 @@ from hypothesis import strategies as st
 
 from syncframe.llm.batches import Sequences, bounds_of
 from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts
-from syncframe.llm.repeated_passages import Repetition, cut_repeated_passages, find_repeated_passages
+from syncframe.llm.repeated_passages import (
+    Repetition,
+    cut_repeated_passages,
+    find_repeated_passages,
+)
 from tests.llm.texts import Prose, documents, in_order, odd_documents, shingle_set
 
 small_lists = st.lists(st.integers(0, 6), max_size=30)

@@ -19,7 +19,8 @@ def jump_one(key, shards):
 
 @given(st.lists(st.integers(0, 2**64 - 1), max_size=20), st.integers(1, 2**31 - 1))
 def test_batches_jump_like_single_keys(keys, shards):
-    assert jump_hash(np.array(keys, np.uint64), shards).tolist() == [jump_one(k, shards) for k in keys]
+    expected = [jump_one(key, shards) for key in keys]
+    assert jump_hash(np.array(keys, np.uint64), shards).tolist() == expected
 
 
 def test_shards_are_even_and_a_new_one_takes_only_its_share():

@@ -4,7 +4,7 @@ from itertools import product
 from syncframe.llm.corpus import literal_table
 from syncframe.llm.queries import SITE_POLICY
 from syncframe.llm.url_filter import index_rules, judge_urls, listed_rules
-from tests.llm.texts import in_order, lowered, with_clashes
+from tests.llm.texts import in_order, is_native, lowered, with_clashes
 
 
 def pages(spark, urls):
@@ -24,20 +24,20 @@ def by_trying_every_rule(url):
 def test_site_rules_equal_trying_every_rule_without_any_python_in_the_plan(shuffled):
     hosts = ["org", "EXAMPLE.org", "a.b.example.org", "badexample.org", "example.org.net", "É.com"]
     hosts += ["example.org:80", "me@x.com", "", ".com", "com.", "a\n.org", "org\n", "xorg"]
-    tails = ["", "/", "/es/", "/es", "/ES/x", "/en/1", "/en/19?x", "/en/2", "/fr/#a", "/de/\n", "?/de/"]
-    tails += ["#/es/", "/x.example.org/es/", "/a?u=http://x.com/de/"]
+    tails = ["", "/", "/es/", "/es", "/ES/x", "/en/1", "/en/19?x", "/en/2", "/fr/#a", "/de/\n"]
+    tails += ["?/de/", "#/es/", "/x.example.org/es/", "/a?u=http://x.com/de/"]
     urls = [f"https://{host}{tail}" for host, tail in product(hosts, tails)]
-    urls += [None, "", "example.org/es/", "://", "http://x.com/de/" + "a." * 100_000, *urls[:2] * 50]
+    urls += [None, "", "example.org/es/", "://", "http://com/de/" + "a." * 100_000, *urls[:2] * 50]
     judged = judge_urls(pages(shuffled, urls), listed_rules(shuffled, SITE_POLICY))
 
-    assert not re.search("Python|Arrow|RDD", judged._jdf.queryExecution().executedPlan().toString())
+    assert is_native(judged)
     result = judged["url", "host", "path", "rule", "verdict"].collect()
     assert in_order(result) == in_order(map(by_trying_every_rule, urls))
 
 
 def test_patterns_and_their_ranks(spark):
     blocked = ["^casino^", "||ads.", "/img/*.gif^", "track", "a+b(", "/tie/", None, "^casino^"]
-    patterns = [("block", it) for it in blocked] + [("allow", "/casino/history"), ("allow", "/tie/")]
+    patterns = [*product(["block"], blocked), ("allow", "/casino/history"), ("allow", "/tie/")]
     sites = [("allow", "Safe.net", None), ("block", None, "/"), (None, "x.net", "/")]
     expected = {
         "http://casino-win.net/": ("block", "^casino^"),
@@ -58,7 +58,8 @@ def test_patterns_and_their_ranks(spark):
 
 
 def test_rules_are_filed_under_their_rarest_token(spark):
-    postings = literal_table(spark, zip(["org"] * 3 + ["example"] * 2 + ["es"] + ["en"] * 5), "token string")
+    tokens = ["org"] * 3 + ["example"] * 2 + ["es"] + ["en"] * 5
+    postings = literal_table(spark, zip(tokens), "token string")
     index = index_rules(listed_rules(spark, SITE_POLICY[:3], [("block", "track")]), postings)
     assert dict(index["name", "token"].collect()) == {
         "org/": "org",

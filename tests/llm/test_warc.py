@@ -8,7 +8,13 @@ import io
 import pytest
 from pyspark.errors import PySparkException
 
-from syncframe.llm.warc import captures, list_archives, read_archives, write_archives, written_archives
+from syncframe.llm.warc import (
+    captures,
+    list_archives,
+    read_archives,
+    write_archives,
+    written_archives,
+)
 from syncframe.llm.warc_records import labelled_digest, member, read_records
 from tests.llm.texts import Prose, in_order, with_clashes
 
@@ -16,7 +22,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def sound(payload=b"hello"):
-    return member({"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(payload)}, payload, 6)
+    headers = {"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(payload)}
+    return member(headers, payload, level=6)
 
 
 def altered(old, new):

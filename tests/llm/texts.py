@@ -25,7 +25,8 @@ class Prose(random.Random):
         """The words with so many insertions, deletions and replacements."""
         words = list(words)
         for _ in range(edits):
-            place, (dropped, added) = self.randrange(len(words)), self.choice([(1, 0), (0, 1), (1, 1)])
+            place = self.randrange(len(words))
+            dropped, added = self.choice([(1, 0), (0, 1), (1, 1)])
             words[place : place + dropped] = [f"x{self.getrandbits(30)}"] * added
         return words
 
@@ -68,6 +69,12 @@ def with_clashes(rows):
     return rows.withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})
 
 
+def is_native(rows):
+    """Whether the plan runs without Python on the executors."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return not re.search("Python|Arrow|Pandas|RDD", plan)
+
+
 def words_in(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
