@@ -3,8 +3,9 @@
 Tokens are word shingles, and two subsequences are alike if their sets of tokens are.
 
 1. Under each of a few hash functions, every text is reduced to its `compact_windows`.
-2. A window whose min-hash recurs points to the *origin*, the first window with that min-hash. A
-   passage that half the corpus shares thus gives one row per occurrence, not one per pair.
+2. The windows with one min-hash are dealt into a few piles, and the first of each pile is an
+   *origin*. A window points to the origins before it. A passage that half the corpus shares thus
+   gives one row per occurrence, not one per pair.
 3. An interval join per text finds the subsequences for which enough hashes point back. Each is
    verified, on the words, against the subsequence at the same place in each of its origins.
 4. The hashes of a verbatim repeat can also point to texts that share only scraps of it. Such
@@ -54,8 +55,8 @@ class Repetition:
 
     A run of `min_words` words repeats another if their shingles reach the Jaccard `threshold`. It
     is verified if `agreeing` of the `hashes` point back: with the defaults, 97% of the runs right
-    at the threshold. It is compared with first occurrences only, so a run that is close to a later
-    variant of a passage, but neither equal to it nor close to the original, can go unnoticed.
+    at the threshold. It is compared with up to `origins` earlier runs per hash, the first among
+    them. So in a passage with many variants, a run that is close to few of them can go unnoticed.
     """
 
     min_words: int = 50
@@ -63,12 +64,13 @@ class Repetition:
     threshold: float = 0.8
     hashes: int = 4
     agreeing: int = 2
+    origins: int = 3
 
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.min_words and 0 < self.agreeing <= self.hashes):
             raise ValueError("need 0 < shingle_words <= min_words and 0 < agreeing <= hashes")
-        if not 0 < self.threshold <= 1:
-            raise ValueError("need 0 < threshold <= 1")
+        if not (0 < self.threshold <= 1 and self.origins > 0):
+            raise ValueError("need 0 < threshold <= 1 and origins > 0")
 
     @property
     def width(self) -> int:
@@ -89,7 +91,8 @@ def find_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition(
     ranked = save_for_lookup(scan(texts.drop("size"), [], ["first_id", "digest"], rank=position()))
 
     windows = save_scratch(_windows(with_texts(docs, ranked), stride, repetition))
-    candidates = save_scratch(_candidates(_with_origins(windows), stride, repetition))
+    pointing = _with_origins(windows, repetition.origins)
+    candidates = save_scratch(_candidates(pointing, stride, repetition))
     involved = candidates.select(F.explode(F.array_append("pairs.source", F.col("rank"))))
     wanted = save_for_lookup(rows_matching(ranked, involved.toDF("rank"), ["rank"]))
     suspects = save_scratch(with_texts(docs, wanted).select("rank", "text"))
@@ -154,11 +157,14 @@ def _windows(texts: DataFrame, stride: int, repetition: Repetition) -> DataFrame
     return texts.select("rank", "text").mapInArrow(windows, "key long, place long, extent long")
 
 
-def _with_origins(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` has occurred before, each with its first `place` as `origin`."""
-    keys = rows.groupBy("key").agg(F.min("place").alias("origin"), F.count("*").alias("count"))
+def _with_origins(rows: DataFrame, piles: int) -> DataFrame:
+    """The rows whose `key` has occurred before, with `origins`: the first `place` of each pile."""
+    pile = F.pmod(F.xxhash64("key", "place"), piles)
+    firsts = F.array(*(F.min(F.when(pile == number, F.col("place"))) for number in range(piles)))
+    keys = rows.groupBy("key").agg(firsts.alias("origins"), F.count("*").alias("count"))
     recurring = lookup(rows, keys.where(F.col("count") > 1).drop("count"), ["key"], "inner")
-    return recurring.where(F.col("origin") < F.col("place"))
+    earlier = F.filter("origins", lambda origin: origin < F.col("place"))
+    return recurring.where(F.array_min("origins") < F.col("place")).withColumn("origins", earlier)
 
 
 def _rank(place: str, stride: int) -> Column:
@@ -184,7 +190,7 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
     per_text = (
         spread_out(windows.withColumn("rank", _rank("place", stride)), ["rank"])
         .groupBy("rank")
-        .agg(F.collect_list(F.struct("place", "extent", "origin")).alias("windows"))
+        .agg(F.collect_list(F.struct("place", "extent", "origins")).alias("windows"))
         .where(F.size("windows") >= repetition.agreeing)
     )
     joined = computed_once(per_text, join_intervals("rank", "windows"))
@@ -193,11 +199,12 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
 
 def _join_intervals(rank: int, windows: list[tuple], stride: int, repetition: Repetition) -> tuple:
     pointing, by_alignment = [], defaultdict(list)
-    for place, extent, origin in windows:
+    for place, extent, origins in windows:
         word = place - rank * stride
         interval = word - extent // repetition.width, word - extent % repetition.width
         pointing.append(interval)
-        by_alignment[origin // stride, origin % stride - word].append(interval)
+        for origin in origins.tolist():
+            by_alignment[origin // stride, origin % stride - word].append(interval)
 
     pairs = list(_aligned(overlaps(pointing, repetition.agreeing), by_alignment))
     # Were the subsequence the origin of even one hash, its later copies would be led to it.
@@ -279,7 +286,7 @@ def _verbatim(verified: DataFrame, stride: int, repetition: Repetition) -> DataF
     """One passage for each leftover subsequence that has the words of an earlier one."""
     place = (F.col("rank") * stride + F.col("word")).alias("place")
     leftovers = verified.select("rank", F.inline("leftovers")).select("*", place)
-    repeats = _with_origins(leftovers)
+    repeats = _with_origins(leftovers, piles=1).withColumn("origin", F.col("origins")[0])
     end = F.col("word") + repetition.min_words
     return repeats.select("rank", "word", end, _rank("origin", stride)).toDF("rank", *_PASSAGE)
 
