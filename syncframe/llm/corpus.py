@@ -26,12 +26,17 @@ BATCH_SETTINGS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, and give the session the `BATCH_SETTINGS` that it lacks."""
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Give the session the `BATCH_SETTINGS` that it has no values for."""
     for setting, value in BATCH_SETTINGS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return tune(spark)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet`` from a folder, in batches that suit long texts."""
+    return use_small_batches(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

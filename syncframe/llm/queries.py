@@ -6,6 +6,8 @@ The tables are `documents` (`doc_id`, `text`), `pages` (`page_id`, `url`, `html`
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ BLOCKED_PATTERNS = [
 ]
 
 
+def plain_sql(name: str) -> str:
+    """DuckDB SQL that states what the run of this name returns, for those that SQL can state."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text("utf-8")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it is `contaminated`, and the benchmark items that it quotes."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -119,16 +119,20 @@ def assigned_examples(docs: DataFrame) -> DataFrame:
     )
 
 
-def fit_secret_model(examples: DataFrame, docs: DataFrame, max_examples: int = 500) -> SecretModel:
+def fit_secret_model(
+    examples: DataFrame, docs: DataFrame, max_examples: int = 500, max_length: int = 512
+) -> SecretModel:
     """Learn formats from labelled `examples` (`format`, `value`) and ordinary text from `docs`.
 
-    A format is fitted on a sample of `max_examples` of its distinct values, and needs
-    `MIN_EXAMPLES`. Examples with a null are left out. All candidates of all documents are counted.
+    A format is fitted on a sample of its distinct values: at most `max_examples`, of at most
+    `max_length` characters, and at least `MIN_EXAMPLES`. Examples with a null are left out. For
+    ordinary text, all candidates of all documents are counted.
     """
     by_chance = Window.partitionBy("format").orderBy(F.xxhash64("value"), "value")
-    distinct = examples.select("format", "value").dropna().distinct()
+    usable = examples.select("format", "value").dropna().where(F.length("value") <= max_length)
     samples = (
-        distinct.withColumn("draw", F.row_number().over(by_chance))
+        usable.distinct()
+        .withColumn("draw", F.row_number().over(by_chance))
         .where(F.col("draw") <= max_examples)
         .groupBy("format")
         .agg(F.collect_list("value").alias("values"))
