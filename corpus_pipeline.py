@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.llm import decontamination, near_duplicates, quality, secret_scan, tokenization
-from syncframe.llm.corpus import read_table, text_or_empty
+from syncframe.llm.corpus import read_table, text_or_empty, use_small_batches
 from syncframe.operators.frames import save_scratch
 
 
@@ -22,6 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents whose five-word shingles are 80% alike, keep the one with the least id."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -32,6 +33,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark, and keep `n_chars` true. Every document stays."""
+    use_small_batches(spark)
     redacted = secret_scan.redact_secrets(docs, secret_scan.fit_to_corpus(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -40,6 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by its `ids` and `n_tokens`; `round_trip` says whether they decode to it."""
+    use_small_batches(spark)
     model = tokenization.load_model()
     decoded = tokenization.decode(tokenization.encode(docs, model), model)
     return decoded.withColumns(
