@@ -8,18 +8,17 @@ equal text.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from syncframe.functions import json_text
 from syncframe.functions.json_text import Reader
-from syncframe.operators.frames import computed_once
 
 cloudpickle.register_pickle_by_value(json_text)
 
@@ -36,10 +35,6 @@ _ELEMENT = (
 )
 _SPLIT = T.StructType().add("shape", _TEXT).add("elements", T.ArrayType(_ELEMENT))
 
-# What Spark's reader makes of the values that it prints anew: fractions, -0, arrays and objects.
-_REPRINTED = r'(?s)\A([\[{].*|0|-?\d+\.\d+(E-?\d+)?|"?-?Infinity"?)\z'
-_SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
-
 _TYPE_BY_FIRST_CHARACTER = {
     '"': "string",
     "{": "object",
@@ -60,27 +55,7 @@ def split_json(
     own `text`. A value as text is a string's content, or else its JSON as it was written. An
     element `overflows` if it holds a number that normal JSON cannot spell out.
     """
-    return _per_row(partial(Reader.split, paths=_paths(fields)), _SPLIT, text, F.lit(keep_text))
-
-
-def with_fields(rows: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
-    """Add `fields`: the given fields, as text, of the JSON object in `column`, which must be valid.
-
-    Spark's reader gives strings, flags and whole numbers exactly. Only objects in which it meets
-    something that it would print differently, or that it cannot take, are sent to Python.
-    """
-    paths = _paths(fields)
-    options = {"columnNameOfCorruptRecord": "_unread"}
-    parsed = F.from_json(column, _texts_at(paths).add("_unread", _TEXT), options)
-    read = computed_once(rows, F.struct(parsed.alias("_read")))
-    texts = F.array(*(reduce(Column.getField, path, F.col("_read")) for path in paths))
-    doubtful = (
-        F.isnotnull("_read._unread")
-        | F.exists(texts, lambda text: text.rlike(_REPRINTED))
-        | (F.col(column).contains("\\u") & F.col(column).rlike(_SURROGATE_ESCAPE))
-    )
-    exact = F.get(split_json(F.when(doubtful, F.col(column)), fields)["elements"], 0)["fields"]
-    return computed_once(read, F.struct(F.coalesce(exact, texts).alias("fields"))).drop("_read")
+    return _per_row(partial(Reader.split, paths=paths_of(fields)), _SPLIT, text, F.lit(keep_text))
 
 
 def written_elements(text: Column | str) -> Column:
@@ -117,19 +92,10 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(F.try_element_at(types, F.substring(value, 1, 1)), F.lit("number"))
 
 
-def _paths(fields: Sequence[Field]) -> list[tuple[str, ...]]:
+def paths_of(fields: Sequence[Field]) -> list[tuple[str, ...]]:
     return [(field,) if isinstance(field, str) else field for field in fields]
 
 
-def _texts_at(paths: Sequence[tuple[str, ...]]) -> T.StructType:
-    """The type of an object that has text at the end of each path."""
-    result = T.StructType()
-    for name in dict.fromkeys(path[0] for path in paths):
-        inner = [path[1:] for path in paths if path[0] == name]
-        result.add(name, _TEXT if () in inner else _texts_at(inner))
-    return result
-
-
 def _per_row(
     method: Callable, result: T.DataType, *arguments: Column | str, rows_at_once: int = 512
 ) -> Column:

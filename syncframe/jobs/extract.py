@@ -69,26 +69,32 @@ def serve_poll(
 def answer_poll(
     change: Change, entity: Entity, poll: Poll, match_on: Sequence[str] = ANY_SHOP
 ) -> None:
-    """Pick, deliver and claim. `match_on` applies to orders, see `extraction.extract_orders`."""
+    """Pick, deliver and claim. `match_on` applies to orders, see `extraction.order_batch`."""
     buffer = change.read(entity.table)
     if has_items(entity):
         picks, items = extraction.pick_orders(buffer, items_of(change, entity), poll)
-        extracted = extraction.extract_orders(buffer, items, change.attach(PICKS, picks), match_on)
+        picks = change.attach(PICKS, picks)
+        batch = extraction.order_batch(buffer, items, picks, match_on)
     else:
         picks = change.attach(PICKS, extraction.pick_rows(buffer, entity.key, poll))
-        extracted = extraction.extract_rows(buffer, picks, entity.key)
-    deliver = partial(write_documents, change, extracted.batch)
-    store_claims = partial(change.update, entity.table, extracted.state, entity.key)
-    in_parallel(change.store.spark, [deliver, store_claims])
+        near = change.read(entity.table, change.region(entity.table, picks, entity.key))
+        batch = extraction.row_batch(near, picks, entity.key)
+    writes = [partial(write_documents, change, batch), partial(store_claims, change, entity, picks)]
+    in_parallel(change.store.spark, writes)
+
+
+def store_claims(change: Change, entity: Entity, picks: DataFrame) -> None:
+    """Claim every row of the buffer that shares the business key of a pick."""
+    change.update(entity.table, lambda buffer: claim(buffer, picks, entity.key), entity.key)
 
 
 def answer_poll_per_shop(change: Change, orders: Entity, poll: Poll, budgets: DataFrame) -> None:
     """Deliver each shop's own picks to a folder of its own. `budgets` has `shop` and `budget`."""
     buffer, items = change.read(orders.table), items_of(change, orders)
     picks = change.attach(PICKS, extraction.pick_orders_per_shop(buffer, items, poll, budgets))
-    extracted = extraction.extract_orders(buffer, items, picks, [ROW_ID])
-    write_documents(change, extracted.batch, layout={"shop_folder": folder_name(F.col("shop"))})
-    change.update(orders.table, extracted.state, orders.key)
+    batch = extraction.order_batch(buffer, items, picks, [ROW_ID])
+    write_documents(change, batch, layout={"shop_folder": folder_name(F.col("shop"))})
+    store_claims(change, orders, picks)
 
 
 def answer_with_dependencies(change: Change, orders: Entity, poll: Poll) -> dict[Entity, DataFrame]:
@@ -100,19 +106,19 @@ def answer_with_dependencies(change: Change, orders: Entity, poll: Poll) -> dict
     buffer = change.read(orders.table)
     picks, items = extraction.pick_orders(buffer, items_of(change, orders), poll)
     picks = {orders: save_scratch(picks)}
-    extracted = {orders: extraction.extract_orders(buffer, items, picks[orders])}
+    batches = {orders: extraction.order_batch(buffer, items, picks[orders])}
     delivered = rows_matching(buffer, picks[orders], ANY_SHOP)
     lines = join_children(delivered.select(*ITEM_LINK).distinct(), items)
     for entity, needed in {customers: delivered, products: lines.select("item.*")}.items():
         rows = change.read(entity.table)
         waiting = pending(rows, poll.as_of, poll.lease_hours).select(*entity.key)
         picks[entity] = save_scratch(rows_matching(waiting, needed, entity.key))
-        extracted[entity] = extraction.extract_rows(rows, picks[entity], entity.key)
+        batches[entity] = extraction.row_batch(rows, picks[entity], entity.key)
 
     writes = []
-    for entity, (batch, state) in extracted.items():
+    for entity, batch in batches.items():
         writes.append(partial(write_documents, change, batch, f"{BATCH}-{entity.name}"))
-        writes.append(partial(change.update, entity.table, state, entity.key))
+        writes.append(partial(store_claims, change, entity, picks[entity]))
     in_parallel(change.store.spark, writes)
     return picks
 
@@ -158,7 +164,7 @@ def answer_in_turn(
     ids = picked if "id" in match_on else rows
     writes = [
         partial(deliver, change, entity, rows, ids, polls),
-        partial(change.update, entity.table, claim(buffer, picked, entity.key), entity.key),
+        partial(store_claims, change, entity, picked),
     ]
     in_parallel(change.store.spark, writes)
 

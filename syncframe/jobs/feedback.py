@@ -12,7 +12,7 @@ from syncframe.entities import ROW_ID, ROW_KEY, Entity, Poll, buffer_entities, b
 from syncframe.jobs.batches import write_documents
 from syncframe.jobs.extract import PICKS
 from syncframe.jobs.journal import admit, unseen
-from syncframe.operators.extraction import extract_rows, pick_rows
+from syncframe.operators.extraction import pick_rows, row_batch
 from syncframe.operators.frames import save_scratch, union_all
 from syncframe.operators.joins import lookup, rows_matching, rows_missing
 from syncframe.operators.requests import check_failure_reports, failure_ids
@@ -20,6 +20,7 @@ from syncframe.operators.selection import of_entity
 from syncframe.operators.transitions import (
     TOUCHED,
     acknowledge,
+    claim,
     count_reports,
     escalate,
     latest_acks,
@@ -125,7 +126,7 @@ def run_cycle(
     """
     buffer, sandbox = change.read(entity.table), entity.sandbox
     picks = change.attach(PICKS, pick_rows(buffer, entity.key, poll))
-    batch, claimed = extract_rows(buffer, picks, entity.key)
+    batch, claimed = row_batch(buffer, picks, entity.key), claim(buffer, picks, entity.key)
     delivered = save_scratch(batch.select(ROW_ID))
 
     def take_failures() -> DataFrame:
@@ -157,7 +158,7 @@ def _buffer_updates(
     sandbox: bool,
 ) -> list[Callable[[], None]]:
     def update(entity: Entity) -> None:
-        state = transition(change.read(entity.table), of_entity(named, entity))
-        change.update(entity.table, state, entity.key)
+        own = of_entity(named, entity)
+        change.update(entity.table, lambda buffer: transition(buffer, own), entity.key)
 
     return [partial(update, entity) for entity in buffer_entities(sandbox)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from syncframe.entities import ITEM_LINK, Entity, Poll
 from syncframe.functions.times import instant
 from syncframe.jobs.extract import deliver, has_items, items_of, numbered, pick_from
-from syncframe.operators.extraction import ANY_SHOP, ORDER_QUEUE, extract_rows
+from syncframe.operators.extraction import ANY_SHOP, ORDER_QUEUE, row_batch
 from syncframe.operators.frames import save_measured, save_scratch
 from syncframe.operators.joins import lookup, rows_matching
 from syncframe.operators.transitions import TOUCHED, claim
@@ -75,7 +75,7 @@ def answer_between(
         if has_items(entity):
             batches[seq] = rows_matching(state, picks[seq], ANY_SHOP)
         else:
-            batches[seq] = extract_rows(state, picks[seq], entity.key).batch
+            batches[seq] = row_batch(state, picks[seq], entity.key)
         state = claim(state, picks[seq], entity.key)
 
     def store_buffer() -> None:

@@ -1,4 +1,4 @@
-"""Answering a poll: pick rows, claim them and build the batch.
+"""Answering a poll: pick rows and build the batch. The claims are `transitions.claim`.
 
 Picking looks at a few narrow columns only. Whole rows are fetched afterwards by key, so wide
 columns are never sorted into the queue.
@@ -7,7 +7,6 @@ columns are never sorted into the queue.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,6 @@ from syncframe.operators.selection import (
     take_first,
     take_within_budget,
 )
-from syncframe.operators.transitions import claim
 
 # How delivered orders are matched to picks. The CRM treats order ids as global, so by default
 # it also gets other shops' orders with a picked id; those are not claimed.
@@ -37,13 +35,6 @@ _ANY_SHOP_LINK = {name: ITEM_LINK[name] for name in ANY_SHOP}
 ORDER_QUEUE = (*PRIORITY_ORDER, *ORDERS.key, "id")
 
 
-class Extraction(NamedTuple):
-    """The rows to deliver, and the buffer with their claims."""
-
-    batch: DataFrame
-    state: DataFrame
-
-
 def pick_rows(buffer: DataFrame, key: Sequence[str], poll: Poll) -> DataFrame:
     """The queue columns and keys of the first rows that are due, up to the poll's limit."""
     queue = (*PRIORITY_ORDER, *key)
@@ -88,29 +79,23 @@ def pick_orders_per_shop(
     return weighed.where(F.col("running_weight") <= F.col("budget")).drop("budget")
 
 
-def extract_rows(buffer: DataFrame, picks: DataFrame, key: Sequence[str]) -> Extraction:
-    """Claim the picks' keys and deliver exactly the claimed rows, with their new status.
+def row_batch(buffer: DataFrame, picks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows that the picks claim, with their new status.
 
     A pick with a null in its key has used a place in the batch but matches nothing.
     """
-    batch = rows_matching(buffer, picks, key)
-    return Extraction(
-        batch.withColumn("sync_status", after_claim(F.col("sync_status"))),
-        claim(buffer, picks, key),
-    )
+    claimed = rows_matching(buffer, picks, key)
+    return claimed.withColumn("sync_status", after_claim(F.col("sync_status")))
 
 
-def extract_orders(
+def order_batch(
     orders: DataFrame, items: DataFrame, picks: DataFrame, match_on: Sequence[str] = ANY_SHOP
-) -> Extraction:
-    """Claim the picks' keys and deliver the orders that equal a pick in `match_on`.
-
-    Orders are delivered with their items and with the status from before the claim.
-    """
+) -> DataFrame:
+    """The orders that equal a pick in `match_on`, with their items and their status as it was."""
     delivered = rows_matching(orders, picks, match_on)
     # Stored ids have a known size, so a small poll filters the items without shuffling them.
     ids = picks if "id" in match_on else save_scratch(delivered.select("id"))
-    return Extraction(with_items(delivered, items, ids), claim(orders, picks, ORDERS.key))
+    return with_items(delivered, items, ids)
 
 
 def with_items(orders: DataFrame, items: DataFrame, ids: DataFrame) -> DataFrame:

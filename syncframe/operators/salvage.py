@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.functions.documents import join_in_order
-from syncframe.functions.objects import with_fields
+from syncframe.operators.properties import with_fields
 
 
 def judge_elements(

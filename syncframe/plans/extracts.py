@@ -29,6 +29,7 @@ from syncframe.jobs.extract import (
     answer_with_dependencies,
     label_for,
     serve_poll,
+    store_claims,
 )
 from syncframe.operators.extraction import ANY_SHOP, order_queue
 from syncframe.operators.frames import materialize, save_measured, union_all
@@ -279,7 +280,7 @@ def claimed_order_state(
         queue, backlog = save_measured(queue, materialize, weight=F.sum("weight"))
         budget = int((backlog["weight"] or 0) * share)
         picks = change.attach(PICKS, take_within_budget(queue, budget))
-        change.update(ORDERS.table, claim(orders, picks, ORDERS.key), ORDERS.key)
+        store_claims(change, ORDERS, picks)
 
     label = label_for("claim-orders", share, as_of)
     version = open_store(spark, data_dir, store_dir).commit(step, label)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncframe.entities import CUSTOMERS, MIRROR_KEY, MIRROR_TABLE, PRODUCTS, ROW_ID, Entity
-from syncframe.functions.objects import json_type, members_of, with_fields
+from syncframe.functions.objects import json_type, members_of
 from syncframe.functions.status import SYNCED
 from syncframe.functions.values import as_rounded_long
 from syncframe.operators.frames import union_all
 from syncframe.operators.mirror import ENVELOPE, is_live, side_by_side
 from syncframe.operators.mirror_history import explode_members, with_members
+from syncframe.operators.properties import with_fields
 from syncframe.operators.requests import ENVELOPE_FIELDS
 from syncframe.plans.inputs import change_records, open_tables, per_entity
 from syncframe.sources.snapshots import spread

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
-from syncframe.functions.objects import with_fields
 from syncframe.jobs.mirror import mirror_layout, note_repairs
 from syncframe.operators.frames import materialize
 from syncframe.operators.graph import find_roots, nearest_origins
 from syncframe.operators.joins import flag_matching, lookup, rows_matching
 from syncframe.operators.mirror import is_live, soft_delete
+from syncframe.operators.properties import with_fields
 from syncframe.plans.inputs import listed_deletions, open_store, open_tables
 from syncframe.sources.snapshots import spread
 from syncframe.sources.store import Change
@@ -74,7 +75,7 @@ def mirror_cascade_delete(
             "node.*", F.col("hops").cast("int"), F.col("origin").alias("origin_id")
         )
         deleted = change.attach("deleted", reached)
-        change.update(MIRROR_TABLE, soft_delete(mirror, deleted), MIRROR_KEY, mirror_layout())
+        change.update(MIRROR_TABLE, partial(soft_delete, ids=deleted), MIRROR_KEY, mirror_layout())
         note_repairs(change, deleted.where(F.col("hops") > 0))
 
     return open_store(spark, data_dir, store_dir).commit(cascade).output("deleted")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_KEY, MIRROR_TABLE
-from syncframe.functions.objects import normal_json, with_fields
+from syncframe.functions.objects import normal_json
 from syncframe.functions.times import in_utc, instant
 from syncframe.functions.values import as_flag, as_rounded_long, as_text
 from syncframe.jobs.mirror import (
@@ -33,6 +33,7 @@ from syncframe.operators.mirror import (
     replay_mirror,
     upsert_if_newer,
 )
+from syncframe.operators.properties import with_fields
 from syncframe.operators.requests import check_mirror_requests, deletion_ids, mirror_rows
 from syncframe.plans.inputs import change_records, open_store, read_log, written
 from syncframe.sources.snapshots import spread

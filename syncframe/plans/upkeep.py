@@ -100,18 +100,22 @@ def requeue_stranded_rows(
 
     def repair(change: Change) -> None:
         latest = latest_acks(change.read("delivery_acks"))
-        states = {
-            e: requeue_stranded(change.read(e.table), of_entity(latest, e), e.key) for e in entities
-        }
+
+        def repaired(entity: Entity, buffer: DataFrame) -> DataFrame:
+            return requeue_stranded(buffer, of_entity(latest, entity), entity.key)
 
         def findings(entity: Entity) -> DataFrame:
             verdict = F.col(CAUSE).alias("cause"), F.col(ACTION).alias("action")
-            return states[entity].select(ROW_ID, *verdict, "sync_status", "last_synced_date")
+            rows = repaired(entity, change.read(entity.table))
+            return rows.select(ROW_ID, *verdict, "sync_status", "last_synced_date")
+
+        def update(entity: Entity) -> None:
+            change.update(
+                entity.table, lambda rows: repaired(entity, rows).drop(CAUSE, ACTION), entity.key
+            )
 
-        writes = [partial(change.attach, "rows", per_entity(entities, findings))]
-        for entity, state in states.items():
-            repaired = state.drop(CAUSE, ACTION)
-            writes.append(partial(change.update, entity.table, repaired, entity.key))
+        report = partial(change.attach, "rows", per_entity(entities, findings))
+        writes = [report, *(partial(update, entity) for entity in entities)]
         in_parallel(spark, writes)
 
     return open_store(spark, data_dir, store_dir).commit(repair).output("rows")

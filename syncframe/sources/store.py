@@ -174,13 +174,21 @@ class Change(Version):
         self._set(table, replace(self.tables[table], folders=earlier + subfolders))
 
     def update(
-        self, table: str, state: DataFrame, key: Sequence[str], layout: Layout = None
+        self,
+        table: str,
+        transition: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        layout: Layout = None,
     ) -> None:
-        """Store a table's next `state`, which differs only in the rows that are `TOUCHED`."""
-        region = self.region(table, state.where(TOUCHED), key)
-        if region.buckets is not None:
-            state = state.where(self.store.bucket_of(key).isin(region.buckets))
-        self.write(table, state.drop(TOUCHED), layout, region)
+        """Store what a `transition`, which flags the rows that it has `TOUCHED`, makes of a table.
+
+        A scan of a few columns finds the buckets of those rows; only they are read whole.
+        """
+        rows, region = self.read(table), Region(key)
+        if self._is_bucketed(table, key):
+            region = self.region(table, transition(rows).where(TOUCHED), key)
+            rows = self.read(table, region)
+        self.write(table, transition(rows).drop(TOUCHED), layout, region)
 
     def put(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in a table that jobs keep, in the place of those that share their `key`."""

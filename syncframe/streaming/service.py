@@ -108,10 +108,11 @@ def _apply_to_buffer(change: Change, entity: Entity, edits: DataFrame, named: Da
     keyless = rows_missing(new, new, entity.key)
     records = union_all([rows_matching(ever, new, entity.key), keyless]).drop(*key)
 
-    buffer = change.read(entity.table)
-    if "last_seq" in buffer.columns:
-        flagged = flag_matching(buffer, new, entity.key, TOUCHED)
-        buffer = flagged.withColumn("last_seq", F.when(~F.col(TOUCHED), F.col("last_seq")))
-    edited = upsert_replace(buffer, records, entity.key)
-    state = escalate_after_edits(edited, webhooks, of_entity(named, entity), failure_ids(reports))
-    change.update(entity.table, state, entity.key)
+    def transition(buffer: DataFrame) -> DataFrame:
+        if "last_seq" in buffer.columns:
+            flagged = flag_matching(buffer, new, entity.key, TOUCHED)
+            buffer = flagged.withColumn("last_seq", F.when(~F.col(TOUCHED), F.col("last_seq")))
+        edited, failures = upsert_replace(buffer, records, entity.key), failure_ids(reports)
+        return escalate_after_edits(edited, webhooks, of_entity(named, entity), failures)
+
+    change.update(entity.table, transition, entity.key)

@@ -10,7 +10,7 @@ from tests.side_by_side import side_by_side
 from tests.snapshots import assert_same_rows, rows_of
 
 LIMITS = [
-    (extract, "POLLS_PER_COMMIT", 2),
+    (extract, "POLLS_PER_COMMIT", 1),
     (mirror, "FOLD_LIMIT", 4),
     (mirror_history, "BLOCK", 3),
     (nesting, "BLOCK_BITS", 2),

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncframe.entities import MIRROR_TABLE
-from syncframe.functions import objects
 from syncframe.jobs.mirror import HISTORY_TABLE, apply_mirror_requests
+from syncframe.operators import properties
 from syncframe.operators.risk import fit_risk_model, score_risk
 from syncframe.plans import feedback, mirror_updates, service, traffic
 from syncframe.sources.snapshots import SCHEMAS
@@ -90,12 +90,12 @@ def test_stored_fields_read_as_written_and_mostly_without_python(spark, monkeypa
     rows = spark.createDataFrame([(f'{{"k":1,"k":{v}}}',) for v in plain + reprinted], ["text"])
 
     def fields():
-        return [row.fields[0] for row in objects.with_fields(rows, "text", ["k"]).collect()]
+        return [row.fields[0] for row in properties.with_fields(rows, "text", ["k"]).collect()]
 
     expected = [bodies.text(bodies.parse(value)) for value in plain + reprinted]
     assert fields() == expected
     marked = F.struct(F.array(F.struct(F.lit(["python"]).alias("fields"))).alias("elements"))
-    monkeypatch.setattr(objects, "split_json", lambda text, _: F.when(text.isNotNull(), marked))
+    monkeypatch.setattr(properties, "split_json", lambda text, _: F.when(text.isNotNull(), marked))
     assert fields() == expected[: len(plain)] + ["python"] * len(reprinted)
 
 

@@ -140,7 +140,7 @@ def test_a_late_request_does_not_undo_a_repair(spark, tmp_path):
 
 def test_a_recovery_that_was_stopped_goes_on_where_it_was(odd, run, monkeypatch):
     answer_between = recovery.answer_between
-    monkeypatch.setattr("syncframe.jobs.extract.POLLS_PER_COMMIT", 2)
+    monkeypatch.setattr("syncframe.jobs.extract.POLLS_PER_COMMIT", 1)
 
     def stop_at_later_polls(change, whole, **rest):
         if whole.start:

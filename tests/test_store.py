@@ -101,7 +101,7 @@ def test_racing_writers_with_one_label_commit_once(store):
 def bump(change, number):
     touched = F.col("id") == number
     changes = {"n": F.col("n") + touched.cast("int"), TOUCHED: touched}
-    change.update("t", change.read("t").withColumns(changes), ["id"])
+    change.update("t", lambda rows: rows.withColumns(changes), ["id"])
 
 
 def test_an_update_rewrites_only_its_buckets_and_leaves_plain_parquet(store):
@@ -154,8 +154,7 @@ def test_a_store_remembers_its_seed_and_never_writes_to_it(spark, tmp_path):
     def rename_shop(change):
         touched = F.col("heroku_id") == 2
         changes = {"shop": F.when(touched, "new"), TOUCHED: touched}
-        state = change.read("buffer_orders").withColumns(changes)
-        change.update("buffer_orders", state, ["heroku_id"])
+        change.update("buffer_orders", lambda rows: rows.withColumns(changes), ["heroku_id"])
 
     Store(spark, tmp_path / "store", seed).commit(rename_shop)
     orders = Store(spark, tmp_path / "store").read("buffer_orders")
