@@ -158,9 +158,9 @@ def fit_to_corpus(docs: DataFrame) -> SecretModel:
 def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 10.0) -> DataFrame:
     """Add `secrets`: spans of each text in code points, end exclusive, by start and then by rule.
 
-    The `kind` of a span is that of its rule, and its `bits` are null. A candidate that no rule
-    has covered is added if a format beats ordinary text by `min_bits`; its kind is ``format_``
-    and the format's name. A null or empty text has no secrets.
+    The `kind` of a span is that of its rule, and its `bits` are null. A candidate adds a span if a
+    format beats ordinary text by `min_bits`; its kind is ``format_`` and the format's name. Spans
+    of different kinds may overlap. A null or empty text has no secrets.
     """
     return docs.withColumn("secrets", map_texts("text", lambda: _Scanner(model, min_bits), SPANS))
 
@@ -223,20 +223,15 @@ class _Scanner:
         return pa.array(results, pa.string())
 
     def _spans(self, texts: pa.Array) -> list[list[tuple]]:
-        spans, covered = [[] for _ in range(len(texts))], {}
+        spans = [[] for _ in range(len(texts))]
         for rule in RULES:
             for row, match in _matches(texts, rule.pattern):
-                start, end = match.span(rule.group)
-                if end - start >= rule.min_length:
-                    spans[row].append((rule.kind, start, end, None))
-                    if row not in covered:
-                        covered[row] = bytearray(len(match.string))
-                    covered[row][start:end] = b"\1" * (end - start)
+                if len(match[rule.group]) >= rule.min_length:
+                    spans[row].append((rule.kind, *match.span(rule.group), None))
         for row, match in _matches(texts, CANDIDATE):
-            start, end = match.span()
             bits, name = self.model.best_format(match[0])
-            if bits >= self.min_bits and not (row in covered and all(covered[row][start:end])):
-                spans[row].append((f"format_{name}", start, end, bits))
+            if bits >= self.min_bits:
+                spans[row].append((f"format_{name}", *match.span(), bits))
         return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 
