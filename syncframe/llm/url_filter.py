@@ -26,7 +26,6 @@ _ANY_SUBDOMAIN = r"^(?:[^/?#]*\.)?"
 _BOUNDARY = r"(?:[^a-z0-9]|\A|\z)"
 # Every URL holds this token. It fetches the rules that have no token of their own.
 _NO_TOKEN = ""
-_RULE_CHARACTERS_PER_ROW = 50
 
 
 def site_rules(rules: DataFrame) -> DataFrame:
@@ -104,13 +103,18 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per distinct rule, with the `token` of it that the fewest `postings` hold."""
     fields = [name for name in rules.columns if name != "tokens"]
     options = rules.select(*fields, F.explode("tokens").alias("token"))
-    in_rules = save_for_lookup(options.select("token").distinct())
+    in_rules = save_for_lookup(options.select("token").distinct(), _weight("token"))
     counts = lookup(postings.select("token"), in_rules, ["token"], "inner").groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     index = lookup(options, counts, ["token"]).groupBy(*fields).agg(
         F.min_by("token", rarity).alias("token")
     )
-    return save_for_lookup(index, F.ceil(F.length("regex") / _RULE_CHARACTERS_PER_ROW))
+    return save_for_lookup(index, _weight("regex"))
+
+
+def _weight(text: str) -> Column:
+    """As how many narrow rows a row with this text counts towards the limit on broadcasts."""
+    return 1 + F.floor(F.length(text) / 50)
 
 
 def _compiled(
