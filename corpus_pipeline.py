@@ -1,7 +1,8 @@
 """From a raw corpus to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given. Other columns than `text` may be
+null and may have any name; they pass through. No documents give no documents.
 """
 
 from __future__ import annotations
@@ -15,24 +16,33 @@ from syncframe.operators.frames import save_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule or are too unlike the well-labelled ones."""
+    """Drop the documents that break a rule or are too unlike the well-labelled ones.
+
+    Null and empty texts go. Repeated rows share their verdict. Without labels, the rules decide.
+    """
     model = quality.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose five-word shingles are 80% alike, keep the one with the least id."""
+    """Of the documents whose five-word shingles are 80% alike, keep the one with the least id.
+
+    Of repeated rows one stays, and a null id loses to any other. Texts without words all stay.
+    """
     use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item, anywhere in their text.
+
+    Null and empty texts stay. Repeated rows share their verdict.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark, and keep `n_chars` true. Every document stays."""
+    """Replace credentials by a mark, and keep `n_chars` true. Every row stays; so do null texts."""
     use_small_batches(spark)
     redacted = secret_scan.redact_secrets(docs, secret_scan.fit_to_corpus(docs))
     if "n_chars" not in docs.columns:
@@ -41,7 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by its `ids` and `n_tokens`; `round_trip` says whether they decode to it."""
+    """Replace `text` by its `ids` and `n_tokens`; `round_trip` says whether they decode to it.
+
+    Every row stays. A null or empty text has no ids.
+    """
     use_small_batches(spark)
     model = tokenization.load_model()
     decoded = tokenization.decode(tokenization.encode(docs, model), model)
