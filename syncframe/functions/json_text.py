@@ -132,7 +132,7 @@ class Reader:
         for name in path:
             value = value.get(name) if type(value) is dict else None
         if value is None or isinstance(value, str):
-            return value and _storable(value)
+            return value if value is None or value.isascii() else _storable(value)
         if type(value) is bool:
             return "true" if value else "false"
         for name in path:
@@ -190,7 +190,8 @@ class Reader:
                 return value, end
 
     def _fraction(self, written: str) -> Number:
-        self._overflows |= not _is_in_range(written)
+        if "e" in written or "E" in written:
+            self._overflows |= not _is_in_range(written)
         return Number(written)
 
 
