@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncframe.llm import varints
 from syncframe.llm.backoff import BackoffAutomaton, Training, ngrams_of, with_ends
-from syncframe.llm.batches import bounds_of, hash_words, text_runs
+from syncframe.llm.batches import Sequences, bounds_of, hash_words, text_runs
 from syncframe.llm.corpus import text_or_empty
 from syncframe.operators.frames import save_measured, spread_out
 from syncframe.session import shuffle_partitions
@@ -59,16 +60,16 @@ def score_documents(
             yield _Block(packed, order).requests(number, shards)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        totals = answers.sort_by("shard")["totals"].combine_chunks().flatten().to_numpy()
+        totals = varints.unpack(answers.sort_by("shard")["totals"].combine_chunks()).values
         return _Block(block["packed"][0].as_py(), order).scores(totals, training, strength)
 
-    requests = blocks.mapInArrow(ask, "block long, shard int, hashes array<long>, counts array<int>")
+    requests = blocks.mapInArrow(ask, "block long, shard int, hashes binary, counts binary")
     answers = (
-        spread_out(requests, ["shard"], shards)
+        spread_out(requests, ["shard"])
         .groupBy("shard")
-        .applyInArrow(_answers, "block long, shard int, totals array<long>")
+        .applyInArrow(_answers, "block long, shard int, totals binary")
     )
-    blocks, answers = (spread_out(side, ["block"], shards) for side in (blocks, answers))
+    blocks, answers = (spread_out(side, ["block"]) for side in (blocks, answers))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORES)
 
 
@@ -123,12 +124,12 @@ def _training_size(blocks: DataFrame) -> Training:
 
 def _answers(requests: pa.Table) -> pa.Table:
     """For each request to one shard, the total count of each n-gram, in the order asked."""
-    hashes, counts = (requests[name].combine_chunks() for name in ("hashes", "counts"))
-    distinct, numbers = np.unique(hashes.flatten().to_numpy(), return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, numbers, counts.flatten().to_numpy().astype(np.int64))
-    lists = pa.ListArray.from_arrays(bounds_of(hashes.value_lengths().to_numpy()), totals[numbers])
-    return requests.select(["block", "shard"]).append_column("totals", lists)
+    hashes = varints.unpack_ascending(requests["hashes"].combine_chunks())
+    distinct, numbers = np.unique(hashes.values, return_inverse=True)
+    totals = np.zeros(len(distinct), np.uint64)
+    np.add.at(totals, numbers, varints.unpack(requests["counts"].combine_chunks()).values)
+    answers = varints.pack(Sequences(totals[numbers], hashes.bounds))
+    return requests.select(["block", "shard"]).append_column("totals", answers)
 
 
 class _Block:
@@ -142,7 +143,8 @@ class _Block:
         self.hashes = np.concatenate([ngrams.hashes for ngrams in self.orders])
 
     def training_counts(self) -> np.ndarray:
-        learned = np.repeat(~self.rows["held_out"].to_numpy(zero_copy_only=False), self.tokens.sizes)
+        held_out = self.rows["held_out"].to_numpy(zero_copy_only=False)
+        learned = np.repeat(~held_out, self.tokens.sizes)
         counts = (
             np.bincount(ngrams.ending[learned & (ngrams.ending >= 0)], minlength=len(ngrams.hashes))
             for ngrams in self.orders
@@ -160,8 +162,8 @@ class _Block:
             {
                 "block": np.full(len(firsts), number),
                 "shard": owners[firsts],
-                "hashes": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(bounds, self.training_counts()[ascending]),
+                "hashes": varints.pack_ascending(Sequences(hashes, bounds)),
+                "counts": varints.pack(Sequences(self.training_counts()[ascending], bounds)),
             }
         )
 
