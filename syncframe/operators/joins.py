@@ -45,14 +45,19 @@ def crowded_keys(rows: DataFrame, on: Sequence[str], limit: int) -> tuple[DataFr
 
 
 def by_crowding(
-    rows: DataFrame, on: Sequence[str], limit: int, operator: Callable[[DataFrame, int], DataFrame]
+    rows: DataFrame,
+    on: Sequence[str],
+    limit: int,
+    operator: Callable[[DataFrame, int], DataFrame],
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Run a per-key operator apart on the keys with at most `limit` rows and on the others.
 
     It is told the most rows that a key has in its part. So it can take the direct way for the
-    bulk of the data, and only the rows of crowded keys pay for being spread over tasks.
+    bulk of the data, and only the rows of crowded keys pay for being spread over tasks. Keys are
+    counted `among` a superset of the rows, if one is given that is cheaper to compute.
     """
-    crowded, largest = crowded_keys(rows, on, limit)
+    crowded, largest = crowded_keys(rows if among is None else among, on, limit)
     if not largest:
         return operator(rows, limit)
     parts = (rows_missing(rows, crowded, on), limit), (rows_matching(rows, crowded, on), largest)

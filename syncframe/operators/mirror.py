@@ -149,14 +149,18 @@ def replay_mirror(
     untouched = rows_missing(mirror, named, key)
     if not is_normal:
         untouched = untouched.withColumn("properties", normal_json("properties"))
-    replayed = replay_versions(rows_matching(mirror, named, key), records, deletions, key)
+    replayed = replay_versions(rows_matching(mirror, named, key), records, deletions, key, mirror)
     return union_all([replayed, untouched]).select(*replayed.columns)
 
 
 def replay_versions(
-    mirror: DataFrame, records: DataFrame, deletions: DataFrame, key: Sequence[str] = MIRROR_KEY
+    mirror: DataFrame,
+    records: DataFrame,
+    deletions: DataFrame,
+    key: Sequence[str] = MIRROR_KEY,
+    whole: DataFrame | None = None,
 ) -> DataFrame:
-    """`replay_mirror` for rows that requests name: all their versions go through one shuffle."""
+    """`replay_mirror` for some rows of the `whole` mirror: their versions share one shuffle."""
     by = [KEY_HASH, *key]
     deleted = with_arrival(deletions, key).groupBy(*by).agg(F.max("seq").alias("deleted_seq"))
 
@@ -170,7 +174,8 @@ def replay_versions(
         "is_deleted": F.when(last_seq == F.col("deleted_seq"), True).otherwise(F.col("is_deleted")),
         "last_seq": last_seq,
     }
-    rows = by_crowding(versions_of(mirror, records, key), [KEY_HASH], FOLD_LIMIT, replayed)
+    among = None if whole is None else versions_of(whole, records, key)
+    rows = by_crowding(versions_of(mirror, records, key), [KEY_HASH], FOLD_LIMIT, replayed, among)
     return rows.withColumns(final).select(*key, *MIRROR_VALUES, "last_seq")
 
 
