@@ -74,9 +74,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of tokens and digests of its ids and of their decoding."""
-    model = tokenization.load_model()
-    encoded = tokenization.encode(read_table(spark, data_dir, "documents"), model)
-    return tokenization.decode(encoded, model).select(
+    docs = read_table(spark, data_dir, "documents")
+    return tokenization.round_trip(docs, tokenization.load_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = True) -> DataFrame
     With `verify`, the job fails if the sentencepiece library disagrees on any segment, or on the
     first whole text of any slice of a batch.
     """
-    ids = map_texts("text", lambda: _Encoder(model, verify), "array<int>", 2 * SLICE_BYTES)
+    ids = map_texts("text", lambda: _Encoder(model, verify), "array<int>")
     return docs.withColumn("ids", ids)
 
 
@@ -62,6 +62,22 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(docs: DataFrame, model: PieceModel, verify: bool = True) -> DataFrame:
+    """`decode` after `encode`, in one Python worker, so that the ids cross to Spark only once."""
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = _Encoder(model, verify), _Decoder(model)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+        return there_and_back
+
+    both = map_texts("text", start_task, "struct<ids: array<int>, decoded: string>")
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+
+
 class _Encoder:
     def __init__(self, model: PieceModel, verify: bool):
         self.model, self.library = model, None

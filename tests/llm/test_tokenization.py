@@ -72,5 +72,6 @@ def test_digests_of_the_sample(spark, sample_dir, library):
     for doc_id, ids in zip(texts["doc_id"], library.encode(texts["text"])):
         digested = ",".join(map(str, ids)), library.decode(ids)
         expected[doc_id] = [len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in digested)]
-    result = token_round_trip(spark, sample_dir("sf0.001")).collect()
-    assert {doc_id: rest for doc_id, *rest in result} == expected
+    result = token_round_trip(spark, sample_dir("sf0.001"))
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {doc_id: rest for doc_id, *rest in result.collect()} == expected
