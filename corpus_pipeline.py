@@ -56,8 +56,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Every row stays. A null or empty text has no ids.
     """
     use_small_batches(spark)
-    model = tokenization.load_model()
-    decoded = tokenization.decode(tokenization.encode(docs, model), model)
+    decoded = tokenization.round_trip(docs, tokenization.load_model())
     return decoded.withColumns(
         {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("decoded") == text_or_empty()}
     ).drop("text", "decoded")
