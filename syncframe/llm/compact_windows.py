@@ -10,6 +10,7 @@ A subsequence is known by its start, and an *interval* is the first and last of
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from fractions import Fraction
@@ -45,6 +46,24 @@ def compact_windows(hashes: Sequences, width: int) -> np.ndarray:
     return np.hstack(windows)
 
 
+def without_stutter(windows: np.ndarray, hashes: Sequences, width: int) -> np.ndarray:
+    """The windows by place, where each has taken in those after it that merely echo it.
+
+    Text that says a few words over and over has a window for every time. Two stand for them all.
+    The second then has starts beyond its token, and each of those repeats the start one *period*
+    before: the distance between the two tokens, which is also one more than the second's distance
+    from its first start.
+    """
+    node, first, last = windows[:, np.argsort(windows[0])]
+    period, end = node - first + 1, last + width
+    follows = (np.roll(node, 1) == first - 1) & (np.diff(hashes.owners(node), prepend=-1) == 0)
+    some = np.flatnonzero(follows & np.roll(follows, 1) & (period == np.roll(period, 1)))
+    stays = np.ones(len(node), bool)
+    if len(some):
+        stays[some] = ~_is_echo(hashes.values, first[some] - 1, end[some], period[some])
+    return np.array([node[stays], first[stays], last[np.roll(stays, -1)]])
+
+
 def overlaps(intervals: Iterable[Interval], depth: int = 1) -> list[Interval]:
     """Join intervals: the longest runs of starts that lie in at least `depth` of them."""
     changes = Counter()
@@ -66,13 +85,21 @@ def similar_starts(
 ) -> Iterator[Interval]:
     """The starts at which the next `width` tokens of both, as sets, reach a Jaccard `threshold`."""
     count = min(len(one), len(other))
-    if count < width:
+    one, other, last = one[:count], other[:count], count - width
+    if last < 0:
         return
-    if one[:count] == other[:count]:
-        yield 0, count - width
+    # No run has more in common than the wholes, or lacks more of their tokens than it leaves out.
+    # That rules out most chance pairs, and settles any pair that is only one run long.
+    ours, theirs = set(one), set(other)
+    shared = len(ours & theirs)
+    least_union = len(ours) + len(theirs) - shared - 2 * last
+    if shared * threshold.denominator < least_union * threshold.numerator:
         return
-    numbers: dict[Hashable, int] = {}
-    pairs = np.array([[numbers.setdefault(t, len(numbers)) for t in s[:count]] for s in (one, other)])
+    if last == 0 or one == other:
+        yield 0, last
+        return
+    numbers = dict(zip(ours | theirs, itertools.count()))
+    pairs = np.fromiter(map(numbers.get, [*one, *other]), np.int32, 2 * count).reshape(2, count)
     union = _distinct_per_run(pairs.T.ravel(), 2 * width)[::2]
     common = _distinct_per_run(pairs[0], width) + _distinct_per_run(pairs[1], width) - union
     similar = common * threshold.denominator >= union * threshold.numerator
@@ -80,6 +107,13 @@ def similar_starts(
     yield from zip(edges[::2].tolist(), (edges[1::2] - 1).tolist())
 
 
+def _is_echo(values: np.ndarray, low: np.ndarray, high: np.ndarray, lag: np.ndarray) -> np.ndarray:
+    """Whether each range of values equals the one `lag` before it, by polynomial hashes."""
+    powers = np.full(len(values), 0x9E3779B97F4A7C15, np.uint64).cumprod()
+    sums = np.append(np.uint64(0), (values * powers).cumsum())
+    return sums[high] - sums[low] == (sums[high - lag] - sums[low - lag]) * powers[lag - 1]
+
+
 def _distinct_per_run(tokens: np.ndarray, width: int) -> np.ndarray:
     """A token counts in each run of `width` that holds it but not its previous occurrence."""
     places, order = np.arange(len(tokens)), np.argsort(tokens, kind="stable")

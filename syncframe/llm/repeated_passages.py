@@ -39,7 +39,7 @@ from syncframe.llm.batches import (
     text_runs,
     word_shingles,
 )
-from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts
+from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
 from syncframe.llm.corpus import WORD, save_for_lookup, text_digest, text_or_empty, with_texts
 from syncframe.operators.frames import computed_once, save_measured, save_scratch, spread_out
 from syncframe.operators.joins import lookup, rows_matching
@@ -134,7 +134,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 def _windows(texts: DataFrame, stride: int, repetition: Repetition) -> DataFrame:
     """Each window's min-hash (`key`), its token's `place`, and its interval as one `extent`.
 
-    The extent holds how far the first and the last start lie before the token, as two digits.
+    The extent is the interval's length times the width, plus the way from its start to the token.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +145,12 @@ def _windows(texts: DataFrame, stride: int, repetition: Repetition) -> DataFrame
                 for seed in range(repetition.hashes):
                     hashes = Sequences(scramble(tokens.values, seed), tokens.bounds)
                     found = compact_windows(hashes, repetition.width)
-                    node, first, last = found[:, np.argsort(found[0])]
+                    node, first, last = without_stutter(found, hashes, repetition.width)
                     yield pa.record_batch(
                         {
                             "key": hashes.values[node].view(np.int64),
                             "place": node + to_place[tokens.owners(node)],
-                            "extent": (node - first) * repetition.width + node - last,
+                            "extent": (last - first) * repetition.width + node - first,
                         }
                     )
 
@@ -173,7 +173,7 @@ def _rank(place: str, stride: int) -> Column:
 
 def _lists_of(**lists: tuple[str, ...]) -> tuple[pa.DataType, str]:
     """The Arrow type and the Spark type of a struct of lists of structs of whole numbers."""
-    arrow = {n: pa.list_(pa.struct(dict.fromkeys(fields, pa.int64()))) for n, fields in lists.items()}
+    arrow = {n: pa.list_(pa.struct(dict.fromkeys(it, pa.int64()))) for n, it in lists.items()}
     spark = (f"{n}: array<struct<{': long, '.join(fields)}: long>>" for n, fields in lists.items())
     return pa.struct(arrow), f"struct<{', '.join(spark)}>"
 
@@ -194,17 +194,21 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
         .where(F.size("windows") >= repetition.agreeing)
     )
     joined = computed_once(per_text, join_intervals("rank", "windows"))
-    return joined.where(F.size("pairs") + F.size("doubtful") > 0).select("rank", "pairs", "doubtful")
+    has_work = F.size("pairs") + F.size("doubtful") > 0
+    return joined.where(has_work).select("rank", "pairs", "doubtful")
 
 
 def _join_intervals(rank: int, windows: list[tuple], stride: int, repetition: Repetition) -> tuple:
     pointing, by_alignment = [], defaultdict(list)
     for place, extent, origins in windows:
         word = place - rank * stride
-        interval = word - extent // repetition.width, word - extent % repetition.width
+        length, lead = divmod(extent, repetition.width)
+        interval = word - lead, word - lead + length
         pointing.append(interval)
         for origin in origins.tolist():
             by_alignment[origin // stride, origin % stride - word].append(interval)
+        if length > lead:  # The starts beyond the token are stutter; see `without_stutter`.
+            by_alignment[rank, -lead - 1].append((word + 1, interval[1]))
 
     pairs = list(_aligned(overlaps(pointing, repetition.agreeing), by_alignment))
     # Were the subsequence the origin of even one hash, its later copies would be led to it.
@@ -261,13 +265,15 @@ def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition
 def _verify(text: str, pairs: list[tuple], doubtful: list[tuple], repetition: Repetition) -> tuple:
     words, span = split_words(text), repetition.min_words
     threshold = Fraction(repetition.threshold).limit_denominator(10_000)
-    by_source, confirmed = defaultdict(list), np.zeros(len(words), bool)
-    for source, _, first, last, excerpt in pairs:
+    by_source, confirmed = defaultdict(list), bytearray(len(words))
+    for source, _, first, last, excerpt in sorted(pairs):
+        if confirmed.find(0, first, last + 1) < 0:
+            continue
         own = word_shingles(words[first : last + span], repetition.shingle_words)
         other = word_shingles(split_words(excerpt), repetition.shingle_words)
         for low, high in similar_starts(own, other, repetition.width, threshold):
             by_source[source].append((first + low, first + high + span - 1))
-            confirmed[first + low : first + high + 1] = True
+            confirmed[first + low : first + high + 1] = b"\1" * (high + 1 - low)
     passages = [
         (first, last + 1, source)
         for source, stretches in by_source.items()

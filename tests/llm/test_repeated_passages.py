@@ -4,8 +4,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from syncframe.llm.batches import Sequences, bounds_of
-from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts
+from syncframe.llm.batches import Sequences, bounds_of, scramble
+from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
 from syncframe.llm.repeated_passages import (
     Repetition,
     cut_repeated_passages,
@@ -32,6 +32,17 @@ def test_each_subsequence_is_in_the_one_window_of_its_minimum(lists, width):
     assert sorted((s, node) for node, *starts in windows for s in spelled_out([starts])) == expected
 
 
+@given(small_lists, st.lists(st.integers(0, 6), min_size=1, max_size=4), small_lists)
+def test_stutter_takes_few_windows_and_hides_only_exact_repeats(before, phrase, after):
+    tokens, width = before + phrase * 200 + after, 5
+    hashes = Sequences(scramble(np.array(tokens, np.uint64), 0), bounds_of([len(tokens)]))
+    windows = without_stutter(compact_windows(hashes, width), hashes, width).T
+    assert spelled_out(windows[:, 1:]) == list(range(len(tokens) - width + 1))
+    assert len(windows) < 80 or len(set(phrase)) < len(phrase)
+    for node, first, last in windows[windows[:, 2] > windows[:, 0]]:
+        assert tokens[node + 1 : last + width] == tokens[first:][: last + width - node - 1]
+
+
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20)).map(sorted)), st.integers(1, 3))
 def test_overlaps_count_the_intervals_over_each_start(intervals, depth):
     deep = [start for start in range(21) if spelled_out(intervals).count(start) >= depth]
