@@ -5,6 +5,7 @@ docstring says otherwise, an operator
 
 - gives one result row per input row, also where ids are null or repeated, and none for no rows;
 - reads a null text as an empty one, and every text whole, however long it is;
+- reads bytes that are not UTF-8 as U+FFFD, and writes that in their place if it changes the text;
 - ignores other columns, and replaces those that are named like a column that it adds.
 """
 

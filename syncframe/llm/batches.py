@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from syncframe.llm.corpus import readable_text
+
 SLICE_BYTES = 1 << 20
 
 # Odd multipliers of the SplitMix64 generator.
@@ -71,21 +73,21 @@ def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    texts: Column | str,
+    column: str,
     start_task: Callable[[], Callable[[pa.Array], pa.Array]],
     result_type: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply the function that `start_task` makes, once per task, to slices of non-null texts."""
+    """Apply the function that `start_task` makes, once per task, to slices of `readable_text`."""
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start_task()
         for batch in batches:
             for run in text_runs(batch, slice_bytes):
-                yield work(batch[run].fill_null("").cast(pa.string()))
+                yield work(batch[run].cast(pa.string()))
 
-    return over_texts(texts)
+    return over_texts(readable_text(column))
 
 
 def struct_rows(lists: pa.ListArray) -> Iterator[list[tuple]]:

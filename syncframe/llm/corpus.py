@@ -50,6 +50,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def readable_text(column: str = "text") -> Column:
+    """`text_or_empty` with U+FFFD for bytes that are not UTF-8: Spark holds them, Python cannot."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     return F.array_remove(F.split(text, SPACE), "")
@@ -77,7 +82,7 @@ def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Only texts that have several copies are shuffled to pick one, each at most once per task.
     """
-    texts = docs.select(text_digest().alias("digest"), text_or_empty().alias("text"))
+    texts = docs.select(text_digest().alias("digest"), readable_text().alias("text"))
     single = lookup(texts, wanted.where(F.col("copies") == 1), ["digest"], "inner")
     copied = lookup(texts, wanted.where(F.col("copies") > 1), ["digest"], "inner")
     return single.unionByName(copied.dropDuplicates(["digest"]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from syncframe.llm.batches import Sequences, hash_words, map_texts
 from syncframe.llm.cgk import EditIndex
-from syncframe.llm.corpus import save_for_lookup, text_digest
+from syncframe.llm.corpus import readable_text, save_for_lookup, text_digest
 from syncframe.operators.frames import save_measured, save_scratch, union_all
 from syncframe.operators.joins import lookup
 from syncframe.operators.scan import scan, total
@@ -88,9 +88,9 @@ def comparable_words(texts: pa.Array) -> Sequences:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text"))
     size = F.octet_length("text")
-    items, figures = save_measured(items, size=F.sum(size))
+    items, figures = save_measured(items.where(size > 0).distinct(), size=F.sum(size))
     count = -(-(figures["size"] or 1) // block_bytes)
     if count == 1:
         return [items]

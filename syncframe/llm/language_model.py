@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from syncframe.llm import varints
 from syncframe.llm.backoff import BackoffAutomaton, Training, ngrams_of, with_ends
 from syncframe.llm.batches import Sequences, bounds_of, hash_words, text_runs
-from syncframe.llm.corpus import text_or_empty
+from syncframe.llm.corpus import readable_text
 from syncframe.operators.frames import save_measured, spread_out
 from syncframe.session import shuffle_partitions
 
@@ -98,7 +98,7 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        text_or_empty().alias("text"),
+        readable_text().alias("text"),
     )
     blocks = texts.mapInArrow(pack, "packed binary, size long")
     return blocks.withColumn("block", F.monotonically_increasing_id())

@@ -116,7 +116,7 @@ def cut_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()
         results = [_cut(text.as_py(), spans) if spans else (None, 0) for text, spans in rows]
         return pa.array(results, pa.struct({"text": pa.string(), "words": pa.int64()}))
 
-    result = cut(F.when(F.size("passages") > 0, F.col("text")), "passages")
+    result = cut(F.when(F.size("passages") > 0, F.make_valid_utf8("text")), "passages")
     return find_repeated_passages(docs, repetition).withColumns(
         {"text": F.coalesce(result["text"], "text"), "n_cut_words": result["words"]}
     )

@@ -54,7 +54,8 @@ def write_archives(
 
     Of pages with equal payloads, the one with the least id is a response and the others revisit
     it. A null id is the greatest, and rows that agree in id and payload get the same type. Null
-    html is an empty payload, and a null URL is left out of its record.
+    html is an empty payload, and a null URL is left out of its record. Payloads are stored byte
+    for byte, also where they are not UTF-8.
 
     `folder` must be new. The list of archives is committed to `MANIFEST` in it, so the files of a
     task that was lost or ran twice are never read.
@@ -62,7 +63,7 @@ def write_archives(
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.col("url").alias("url"),
+        F.make_valid_utf8("url").alias("url"),
         text_or_empty("html").cast("binary").alias("payload"),
         text_digest("html").alias("digest"),
     )
