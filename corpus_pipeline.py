@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.llm import decontamination, near_duplicates, quality, secret_scan, tokenization
-from syncframe.llm.corpus import read_table, text_or_empty, use_small_batches
-from syncframe.operators.frames import save_scratch
+from syncframe.llm.corpus import read_table, text_or_empty, use_small_batches, working_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to `documents`. Each writes Parquet to the shared folder for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_scratch(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the `STAGES` to `documents`. Each writes Parquet to the shared folder for the next.
+
+    Once a stage is written, its working tables and the output of the stage before are removed.
+    """
+
+    def after(stages: list[tuple]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        with working_tables(spark) as keep:
+            return keep(stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from syncframe.operators.frames import save_measured
+from syncframe.operators.frames import save_measured, save_scratch
 from syncframe.operators.joins import lookup
-from syncframe.session import tune
+from syncframe.session import temporary_scratch, tune
+
+Save = Callable[[DataFrame], DataFrame]
 
 BROADCAST_ROWS_SETTING = "spark.syncframe.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -65,7 +70,20 @@ def text_digest(column: str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(column), 256), 1, 32))
 
 
-def save_for_lookup(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Save]:
+    """On leaving the block, remove the tables saved in it, but for those saved with what it yields.
+
+    These belong to the enclosing block. Without one they stay in the checkpoint folder.
+    """
+    enclosing = copy_context()
+    with temporary_scratch(spark):
+        yield partial(enclosing.run, save_scratch)
+
+
+def save_for_lookup(
+    rows: DataFrame, weight: Column | None = None, save: Save = save_scratch
+) -> DataFrame:
     """Write narrow rows that will be joined to the corpus, and count them on the way.
 
     Up to `BROADCAST_ROWS_SETTING` rows are broadcast, so that the texts stay where they are;
@@ -73,7 +91,7 @@ def save_for_lookup(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """
     spark = tune(rows.sparkSession)
     limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    saved, figures = save_measured(rows, weight=F.sum(F.lit(1) if weight is None else weight))
+    saved, figures = save_measured(rows, save, weight=F.sum(F.lit(1) if weight is None else weight))
     return F.broadcast(saved) if (figures["weight"] or 0) <= limit else saved
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.llm.batches import map_texts, split_words, struct_rows, word_shingles
-from syncframe.llm.corpus import save_for_lookup, text_digest, with_texts
+from syncframe.llm.corpus import save_for_lookup, text_digest, with_texts, working_tables
 from syncframe.llm.minhash import CirculantMinHash, parity_sketch, plausible_pairs, shingle_sets
 from syncframe.operators.frames import save_measured, save_scratch, spread_out
 from syncframe.operators.graph import connected_components
@@ -80,13 +80,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Documents without words belong to no group, and all stay.
     """
     key = F.struct("doc_id", "digest").alias("key")
-    grouped = save_scratch(_grouped(docs, similarity).where(F.col("n_shingles") > 0))
-    winners = grouped.groupBy("group").agg(
-        F.min(F.when(F.col("kept"), key)).alias("winner"), F.count("*").alias("rows")
-    )
-    contested = lookup(grouped, winners.where(F.col("rows") > 1), ["group"], "inner")
-    wins = (key == F.col("winner")).alias("wins")
-    verdicts = save_for_lookup(contested.select(key, wins).distinct())
+    with working_tables(docs.sparkSession) as keep:
+        grouped = save_scratch(_grouped(docs, similarity).where(F.col("n_shingles") > 0))
+        winners = grouped.groupBy("group").agg(
+            F.min(F.when(F.col("kept"), key)).alias("winner"), F.count("*").alias("rows")
+        )
+        contested = lookup(grouped, winners.where(F.col("rows") > 1), ["group"], "inner")
+        wins = (key == F.col("winner")).alias("wins")
+        verdicts = save_for_lookup(contested.select(key, wins).distinct(), save=keep)
 
     own_key = F.struct(F.col("doc_id").alias("doc_id"), text_digest().alias("digest"))
     rows = docs.select(F.struct("*").alias("row"), own_key.alias("key"))
@@ -96,11 +97,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    nodes = save_scratch(_nodes(docs, similarity))
-    linked = lookup(nodes.drop("buckets"), _groups(docs, nodes, similarity), ["node"])
-    linked = linked.withColumn("group", F.coalesce("group", "node"))
-    least = linked.groupBy("group").agg(F.min("first_id").alias("least_id"))
-    texts = lookup(linked, least, ["group"]).select("digest", "size", "group", "least_id")
+    with working_tables(docs.sparkSession) as keep:
+        nodes = save_scratch(_nodes(docs, similarity))
+        linked = lookup(nodes.drop("buckets"), _groups(docs, nodes, similarity), ["node"])
+        linked = linked.withColumn("group", F.coalesce("group", "node"))
+        least = linked.groupBy("group").agg(F.min("first_id").alias("least_id"))
+        texts = keep(lookup(linked, least, ["group"]).select("digest", "size", "group", "least_id"))
     component = F.when(F.col("size") > 0, F.col("least_id")).otherwise(F.col("doc_id"))
     return lookup(docs.select("doc_id", text_digest().alias("digest")), texts, ["digest"]).select(
         "doc_id",

@@ -40,7 +40,15 @@ from syncframe.llm.batches import (
     word_shingles,
 )
 from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
-from syncframe.llm.corpus import WORD, save_for_lookup, text_digest, text_or_empty, with_texts
+from syncframe.llm.corpus import (
+    WORD,
+    Save,
+    save_for_lookup,
+    text_digest,
+    text_or_empty,
+    with_texts,
+    working_tables,
+)
 from syncframe.operators.frames import computed_once, save_measured, save_scratch, spread_out
 from syncframe.operators.joins import lookup, rows_matching
 from syncframe.operators.scan import position, scan
@@ -86,22 +94,25 @@ def find_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition(
     or further up in the same text, so a first occurrence is never listed. Rows that agree in id and
     text are one document and get the same result. A null or short text has no passages.
     """
-    texts, figures = save_measured(_distinct_texts(docs), longest=F.max("size"))
-    stride = (figures["longest"] or 0) + 1
-    ranked = save_for_lookup(scan(texts.drop("size"), [], ["first_id", "digest"], rank=position()))
-
-    windows = save_scratch(_windows(with_texts(docs, ranked), stride, repetition))
-    pointing = _with_origins(windows, repetition.origins)
-    candidates = save_scratch(_candidates(pointing, stride, repetition))
-    involved = candidates.select(F.explode(F.array_append("pairs.source", F.col("rank"))))
-    wanted = save_for_lookup(rows_matching(ranked, involved.toDF("rank"), ["rank"]))
-    suspects = save_scratch(with_texts(docs, wanted).select("rank", "text"))
-    verified = save_scratch(_verified(candidates, suspects, repetition))
-
-    found = verified.select("rank", F.inline("passages")).unionByName(
-        _verbatim(verified, stride, repetition)
-    )
-    return _attached(docs, ranked, found, repetition)
+    with working_tables(docs.sparkSession) as keep:
+        texts, figures = save_measured(_distinct_texts(docs), longest=F.max("size"))
+        stride = (figures["longest"] or 0) + 1
+        in_order = scan(texts.drop("size"), [], ["first_id", "digest"], rank=position())
+        ranked = save_for_lookup(in_order)
+
+        with working_tables(docs.sparkSession) as keep_candidates:
+            windows = save_scratch(_windows(with_texts(docs, ranked), stride, repetition))
+            pointing = _with_origins(windows, repetition.origins)
+            candidates = keep_candidates(_candidates(pointing, stride, repetition))
+        involved = candidates.select(F.explode(F.array_append("pairs.source", F.col("rank"))))
+        wanted = save_for_lookup(rows_matching(ranked, involved.toDF("rank"), ["rank"]))
+        suspects = save_scratch(with_texts(docs, wanted).select("rank", "text"))
+        verified = save_scratch(_verified(candidates, suspects, repetition))
+
+        found = verified.select("rank", F.inline("passages")).unionByName(
+            _verbatim(verified, stride, repetition)
+        )
+        return _attached(docs, ranked, found, repetition, keep)
 
 
 def cut_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
@@ -298,7 +309,7 @@ def _verbatim(verified: DataFrame, stride: int, repetition: Repetition) -> DataF
 
 
 def _attached(
-    docs: DataFrame, ranked: DataFrame, found: DataFrame, repetition: Repetition
+    docs: DataFrame, ranked: DataFrame, found: DataFrame, repetition: Repetition, save: Save
 ) -> DataFrame:
     """Give the passages of each text to its first document; a later copy is one passage."""
     arrow_type, spark_type = _lists_of(passages=("first_word", "end_word", "source_id"))
@@ -316,7 +327,7 @@ def _attached(
     )
     affected = lookup(ranked, per_text, ["rank"]).where("copies > 1 OR passages IS NOT NULL")
     weight = 1 + F.coalesce(F.array_size("passages"), F.lit(0))
-    affected = save_for_lookup(affected.select("digest", "first_id", "passages"), weight)
+    affected = save_for_lookup(affected.select("digest", "first_id", "passages"), weight, save)
 
     rows = docs.drop("passages").select(F.struct("*").alias("row"), text_digest().alias("digest"))
     is_copy = F.isnotnull("first_id") & ~F.col("first_id").eqNullSafe(F.col("row.doc_id"))

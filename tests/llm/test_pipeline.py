@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from syncframe.llm.tokenization import load_model
+from syncframe.session import checkpoint_folder
+from syncframe.sources.files import Folder
 from tests.llm.texts import Prose, documents, in_order, odd_documents
 
 
@@ -51,5 +53,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_has_kept(spark, write_co
     assert in_order(result.collect()) == [(ids, len(ids), len(redacted))]
 
 
+def test_a_run_leaves_its_input_and_its_result_and_nothing_else(spark, write_corpus):
+    prose, scratch = Prose(2), Folder(spark, checkpoint_folder(spark))
+    text = prose.text(200)
+    folder = write_corpus([(1, text), (2, f"{text} more"), (3, prose.text(200))])
+    before = set(scratch.names_in(""))
+    result = corpus_pipeline.run(spark, folder)
+
+    assert len(set(scratch.names_in("")) - before) == 1
+    assert sorted(row.doc_id for row in result.collect()) == [1, 3]
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 3
+
+
 def test_empty_tables(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([])).collect() == []
