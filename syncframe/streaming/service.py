@@ -13,6 +13,7 @@ from syncframe.entities import Entity, buffer_entities, buffer_table
 from syncframe.jobs.extract import logged_polls, unanswered
 from syncframe.jobs.feedback import admit_failure_reports, failure_journal, tally_reports
 from syncframe.jobs.interleaving import Period, answer_between, with_periods
+from syncframe.jobs.journal import entries_from
 from syncframe.jobs.mirror import apply_mirror_requests
 from syncframe.jobs.webhooks import admit_webhooks, webhook_journal
 from syncframe.operators.frames import union_all
@@ -95,18 +96,35 @@ def _apply_to_buffers(
         partial(admit_failure_reports, change, reports, sandbox),
     ]
     edits, named = in_parallel(spark, admissions)
-    steps = [partial(_apply_to_buffer, change, entity, edits, named) for entity in entities]
+    tails = _journal_tails(change, edits, named, sandbox)
+    steps = [partial(_apply_to_buffer, change, entity, edits, named, tails) for entity in entities]
     in_parallel(spark, [*steps, partial(tally_reports, change, count_reports(named), sandbox)])
 
 
-def _apply_to_buffer(change: Change, entity: Entity, edits: DataFrame, named: DataFrame) -> None:
+def _journal_tails(
+    change: Change, edits: DataFrame, named: DataFrame, sandbox: bool
+) -> list[DataFrame]:
+    """The webhooks and the failure reports that can bear on a batch. File statistics skip the rest.
+
+    An edited row ends as its last webhook has it, whose `seq` is no less than the batch's first,
+    and takes no failures from before that. A new failure is undone only by a webhook after it.
+    """
+    webhooks, reports = change.read(webhook_journal(sandbox)), change.read(failure_journal(sandbox))
+    times = union_all(log.select("received_at") for log in (entries_from(webhooks, edits), named))
+    since = F.lit(times.agg(F.min(F.unix_micros("received_at"))).first()[0]).cast("long")
+    recent = F.col("received_at") >= F.timestamp_micros(since)
+    return [webhooks.where(recent), reports.where(recent)]
+
+
+def _apply_to_buffer(
+    change: Change, entity: Entity, edits: DataFrame, named: DataFrame, tails: list[DataFrame]
+) -> None:
     """A late webhook can change which id a row has, so edited rows are built again in full."""
-    webhooks = of_entity(change.read(webhook_journal(entity.sandbox)), entity)
-    reports = of_entity(change.read(failure_journal(entity.sandbox)), entity)
+    webhooks, reports = (of_entity(tail, entity) for tail in tails)
     key = {name: F.col("record")[name] for name in entity.key}
-    new, ever = (populate_records(log, entity).withColumns(key) for log in (edits, webhooks))
+    new, recent = (populate_records(log, entity).withColumns(key) for log in (edits, webhooks))
     keyless = rows_missing(new, new, entity.key)
-    records = union_all([rows_matching(ever, new, entity.key), keyless]).drop(*key)
+    records = union_all([rows_matching(recent, new, entity.key), keyless]).drop(*key)
 
     def transition(buffer: DataFrame) -> DataFrame:
         if "last_seq" in buffer.columns:
