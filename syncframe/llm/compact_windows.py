@@ -100,8 +100,8 @@ def similar_starts(
         return
     numbers = dict(zip(ours | theirs, itertools.count()))
     pairs = np.fromiter(map(numbers.get, [*one, *other]), np.int32, 2 * count).reshape(2, count)
-    union = _distinct_per_run(pairs.T.ravel(), 2 * width)[::2]
-    common = _distinct_per_run(pairs[0], width) + _distinct_per_run(pairs[1], width) - union
+    union = distinct_per_run(pairs.T.ravel(), 2 * width)[::2]
+    common = distinct_per_run(pairs[0], width) + distinct_per_run(pairs[1], width) - union
     similar = common * threshold.denominator >= union * threshold.numerator
     edges = np.flatnonzero(np.diff(similar, prepend=False, append=False))
     yield from zip(edges[::2].tolist(), (edges[1::2] - 1).tolist())
@@ -114,7 +114,7 @@ def _is_echo(values: np.ndarray, low: np.ndarray, high: np.ndarray, lag: np.ndar
     return sums[high] - sums[low] == (sums[high - lag] - sums[low - lag]) * powers[lag - 1]
 
 
-def _distinct_per_run(tokens: np.ndarray, width: int) -> np.ndarray:
+def distinct_per_run(tokens: np.ndarray, width: int) -> np.ndarray:
     """A token counts in each run of `width` that holds it but not its previous occurrence."""
     places, order = np.arange(len(tokens)), np.argsort(tokens, kind="stable")
     previous = np.full(len(tokens), -1)

@@ -8,8 +8,8 @@ Tokens are word shingles, and two subsequences are alike if their sets of tokens
    gives one row per occurrence, not one per pair.
 3. An interval join per text finds the subsequences for which enough hashes point back. Each is
    verified, on the words, against the subsequence at the same place in each of its origins.
-4. The hashes of a verbatim repeat can also point to texts that share only scraps of it. Such
-   subsequences are left over, and are grouped by their words, so no verbatim repeat is missed.
+4. That settles most repeats. The subsequences that no origin confirms are verified against all
+   earlier windows of their min-hashes, in `window_tiles` of bounded size.
 
 Equal texts are handled once. A *place* is a word of the corpus as one number, in corpus order: the
 text's `rank` times a stride that no text reaches, plus the word's number in the text.
@@ -17,6 +17,7 @@ text's `rank` times a stride that no text reaches, plus the word's number in the
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,7 +26,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +33,7 @@ from syncframe.llm.batches import (
     Sequences,
     hash_shingles,
     hash_words,
+    runs,
     scramble,
     split_words,
     struct_rows,
@@ -49,12 +50,17 @@ from syncframe.llm.corpus import (
     with_texts,
     working_tables,
 )
+from syncframe.llm.window_tiles import Tiles
 from syncframe.operators.frames import computed_once, save_measured, save_scratch, spread_out
 from syncframe.operators.joins import lookup, rows_matching
 from syncframe.operators.scan import position, scan
 
 _PAIR = "source", "shift", "first", "last"
 _PASSAGE = "first_word", "end_word", "source"
+# An interval of starts, with the min-hash that they share and the word at which its token lies.
+_DOUBT = "key", "word", "first", "last"
+_UNCONFIRMED = re.compile(b"\0+")
+_WINDOWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,9 @@ class Repetition:
 
     A run of `min_words` words repeats another if their shingles reach the Jaccard `threshold`. It
     is verified if `agreeing` of the `hashes` point back: with the defaults, 97% of the runs right
-    at the threshold. It is compared with up to `origins` earlier runs per hash, the first among
-    them. So in a passage with many variants, a run that is close to few of them can go unnoticed.
+    at the threshold. It is compared with the run at the same place in every earlier window of its
+    min-hashes: first in up to `origins` per hash, then in the rest, about `tile_windows` at a time.
+    These two settings divide the work; they do not change which words are found.
     """
 
     min_words: int = 50
@@ -73,18 +80,23 @@ class Repetition:
     hashes: int = 4
     agreeing: int = 2
     origins: int = 3
+    tile_windows: int = 2048
 
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.min_words and 0 < self.agreeing <= self.hashes):
             raise ValueError("need 0 < shingle_words <= min_words and 0 < agreeing <= hashes")
-        if not (0 < self.threshold <= 1 and self.origins > 0):
-            raise ValueError("need 0 < threshold <= 1 and origins > 0")
+        if not (0 < self.threshold <= 1 and self.origins > 0 and self.tile_windows > 0):
+            raise ValueError("need 0 < threshold <= 1, origins > 0 and tile_windows > 0")
 
     @property
     def width(self) -> int:
         """The number of tokens in a run of `min_words` words."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def find_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """Add `passages`: the stretches of words that repeat an earlier one, by their first word.
@@ -100,17 +112,22 @@ def find_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition(
         in_order = scan(texts.drop("size"), [], ["first_id", "digest"], rank=position())
         ranked = save_for_lookup(in_order)
 
-        with working_tables(docs.sparkSession) as keep_candidates:
+        def texts_of(ranks: DataFrame) -> DataFrame:
+            wanted = save_for_lookup(rows_matching(ranked, ranks, ["rank"]))
+            return with_texts(docs, wanted).select("rank", "text")
+
+        with working_tables(docs.sparkSession) as keep_verified:
             windows = save_scratch(_windows(with_texts(docs, ranked), stride, repetition))
             pointing = _with_origins(windows, repetition.origins)
-            candidates = keep_candidates(_candidates(pointing, stride, repetition))
-        involved = candidates.select(F.explode(F.array_append("pairs.source", F.col("rank"))))
-        wanted = save_for_lookup(rows_matching(ranked, involved.toDF("rank"), ["rank"]))
-        suspects = save_scratch(with_texts(docs, wanted).select("rank", "text"))
-        verified = save_scratch(_verified(candidates, suspects, repetition))
+            candidates = save_scratch(_candidates(pointing, stride, repetition))
+            involved = candidates.select(F.explode(F.array_append("pairs.source", F.col("rank"))))
+            suspects = save_scratch(texts_of(involved.toDF("rank")))
+            verified = keep_verified(_verified(candidates, suspects, repetition))
+            unsettled = keep_verified(_unsettled(windows, verified, stride))
 
+        excerpts = save_scratch(_excerpts(unsettled, texts_of(unsettled), stride, repetition))
         found = verified.select("rank", F.inline("passages")).unionByName(
-            _verbatim(verified, stride, repetition)
+            _tile_passages(_tiles(excerpts, repetition.tile_windows), stride, repetition)
         )
         return _attached(docs, ranked, found, repetition, keep)
 
@@ -191,7 +208,7 @@ def _lists_of(**lists: tuple[str, ...]) -> tuple[pa.DataType, str]:
 
 def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> DataFrame:
     """Per text: the `pairs` of passages to verify, and the `doubtful` intervals."""
-    arrow_type, spark_type = _lists_of(pairs=_PAIR, doubtful=("first", "last"))
+    arrow_type, spark_type = _lists_of(pairs=_PAIR, doubtful=_DOUBT)
 
     @F.arrow_udf(spark_type)
     def join_intervals(ranks: pa.Array, windows: pa.Array) -> pa.Array:
@@ -201,44 +218,47 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
     per_text = (
         spread_out(windows.withColumn("rank", _rank("place", stride)), ["rank"])
         .groupBy("rank")
-        .agg(F.collect_list(F.struct("place", "extent", "origins")).alias("windows"))
+        .agg(F.collect_list(F.struct("key", "place", "extent", "origins")).alias("windows"))
         .where(F.size("windows") >= repetition.agreeing)
     )
     joined = computed_once(per_text, join_intervals("rank", "windows"))
-    has_work = F.size("pairs") + F.size("doubtful") > 0
-    return joined.where(has_work).select("rank", "pairs", "doubtful")
+    return joined.where(F.size("doubtful") > 0).select("rank", "pairs", "doubtful")
 
 
 def _join_intervals(rank: int, windows: list[tuple], stride: int, repetition: Repetition) -> tuple:
-    pointing, by_alignment = [], defaultdict(list)
-    for place, extent, origins in windows:
+    pointing, by_token, by_alignment = [], defaultdict(list), defaultdict(list)
+    for key, place, extent, origins in windows:
         word = place - rank * stride
         length, lead = divmod(extent, repetition.width)
         interval = word - lead, word - lead + length
         pointing.append(interval)
+        by_token[key, word].append(interval)
         for origin in origins.tolist():
             by_alignment[origin // stride, origin % stride - word].append(interval)
         if length > lead:  # The starts beyond the token are stutter; see `without_stutter`.
             by_alignment[rank, -lead - 1].append((word + 1, interval[1]))
 
-    pairs = list(_aligned(overlaps(pointing, repetition.agreeing), by_alignment))
-    # Were the subsequence the origin of even one hash, its later copies would be led to it.
-    return pairs, overlaps(pointing, repetition.hashes)
+    agreed = overlaps(pointing, repetition.agreeing)
+    pairs = [
+        (source, shift, max(first, -shift), last)
+        for source, shift, first, last in _within(agreed, by_alignment)
+        if -shift <= last
+    ]
+    return pairs, list(_within(agreed, by_token))
 
 
-def _aligned(agreed: list[tuple], by_alignment: dict[tuple, list]) -> Iterator[tuple]:
-    """The parts of the `agreed` intervals that point to each source at each shift."""
+def _within(agreed: list[tuple], by_label: dict[tuple, list]) -> Iterator[tuple]:
+    """The parts of each label's intervals that lie in the `agreed` ones, after that label."""
     firsts, lasts = [first for first, _ in agreed], [last for _, last in agreed]
-    for (source, shift), intervals in by_alignment.items() if agreed else ():
-        for first, last in overlaps(intervals):
+    for label, intervals in by_label.items() if agreed else ():
+        for first, last in overlaps(intervals) if len(intervals) > 1 else intervals:
             for low, high in agreed[bisect_left(lasts, first) : bisect_right(firsts, last)]:
-                if max(first, low, -shift) <= min(last, high):
-                    yield source, shift, max(first, low, -shift), min(last, high)
+                yield *label, max(first, low), min(last, high)
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition) -> DataFrame:
     """Per text: the confirmed `passages`, and the `leftovers` among its doubtful subsequences."""
-    arrow_type, spark_type = _lists_of(passages=_PASSAGE, leftovers=("key", "word"))
+    arrow_type, spark_type = _lists_of(passages=_PASSAGE, leftovers=_DOUBT)
 
     @F.arrow_udf("array<string>")
     def excerpts(texts: pa.Array, pairs: pa.Array) -> pa.Array:
@@ -274,8 +294,7 @@ def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition
 
 
 def _verify(text: str, pairs: list[tuple], doubtful: list[tuple], repetition: Repetition) -> tuple:
-    words, span = split_words(text), repetition.min_words
-    threshold = Fraction(repetition.threshold).limit_denominator(10_000)
+    words, span, threshold = split_words(text), repetition.min_words, repetition.exact_threshold
     by_source, confirmed = defaultdict(list), bytearray(len(words))
     for source, _, first, last, excerpt in sorted(pairs):
         if confirmed.find(0, first, last + 1) < 0:
@@ -291,21 +310,91 @@ def _verify(text: str, pairs: list[tuple], doubtful: list[tuple], repetition: Re
         for first, last in overlaps(stretches)
     ]
     leftovers = [
-        (xxhash.xxh3_64_intdigest(b" ".join(words[start : start + span])) - 2**63, start)
-        for first, last in doubtful
-        for start in range(first, last + 1)
-        if not confirmed[start]
+        (key, word, gap.start(), gap.end() - 1)
+        for key, word, first, last in doubtful
+        for gap in _UNCONFIRMED.finditer(confirmed, first, last + 1)
     ]
     return passages, leftovers
 
 
-def _verbatim(verified: DataFrame, stride: int, repetition: Repetition) -> DataFrame:
-    """One passage for each leftover subsequence that has the words of an earlier one."""
+def _unsettled(windows: DataFrame, verified: DataFrame, stride: int) -> DataFrame:
+    """Per text: the `windows` that have leftover `starts`, or the key of a later one that has."""
     place = (F.col("rank") * stride + F.col("word")).alias("place")
+    back = F.sequence(F.col("word") - F.col("first"), F.col("word") - F.col("last"))
     leftovers = verified.select("rank", F.inline("leftovers")).select("*", place)
-    repeats = _with_origins(leftovers, piles=1).withColumn("origin", F.col("origins")[0])
-    end = F.col("word") + repetition.min_words
-    return repeats.select("rank", "word", end, _rank("origin", stride)).toDF("rank", *_PASSAGE)
+    starts = F.flatten(F.collect_list(back.cast("array<int>"))).alias("starts")
+    keys = save_for_lookup(leftovers.groupBy("key").agg(F.max("place").alias("latest")))
+    needed = lookup(windows, keys, ["key"], "inner").where(F.col("place") <= F.col("latest"))
+    return (
+        lookup(needed, leftovers.groupBy("key", "place").agg(starts), ["key", "place"])
+        .groupBy(_rank("place", stride).alias("rank"))
+        .agg(F.collect_list(F.struct("key", "place", "starts")).alias("windows"))
+    )
+
+
+def _excerpts(
+    unsettled: DataFrame, texts: DataFrame, stride: int, repetition: Repetition
+) -> DataFrame:
+    """Each window with the `excerpt` of all runs that hold its token, `lead` words into it."""
+    before, after = repetition.width - 1, repetition.min_words
+
+    @F.arrow_udf("array<string>")
+    def around(texts: pa.Array, tokens: pa.Array) -> pa.Array:
+        results = []
+        for text, wanted in zip(texts, tokens.to_pylist()):
+            words = split_words(text.as_py())
+            results.append([b" ".join(words[max(at - before, 0) : at + after]) for at in wanted])
+        return pa.array(results, pa.list_(pa.string()))
+
+    tokens = F.transform("windows", lambda window: window["place"] % stride)
+    quoted = F.zip_with("windows", "excerpts", lambda it, words: it.withField("excerpt", words))
+    return (
+        lookup(texts, unsettled, ["rank"], "inner")
+        .withColumn("excerpts", around("text", tokens))
+        .select(F.inline_outer(quoted))
+        .withColumn("lead", F.least(F.col("place") % stride, F.lit(before)))
+    )
+
+
+def _tiles(excerpts: DataFrame, tile_windows: int) -> DataFrame:
+    """Lists of `windows` in which each that has `starts` meets every source of its key once.
+
+    Of the windows with equal words, the first is the source. A crowded key's asking windows and
+    its sources are each dealt into blocks, and a tile is one block of either.
+    """
+    sizes = excerpts.groupBy("key").agg(
+        F.ceil(F.count("starts") / tile_windows).alias("rows"),
+        F.ceil(F.count_distinct(F.xxhash64("lead", "excerpt")) / tile_windows).alias("columns"),
+    )
+    crowded = save_for_lookup(sizes.where(F.col("rows") * F.col("columns") > 1))
+
+    def dealt(windows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("key", "place"), F.coalesce(own, F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return lookup(windows, crowded, ["key"]).withColumn(own, block).withColumn(other, every)
+
+    asking = dealt(excerpts.where(F.isnotnull("starts")), "rows", "columns")
+    sources = excerpts.groupBy("key", "lead", "excerpt").agg(F.min("place").alias("place"))
+    seats = asking.unionByName(dealt(sources, "columns", "rows"), allowMissingColumns=True)
+    windows = F.sort_array(F.collect_list(F.struct("place", "lead", "starts", "excerpt")))
+    tile = ["key", "rows", "columns"]
+    return spread_out(seats, tile).groupBy(*tile).agg(windows.alias("windows")).select("windows")
+
+
+def _tile_passages(tiles: DataFrame, stride: int, repetition: Repetition) -> DataFrame:
+    """The passages of the leftover subsequences that are like an earlier one in their tile."""
+    settings = repetition.shingle_words, repetition.width, repetition.exact_threshold
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in (batch["windows"] for batch in batches):
+            for run in runs(lists.value_lengths().to_numpy(), _WINDOWS_AT_ONCE):
+                repeats = Tiles(lists[run], *settings).repeats()
+                yield pa.record_batch(repeats, names=["first", "last", "origin"])
+
+    repeats = tiles.mapInArrow(compare, "first long, last long, origin long")
+    words = F.col("first") % stride, F.col("last") % stride + repetition.min_words
+    passages = repeats.select(_rank("first", stride), *words, _rank("origin", stride))
+    return passages.toDF("rank", *_PASSAGE)
 
 
 def _attached(

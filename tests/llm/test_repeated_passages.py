@@ -1,10 +1,13 @@
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from syncframe.llm.batches import Sequences, bounds_of, scramble
+from syncframe.llm.batches import Sequences, bounds_of, hash_shingles, hash_words, scramble
 from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
 from syncframe.llm.repeated_passages import (
     Repetition,
@@ -94,6 +97,51 @@ def test_passages_hold_all_verbatim_repeats_and_only_similar_ones(shuffled):
     assert len(found & shared) >= 0.95 * len(shared)
 
 
+def repeated_words(rows, repetition):
+    """Compare each run whose hashes agree with every earlier run around one of its min-hashes."""
+    width, windows, runs, repeated = repetition.width, defaultdict(set), {}, set()
+    for doc_id, text in rows:
+        tokens = hash_shingles(hash_words(pa.array([text])), repetition.shingle_words).values
+        hashes = [scramble(tokens, seed) for seed in range(repetition.hashes)]
+        for start in range(len(tokens) - width + 1):
+            own = runs[doc_id, start] = set(tokens[start : start + width].tolist())
+            agreeing, partners = 0, set()
+            for values in hashes:
+                word = start + int(values[start : start + width].argmin())
+                earlier = windows[values[word]] - {(doc_id, word)}
+                windows[values[word]].add((doc_id, word))
+                agreeing += bool(earlier)
+                partners |= {(source, at - word + start) for source, at in earlier}
+            others = (runs[it] for it in partners if it in runs)
+            similar = (9 * len(own & other) >= 4 * (len(own) + len(other)) for other in others)
+            if agreeing >= repetition.agreeing and any(similar):
+                repeated |= {(doc_id, start + at) for at in range(repetition.min_words)}
+    return repeated
+
+
+@pytest.mark.parametrize(
+    "session, options", [("spark", {}), ("shuffled", {"origins": 1, "tile_windows": 40})]
+)
+def test_a_run_is_found_whichever_of_many_variants_it_repeats(request, session, options):
+    prose = Prose(3)
+    passage = prose.words(56, 10**9)
+    variants = [prose.edited(passage, 3) for _ in range(300)]
+    texts = variants + [prose.edited(variant, 1) for variant in variants[200:]]
+    texts += [prose.words(9) + variant[3:] for variant in variants[150:160]]
+    texts += [prose.edited(passage[:period] * (90 // period), 2) for period in [1, 3, 7, 30] * 2]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    docs = documents(request.getfixturevalue(session), rows)
+    found = {
+        (row.doc_id, word)
+        for row in find_repeated_passages(docs, Repetition(**options)).collect()
+        for first, end, _ in row.passages
+        for word in range(first, end)
+    }
+    expected = repeated_words(rows, Repetition())
+    assert len(found) == len(expected) > 4000
+    assert found == expected
+
+
 def test_later_occurrences_are_cut_and_the_first_stays(spark):
     prose = Prose(2)
     passage = prose.words(80, 10**9)
