@@ -3,7 +3,8 @@
 Three fixed rules find the credentials that give themselves away. Learned *formats* find those
 that stand in a text without any hint: an automaton is inferred from the labelled examples of each
 format (see `grammar`), and every long run of token characters, a *candidate*, is scored by how
-much likelier it is under a format than under the ordinary candidates of the corpus.
+much likelier it is under a format than under the ordinary candidates of the corpus. So are its
+parts between separators, since a credential may stand in a path or at the end of a sentence.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,8 +52,10 @@ RULES = (
 )
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
-_TOKEN_CHARACTERS = _ALPHANUMERIC + "+/_-"
-CANDIDATE = f"[{_TOKEN_CHARACTERS}]{{16,}}"
+_TOKEN_CHARACTERS = _ALPHANUMERIC + "+/_.=-"
+_SEPARATORS = "/.="
+_MIN_LENGTH = RULES[0].min_length
+CANDIDATE = f"[{_TOKEN_CHARACTERS}]{{{_MIN_LENGTH},}}"
 
 # Published layouts of access tokens: name, prefix, alphabet and length of the random part.
 TOKEN_LAYOUTS = (
@@ -69,6 +73,7 @@ MIN_EXAMPLES = 20
 MAX_FORMATS = 1000
 
 _PRIOR_CHARACTER_COUNT = 20
+_CACHED_SCORES, _CACHED_LENGTH = 1 << 16, 64
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,17 @@ class Format:
     name: str
     automaton: Automaton
     lengths: range
+    examples: int
+
+    def log_likelihood(self, text: str) -> float:
+        """That of the automaton, less a price for a length outside those of the examples.
+
+        One value in `examples` + 1 is longer than all of them, and one shorter. Of those, a share
+        of 1 / (d (d + 1)) is taken to be off by d characters.
+        """
+        off = max(self.lengths[0] - len(text), len(text) - self.lengths[-1], 0)
+        price = math.log2((self.examples + 1) * off * (off + 1)) if off else 0.0
+        return self.automaton.log_likelihood(text) - price
 
 
 @dataclass(frozen=True)
@@ -87,8 +103,7 @@ class SecretModel:
 
     def best_format(self, candidate: str) -> tuple[float, str]:
         """By how many bits the likeliest format beats ordinary text, and its name."""
-        fitting = (known for known in self.formats if len(candidate) in known.lengths)
-        scores = ((known.automaton.log_likelihood(candidate), known.name) for known in fitting)
+        scores = ((known.log_likelihood(candidate), known.name) for known in self.formats)
         bits, name = max(scores, default=(-math.inf, ""))
         return bits - sum(map(self.ordinary.get, pairwise(f" {candidate} "))), name
 
@@ -143,8 +158,8 @@ def fit_secret_model(
     if len(samples) > MAX_FORMATS:
         raise ValueError(f"the examples name more than {MAX_FORMATS} formats")
     formats = [
-        Format(name, infer(values), range(min(map(len, values)), max(map(len, values)) + 1))
-        for name, values in samples
+        Format(name, infer(some), range(min(map(len, some)), max(map(len, some)) + 1), len(some))
+        for name, some in samples
     ]
     return SecretModel(formats, _ordinary_text(docs))
 
@@ -158,9 +173,10 @@ def fit_to_corpus(docs: DataFrame) -> SecretModel:
 def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 10.0) -> DataFrame:
     """Add `secrets`: spans of each text in code points, end exclusive, by start and then by rule.
 
-    The `kind` of a span is that of its rule, and its `bits` are null. A candidate adds a span if a
-    format beats ordinary text by `min_bits`; its kind is ``format_`` and the format's name. Spans
-    of different kinds may overlap. A null or empty text has no secrets.
+    The `kind` of a span is that of its rule, and its `bits` are null. A candidate or a part of one
+    adds a span if a format beats ordinary text by `min_bits`, unless it lies within one that scores
+    higher; its kind is ``format_`` and the format's name. Spans may overlap. A null or empty text
+    has no secrets.
     """
     return docs.withColumn("secrets", map_texts("text", lambda: _Scanner(model, min_bits), SPANS))
 
@@ -205,6 +221,7 @@ def _ordinary_text(docs: DataFrame) -> dict[tuple[str, str], float]:
 class _Scanner:
     def __init__(self, model: SecretModel, min_bits: float):
         self.model, self.min_bits = model, min_bits
+        self.remembered = lru_cache(_CACHED_SCORES)(self._format_spans)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()}
@@ -229,11 +246,38 @@ class _Scanner:
                 if len(match[rule.group]) >= rule.min_length:
                     spans[row].append((rule.kind, *match.span(rule.group), None))
         for row, match in _matches(texts, CANDIDATE):
-            bits, name = self.model.best_format(match[0])
-            if bits >= self.min_bits:
-                spans[row].append((f"format_{name}", *match.span(), bits))
+            score = self.remembered if len(match[0]) <= _CACHED_LENGTH else self._format_spans
+            for kind, start, end, bits in score(match[0]):
+                spans[row].append((kind, match.start() + start, match.start() + end, bits))
         return [sorted(found, key=lambda span: span[1]) for found in spans]
 
+    def _format_spans(self, candidate: str) -> list[tuple]:
+        spans, around = [], []
+        for start, end in _parts(candidate):
+            bits, name = self.model.best_format(candidate[start:end])
+            around = [(reach, best) for reach, best in around if reach > start]
+            outdone = any(reach >= end and best >= bits for reach, best in around)
+            if bits >= self.min_bits and not outdone:
+                spans.append((f"format_{name}", start, end, bits))
+                around.append((end, bits))
+        return spans
+
+
+def _parts(candidate: str) -> list[tuple[int, int]]:
+    """The spans of a candidate and of its parts, each before those within it.
+
+    A value may hold some separators and stand between others, so every choice of them is tried,
+    with and without the full stops at either end.
+    """
+    present, spans = [each for each in _SEPARATORS if each in candidate], set()
+    for count in range(len(present) + 1):
+        for chosen in combinations(present, count):
+            for part in re.finditer(f"[^ {''.join(chosen)}]{{{_MIN_LENGTH},}}", candidate):
+                start = part.end() - len(part[0].lstrip("."))
+                spans |= {part.span(), (start, start + len(part[0].strip(".")))}
+    long_enough = ((start, end) for start, end in spans if end - start >= _MIN_LENGTH)
+    return sorted(long_enough, key=lambda span: (span[0], -span[1]))
+
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     """Each match with its row. Arrow's faster matcher picks the rows that have any."""

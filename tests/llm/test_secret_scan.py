@@ -62,6 +62,26 @@ def test_unseen_credentials_are_found_by_format_and_ordinary_words_are_not(spark
     assert not any(spans[len(bare) :])
 
 
+def test_credentials_are_found_in_paths_with_dots_and_at_other_lengths(spark):
+    prose, alphabet = Prose(5), string.ascii_letters + string.digits
+    short = [made_up(prose, "pw-", string.digits, 10) for _ in range(101)]
+    dotted = [made_up(prose, "hv.s.", string.digits, 18) + "==" for _ in range(101)]
+    labelled = [f"password: {one} secret: {other}" for one, other in zip(short[1:], dotted[1:])]
+    cases = [
+        ("https://git.example.org/hooks/{}/events.json", made_up(prose, "ghp_", alphabet, 36)),
+        ("pay with {}.", made_up(prose, "sk_live_", alphabet, 99)),
+        ("use {} today", short[0]),
+        ("it is {}.", dotted[0]),
+        ("example.org/vault/{}/open", dotted[0]),
+    ]
+    ordinary = ["https://git.example.org/hooks/documentation/events.json", "internationalization."]
+    texts = [text.format(value) for text, value in cases] + ordinary
+    docs = documents(spark, list(enumerate(texts + labelled)))
+    redacted = dict(redact_secrets(docs, fit_to_corpus(docs))["doc_id", "text"].collect())
+    expected = [text.format("[SECRET]") for text, _ in cases] + ordinary
+    assert [redacted[n] for n in range(len(texts))] == expected
+
+
 def test_rule_spans_equal_plain_matching(spark, tmp_path):
     prose = Prose(3)
     parts = ["Token", "PASSWD", "api_key", "apikey", "ſecret", "toKen", "=", " = ", ":", '"', " "]
