@@ -15,7 +15,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -170,15 +170,19 @@ def fit_to_corpus(docs: DataFrame) -> SecretModel:
     return fit_secret_model(examples, docs)
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 10.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, min_bits: float = 10.0, whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`: spans of each text in code points, end exclusive, by start and then by rule.
 
     The `kind` of a span is that of its rule, and its `bits` are null. A candidate or a part of one
     adds a span if a format beats ordinary text by `min_bits`, unless it lies within one that scores
     higher; its kind is ``format_`` and the format's name. Spans may overlap. A null or empty text
-    has no secrets.
+    has no secrets. With `whole_matches`, a rule's span is all that it matched, such as
+    ``token = value``, and not only the value.
     """
-    return docs.withColumn("secrets", map_texts("text", lambda: _Scanner(model, min_bits), SPANS))
+    start_task = partial(_Scanner, model, min_bits, whole_matches)
+    return docs.withColumn("secrets", map_texts("text", start_task, SPANS))
 
 
 def redact_secrets(
@@ -219,8 +223,8 @@ def _ordinary_text(docs: DataFrame) -> dict[tuple[str, str], float]:
 
 
 class _Scanner:
-    def __init__(self, model: SecretModel, min_bits: float):
-        self.model, self.min_bits = model, min_bits
+    def __init__(self, model: SecretModel, min_bits: float, whole_matches: bool = False):
+        self.model, self.min_bits, self.whole_matches = model, min_bits, whole_matches
         self.remembered = lru_cache(_CACHED_SCORES)(self._format_spans)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -244,7 +248,8 @@ class _Scanner:
         for rule in RULES:
             for row, match in _matches(texts, rule.pattern):
                 if len(match[rule.group]) >= rule.min_length:
-                    spans[row].append((rule.kind, *match.span(rule.group), None))
+                    span = match.span(0 if self.whole_matches else rule.group)
+                    spans[row].append((rule.kind, *span, None))
         for row, match in _matches(texts, CANDIDATE):
             score = self.remembered if len(match[0]) <= _CACHED_LENGTH else self._format_spans
             for kind, start, end, bits in score(match[0]):

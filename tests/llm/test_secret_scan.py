@@ -91,7 +91,7 @@ def test_rule_spans_equal_plain_matching(spark, tmp_path):
 
     def expected(doc_id, text):
         spans = [
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
             for match in pattern.finditer(text or "")
             if len(match[group]) >= least
@@ -108,6 +108,14 @@ def test_rule_spans_equal_plain_matching(spark, tmp_path):
     assert all(any(row[column] for row in result) for column in (1, 2, 3))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    docs = documents(spark, [(1, '🙂 Token = "0123456789abcdef"')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = secret_spans(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:27,hex:11:27"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_redaction_covers_overlapping_spans_once_and_leaves_the_rest(spark):
     github = made_up(Prose(4), "ghp_", string.ascii_letters, 36)
     rows = [(1, f'🙂 token = "{"ab12" * 10}" and {github}, too'), *odd_documents(100)]
