@@ -114,10 +114,18 @@ def _is_echo(values: np.ndarray, low: np.ndarray, high: np.ndarray, lag: np.ndar
     return sums[high] - sums[low] == (sums[high - lag] - sums[low - lag]) * powers[lag - 1]
 
 
-def distinct_per_run(tokens: np.ndarray, width: int) -> np.ndarray:
-    """A token counts in each run of `width` that holds it but not its previous occurrence."""
-    places, order = np.arange(len(tokens)), np.argsort(tokens, kind="stable")
-    previous = np.full(len(tokens), -1)
+def previous_places(tokens: np.ndarray) -> np.ndarray:
+    """Where each token has last occurred before, or -1."""
+    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
     previous[order[1:]] = np.where(tokens[order[1:]] == tokens[order[:-1]], order[:-1], -1)
+    return previous
+
+
+def distinct_per_run(
+    tokens: np.ndarray, width: int, previous: np.ndarray | None = None
+) -> np.ndarray:
+    """A token counts in each run of `width` that holds it but not its `previous` occurrence."""
+    places = np.arange(len(tokens))
+    previous = previous_places(tokens) if previous is None else previous
     begun = np.bincount(np.maximum(previous, places - width) + 1, minlength=len(tokens)).cumsum()
     return (begun - places)[: len(tokens) - width + 1]

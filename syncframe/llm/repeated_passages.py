@@ -9,7 +9,8 @@ Tokens are word shingles, and two subsequences are alike if their sets of tokens
 3. An interval join per text finds the subsequences for which enough hashes point back. Each is
    verified, on the words, against the subsequence at the same place in each of its origins.
 4. That settles most repeats. The subsequences that no origin confirms are verified against all
-   earlier windows of their min-hashes, in `window_tiles` of bounded size.
+   earlier windows of their min-hashes, in `window_tiles` of bounded size. A min-hash that is too
+   crowded for one tile is first split by rare tokens, of which any two similar runs share one.
 
 Equal texts are handled once. A *place* is a word of the corpus as one number, in corpus order: the
 text's `rank` times a stride that no text reaches, plus the word's number in the text.
@@ -51,8 +52,14 @@ from syncframe.llm.corpus import (
     working_tables,
 )
 from syncframe.llm.window_tiles import Tiles
-from syncframe.operators.frames import computed_once, save_measured, save_scratch, spread_out
-from syncframe.operators.joins import lookup, rows_matching
+from syncframe.operators.frames import (
+    computed_once,
+    save_measured,
+    save_scratch,
+    spread_out,
+    union_all,
+)
+from syncframe.operators.joins import crowded_keys, lookup, rows_matching, rows_missing
 from syncframe.operators.scan import position, scan
 
 _PAIR = "source", "shift", "first", "last"
@@ -60,7 +67,11 @@ _PASSAGE = "first_word", "end_word", "source"
 # An interval of starts, with the min-hash that they share and the word at which its token lies.
 _DOUBT = "key", "word", "first", "last"
 _UNCONFIRMED = re.compile(b"\0+")
-_WINDOWS_AT_ONCE = 1024
+_STRETCH = "place", "lead", "offers", "asks", "excerpt"
+_STRETCH_WORDS = 256
+_STRETCHES_AT_ONCE = 1024
+# Which tokens of a crowded min-hash are rare is judged by this share of a tile.
+_COUNTED_ONE_IN = 4
 
 
 @dataclass(frozen=True)
@@ -70,8 +81,9 @@ class Repetition:
     A run of `min_words` words repeats another if their shingles reach the Jaccard `threshold`. It
     is verified if `agreeing` of the `hashes` point back: with the defaults, 97% of the runs right
     at the threshold. It is compared with the run at the same place in every earlier window of its
-    min-hashes: first in up to `origins` per hash, then in the rest, about `tile_windows` at a time.
-    These two settings divide the work; they do not change which words are found.
+    min-hashes: first in up to `origins` per hash, then in the rest, about `tile_windows` at a time
+    (neighbours count as one). These two settings divide the work; they do not change which words
+    are found.
     """
 
     min_words: int = 50
@@ -123,11 +135,11 @@ def find_repeated_passages(docs: DataFrame, repetition: Repetition = Repetition(
             involved = candidates.select(F.explode(F.array_append("pairs.source", F.col("rank"))))
             suspects = save_scratch(texts_of(involved.toDF("rank")))
             verified = keep_verified(_verified(candidates, suspects, repetition))
-            unsettled = keep_verified(_unsettled(windows, verified, stride))
+            unsettled = keep_verified(_unsettled(windows, verified, stride, repetition.origins))
 
         excerpts = save_scratch(_excerpts(unsettled, texts_of(unsettled), stride, repetition))
         found = verified.select("rank", F.inline("passages")).unionByName(
-            _tile_passages(_tiles(excerpts, repetition.tile_windows), stride, repetition)
+            _tile_passages(_tiles(excerpts, repetition), stride, repetition)
         )
         return _attached(docs, ranked, found, repetition, keep)
 
@@ -185,11 +197,16 @@ def _windows(texts: DataFrame, stride: int, repetition: Repetition) -> DataFrame
     return texts.select("rank", "text").mapInArrow(windows, "key long, place long, extent long")
 
 
-def _with_origins(rows: DataFrame, piles: int) -> DataFrame:
-    """The rows whose `key` has occurred before, with `origins`: the first `place` of each pile."""
+def _origins(piles: int) -> Column:
+    """Of the rows with one `key`, the first `place` of each pile."""
     pile = F.pmod(F.xxhash64("key", "place"), piles)
-    firsts = F.array(*(F.min(F.when(pile == number, F.col("place"))) for number in range(piles)))
-    keys = rows.groupBy("key").agg(firsts.alias("origins"), F.count("*").alias("count"))
+    firsts = (F.min(F.when(pile == number, F.col("place"))) for number in range(piles))
+    return F.array(*firsts).alias("origins")
+
+
+def _with_origins(rows: DataFrame, piles: int) -> DataFrame:
+    """The rows whose `key` has occurred before, with the `origins` before them."""
+    keys = rows.groupBy("key").agg(_origins(piles), F.count("*").alias("count"))
     recurring = lookup(rows, keys.where(F.col("count") > 1).drop("count"), ["key"], "inner")
     earlier = F.filter("origins", lambda origin: origin < F.col("place"))
     return recurring.where(F.array_min("origins") < F.col("place")).withColumn("origins", earlier)
@@ -317,68 +334,168 @@ def _verify(text: str, pairs: list[tuple], doubtful: list[tuple], repetition: Re
     return passages, leftovers
 
 
-def _unsettled(windows: DataFrame, verified: DataFrame, stride: int) -> DataFrame:
-    """Per text: the `windows` that have leftover `starts`, or the key of a later one that has."""
-    place = (F.col("rank") * stride + F.col("word")).alias("place")
-    back = F.sequence(F.col("word") - F.col("first"), F.col("word") - F.col("last"))
-    leftovers = verified.select("rank", F.inline("leftovers")).select("*", place)
-    starts = F.flatten(F.collect_list(back.cast("array<int>"))).alias("starts")
+def _unsettled(windows: DataFrame, verified: DataFrame, stride: int, piles: int) -> DataFrame:
+    """Per text: the `stretches` of windows that ask about leftover starts, or may answer those.
+
+    Origins have answered already, so a window with no others before it has nothing left to ask.
+    """
+    place, word = F.col("place"), F.col("place") % stride
+    leftovers = (
+        verified.select("rank", F.inline("leftovers"))
+        .groupBy("key", (F.col("rank") * stride + F.col("word")).alias("place"))
+        .agg(F.collect_list(F.struct("word", "first", "last")).alias("asks"))
+    )
     keys = save_for_lookup(leftovers.groupBy("key").agg(F.max("place").alias("latest")))
-    needed = lookup(windows, keys, ["key"], "inner").where(F.col("place") <= F.col("latest"))
+    needed = save_scratch(lookup(windows, keys, ["key"], "inner").where(place <= F.col("latest")))
+    untried = (place < F.col("latest")) & (F.array_position("origins", place) == 0)
+    sources = lookup(needed, needed.groupBy("key").agg(_origins(piles)), ["key"]).where(untried)
+    sources = save_scratch(sources.select("key", "place", word.alias("offer")))
+    earliest = sources.groupBy("key").agg(F.min("place").alias("earliest"))
+    asking = lookup(leftovers, earliest, ["key"], "inner").where(place > F.col("earliest"))
+
+    def from_place(at: Column) -> Column:
+        return (at - word).cast("int")
+
+    def ask_from_place(ask: Column) -> Column:
+        return F.struct(*(from_place(ask[name]).alias(name) for name in ("word", "first", "last")))
+
+    offers = F.transform(F.sort_array("offers"), from_place).alias("offers")
+    asks = F.transform("asks", ask_from_place).alias("asks")
+    both = sources.unionByName(asking, allowMissingColumns=True)
     return (
-        lookup(needed, leftovers.groupBy("key", "place").agg(starts), ["key", "place"])
-        .groupBy(_rank("place", stride).alias("rank"))
-        .agg(F.collect_list(F.struct("key", "place", "starts")).alias("windows"))
+        both.withColumn("rank", _rank("place", stride))
+        .repartition("rank")
+        .groupBy("rank", "key", F.floor(word / _STRETCH_WORDS))
+        .agg(
+            F.min("place").alias("place"),
+            F.collect_list("offer").alias("offers"),
+            F.flatten(F.collect_list("asks")).alias("asks"),
+        )
+        .groupBy("rank")
+        .agg(F.collect_list(F.struct("key", "place", offers, asks)).alias("stretches"))
     )
 
 
 def _excerpts(
     unsettled: DataFrame, texts: DataFrame, stride: int, repetition: Repetition
 ) -> DataFrame:
-    """Each window with the `excerpt` of all runs that hold its token, `lead` words into it."""
+    """Each stretch with the `excerpt` of all runs that hold its tokens, `lead` words into it."""
     before, after = repetition.width - 1, repetition.min_words
 
     @F.arrow_udf("array<string>")
-    def around(texts: pa.Array, tokens: pa.Array) -> pa.Array:
+    def around(texts: pa.Array, spans: pa.Array) -> pa.Array:
         results = []
-        for text, wanted in zip(texts, tokens.to_pylist()):
+        for text, wanted in zip(texts, struct_rows(spans)):
             words = split_words(text.as_py())
-            results.append([b" ".join(words[max(at - before, 0) : at + after]) for at in wanted])
+            results.append([b" ".join(words[max(a - before, 0) : b + after]) for a, b in wanted])
         return pa.array(results, pa.list_(pa.string()))
 
-    tokens = F.transform("windows", lambda window: window["place"] % stride)
-    quoted = F.zip_with("windows", "excerpts", lambda it, words: it.withField("excerpt", words))
+    def span(stretch: Column) -> Column:
+        first = stretch["place"] % stride
+        last = first + F.array_max(F.concat(stretch["offers"], stretch["asks"]["word"]))
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    quoted = F.zip_with("stretches", "excerpts", lambda it, words: it.withField("excerpt", words))
     return (
         lookup(texts, unsettled, ["rank"], "inner")
-        .withColumn("excerpts", around("text", tokens))
+        .withColumn("excerpts", around("text", F.transform("stretches", span)))
         .select(F.inline_outer(quoted))
         .withColumn("lead", F.least(F.col("place") % stride, F.lit(before)))
     )
 
 
-def _tiles(excerpts: DataFrame, tile_windows: int) -> DataFrame:
-    """Lists of `windows` in which each that has `starts` meets every source of its key once.
+def _tiles(excerpts: DataFrame, repetition: Repetition) -> DataFrame:
+    """Lists of `stretches` in which each that asks meets every source that it can be like."""
+    crowded, largest = crowded_keys(excerpts, ["key"], repetition.tile_windows)
+    seats = rows_missing(excerpts, crowded, ["key"]).select("key", *_STRETCH)
+    if largest:
+        marked = _with_rare_tokens(lookup(excerpts, crowded, ["key"], "inner"), repetition)
+        split = save_scratch(_by_rare_token(save_scratch(marked)))
+        seats = seats.unionByName(_dealt(split, repetition.tile_windows), allowMissingColumns=True)
+    tile = seats.drop(*_STRETCH).columns
+    stretches = F.sort_array(F.collect_list(F.struct(*_STRETCH))).alias("stretches")
+    return spread_out(seats, tile).groupBy(*tile).agg(stretches).select("stretches")
+
 
-    Of the windows with equal words, the first is the source. A crowded key's asking windows and
-    its sources are each dealt into blocks, and a tile is one block of either.
+def _with_rare_tokens(crowded: DataFrame, repetition: Repetition) -> DataFrame:
+    """Each stretch, once to ask and once to offer, with its `rare` tokens.
+
+    Of equal sources, the first stands for all. Every block of a key, which has `count` stretches,
+    is given the same few of them to count tokens in.
     """
-    sizes = excerpts.groupBy("key").agg(
-        F.ceil(F.count("starts") / tile_windows).alias("rows"),
-        F.ceil(F.count_distinct(F.xxhash64("lead", "excerpt")) / tile_windows).alias("columns"),
+    settings = repetition.shingle_words, repetition.width, repetition.exact_threshold
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            rare = Tiles(block["stretches"], *settings).rare_tokens()
+            keys, stretches = pa.repeat(block["key"][0], len(rare)), block["stretches"].flatten()
+            yield pa.record_batch({"key": keys, "stretch": stretches, "rare": rare})
+
+    draw, n_blocks = F.xxhash64("place", "key"), F.ceil(F.col("count") / repetition.tile_windows)
+    asking = crowded.where(F.size("asks") > 0).drop("offers")
+    sources = (
+        crowded.where(F.size("offers") > 0)
+        .groupBy("key", "count", "lead", "offers", "excerpt")
+        .agg(F.min("place").alias("place"))
+    )
+    counted = (
+        crowded.where(F.pmod(draw, n_blocks * _COUNTED_ONE_IN) == 0)
+        .drop("offers", "asks")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    )
+    own = union_all([asking, sources]).withColumn("block", F.pmod(draw, n_blocks))
+    blocks = (
+        spread_out(union_all([own, counted]), ["key", "block"])
+        .groupBy("key", "block")
+        .agg(F.collect_list(F.struct(*_STRETCH)).alias("stretches"))
+    )
+    stretch = blocks.schema["stretches"].dataType.elementType.simpleString()
+    rare = "array<struct<token: long, least: long, most: long>>"
+    marked = blocks.mapInArrow(mark, f"key long, stretch {stretch}, rare {rare}")
+    return marked.where(F.size("rare") > 0).select("key", "stretch.*", "rare")
+
+
+def _by_rare_token(marked: DataFrame) -> DataFrame:
+    """The stretches in one `part` for each rare token and size by which two of them can meet.
+
+    Most tokens lead nowhere, so they are matched without the excerpts.
+    """
+    seat, meeting = ["key", "place", "is_source"], ["token", "size"]
+    reach = F.col("place") + F.coalesce(F.array_min("offers"), F.array_max("asks.word"))
+    marked = marked.withColumns({"is_source": F.isnull("asks"), "reach": reach})
+    listed = marked.select(*seat, "reach", F.inline("rare"))
+    listed = listed.withColumn("token", F.xxhash64("key", "token"))
+    sources = listed.where("is_source").withColumnRenamed("least", "size")
+    offered = sources.groupBy(*meeting).agg(F.min("reach").alias("earliest"))
+    fits = F.col("size").between(F.col("least"), F.col("most"))
+    asking = save_scratch(
+        listed.where(~F.col("is_source"))
+        .join(offered, "token")
+        .where(fits & (F.col("earliest") < F.col("reach")))
+        .select(*seat, *meeting)
+    )
+    met = union_all([asking, rows_matching(sources, asking, meeting)])
+    parts = met.groupBy(*seat).agg(F.collect_set(F.xxhash64(*meeting)).alias("parts"))
+    seated = lookup(marked, parts, seat, "inner")
+    return seated.select("key", F.explode("parts").alias("part"), *_STRETCH)
+
+
+def _dealt(seats: DataFrame, tile_windows: int) -> DataFrame:
+    """Deal those that ask and those that offer into blocks; a tile is one block of either."""
+    group = ["key", "part"]
+    sizes = seats.groupBy(*group).agg(
+        F.ceil(F.count("asks") / tile_windows).alias("rows"),
+        F.ceil(F.count("offers") / tile_windows).alias("columns"),
     )
     crowded = save_for_lookup(sizes.where(F.col("rows") * F.col("columns") > 1))
 
-    def dealt(windows: DataFrame, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("key", "place"), F.coalesce(own, F.lit(1)))
+    def dealt(role: str, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("part", "place"), F.coalesce(own, F.lit(1)))
         every = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
-        return lookup(windows, crowded, ["key"]).withColumn(own, block).withColumn(other, every)
+        sized = lookup(seats.where(F.isnotnull(role)), crowded, group)
+        return sized.withColumn(own, block).withColumn(other, every)
 
-    asking = dealt(excerpts.where(F.isnotnull("starts")), "rows", "columns")
-    sources = excerpts.groupBy("key", "lead", "excerpt").agg(F.min("place").alias("place"))
-    seats = asking.unionByName(dealt(sources, "columns", "rows"), allowMissingColumns=True)
-    windows = F.sort_array(F.collect_list(F.struct("place", "lead", "starts", "excerpt")))
-    tile = ["key", "rows", "columns"]
-    return spread_out(seats, tile).groupBy(*tile).agg(windows.alias("windows")).select("windows")
+    return dealt("asks", "rows", "columns").unionByName(dealt("offers", "columns", "rows"))
 
 
 def _tile_passages(tiles: DataFrame, stride: int, repetition: Repetition) -> DataFrame:
@@ -386,8 +503,8 @@ def _tile_passages(tiles: DataFrame, stride: int, repetition: Repetition) -> Dat
     settings = repetition.shingle_words, repetition.width, repetition.exact_threshold
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in (batch["windows"] for batch in batches):
-            for run in runs(lists.value_lengths().to_numpy(), _WINDOWS_AT_ONCE):
+        for lists in (batch["stretches"] for batch in batches):
+            for run in runs(lists.value_lengths().to_numpy(), _STRETCHES_AT_ONCE):
                 repeats = Tiles(lists[run], *settings).repeats()
                 yield pa.record_batch(repeats, names=["first", "last", "origin"])
 

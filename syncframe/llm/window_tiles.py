@@ -1,8 +1,9 @@
 """Comparing runs of words with all earlier windows of their min-hash, many tiles at a time.
 
-A *tile* holds windows with one min-hash, by `place`. Each has the `excerpt` around its token, which
-begins `lead` words before it. One that lists `starts`, as distances back from the token, asks about
-those runs. The others are sources, and answer with the run that lies as far back from their token.
+A *tile* holds *stretches* by `place`: neighbouring windows with one min-hash, which share an
+`excerpt` that begins `lead` words before that place. A stretch `asks` about some runs around its
+tokens, and `offers` some tokens as sources; both are counted in words from its place. A source
+answers with the run that lies as far back from its token as the run asked about.
 
 Most pairs are ruled out by upper bounds on their similarity, so none that is similar is lost.
 """
@@ -17,29 +18,40 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from syncframe.llm.batches import bounds_of, chain, hash_shingles, hash_words, ranges
-from syncframe.llm.compact_windows import distinct_per_run
+from syncframe.llm.compact_windows import distinct_per_run, previous_places
 
-_SOURCES_AT_ONCE, _RUNS_AT_ONCE = 256, 1024
+_SOURCES_AT_ONCE, _RUNS_AT_ONCE, _TRIES_AT_ONCE = 256, 1024, 4
 
 
 class Tiles:
-    """The tokens of all windows, end to end. A run is known by its start among them."""
+    """The tokens of all stretches, end to end. A run is known by its start among them."""
 
     def __init__(self, tiles: pa.ListArray, shingle_words: int, width: int, threshold: Fraction):
-        windows, self.width, self.threshold = tiles.flatten(), width, threshold
-        self.place, self.starts = windows.field("place").to_numpy(), windows.field("starts")
-        self.is_source = self.starts.is_null().to_numpy(zero_copy_only=False)
-        self.tile_bounds = bounds_of(tiles.value_lengths().to_numpy())
+        stretches, self.width, self.threshold = tiles.flatten(), width, threshold
+        self.tile_bounds = bounds_of(_lengths(tiles))
         self.tile = np.repeat(np.arange(len(tiles)), np.diff(self.tile_bounds))
 
-        hashes = hash_shingles(hash_words(windows.field("excerpt")), shingle_words)
-        self.low, self.length = hashes.bounds[:-1], hashes.sizes
-        self.anchor = self.low + windows.field("lead").to_numpy()
-        self.owner = np.repeat(np.arange(len(windows)), self.length)
-        per_tile = chain(hashes.values, self.tile[self.owner].astype(np.uint64))
+        hashes = hash_shingles(hash_words(stretches.field("excerpt")), shingle_words)
+        self.hashes, self.low, self.length = hashes.values, hashes.bounds[:-1], hashes.sizes
+        anchor = self.low + stretches.field("lead").to_numpy()
+        self.owner = np.repeat(np.arange(len(stretches)), self.length)
+        self.place = ranges(stretches.field("place").to_numpy() + self.low - anchor, self.length)
+        per_tile = chain(self.hashes, self.tile[self.owner].astype(np.uint64))
         self.tokens = pa.array(per_tile).dictionary_encode().indices.to_numpy()
+        previous = previous_places(self.tokens)
         self.run_tokens = sliding_window_view(self.tokens, width)
-        self.sizes = distinct_per_run(self.tokens, width)
+        self.run_previous = sliding_window_view(previous, width)
+        self.sizes = distinct_per_run(self.tokens, width, previous)
+        self.bits = _bits_per_run(self.tokens, width)
+
+        offers, asks = stretches.field("offers"), stretches.field("asks")
+        self.n_offers = _lengths(offers)
+        self.first_offer = bounds_of(self.n_offers)
+        self.offers = np.repeat(anchor, self.n_offers) + offers.flatten().to_numpy()
+        asking = np.repeat(anchor, _lengths(asks))
+        token, first, last = (asking + field.to_numpy() for field in asks.flatten().flatten())
+        self.asked, self.back = ranges(first, last + 1 - first), np.zeros(len(self.tokens), int)
+        self.back[self.asked] = np.repeat(token, last + 1 - first) - self.asked
 
     def repeats(self) -> list[np.ndarray]:
         """Three columns of places: the first and last start of each repeat, and its source."""
@@ -47,36 +59,79 @@ class Tiles:
         tiles, firsts = np.unique(self.tile[self.owner[runs]], return_index=True)
         for tile, some in zip(tiles, np.split(runs, firsts[1:])):
             low, high = self.tile_bounds[tile : tile + 2]
-            found.extend(self._first_sources(some, low + np.flatnonzero(self.is_source[low:high])))
+            found.extend(self._first_sources(some, low + np.flatnonzero(self.n_offers[low:high])))
         found = np.hstack(found)
-        runs, sources = found[:, np.argsort(found[0])]
-        starts = runs + (self.place - self.anchor)[self.owner[runs]]
+        starts, sources = self.place[found[:, np.argsort(found[0])]]
         begins = (np.diff(starts, prepend=-2) != 1) | (np.diff(sources, prepend=-1) != 0)
-        return [starts[begins], starts[np.roll(begins, -1)], self.place[sources[begins]]]
+        return [starts[begins], starts[np.roll(begins, -1)], sources[begins]]
+
+    def rare_tokens(self) -> pa.ListArray:
+        """Per stretch of one tile: each `token` that can be the rarest that a similar pair shares.
+
+        The source's run must then have a size from `least` to `most`; sizes too small to be like a
+        run without repeated tokens all count as 0. No stretch may both ask and offer here. Those
+        that do neither say how frequent tokens are: any order of tokens finds all pairs, as long as
+        all tiles of a min-hash use the same.
+        """
+        counted = self.n_offers == 0
+        counted[self.owner[self.asked]] = False
+        hashes = np.zeros(self.tokens.max() + 1, np.int64)
+        hashes[self.tokens] = self.hashes.view(np.int64)
+        counts = np.bincount(self.tokens[counted[self.owner]], minlength=len(hashes))
+        order = np.lexsort([hashes, counts])
+        ranks = sliding_window_view(np.argsort(order).astype(np.int32)[self.tokens], self.width)
+        shape = len(self.low), len(order), self.width + 1
+        part, whole = self.threshold.as_integer_ratio()
+        found = [np.empty((2, 0), np.int64)]
+        for runs in _pieces(np.append(self.asked, self._answers()), _RUNS_AT_ONCE):
+            sizes, ordered = self.sizes[runs], np.sort(ranks[runs])
+            distinct = ordered[np.diff(ordered, prepend=np.int32(-1)) != 0]
+            taken = sizes - self._least_common(sizes) + 1
+            rank = distinct[ranges(bounds_of(sizes)[:-1], taken)]
+            owner, size = np.repeat(self.owner[runs], taken), np.repeat(sizes, taken)
+            common, offered = size - ranges(np.zeros_like(taken), taken), self.n_offers[owner] > 0
+            least = np.where(offered, size, self._least_common(size))
+            least[least < self._least_common(self.width)] = 0
+            most = np.where(offered, least, common * (part + whole) // part - size)
+            found.append(_greatest(np.ravel_multi_index((owner, rank, least), shape), most))
+        labels, most = _greatest(*np.hstack(found))
+        owner, rank, least = np.unravel_index(labels, shape)
+        columns = {"token": hashes[order[rank]], "least": least, "most": most}
+        bounds = np.searchsorted(owner, np.arange(len(self.low) + 1))
+        return pa.ListArray.from_arrays(bounds, pa.record_batch(columns).to_struct_array())
 
     def _reaches(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
+    def _least_common(self, sizes: np.ndarray | int) -> np.ndarray | int:
+        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
+
+    def _answers(self) -> np.ndarray:
+        """The whole runs that hold an offered token."""
+        offered = bounds_of(np.bincount(self.offers, minlength=len(self.tokens)))
+        is_whole = self.owner[: len(self.sizes)] == self.owner[self.width - 1 :]
+        return np.flatnonzero(is_whole & (offered[self.width :] > offered[: -self.width]))
+
     def _hopeful_runs(self) -> np.ndarray:
         """The runs asked about that have enough tokens in all their earlier sources together."""
-        asking = np.repeat(self.anchor, self.starts.value_lengths().fill_null(0).to_numpy())
-        runs, sources = asking - self.starts.flatten().to_numpy(), np.flatnonzero(self.is_source)
-        places, offered = self.place[self.owner], self.is_source[self.owner]
+        runs, offered = self.asked, self.n_offers[self.owner] > 0
         earliest = np.full(len(self.tokens), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, self.tokens[offered], places[offered])
-        seen = bounds_of(earliest[self.tokens] < places)
+        first_offers = self.offers[self.first_offer[self.owner[offered]]]
+        np.minimum.at(earliest, self.tokens[offered], self.place[first_offers])
+        latest = np.zeros(len(self.low), np.int64)
+        np.maximum.at(latest, self.owner[runs], self.place[runs] + self.back[runs])
+        seen = bounds_of(earliest[self.tokens] < latest[self.owner])
         common = np.minimum(seen[runs + self.width] - seen[runs], self.sizes[runs])
 
-        answers = ranges(self.low[sources], self.length[sources] - self.width + 1)
-        smallest = np.full(len(self.tile_bounds), self.width)
+        answers, smallest = self._answers(), np.full(len(self.tile_bounds), self.width)
         np.minimum.at(smallest, self.tile[self.owner[answers]], self.sizes[answers])
         foreign = np.maximum(smallest[self.tile[self.owner[runs]]] - common, 0)
         return runs[self._reaches(common, self.sizes[runs] + foreign)]
 
     def _first_sources(self, runs: np.ndarray, sources: np.ndarray) -> Iterator[np.ndarray]:
-        """Two rows: runs, and the first of the `sources` that each is similar to."""
+        """Two rows: runs, and where the first of the `sources` begins that each is similar to."""
         for some in _pieces(sources, _SOURCES_AT_ONCE):
-            runs = runs[self.place[self.owner[runs]] > self.place[some[0]]]
+            runs = runs[self.place[runs] > self.place[self.low[some[0]]]]
             if not len(runs):
                 return
             tokens = self.tokens[ranges(self.low[some], self.length[some])]
@@ -86,37 +141,72 @@ class Tiles:
             holds[row_of[tokens], np.repeat(np.arange(len(some)), self.length[some])] = 1
             found = []
             for few in _pieces(runs, _RUNS_AT_ONCE):
-                held = holds[row_of[self.run_tokens[few]]].sum(axis=1, dtype=holds.dtype)
+                distinct = row_of[self.run_tokens[few]] * (self.run_previous[few] < few[:, None])
+                held = holds.take(distinct.T, axis=0).sum(axis=0, dtype=holds.dtype)
                 found.append(self._first_similar(few, some, held))
             found = np.concatenate(found)
-            yield np.array([runs, found])[:, found >= 0]
+            yield np.array([runs, self.low[found]])[:, found >= 0]
             runs = runs[found < 0]
 
     def _first_similar(self, runs: np.ndarray, sources: np.ndarray, held: np.ndarray) -> np.ndarray:
         """Each run's source, or -1, given how many of its tokens are `held` by each excerpt."""
-        least = -(-self.sizes[runs] * self.threshold.numerator // self.threshold.denominator)
-        number, column = np.nonzero(held >= least.astype(held.dtype)[:, None])
-        run, source, common = runs[number], sources[column], held[number, column]
-        other = run - self.anchor[self.owner[run]] + self.anchor[source]
-        start = other - self.low[source]
-        both = self.sizes[run] + self.sizes.take(other, mode="clip")
-        pairs = np.flatnonzero(
-            (self.place[source] < self.place[self.owner[run]])
-            & (start >= 0)
-            & (start + self.width <= self.length[source])
-            & self._reaches(common.astype(np.int64), both - common)
-        )
+        least = self._least_common(self.sizes[runs])
+        numbers, columns = np.nonzero(held >= least.astype(held.dtype)[:, None])
         found = np.full(len(runs), -1)
-        while len(pairs):
-            is_next = np.diff(number[pairs], prepend=-1) != 0
-            tried, pairs = pairs[is_next], pairs[~is_next]
-            pooled = np.hstack([self.run_tokens[run[tried]], self.run_tokens[other[tried]]])
-            union = 1 + np.count_nonzero(np.diff(np.sort(pooled)), axis=1)
-            similar = tried[self._reaches(both[tried] - union, union)]
-            found[number[similar]] = source[similar]
-            pairs = pairs[found[number[pairs]] < 0]
+        for some in _in_turns(numbers, found, _TRIES_AT_ONCE):
+            pair, other = self._likely_answers(runs[numbers[some]], sources[columns[some]])
+            number = numbers[some[pair]]
+            for tried in _in_turns(number, found, 1):
+                run, answer = runs[number[tried]], other[tried]
+                pooled = np.hstack([self.run_tokens[run], self.run_tokens[answer]])
+                union = 1 + np.count_nonzero(np.diff(np.sort(pooled)), axis=1)
+                similar = self._reaches(self.sizes[run] + self.sizes[answer] - union, union)
+                found[number[tried[similar]]] = self.owner[answer[similar]]
         return found
 
+    def _likely_answers(self, runs: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Two rows: the number of a pair, and an earlier answer of its source that may be alike."""
+        pair = np.repeat(np.arange(len(runs)), self.n_offers[sources])
+        run, low, high = runs[pair], self.low[sources], self.low[sources] + self.length[sources]
+        tokens = self.offers[ranges(self.first_offer[sources], self.n_offers[sources])]
+        other = tokens - self.back[run]
+        end = np.minimum(high - self.width + 1, low + self.place[runs] - self.place[low])
+        exists = np.flatnonzero((low[pair] <= other) & (other < end[pair]))
+        pair, run, other = pair[exists], run[exists], other[exists]
+        both = self.sizes[run] + self.sizes[other]
+        apart = np.bitwise_count(self.bits[run] ^ self.bits[other])
+        return np.array([pair, other])[:, self._reaches(both - apart, both + apart)]
+
+
+def _bits_per_run(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Each token sets one of 64 bits, so two runs differ in at least as many tokens as bits."""
+    bits, covered = np.uint64(1) << (tokens % 64).astype(np.uint64), 1
+    while step := min(covered, width - covered):
+        bits, covered = bits[:-step] | bits[step:], covered + step
+    return bits
+
+
+def _in_turns(numbers: np.ndarray, found: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The next `size` places of each of the sorted `numbers`, until something is `found` for it."""
+    places = np.arange(len(numbers))
+    while len(places := places[found[numbers[places]] < 0]):
+        is_next = np.ones(len(places), bool)
+        is_next[size:] = numbers[places[size:]] != numbers[places[:-size]]
+        yield places[is_next]
+        places = places[~is_next]
+
+
+def _greatest(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Two rows: the distinct labels in order, and the greatest value of each."""
+    distinct, inverse = np.unique(labels, return_inverse=True)
+    greatest = np.zeros_like(distinct)
+    np.maximum.at(greatest, inverse, values)
+    return np.array([distinct, greatest])
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
 
 def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[low : low + size] for low in range(0, len(values), size))

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from syncframe.llm import repeated_passages
 from syncframe.llm.batches import Sequences, bounds_of, hash_shingles, hash_words, scramble
 from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
 from syncframe.llm.repeated_passages import (
@@ -142,6 +144,34 @@ def test_a_run_is_found_whichever_of_many_variants_it_repeats(request, session,
     assert found == expected
 
 
+@pytest.mark.parametrize("kind", ["footer", "stutter"])
+def test_a_common_min_hash_does_not_pair_all_its_texts(spark, monkeypatch, kind):
+    prose, seats, compare = Prose(4), [], repeated_passages._tile_passages
+    footer, words = prose.words(47, 10**9), prose.words(40, 10**9)
+
+    def text():
+        if kind == "footer":
+            return prose.words(20, 10**9) + footer + prose.words(20, 10**9)
+        said = [prose.choice(words), "the", prose.choice(words)]
+        return [word for word in said for _ in range(prose.randint(18, 30))]
+
+    def counting(tiles, *settings):
+        seats.append(tiles.agg(F.sum(F.size(tiles.columns[0]))).first()[0] or 0)
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(repeated_passages, "_tile_passages", counting)
+    rows = [(n, " ".join(text())) for n in range(150)]
+    result = find_repeated_passages(documents(spark, rows), Repetition(tile_windows=30))
+    found = {
+        (row.doc_id, word)
+        for row in result.collect()
+        for first, end, _ in row.passages
+        for word in range(first, end)
+    }
+    assert found == repeated_words(rows, Repetition()) != set()
+    assert seats[0] < {"footer": 2, "stutter": 40}[kind] * len(rows)
+
+
 def test_later_occurrences_are_cut_and_the_first_stays(spark):
     prose = Prose(2)
     passage = prose.words(80, 10**9)
