@@ -153,14 +153,7 @@ def answer_in_turn(
 
     picked = numbered(picks)
     match_on = ANY_SHOP if has_items(entity) and not exclusive else entity.key
-    rows = buffer.join(picked.select(*match_on, POLL).distinct(), list(match_on))
-    # An order shows the claims of earlier polls, any other row that of its own poll too.
-    status = after_claim(F.col("sync_status"))
-    if has_items(entity):
-        first_claims = picked.groupBy(*entity.key).agg(F.min(POLL).alias("_claimed"))
-        rows = lookup(rows, first_claims, entity.key)
-        status = F.when(F.col("_claimed") < F.col(POLL), status).otherwise(F.col("sync_status"))
-    rows = rows.withColumn("sync_status", status).select(*map(quoted, buffer.columns), POLL)
+    rows = picked_rows(buffer, entity, picks, match_on)
     ids = picked if "id" in match_on else rows
     writes = [
         partial(deliver, change, entity, rows, ids, polls),
@@ -169,6 +162,22 @@ def answer_in_turn(
     in_parallel(change.store.spark, writes)
 
 
+def picked_rows(
+    buffer: DataFrame, entity: Entity, picks: Mapping[int, DataFrame], match_on: Sequence[str]
+) -> DataFrame:
+    """The `numbered` rows that polls get, in the order of `picks`, if only claims change them."""
+    turns = enumerate(picks.items())
+    picked = numbered({seq: rows.withColumn("_turn", F.lit(turn)) for turn, (seq, rows) in turns})
+    rows = buffer.join(picked.select(*match_on, POLL, "_turn").distinct(), list(match_on))
+    # An order shows the claims of earlier polls, any other row that of its own poll too.
+    status = after_claim(F.col("sync_status"))
+    if has_items(entity):
+        first_claims = picked.groupBy(*entity.key).agg(F.min("_turn").alias("_claimed"))
+        rows = lookup(rows, first_claims, entity.key)
+        status = F.when(F.col("_claimed") < F.col("_turn"), status).otherwise(F.col("sync_status"))
+    return rows.withColumn("sync_status", status).select(*map(quoted, buffer.columns), POLL)
+
+
 def unanswered(version: Version, entity: Entity, polls: Mapping[int, Poll]) -> dict[int, Poll]:
     answered = batch_paths(version, entity)
     return {seq: poll for seq, poll in polls.items() if seq not in answered}

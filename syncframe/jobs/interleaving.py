@@ -1,13 +1,15 @@
 """Answering logged polls between the other requests that change a buffer.
 
 Only a poll looks at other rows than those it names, so everything that arrives between two polls
-is applied in bulk. Items are counted once, and the batches and the buffer are stored once.
+is applied in bulk. Only the rows that those requests name pass whole from poll to poll; all others
+can merely be claimed. Items are counted once, and the batches and the buffer are stored once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
+from functools import partial
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 
 from syncframe.entities import ITEM_LINK, Entity, Poll
 from syncframe.functions.times import instant
-from syncframe.jobs.extract import deliver, has_items, items_of, numbered, pick_from
+from syncframe.jobs.extract import deliver, has_items, items_of, numbered, pick_from, picked_rows
 from syncframe.operators.extraction import ANY_SHOP, ORDER_QUEUE, row_batch
-from syncframe.operators.frames import save_measured, save_scratch
-from syncframe.operators.joins import lookup, rows_matching
+from syncframe.operators.frames import save_measured, save_scratch, union_all
+from syncframe.operators.joins import lookup, rows_matching, rows_missing
 from syncframe.operators.transitions import TOUCHED, claim
 from syncframe.session import in_parallel
 from syncframe.sources.store import Change, Region
@@ -59,32 +61,61 @@ def answer_between(
     entity: Entity,
     polls: Mapping[int, Poll],
     advance: Callable[[DataFrame, Period], DataFrame],
+    named: Callable[[Period], Iterable[DataFrame]],
     whole: Period = Period(None, None),
 ) -> None:
     """Take a buffer through the `whole` period, answering `polls` in the order given.
 
-    `advance` applies to the buffer whatever else arrived in a part of that period.
+    `advance` applies to the buffer whatever else arrived in a part of that period. `named` gives
+    tables of keys, in the buffer's columns, that match every row which `advance` needs for it.
     """
     *periods, rest = whole.cut_at(polls.values())
-    state, picks, batches = change.read(entity.table), {}, {}
-    weights = _item_weights(change, entity) if polls and has_items(entity) else None
-    for (seq, poll), period in zip(polls.items(), periods):
-        state, size = save_measured(advance(state, period).drop(TOUCHED))
-        queue = state if weights is None else _weighed(state, weights)
-        picks[seq] = save_scratch(pick_from(queue, entity, poll, size["rows"]))
-        if has_items(entity):
-            batches[seq] = rows_matching(state, picks[seq], ANY_SHOP)
-        else:
-            batches[seq] = row_batch(state, picks[seq], entity.key)
-        state = claim(state, picks[seq], entity.key)
+    buffer, picks, batches = change.read(entity.table), {}, {}
 
-    def store_buffer() -> None:
+    def store_buffer(state: DataFrame) -> None:
         change.write(entity.table, advance(state, rest).drop(TOUCHED), region=Region(entity.key))
 
-    def store_batches() -> None:
-        deliver(change, entity, numbered(batches), numbered(picks), polls)
-
-    in_parallel(change.store.spark, [store_batches, store_buffer] if polls else [store_buffer])
+    def claimed(rows: DataFrame) -> DataFrame:
+        return claim(rows, union_all(picks.values()), entity.key) if picks else rows
+
+    if not polls:
+        store_buffer(buffer)
+        return
+    busy, quiet = _split(buffer, named(Period(whole.start, rest.start)))
+    waiting, size, weights = quiet, {"rows": 0}, None
+    if has_items(entity):
+        weights = _item_weights(change, entity)
+        waiting, size = save_measured(_weighed(quiet, weights))
+    for (seq, poll), period in zip(polls.items(), periods):
+        busy, more = save_measured(advance(busy, period).drop(TOUCHED))
+        queue = busy
+        if has_items(entity):
+            queue = _weighed(busy, rows_matching(weights, busy, list(ITEM_LINK)))
+        queue = union_all([queue, claimed(waiting)])
+        picks[seq] = save_scratch(pick_from(queue, entity, poll, size["rows"] + more["rows"]))
+        if has_items(entity):
+            batches[seq] = rows_matching(busy, picks[seq], ANY_SHOP)
+        else:
+            batches[seq] = row_batch(busy, picks[seq], entity.key)
+        busy = claim(busy, picks[seq], entity.key)
+
+    match_on = ANY_SHOP if has_items(entity) else entity.key
+    rows = union_all([numbered(batches), picked_rows(quiet, entity, picks, match_on)])
+    writes = [
+        partial(deliver, change, entity, rows, numbered(picks), polls),
+        partial(store_buffer, union_all([busy, claimed(quiet)])),
+    ]
+    in_parallel(change.store.spark, writes)
+
+
+def _split(rows: DataFrame, named: Iterable[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows that match any of the `named` keys, and the others."""
+    matching = []
+    for keys in named:
+        keys = save_scratch(keys.distinct())
+        matching.append(rows_matching(rows, keys, keys.columns))
+        rows = rows_missing(rows, keys, keys.columns)
+    return union_all(matching), rows
 
 
 def _item_weights(change: Change, orders: Entity) -> DataFrame:

@@ -19,7 +19,7 @@ from syncframe.jobs.feedback import admit_failure_reports, failure_journal, note
 from syncframe.jobs.interleaving import Period, answer_between, with_periods
 from syncframe.jobs.mirror import apply_mirror_requests
 from syncframe.jobs.webhooks import admit_webhooks, webhook_journal
-from syncframe.operators.frames import save_scratch
+from syncframe.operators.frames import save_scratch, union_all
 from syncframe.operators.requests import failure_ids, populate_records
 from syncframe.operators.scan import highest, scan
 from syncframe.operators.selection import of_entity
@@ -73,16 +73,17 @@ def _take_in(change: Change, logs: Logs, sandbox: bool) -> None:
 
 def _replay(store: Store, entity: Entity, logs: Logs) -> None:
     """One commit per page of polls. The last one also takes all that came after them."""
-    advance = _advancing(store.latest(), entity, of_entity(logs.delivery_acks, entity))
+    advance, named = _advancing(store.latest(), entity, of_entity(logs.delivery_acks, entity))
+    answer = partial(answer_between, entity=entity, advance=advance, named=named)
     for polls, whole in with_periods(logged_polls(of_entity(logs.poll_requests, entity))):
-        step = partial(answer_between, entity=entity, polls=polls, advance=advance, whole=whole)
+        step = partial(answer, polls=polls, whole=whole)
         store.commit(step, f"recover-{entity.table}-{min(polls, default='')}")
 
 
 def _advancing(
     version: Version, entity: Entity, acks: DataFrame
-) -> Callable[[DataFrame, Period], DataFrame]:
-    """A function that applies one period's webhooks, failure reports and acks to the buffer."""
+) -> tuple[Callable[[DataFrame, Period], DataFrame], Callable[[Period], list[DataFrame]]]:
+    """Functions that apply one period's webhooks, failure reports and acks, and list their keys."""
     webhooks = of_entity(version.read(webhook_journal(entity.sandbox)), entity)
     reports = of_entity(version.read(failure_journal(entity.sandbox)), entity)
     # With the newest version so far on each ack, a period needs no acks but its own.
@@ -95,4 +96,10 @@ def _advancing(
         confirmed = latest_acks(acks.where(period.holds("acked_at")))
         return settle_in_time_order(edited, received, failure_ids(reported), confirmed)
 
-    return advance
+    def named(period: Period) -> list[DataFrame]:
+        received, reported = (log.where(period.holds("received_at")) for log in (webhooks, reports))
+        edits = populate_records(received, entity).select("record.*")
+        answers = union_all([failure_ids(reported), acks.where(period.holds("acked_at"))])
+        return [edits.select(*entity.key), answers.select(ROW_ID)]
+
+    return advance, named

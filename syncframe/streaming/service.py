@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syncframe.entities import Entity, buffer_entities, buffer_table
+from syncframe.entities import ROW_ID, Entity, buffer_entities, buffer_table
 from syncframe.jobs.extract import logged_polls, unanswered
 from syncframe.jobs.feedback import admit_failure_reports, failure_journal, tally_reports
 from syncframe.jobs.interleaving import Period, answer_between, with_periods
@@ -44,12 +44,17 @@ def follow_crm_requests(
     """
 
     def serve_buffer(change: Change, entity: Entity, polls: DataFrame, named: DataFrame) -> None:
+        def reported(period: Period) -> DataFrame:
+            return of_entity(named, entity).where(period.holds("received_at"))
+
         def advance(buffer: DataFrame, period: Period) -> DataFrame:
-            reported = of_entity(named, entity).where(period.holds("received_at"))
-            return replay_failures(buffer, count_reports(reported))
+            return replay_failures(buffer, count_reports(reported(period)))
+
+        def row_ids(period: Period) -> list[DataFrame]:
+            return [reported(period).select(ROW_ID)]
 
         for page, whole in with_periods(logged_polls(of_entity(polls, entity), by_time=True)):
-            answer_between(change, entity, unanswered(change, entity, page), advance, whole)
+            answer_between(change, entity, unanswered(change, entity, page), advance, row_ids, whole)
 
     def serve_environment(change: Change, batch: DataFrame, sandbox: bool) -> None:
         own = batch.where(F.col("sandbox") == sandbox)
