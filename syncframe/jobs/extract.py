@@ -38,7 +38,7 @@ from syncframe.jobs.batches import (
 from syncframe.operators import extraction
 from syncframe.operators.extraction import ANY_SHOP, ORDER_QUEUE
 from syncframe.operators.frames import save_measured, save_scratch, union_all
-from syncframe.operators.joins import lookup, rows_matching, rows_missing
+from syncframe.operators.joins import lookup, rows_matching, rows_missing, sift
 from syncframe.operators.nesting import join_children, parent_weights
 from syncframe.operators.selection import PRIORITY_ORDER, of_entity, pending
 from syncframe.operators.transitions import claim
@@ -201,7 +201,9 @@ def deliver(
 ) -> None:
     """Write `numbered` rows as the batches of `polls`. Orders, all among `ids`, get their items."""
     if has_items(entity):
-        rows = extraction.with_items(rows, items_of(change, entity), ids)
+        owners = ids.select(F.col("id").alias(ITEM_LINK["id"]))
+        items, _ = sift(items_of(change, entity), owners, owners.columns)
+        rows = extraction.with_items(rows, items, ids)
     write_batches(change, entity, rows, polls)
 
 

@@ -21,7 +21,7 @@ from syncframe.functions.times import instant
 from syncframe.jobs.extract import deliver, has_items, items_of, numbered, pick_from, picked_rows
 from syncframe.operators.extraction import ANY_SHOP, ORDER_QUEUE, row_batch
 from syncframe.operators.frames import save_measured, save_scratch, union_all
-from syncframe.operators.joins import lookup, rows_matching, rows_missing
+from syncframe.operators.joins import lookup, rows_matching, rows_missing, sift
 from syncframe.operators.transitions import TOUCHED, claim
 from syncframe.session import in_parallel
 from syncframe.sources.store import Change, Region
@@ -99,11 +99,13 @@ def answer_between(
             batches[seq] = row_batch(busy, picks[seq], entity.key)
         busy = claim(busy, picks[seq], entity.key)
 
-    match_on = ANY_SHOP if has_items(entity) else entity.key
-    rows = union_all([numbered(batches), picked_rows(quiet, entity, picks, match_on)])
+    picked, match_on = numbered(picks), ANY_SHOP if has_items(entity) else entity.key
+    wanted, _ = sift(quiet, picked, match_on)
+    rows = union_all([numbered(batches), picked_rows(wanted, entity, picks, match_on)])
+    claimable, spared = sift(quiet, picked, entity.key)
     writes = [
-        partial(deliver, change, entity, rows, numbered(picks), polls),
-        partial(store_buffer, union_all([busy, claimed(quiet)])),
+        partial(deliver, change, entity, rows, picked, polls),
+        partial(store_buffer, union_all([busy, claimed(claimable), spared])),
     ]
     in_parallel(change.store.spark, writes)
 

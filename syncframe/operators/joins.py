@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from syncframe.functions.names import quoted
 from syncframe.operators.frames import save_measured, union_all
 
+# The bitmap of `sift` has at most 2 ** SIEVE_BITS words of 64 bits.
+SIEVE_BITS = 19
+
 
 def lookup(rows: DataFrame, values: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Append the columns of `values`, which has one row per key, to the columns of `rows`."""
@@ -37,6 +40,23 @@ def flag_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str
     return lookup(rows, marks, on).withColumn(flag, F.isnotnull(flag))
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `keys`, and those whose key cannot, without a shuffle.
+
+    This spares an exact join most rows of a wide table when the keys are too many to broadcast.
+    Each key sets three bits in a bitmap of bounded size; the fuller that is, the more rows pass.
+    """
+    if rows.select(*on).dtypes != keys.select(*on).dtypes:  # Equal values would hash differently.
+        return rows, rows.limit(0)
+    code, one = F.xxhash64(*on), F.lit(1).cast("long")
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    word, mask = F.shiftright(code, 64 - SIEVE_BITS), first.bitwiseOR(second).bitwiseOR(third)
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    fits = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(bitmap, fits, "left_semi"), rows.join(bitmap, fits, "left_anti")
+
+
 def crowded_keys(rows: DataFrame, on: Sequence[str], limit: int) -> tuple[DataFrame, int]:
     """The keys with more than `limit` rows, each with its `count`; and the largest count, or 0."""
     counts = rows.groupBy(*on).count().where(F.col("count") > limit)

@@ -1,10 +1,14 @@
 """Polls between other requests: results worked out by hand, and how many rows are set aside."""
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from syncframe.plans.service import service_replay
-from tests.snapshots import at, tuples_of, write_snapshot
+from syncframe.operators.joins import sift
+from syncframe.plans.service import serve_both_environments, service_replay
+from tests.snapshots import add_file, at, tuples_of, write_snapshot
 
 ORDER = {"shop": "a", "sync_status": "not synced", "last_modified_date": at(days=1)}
 ORDERS = [ORDER | {"heroku_id": n, "id": n, "shopify_id": n} for n in range(50)]
@@ -33,3 +37,28 @@ def test_recovery_copies_only_named_rows_between_polls(spark, tmp_path, copied_r
     delivered = tuples_of(result.where("target = 'batch.orders'"), "poll_seq", "row_id")
     assert delivered == [(1, "0"), (1, "1"), (3, "3"), (3, "4"), (5, "5"), (5, "6")]
     assert copied_rows == [1] * len(POLLS)
+
+
+def test_a_mixed_stream_copies_only_named_rows_between_polls(spark, tmp_path, copied_rows):
+    seed = write_snapshot(tmp_path / "seed", buffer_orders=ORDERS)
+    for name in ("customers", "products", "orders", "lineitems"):
+        add_file(seed, f"buffer_sandbox_{name}", [], like=f"buffer_{name}")
+    requests = [poll | {"kind": "poll", "received_at": poll["as_of"]} for poll in POLLS]
+    requests.append(REPORT | {"kind": "report"})
+    lines = (json.dumps(it | {"sandbox": False}, default=datetime.isoformat) for it in requests)
+    (tmp_path / "crm_requests").mkdir()
+    (tmp_path / "crm_requests" / "landed.json").write_text("\n".join(lines))
+
+    result = serve_both_environments(spark, seed, str(tmp_path)).where("deliveries + reports > 0")
+    expected = [(n, "retry", 0) if n == 2 else (n, "syncing", 1) for n in range(7)]
+    assert tuples_of(result, "heroku_id", "sync_status", "deliveries") == expected
+    assert copied_rows == [1] * len(POLLS)
+
+
+def test_sifting_loses_no_match_and_spares_nearly_all_other_rows(spark):
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 10)
+    likely, spared = ([row.id for row in part.collect()] for part in sift(rows, keys, ["id"]))
+    assert sorted(likely + spared) == list(range(10_000))
+    assert set(range(0, 10_000, 10)) <= set(likely) and len(likely) < 1100
+    narrower = keys.select(keys.id.cast("int"))
+    assert sift(rows, narrower, ["id"])[1].isEmpty()
