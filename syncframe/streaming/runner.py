@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,13 +35,23 @@ def stream_apply(
             # Stateful operators save their state only when their output is consumed.
             batch.write.save(format="noop", mode="append")
         else:
-            store.commit(lambda change: apply(change, _prepared(change, batch)), label)
+            with _parsed_once(batch):
+                store.commit(lambda change: apply(change, _prepared(change, batch)), label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     return writer.start(checkpointLocation=store.root / f"streams/{name}")
 
 
+@contextmanager
+def _parsed_once(batch: DataFrame) -> Iterator[None]:
+    """Cache landed lines. No filter reaches into a micro-batch, so each use would parse all."""
+    with ExitStack() as cached:
+        if "unreadable" in batch.columns:
+            cached.callback(batch.persist().unpersist)
+        yield
+
+
 def _prepared(change: Change, batch: DataFrame) -> DataFrame:
     """Set aside the lines that `read_payloads` could not read, and share out bodies to parse."""
     # All streams share this table, so writing to it needlessly would make their commits conflict.

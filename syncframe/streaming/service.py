@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syncframe.entities import ROW_ID, Entity, buffer_entities, buffer_table
+from syncframe.entities import MIRROR_TABLE, ROW_ID, Entity, buffer_entities, buffer_table
 from syncframe.jobs.extract import logged_polls, unanswered
 from syncframe.jobs.feedback import admit_failure_reports, failure_journal, tally_reports
 from syncframe.jobs.interleaving import Period, answer_between, with_periods
 from syncframe.jobs.journal import entries_from
-from syncframe.jobs.mirror import apply_mirror_requests
+from syncframe.jobs.mirror import NORMAL, apply_mirror_requests
 from syncframe.jobs.webhooks import admit_webhooks, webhook_journal
-from syncframe.operators.frames import union_all
-from syncframe.operators.joins import flag_matching, rows_matching, rows_missing
+from syncframe.operators.frames import save_scratch, union_all
+from syncframe.operators.joins import flag_matching, rows_matching
 from syncframe.operators.requests import failure_ids, populate_records
 from syncframe.operators.selection import of_entity
 from syncframe.operators.transitions import (
@@ -85,8 +86,14 @@ def follow_inbound_requests(
             batch.where(F.col("log") == log).select(*readable_requests(logs[log]).columns)
             for log in INBOUND_LOGS
         )
-        to_buffers = partial(_apply_to_buffers, change, webhooks, reports, sandbox)
-        in_parallel(store.spark, [partial(apply_mirror_requests, change, changes), to_buffers])
+        # Logs land apart, so a batch often has nothing for one side, once that has been stored.
+        steps = []
+        if not (change.has(MIRROR_TABLE, NORMAL) and changes.select("seq").isEmpty()):
+            steps.append(partial(apply_mirror_requests, change, changes))
+        are_stored = all(change.has(entity.table) for entity in buffer_entities(sandbox))
+        if not (are_stored and webhooks.select("seq").union(reports.select("seq")).isEmpty()):
+            steps.append(partial(_apply_to_buffers, change, webhooks, reports, sandbox))
+        in_parallel(store.spark, steps)
 
     merged = union_all(logs[log].withColumn("log", F.lit(log)) for log in INBOUND_LOGS)
     return stream_apply(store, buffer_table("inbound", sandbox), merged, apply, every)
@@ -128,14 +135,16 @@ def _apply_to_buffer(
     webhooks, reports = (of_entity(tail, entity) for tail in tails)
     key = {name: F.col("record")[name] for name in entity.key}
     new, recent = (populate_records(log, entity).withColumns(key) for log in (edits, webhooks))
-    keyless = rows_missing(new, new, entity.key)
-    records = union_all([rows_matching(recent, new, entity.key), keyless]).drop(*key)
-
-    def transition(buffer: DataFrame) -> DataFrame:
-        if "last_seq" in buffer.columns:
-            flagged = flag_matching(buffer, new, entity.key, TOUCHED)
-            buffer = flagged.withColumn("last_seq", F.when(~F.col(TOUCHED), F.col("last_seq")))
-        edited, failures = upsert_replace(buffer, records, entity.key), failure_ids(reports)
-        return escalate_after_edits(edited, webhooks, of_entity(named, entity), failures)
-
-    change.update(entity.table, transition, entity.key)
+    keys, named = save_scratch(new.select(*key).distinct()), of_entity(named, entity)
+    keyless = new.where(reduce(or_, map(F.isnull, key)))
+    records = union_all([rows_matching(recent, keys, entity.key), keyless]).drop(*key)
+
+    reported = rows_matching(change.read(entity.table), named, [ROW_ID]).select(*key)
+    region = change.region(entity.table, union_all([keys, reported]), entity.key)
+    buffer = change.read(entity.table, region)
+    if "last_seq" in buffer.columns:
+        flagged = flag_matching(buffer, keys, entity.key, TOUCHED)
+        buffer = flagged.withColumn("last_seq", F.when(~F.col(TOUCHED), F.col("last_seq")))
+    edited = upsert_replace(buffer, records, entity.key)
+    state = escalate_after_edits(edited, webhooks, named, failure_ids(reports))
+    change.write(entity.table, state.drop(TOUCHED), region=region)

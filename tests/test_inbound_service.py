@@ -2,7 +2,12 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from syncframe.plans.service import serve_inbound_requests
+from syncframe.sources.landing import read_payloads, write_payloads
+from syncframe.sources.store import Store
+from syncframe.streaming.runner import stream_apply
 from tests.snapshots import add_file, at, tuples_of, write_snapshot
 
 
@@ -37,3 +42,23 @@ def test_late_requests_take_their_place_among_those_of_earlier_batches(spark, tm
     reports = [report(4, 3), report(9, 4)]
     state = land(webhook_requests=[webhook(2, "x", 2)], failure_reports=reports)
     assert state == [("x", 2, "retry"), ("y", 3, "synced"), ("z", 4, "failed")]
+
+
+def test_landed_lines_are_read_once_however_often_a_job_uses_them(spark, tmp_path):
+    seed = write_snapshot(tmp_path / "seed", failure_reports=[report(n, 1) for n in range(5)])
+    store, landing = Store(spark, str(tmp_path / "store"), seed), str(tmp_path / "landing")
+    write_payloads(store.read("failure_reports"), landing)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(seq):
+        reads.add(1)
+        return seq
+
+    def apply(change, batch):
+        for table in ("one", "other"):
+            change.add(table, batch)
+
+    stream = read_payloads(spark, landing, "failure_reports", streaming=True)
+    stream_apply(store, "copy", stream.withColumn("seq", counted("seq")), apply).awaitTermination()
+    assert reads.value == store.read("one").count() == store.read("other").count() == 5
