@@ -10,14 +10,14 @@ A subsequence is known by its start, and an *interval* is the first and last of
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
-from syncframe.llm.batches import Sequences, bounds_of, ranges
+from syncframe.llm.batches import Sequences, bounds_of, ranges, scramble
 
 Interval = tuple[int, int]
 
@@ -25,25 +25,16 @@ Interval = tuple[int, int]
 def compact_windows(hashes: Sequences, width: int) -> np.ndarray:
     """Three rows: the place of each wide node, and the interval of starts whose minimum it is.
 
-    The trees of all sequences are built together, a level at a time. Equal minima of one part hang
-    from each other, leftmost on top; they are taken in one step, so repetition adds no depth.
+    The trees of all sequences are built together, from nearest smaller values: a node's part ends
+    at its nearest ancestor on either side. Equal minima hang from each other, leftmost on top.
     """
-    lows, highs = hashes.bounds[:-1], hashes.bounds[1:]
-    windows = [np.empty((3, 0), np.int64)]
-    while (wide := highs - lows >= width).any():
-        lows, highs = lows[wide], highs[wide]
-        places = ranges(lows, highs - lows)
-        parts = Sequences(hashes.values.take(places), bounds_of(highs - lows))
-        least = np.minimum.reduceat(parts.values, parts.bounds[:-1])
-        minima = np.flatnonzero(parts.values == np.repeat(least, parts.sizes))
-        nodes, part = places[minima], parts.owners(minima)
-        tied = np.diff(part, prepend=-1) == 0
-        left, right = np.where(tied, np.roll(nodes, 1) + 1, lows[part]), highs[part]
-        first, last = np.maximum(left, nodes - width + 1), np.minimum(nodes, right - width)
-        windows.append(np.array([nodes, first, last])[:, first <= last])
-        lowest = ~np.roll(tied, -1)
-        lows, highs = np.append(left, nodes[lowest] + 1), np.append(nodes, right[lowest])
-    return np.hstack(windows)
+    nodes = _run_minima(hashes.values, width)
+    values, owner = hashes.values[nodes], hashes.owners(nodes)
+    left = -_next_ancestors(-nodes[::-1], values[::-1], np.less_equal, width)[::-1]
+    right = _next_ancestors(nodes, values, np.less, width)
+    first = np.maximum(left + 1, hashes.bounds[owner])
+    last = np.minimum(right, hashes.bounds[owner + 1]) - width
+    return np.array([nodes, first, last])[:, first <= last]
 
 
 def without_stutter(windows: np.ndarray, hashes: Sequences, width: int) -> np.ndarray:
@@ -80,31 +71,103 @@ def overlaps(intervals: Iterable[Interval], depth: int = 1) -> list[Interval]:
     return found
 
 
+def deep_intervals(firsts: np.ndarray, lasts: np.ndarray, depth: int) -> np.ndarray:
+    """`overlaps` for long arrays of intervals, as two rows."""
+    places, at = np.unique(np.append(firsts, lasts + 1), return_inverse=True)
+    opened, closed = (np.bincount(it, minlength=len(places)) for it in np.split(at, 2))
+    low, high = _intervals((opened - closed).cumsum() >= depth).T
+    return np.array([places[low], places[high + 1] - 1])
+
+
 def similar_starts(
-    one: Sequence[Hashable], other: Sequence[Hashable], width: int, threshold: Fraction
-) -> Iterator[Interval]:
-    """The starts at which the next `width` tokens of both, as sets, reach a Jaccard `threshold`."""
+    one: Sequence[int], other: Sequence[int], width: int, threshold: Fraction
+) -> np.ndarray:
+    """The intervals from which the next `width` tokens of both reach a Jaccard `threshold`."""
     count = min(len(one), len(other))
-    one, other, last = one[:count], other[:count], count - width
-    if last < 0:
-        return
-    # No run has more in common than the wholes, or lacks more of their tokens than it leaves out.
-    # That rules out most chance pairs, and settles any pair that is only one run long.
-    ours, theirs = set(one), set(other)
-    shared = len(ours & theirs)
-    least_union = len(ours) + len(theirs) - shared - 2 * last
-    if shared * threshold.denominator < least_union * threshold.numerator:
-        return
-    if last == 0 or one == other:
-        yield 0, last
-        return
-    numbers = dict(zip(ours | theirs, itertools.count()))
-    pairs = np.fromiter(map(numbers.get, [*one, *other]), np.int32, 2 * count).reshape(2, count)
-    union = distinct_per_run(pairs.T.ravel(), 2 * width)[::2]
-    common = distinct_per_run(pairs[0], width) + distinct_per_run(pairs[1], width) - union
-    similar = common * threshold.denominator >= union * threshold.numerator
-    edges = np.flatnonzero(np.diff(similar, prepend=False, append=False))
-    yield from zip(edges[::2].tolist(), (edges[1::2] - 1).tolist())
+    if count < width:
+        return np.empty((0, 2), np.int64)
+    in_turns = pa.array(np.column_stack([one[:count], other[:count]]).ravel())
+    tokens = in_turns.dictionary_encode().indices.to_numpy()
+    union = distinct_per_run(tokens, 2 * width)[::2]
+    common = distinct_per_run(tokens[::2], width) + distinct_per_run(tokens[1::2], width) - union
+    return _intervals(common * threshold.denominator >= union * threshold.numerator)
+
+
+def similar_pairs(
+    ones: np.ndarray, others: np.ndarray, sizes: np.ndarray, width: int, threshold: Fraction
+) -> np.ndarray:
+    """Three rows: the number of a pair, and an interval of its `similar_starts`.
+
+    The pairs' token hashes lie end to end, with `sizes` of at least `width` on either side. Sets
+    are only counted out for runs that are neither equal nor plainly unlike.
+    """
+    bounds = bounds_of(sizes)
+    is_start = np.ones(len(ones), bool)
+    is_start[bounds[1:, None] - np.arange(1, width)] = False
+    similar = is_start & (_sum_per_run(ones != others, width) == 0)
+    undecided = is_start & ~similar & _may_be_similar(ones, others, sizes, width, threshold)
+
+    first, last = _intervals(undecided).T
+    places = ranges(first, last - first + width)
+    low, high = similar_starts(ones[places], others[places], width, threshold).T
+    reached = np.zeros(len(places), bool)
+    reached[ranges(low, high + 1 - low)] = True
+    similar[undecided] = reached[ranges(bounds_of(last - first + width)[:-1], last + 1 - first)]
+
+    apart = Sequences(np.insert(similar, bounds[1:], False), bounds_of(sizes + 1))
+    intervals = _intervals(apart.values).T
+    pair = apart.owners(intervals[0])
+    return np.array([pair, *(intervals - apart.bounds[pair])])
+
+
+def _run_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The places with the least top bits of some run of `width`: no other is a wide node."""
+    tops = np.right_shift(values, 48, out=np.empty(len(values), np.uint16), casting="unsafe")
+    least = np.pad(fold_runs(np.minimum, tops, width), width - 1)
+    return np.flatnonzero(tops == fold_runs(np.maximum, least, width)[: len(tops)])
+
+
+def _next_ancestors(
+    places: np.ndarray, values: np.ndarray, is_above: np.ufunc, width: int
+) -> np.ndarray:
+    """For each of the sorted places, the next whose value `is_above` it, at most `width` away."""
+    ends, following = np.append(places, np.iinfo(np.int64).max), np.arange(len(places)) + 1
+    seeking = np.arange(len(places))
+    while len(seeking := seeking[ends[following[seeking]] < places[seeking] + width]):
+        seeking = seeking[~is_above(values[following[seeking]], values[seeking])]
+        following[seeking] = following[following[seeking]]
+    return np.minimum(ends[following], places + width)
+
+
+def _may_be_similar(
+    ones: np.ndarray, others: np.ndarray, sizes: np.ndarray, width: int, threshold: Fraction
+) -> np.ndarray:
+    """Rule out the runs with too many tokens that the other side of their pair has nowhere.
+
+    Tokens are compared by their slot in a table, where a collision only makes runs more alike.
+    """
+    places, bits = np.arange(len(ones), dtype=np.int32), len(ones).bit_length() + 2
+    salts = np.repeat(scramble(np.arange(len(sizes), dtype=np.uint64), 0), sizes)
+    slots = [((it + salts) >> np.uint64(64 - bits)).view(np.int64) for it in (ones, others)]
+    tables = np.full((2, 1 << bits), -1, np.int32)
+    for table, own in zip(tables, slots):
+        table[own] = places
+    shared = [table.take(own) >= 0 for table, own in zip(tables[::-1], slots)]
+    counted = [table.take(own) == places for table, own in zip(tables, slots)]
+    foreign = np.add(counted[0] & ~shared[0], counted[1] & ~shared[1], dtype=np.int8)
+    part, whole = threshold.as_integer_ratio()
+    return _sum_per_run(shared[0], width) * (whole - part) >= _sum_per_run(foreign, width) * part
+
+
+def _sum_per_run(values: np.ndarray, width: int) -> np.ndarray:
+    """From each place, the sum of the next `width` values, or of those that are left."""
+    sums = np.pad(values, (1, width - 1)).cumsum(dtype=np.int64)
+    return sums[width:] - sums[:-width]
+
+
+def _intervals(marks: np.ndarray) -> np.ndarray:
+    """One row for each run of marked places: its first and its last."""
+    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2) - [0, 1]
 
 
 def _is_echo(values: np.ndarray, low: np.ndarray, high: np.ndarray, lag: np.ndarray) -> np.ndarray:
@@ -114,6 +177,14 @@ def _is_echo(values: np.ndarray, low: np.ndarray, high: np.ndarray, lag: np.ndar
     return sums[high] - sums[low] == (sums[high - lag] - sums[low - lag]) * powers[lag - 1]
 
 
+def fold_runs(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """`combine` the values of each run of `width`, by doubling; some are taken in twice."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def previous_places(tokens: np.ndarray) -> np.ndarray:
     """Where each token has last occurred before, or -1."""
     order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)

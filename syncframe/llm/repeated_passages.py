@@ -7,7 +7,7 @@ Tokens are word shingles, and two subsequences are alike if their sets of tokens
    *origin*. A window points to the origins before it. A passage that half the corpus shares thus
    gives one row per occurrence, not one per pair.
 3. An interval join per text finds the subsequences for which enough hashes point back. Each is
-   verified, on the words, against the subsequence at the same place in each of its origins.
+   verified, on the tokens, against the subsequence at the same place in each of its origins.
 4. That settles most repeats. The subsequences that no origin confirms are verified against all
    earlier windows of their min-hashes, in `window_tiles` of bounded size. A min-hash that is too
    crowded for one tile is first split by rare tokens, of which any two similar runs share one.
@@ -19,11 +19,11 @@ text's `rank` times a stride that no text reaches, plus the word's number in the
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +34,20 @@ from syncframe.llm.batches import (
     Sequences,
     hash_shingles,
     hash_words,
+    ranges,
     runs,
     scramble,
     split_words,
     struct_rows,
     text_runs,
-    word_shingles,
 )
-from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
+from syncframe.llm.compact_windows import (
+    compact_windows,
+    deep_intervals,
+    overlaps,
+    similar_pairs,
+    without_stutter,
+)
 from syncframe.llm.corpus import (
     WORD,
     Save,
@@ -207,7 +213,9 @@ def _origins(piles: int) -> Column:
 def _with_origins(rows: DataFrame, piles: int) -> DataFrame:
     """The rows whose `key` has occurred before, with the `origins` before them."""
     keys = rows.groupBy("key").agg(_origins(piles), F.count("*").alias("count"))
-    recurring = lookup(rows, keys.where(F.col("count") > 1).drop("count"), ["key"], "inner")
+    # Few keys recur, so hashing those is cheaper than sorting all rows.
+    keys = keys.where(F.col("count") > 1).drop("count").hint("shuffle_hash")
+    recurring = lookup(rows, keys, ["key"], "inner")
     earlier = F.filter("origins", lambda origin: origin < F.col("place"))
     return recurring.where(F.array_min("origins") < F.col("place")).withColumn("origins", earlier)
 
@@ -228,9 +236,13 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
     arrow_type, spark_type = _lists_of(pairs=_PAIR, doubtful=_DOUBT)
 
     @F.arrow_udf(spark_type)
-    def join_intervals(ranks: pa.Array, windows: pa.Array) -> pa.Array:
-        texts = zip(ranks.to_pylist(), struct_rows(windows))
-        return pa.array([_join_intervals(*text, stride, repetition) for text in texts], arrow_type)
+    def join_intervals(windows: pa.Array) -> pa.Array:
+        lists, found = [], _join_intervals(windows, stride, repetition)
+        for (text, *fields), names in zip(found, (_PAIR, _DOUBT)):
+            bounds = np.searchsorted(text, np.arange(len(windows) + 1))
+            values = pa.StructArray.from_arrays(fields, names)
+            lists.append(pa.ListArray.from_arrays(bounds, values))
+        return pa.StructArray.from_arrays(lists, type=arrow_type)
 
     per_text = (
         spread_out(windows.withColumn("rank", _rank("place", stride)), ["rank"])
@@ -238,39 +250,52 @@ def _candidates(windows: DataFrame, stride: int, repetition: Repetition) -> Data
         .agg(F.collect_list(F.struct("key", "place", "extent", "origins")).alias("windows"))
         .where(F.size("windows") >= repetition.agreeing)
     )
-    joined = computed_once(per_text, join_intervals("rank", "windows"))
+    joined = computed_once(per_text, join_intervals("windows"))
     return joined.where(F.size("doubtful") > 0).select("rank", "pairs", "doubtful")
 
 
-def _join_intervals(rank: int, windows: list[tuple], stride: int, repetition: Repetition) -> tuple:
-    pointing, by_token, by_alignment = [], defaultdict(list), defaultdict(list)
-    for key, place, extent, origins in windows:
-        word = place - rank * stride
-        length, lead = divmod(extent, repetition.width)
-        interval = word - lead, word - lead + length
-        pointing.append(interval)
-        by_token[key, word].append(interval)
-        for origin in origins.tolist():
-            by_alignment[origin // stride, origin % stride - word].append(interval)
-        if length > lead:  # The starts beyond the token are stutter; see `without_stutter`.
-            by_alignment[rank, -lead - 1].append((word + 1, interval[1]))
-
-    agreed = overlaps(pointing, repetition.agreeing)
-    pairs = [
-        (source, shift, max(first, -shift), last)
-        for source, shift, first, last in _within(agreed, by_alignment)
-        if -shift <= last
-    ]
-    return pairs, list(_within(agreed, by_token))
+def _join_intervals(windows: pa.ListArray, stride: int, repetition: Repetition) -> tuple:
+    """The pairs and the doubts of many texts, with a row for each field after the text's number."""
+    *numbers, origins = windows.flatten().flatten()
+    key, place, extent = (field.to_numpy() for field in numbers)
+    word, (length, lead) = place % stride, np.divmod(extent, repetition.width)
+    first = _parents(windows) * stride + word - lead
+    last = first + length
+    agreed = deep_intervals(first, last, repetition.agreeing)
+
+    window, (source, at) = _parents(origins), np.divmod(origins.flatten().to_numpy(), stride)
+    aligned = np.array([source, at - word[window], first[window], last[window]])
+    # The starts beyond the token are stutter; see `without_stutter`.
+    stutter = np.array([place // stride, -lead - 1, first + lead + 1, last])[:, length > lead]
+    pairs = _within(agreed, _joined_by_label(np.hstack([aligned, stutter])), stride)
+    _, _, shift, low, high = pairs
+    np.maximum(low, -shift, out=low)
+    return pairs[:, low <= high], _within(agreed, np.array([key, word, first, last]), stride)
+
+
+def _joined_by_label(rows: np.ndarray) -> np.ndarray:
+    """Of four rows, two of labels and two of intervals: join the intervals with equal labels."""
+    one, other, first, last = rows
+    edges = np.array([np.tile(one, 2), np.tile(other, 2), np.append(first, last + 1)])
+    order = np.lexsort(edges[::-1])
+    closes = np.where(order < len(first), 1, -1).cumsum() == 0
+    return np.array([*edges[:, order[np.roll(closes, 1)]], edges[2, order[closes]] - 1])
 
 
-def _within(agreed: list[tuple], by_label: dict[tuple, list]) -> Iterator[tuple]:
-    """The parts of each label's intervals that lie in the `agreed` ones, after that label."""
-    firsts, lasts = [first for first, _ in agreed], [last for _, last in agreed]
-    for label, intervals in by_label.items() if agreed else ():
-        for first, last in overlaps(intervals) if len(intervals) > 1 else intervals:
-            for low, high in agreed[bisect_left(lasts, first) : bisect_right(firsts, last)]:
-                yield *label, max(first, low), min(last, high)
+def _within(agreed: np.ndarray, rows: np.ndarray, stride: int) -> np.ndarray:
+    """The parts of labelled intervals that lie in the `agreed` ones, by text and in its words."""
+    *labels, first, last = rows
+    begin, end = np.searchsorted(agreed[1], first), np.searchsorted(agreed[0], last, side="right")
+    row, hit = np.repeat(np.arange(len(first)), end - begin), ranges(begin, end - begin)
+    text, low = np.divmod(np.maximum(first[row], agreed[0, hit]), stride)
+    high = np.minimum(last[row], agreed[1, hit]) - text * stride
+    parts = np.array([text, *(label[row] for label in labels), low, high])
+    return parts[:, np.argsort(text, kind="stable")]
+
+
+def _parents(lists: pa.ListArray) -> np.ndarray:
+    """The number of the list that holds each value."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition) -> DataFrame:
@@ -289,8 +314,13 @@ def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition
 
     @F.arrow_udf(spark_type)
     def verify(texts: pa.Array, pairs: pa.Array, doubtful: pa.Array) -> pa.Array:
-        rows = zip(texts, struct_rows(pairs), struct_rows(doubtful))
-        return pa.array([_verify(t.as_py(), *rest, repetition) for t, *rest in rows], arrow_type)
+        results = []
+        for run in text_runs(texts):
+            tokens = hash_shingles(hash_words(texts[run]), repetition.shingle_words)
+            matches = _matches(tokens, pairs[run], repetition)
+            rows = zip(tokens.sizes.tolist(), matches, struct_rows(doubtful[run]))
+            results.extend(_verify(*row, repetition) for row in rows)
+        return pa.array(results, arrow_type)
 
     # A source is cut where it lies, so only the words that are compared travel.
     requests = (
@@ -310,17 +340,36 @@ def _verified(candidates: DataFrame, suspects: DataFrame, repetition: Repetition
     return results.select("rank", "result.*")
 
 
-def _verify(text: str, pairs: list[tuple], doubtful: list[tuple], repetition: Repetition) -> tuple:
-    words, span, threshold = split_words(text), repetition.min_words, repetition.exact_threshold
-    by_source, confirmed = defaultdict(list), bytearray(len(words))
-    for source, _, first, last, excerpt in sorted(pairs):
+def _matches(tokens: Sequences, pairs: pa.ListArray, repetition: Repetition) -> list[dict]:
+    """Per text: the pairs that are similar somewhere, each with the intervals where it is."""
+    found, width = [defaultdict(list) for _ in range(len(tokens))], repetition.width
+    *numbers, excerpts = pairs.flatten().flatten()
+    columns = np.array([_parents(pairs), *(field.to_numpy() for field in numbers)])
+    for run in text_runs(excerpts):
+        quoted = hash_shingles(hash_words(excerpts[run]), repetition.shingle_words)
+        whole = np.flatnonzero(quoted.sizes >= width)
+        owner, _, _, first, last = some = columns[:, run][:, whole]
+        sizes = np.minimum(last - first + width, quoted.sizes[whole])
+        ones = tokens.values.take(ranges(tokens.bounds[owner] + first, sizes))
+        others = quoted.values.take(ranges(quoted.bounds[whole], sizes))
+        number, low, high = similar_pairs(ones, others, sizes, width, repetition.exact_threshold)
+        texts, *labels = some[:, number].tolist()
+        intervals = zip((first[number] + low).tolist(), (first[number] + high).tolist())
+        for text, pair, interval in zip(texts, zip(*labels), intervals):
+            found[text][pair].append(interval)
+    return found
+
+
+def _verify(n_tokens: int, matches: dict, doubtful: list[tuple], repetition: Repetition) -> tuple:
+    if not matches:
+        return [], doubtful
+    by_source, confirmed = defaultdict(list), bytearray(n_tokens)
+    for (source, _, first, last), intervals in sorted(matches.items()):
         if confirmed.find(0, first, last + 1) < 0:
             continue
-        own = word_shingles(words[first : last + span], repetition.shingle_words)
-        other = word_shingles(split_words(excerpt), repetition.shingle_words)
-        for low, high in similar_starts(own, other, repetition.width, threshold):
-            by_source[source].append((first + low, first + high + span - 1))
-            confirmed[first + low : first + high + 1] = b"\1" * (high + 1 - low)
+        for low, high in intervals:
+            by_source[source].append((low, high + repetition.min_words - 1))
+            confirmed[low : high + 1] = b"\1" * (high + 1 - low)
     passages = [
         (first, last + 1, source)
         for source, stretches in by_source.items()
@@ -458,24 +507,28 @@ def _with_rare_tokens(crowded: DataFrame, repetition: Repetition) -> DataFrame:
 def _by_rare_token(marked: DataFrame) -> DataFrame:
     """The stretches in one `part` for each rare token and size by which two of them can meet.
 
-    Most tokens lead nowhere, so they are matched without the excerpts.
+    The tokens of a shared passage are offered by the same sources, so they make one part together.
+    Most tokens lead nowhere, so they are matched without the excerpts. Stretches arrive in a few
+    large blocks and list dozens of tokens each, so they are spread over all tasks first.
     """
     seat, meeting = ["key", "place", "is_source"], ["token", "size"]
     reach = F.col("place") + F.coalesce(F.array_min("offers"), F.array_max("asks.word"))
     marked = marked.withColumns({"is_source": F.isnull("asks"), "reach": reach})
-    listed = marked.select(*seat, "reach", F.inline("rare"))
+    listed = spread_out(marked, seat).select(*seat, "reach", F.inline("rare"))
     listed = listed.withColumn("token", F.xxhash64("key", "token"))
     sources = listed.where("is_source").withColumnRenamed("least", "size")
-    offered = sources.groupBy(*meeting).agg(F.min("reach").alias("earliest"))
+    offered = sources.groupBy(*meeting).agg(
+        F.min("reach").alias("earliest"), F.bit_xor(F.xxhash64("place")).alias("part")
+    )
     fits = F.col("size").between(F.col("least"), F.col("most"))
     asking = save_scratch(
         listed.where(~F.col("is_source"))
         .join(offered, "token")
         .where(fits & (F.col("earliest") < F.col("reach")))
-        .select(*seat, *meeting)
+        .select(*seat, *meeting, "part")
     )
-    met = union_all([asking, rows_matching(sources, asking, meeting)])
-    parts = met.groupBy(*seat).agg(F.collect_set(F.xxhash64(*meeting)).alias("parts"))
+    asked = lookup(sources, asking.select(*meeting, "part").distinct(), meeting, "inner")
+    parts = union_all([asking, asked]).groupBy(*seat).agg(F.collect_set("part").alias("parts"))
     seated = lookup(marked, parts, seat, "inner")
     return seated.select("key", F.explode("parts").alias("part"), *_STRETCH)
 

@@ -17,10 +17,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from syncframe.llm.batches import bounds_of, chain, hash_shingles, hash_words, ranges
-from syncframe.llm.compact_windows import distinct_per_run, previous_places
+from syncframe.llm.batches import Sequences, bounds_of, chain, hash_shingles, hash_words, ranges
+from syncframe.llm.compact_windows import distinct_per_run, fold_runs, previous_places
 
 _SOURCES_AT_ONCE, _RUNS_AT_ONCE, _TRIES_AT_ONCE = 256, 1024, 4
+# Tiles with no more sources are compared together: a table of their tokens would not pay.
+_FEW_SOURCES = 32
 
 
 class Tiles:
@@ -56,10 +58,15 @@ class Tiles:
     def repeats(self) -> list[np.ndarray]:
         """Three columns of places: the first and last start of each repeat, and its source."""
         runs, found = self._hopeful_runs(), [np.empty((2, 0), np.int64)]
-        tiles, firsts = np.unique(self.tile[self.owner[runs]], return_index=True)
-        for tile, some in zip(tiles, np.split(runs, firsts[1:])):
-            low, high = self.tile_bounds[tile : tile + 2]
-            found.extend(self._first_sources(some, low + np.flatnonzero(self.n_offers[low:high])))
+        offering = np.flatnonzero(self.n_offers)
+        sources = Sequences(offering, np.searchsorted(offering, self.tile_bounds))
+        has_few = sources.sizes[self.tile[self.owner[runs]]] <= _FEW_SOURCES
+        for some in _pieces(runs[has_few], _RUNS_AT_ONCE):
+            found.append(self._first_of_few(some, sources))
+        tiles, firsts = np.unique(self.tile[self.owner[runs[~has_few]]], return_index=True)
+        for tile, some in zip(tiles, np.split(runs[~has_few], firsts[1:])):
+            low, high = sources.bounds[tile : tile + 2]
+            found.extend(self._first_sources(some, offering[low:high]))
         found = np.hstack(found)
         starts, sources = self.place[found[:, np.argsort(found[0])]]
         begins = (np.diff(starts, prepend=-2) != 1) | (np.diff(sources, prepend=-1) != 0)
@@ -68,10 +75,10 @@ class Tiles:
     def rare_tokens(self) -> pa.ListArray:
         """Per stretch of one tile: each `token` that can be the rarest that a similar pair shares.
 
-        The source's run must then have a size from `least` to `most`; sizes too small to be like a
-        run without repeated tokens all count as 0. No stretch may both ask and offer here. Those
-        that do neither say how frequent tokens are: any order of tokens finds all pairs, as long as
-        all tiles of a min-hash use the same.
+        The source's run must then have a size from `least` to `most`, once it is rounded down to
+        its `_size_class`. No stretch may both ask and offer here. Those that do neither say how
+        frequent tokens are: any order of tokens finds all pairs, as long as all tiles of a min-hash
+        use the same.
         """
         counted = self.n_offers == 0
         counted[self.owner[self.asked]] = False
@@ -90,8 +97,7 @@ class Tiles:
             rank = distinct[ranges(bounds_of(sizes)[:-1], taken)]
             owner, size = np.repeat(self.owner[runs], taken), np.repeat(sizes, taken)
             common, offered = size - ranges(np.zeros_like(taken), taken), self.n_offers[owner] > 0
-            least = np.where(offered, size, self._least_common(size))
-            least[least < self._least_common(self.width)] = 0
+            least = self._size_class(np.where(offered, size, self._least_common(size)))
             most = np.where(offered, least, common * (part + whole) // part - size)
             found.append(_greatest(np.ravel_multi_index((owner, rank, least), shape), most))
         labels, most = _greatest(*np.hstack(found))
@@ -106,6 +112,15 @@ class Tiles:
     def _least_common(self, sizes: np.ndarray | int) -> np.ndarray | int:
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
+    def _size_class(self, sizes: np.ndarray) -> np.ndarray:
+        """Round down to the size of a run without repeated tokens, the least like that, or 0.
+
+        Runs that slide into stutter take every size in turn. With a class for each size, the same
+        two stretches would meet in as many tiles.
+        """
+        classes = np.array([0, self._least_common(self.width), self.width])
+        return classes[np.searchsorted(classes, sizes, side="right") - 1]
+
     def _answers(self) -> np.ndarray:
         """The whole runs that hold an offered token."""
         offered = bounds_of(np.bincount(self.offers, minlength=len(self.tokens)))
@@ -128,6 +143,14 @@ class Tiles:
         foreign = np.maximum(smallest[self.tile[self.owner[runs]]] - common, 0)
         return runs[self._reaches(common, self.sizes[runs] + foreign)]
 
+    def _first_of_few(self, runs: np.ndarray, sources: Sequences) -> np.ndarray:
+        """`_first_sources` for runs of several tiles, given the `sources` of every tile."""
+        tiles = self.tile[self.owner[runs]]
+        counts = sources.sizes[tiles]
+        partners = sources.values[ranges(sources.bounds[tiles], counts)]
+        found = self._first_similar(runs, np.repeat(np.arange(len(runs)), counts), partners)
+        return np.array([runs, self.low[found]])[:, found >= 0]
+
     def _first_sources(self, runs: np.ndarray, sources: np.ndarray) -> Iterator[np.ndarray]:
         """Two rows: runs, and where the first of the `sources` begins that each is similar to."""
         for some in _pieces(sources, _SOURCES_AT_ONCE):
@@ -143,18 +166,20 @@ class Tiles:
             for few in _pieces(runs, _RUNS_AT_ONCE):
                 distinct = row_of[self.run_tokens[few]] * (self.run_previous[few] < few[:, None])
                 held = holds.take(distinct.T, axis=0).sum(axis=0, dtype=holds.dtype)
-                found.append(self._first_similar(few, some, held))
+                least = self._least_common(self.sizes[few]).astype(held.dtype)
+                numbers, columns = np.nonzero(held >= least[:, None])
+                found.append(self._first_similar(few, numbers, some[columns]))
             found = np.concatenate(found)
             yield np.array([runs, self.low[found]])[:, found >= 0]
             runs = runs[found < 0]
 
-    def _first_similar(self, runs: np.ndarray, sources: np.ndarray, held: np.ndarray) -> np.ndarray:
-        """Each run's source, or -1, given how many of its tokens are `held` by each excerpt."""
-        least = self._least_common(self.sizes[runs])
-        numbers, columns = np.nonzero(held >= least.astype(held.dtype)[:, None])
+    def _first_similar(
+        self, runs: np.ndarray, numbers: np.ndarray, sources: np.ndarray
+    ) -> np.ndarray:
+        """Each run's source, or -1, given pairs of the runs' sorted `numbers` and `sources`."""
         found = np.full(len(runs), -1)
         for some in _in_turns(numbers, found, _TRIES_AT_ONCE):
-            pair, other = self._likely_answers(runs[numbers[some]], sources[columns[some]])
+            pair, other = self._likely_answers(runs[numbers[some]], sources[some])
             number = numbers[some[pair]]
             for tried in _in_turns(number, found, 1):
                 run, answer = runs[number[tried]], other[tried]
@@ -180,10 +205,7 @@ class Tiles:
 
 def _bits_per_run(tokens: np.ndarray, width: int) -> np.ndarray:
     """Each token sets one of 64 bits, so two runs differ in at least as many tokens as bits."""
-    bits, covered = np.uint64(1) << (tokens % 64).astype(np.uint64), 1
-    while step := min(covered, width - covered):
-        bits, covered = bits[:-step] | bits[step:], covered + step
-    return bits
+    return fold_runs(np.bitwise_or, np.uint64(1) << (tokens & 63).astype(np.uint64), width)
 
 
 def _in_turns(numbers: np.ndarray, found: np.ndarray, size: int) -> Iterator[np.ndarray]:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from syncframe.llm import repeated_passages
 from syncframe.llm.batches import Sequences, bounds_of, hash_shingles, hash_words, scramble
-from syncframe.llm.compact_windows import compact_windows, overlaps, similar_starts, without_stutter
+from syncframe.llm.compact_windows import (
+    compact_windows,
+    deep_intervals,
+    overlaps,
+    similar_pairs,
+    similar_starts,
+    without_stutter,
+)
 from syncframe.llm.repeated_passages import (
     Repetition,
     cut_repeated_passages,
@@ -52,6 +59,8 @@ def test_stutter_takes_few_windows_and_hides_only_exact_repeats(before, phrase,
 def test_overlaps_count_the_intervals_over_each_start(intervals, depth):
     deep = [start for start in range(21) if spelled_out(intervals).count(start) >= depth]
     assert spelled_out(overlaps(intervals, depth)) == deep
+    joined = deep_intervals(*np.array(intervals, int).reshape(-1, 2).T, depth)
+    assert list(zip(*joined)) == overlaps(intervals, depth)
 
 
 @given(small_lists, small_lists, st.integers(1, 8))
@@ -62,6 +71,23 @@ def test_similar_starts_have_the_exact_similarity(one, other, width):
     assert spelled_out(similar_starts(one, other, width, Fraction(2, 3))) == expected
 
 
+@given(st.data(), st.integers(1, 8), st.sampled_from(["1/3", "4/5", "1"]).map(Fraction))
+def test_pairs_that_are_verified_together_have_the_exact_similarity(data, width, threshold):
+    token = st.integers(0, 12)
+    column = st.tuples(token, token) | token.map(lambda it: (it, it))
+    pairs = data.draw(st.lists(st.lists(column, min_size=width, max_size=30), max_size=5))
+    expected = [
+        (number, start)
+        for number, pair in enumerate(pairs)
+        for start in range(len(pair) - width + 1)
+        for one, other in [map(set, zip(*pair[start : start + width]))]
+        if len(one & other) >= threshold * len(one | other)
+    ]
+    sides = scramble(np.array(sum(pairs, []), np.uint64).reshape(-1, 2).T, 0)
+    found = similar_pairs(*sides, np.array([len(it) for it in pairs], int), width, threshold).T
+    assert [(n, start) for n, *starts in found for start in spelled_out([starts])] == expected
+
+
 def test_passages_hold_all_verbatim_repeats_and_only_similar_ones(shuffled):
     prose, span = Prose(1), 20
     passages = [prose.words(size, 10**6) for size in (20, 21, 24, 30, 45, 60)]
@@ -172,6 +198,28 @@ def test_a_common_min_hash_does_not_pair_all_its_texts(spark, monkeypatch, kind)
     assert seats[0] < {"footer": 2, "stutter": 40}[kind] * len(rows)
 
 
+def test_stutter_before_a_shared_passage_does_not_multiply_the_excerpts(spark, monkeypatch):
+    prose, seats, compare = Prose(5), [], repeated_passages._tile_passages
+    passage = prose.words(60, 10**9)
+
+    def counting(tiles, *settings):
+        seats.append(tiles.agg(F.sum(F.size("stretches"))).first()[0])
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(repeated_passages, "_tile_passages", counting)
+    leads = [prose.words(30, 10**9) if n % 10 else prose.words(1, 10**9) * 30 for n in range(150)]
+    rows = [(n, " ".join(lead + passage)) for n, lead in enumerate(leads)]
+    result = find_repeated_passages(documents(spark, rows), Repetition(tile_windows=120))
+    found = {
+        (row.doc_id, word)
+        for row in result.collect()
+        for first, end, _ in row.passages
+        for word in range(first, end)
+    }
+    assert found == repeated_words(rows, Repetition()) != set()
+    assert seats[0] < 20 * len(rows)
+
+
 def test_later_occurrences_are_cut_and_the_first_stays(spark):
     prose = Prose(2)
     passage = prose.words(80, 10**9)
